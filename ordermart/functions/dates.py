@@ -12,7 +12,9 @@ _ISO_TEXT = (
     r"\A *(\d{4}(?:-\d\d?){0,2})"
     r"(?:([ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)(?:Z|([+-](?:0\d|1[0-8])(?::?[0-5]\d)?))?)? *\z"
 )
-_USUAL_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# Nearly all values have one of these forms, which can be cast as they are.
+_USUAL_DATE = r"\A\d{4}-\d\d-\d\d\z"
+_USUAL_TIME = r"\A\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def _wall_clock(text: Column) -> Column:
@@ -22,13 +24,13 @@ def _wall_clock(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The date as written in ISO text, whatever time or offset follows; null for any other text."""
-    return _wall_clock(text).cast("date")
+    return F.when(text.rlike(_USUAL_DATE), text.try_cast("date")).otherwise(_wall_clock(text).cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
     """The instant that ISO text names, at midnight and in UTC unless it says otherwise; else null."""
     in_full = F.concat(_wall_clock(text).cast("string"), F.regexp_replace(text, _ISO_TEXT, "UTC$3"))
-    return F.when(text.rlike(_USUAL_TEXT), F.concat(text, F.lit("Z"))).otherwise(in_full).try_cast("timestamp")
+    return F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(in_full).try_cast("timestamp")
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -18,9 +18,16 @@ def is_listable(price: Column) -> Column:
     return F.coalesce(catalog_price(price) > 0, F.lit(False))
 
 
-def line_amount() -> Column:
-    """``quantity`` times ``unit_price`` of an order line, as an exact decimal."""
-    return F.expr(f"quantity * try_cast(unit_price AS {EXACT_PRICE})")
+def line_amount(price: str = "unit_price") -> Column:
+    """``quantity`` times the price of an order line, as an exact decimal.
+
+    Spark casts a double to a decimal by way of its text. An everyday price gets there twice as fast as a
+    whole number of its smallest units, which a double holds exactly.
+    """
+    number = f"try_cast({price} AS double)"
+    from_units = f"CAST(CAST(rint({number} * 1e8) AS bigint) AS decimal(16,0)) * 0.00000001"
+    exact_price = f"IF(abs({number}) < 1e7, CAST({from_units} AS {EXACT_PRICE}), try_cast({price} AS {EXACT_PRICE}))"
+    return F.expr(f"quantity * {exact_price}")
 
 
 def times_count(amount: Column, count: Column) -> Column:

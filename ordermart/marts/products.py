@@ -130,7 +130,7 @@ def with_list_price(fact: DataFrame, dim_product: DataFrame, product_updates: Da
         "product_id", "changed_at", "change_id", F.when(is_present(), F.col("unit_price")).alias("price")
     )
     priced = as_of_join(fact, opening_prices.unionByName(later_prices), "product_id", "order_date", "list_price")
-    return priced.withColumn("list_price", F.expr("CASE WHEN order_date IS NOT NULL THEN list_price.price END"))
+    return priced.withColumn("list_price", F.col("list_price.price"))
 
 
 def category_elasticities(sales: DataFrame, dim_product: DataFrame) -> DataFrame:

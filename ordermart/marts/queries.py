@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.marts import customers, orders, products, revenue, sketches
+from ordermart.marts.cube import sales_cube
 from ordermart.marts.sql_models import WEEKLY_KPI_MODELS, publish_model
 from ordermart.plans.star import StarSchema
 from ordermart.scratch import session_folder
@@ -32,7 +33,8 @@ def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by month, category and country, with every subtotal."""
-    return revenue.sales_cube(StarSchema(spark, data_dir).sales_star)
+    shop = StarSchema(spark, data_dir)
+    return sales_cube(shop.orders, shop.order_items, shop.dim_customer, shop.dim_product)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

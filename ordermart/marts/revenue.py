@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.dates import month_start
 from ordermart.functions.money import EXACT_TOTAL, mean_in_cents, ratio
 from ordermart.operators.calendar import by_day, fill_gaps
 from ordermart.operators.changes import apply_changes
@@ -116,29 +115,6 @@ def revenue_by_customer_type(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_cube(star: DataFrame) -> DataFrame:
-    """Lines, distinct orders and revenue by month, category and country, with all subtotals.
-
-    ``rollup_level`` adds 4, 2 and 1 for a rolled-up month, category and country. A plain cube would
-    shuffle each order id once per level to count it. Here the few cells of an order are brought together
-    first, so the order is counted once per level where it lies, and only totals are shuffled afterwards.
-    """
-    dimensions = {"order_month": 4, "category": 2, "country": 1}
-    totals = F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount")
-    order_cells = (
-        star.withColumn("order_month", month_start("order_day"))
-        .groupBy("order_id", *dimensions)
-        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount"))
-        .repartition("order_id")
-    )
-    at_all_levels = order_cells.withColumn("rollup_level", F.expr("explode(sequence(0, 7))")).withColumns(
-        {name: F.expr(f"CASE WHEN (rollup_level & {bit}) = 0 THEN {name} END") for name, bit in dimensions.items()}
-    )
-    once_per_order = at_all_levels.groupBy("order_id", "rollup_level", *dimensions).agg(*totals)
-    cube = once_per_order.groupBy("rollup_level", *dimensions).agg(*totals, F.count("*").alias("num_orders"))
-    return cube.selectExpr("rollup_level", *dimensions, "line_count", "num_orders", "CAST(amount AS double) AS revenue")
-
-
 def restated_days(orders: DataFrame, lines: DataFrame, order_updates: DataFrame) -> DataFrame:
     """The days whose order count or revenue changes once the orders are amended, before and after."""
     versions = {"old": orders, "new": apply_changes(orders, order_updates, "order_id")}

@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.communities import find_communities
-from ordermart.operators.cooccurrence import frequent_itemsets, frequent_pairs
+from ordermart.operators.cooccurrence import Baskets, frequent_itemsets, frequent_pairs, gather_baskets
 from ordermart.operators.graphs import page_rank
 from ordermart.operators.joins import splittable_join
 from ordermart.plans.facts import orders_in_status
 from ordermart.scratch import materialize
 
 
-def basket_members(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """A stored table with one row per ``basket`` (order id) and ``item`` (product id)."""
-    named = lines.where("product_id IS NOT NULL")
-    sold = splittable_join(named, orders_in_status(orders).select("order_id").distinct(), "order_id")
-    return materialize(sold.selectExpr("order_id AS basket", "product_id AS item").distinct())
+def order_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
+    """Store the basket of each completed order."""
+    completed = orders_in_status(orders).selectExpr("order_id AS basket")
+    return gather_baskets(lines.selectExpr("order_id AS basket", "product_id AS item"), completed)
 
 
-def pair_affinity(members: DataFrame, min_orders: int = 3) -> DataFrame:
+def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders")
-    item_counts = members.groupBy("item").count()
+    pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "pair_orders")
+    item_counts = baskets.members().groupBy("item").count()
     for side in ("a", "b"):
         pairs = splittable_join(pairs, item_counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    return pairs.withColumn("baskets", members.agg(F.count_distinct("basket")).scalar()).selectExpr(
+    return pairs.withColumn("baskets", baskets.ids().agg(F.count("*")).scalar()).selectExpr(
         "product_a",
         "product_b",
         "pair_orders",
@@ -36,20 +35,20 @@ def pair_affinity(members: DataFrame, min_orders: int = 3) -> DataFrame:
     )
 
 
-def product_bundles(members: DataFrame, min_orders: int = 5) -> DataFrame:
+def product_bundles(baskets: Baskets, min_orders: int = 5) -> DataFrame:
     """All sets of two or more products that at least ``min_orders`` baskets contain."""
-    return frequent_itemsets(members, min_orders).selectExpr(
+    return frequent_itemsets(baskets, min_orders).selectExpr(
         "concat_ws(',', items) AS products", "size(items) AS set_size", "support AS basket_count"
     )
 
 
-def product_centrality(members: DataFrame, min_orders: int = 3, iterations: int = 10) -> DataFrame:
+def product_centrality(baskets: Baskets, min_orders: int = 3, iterations: int = 10) -> DataFrame:
     """PageRank in the network that links products by the number of baskets that they share."""
-    links = frequent_pairs(members, min_orders).toDF("source", "target", "weight")
+    links = frequent_pairs(baskets, min_orders).toDF("source", "target", "weight")
     return page_rank(links, iterations).withColumnRenamed("node", "product_id")
 
 
-def product_groups(members: DataFrame, min_orders: int = 2, min_lift: float = 3.0) -> DataFrame:
+def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0) -> DataFrame:
     """Put every product sold into one community of products that sell together.
 
     Products are linked if they share ``min_orders`` baskets, ``min_lift`` times as many as chance would
@@ -58,9 +57,9 @@ def product_groups(members: DataFrame, min_orders: int = 2, min_lift: float = 3.
 
     ``community_id`` is the id of the community's product with the most baskets.
     """
-    links = pair_affinity(members, min_orders).where(F.col("lift") >= min_lift)
+    links = pair_affinity(baskets, min_orders).where(F.col("lift") >= min_lift)
     core = find_communities(links.selectExpr("product_a AS source", "product_b AS target", "pair_orders AS weight"))
-    placed = materialize(splittable_join(members, core.toDF("item", "community"), "item", "left"))
+    placed = materialize(splittable_join(baskets.members(), core.toDF("item", "community"), "item", "left"))
 
     def commonest_community(rows: DataFrame, key: str) -> DataFrame:
         votes = rows.groupBy(key, "community").count()

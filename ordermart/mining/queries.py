@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.mining import baskets, duplicates
+from ordermart.operators.cooccurrence import Baskets
 from ordermart.plans.star import StarSchema
 from ordermart.sources.tables import ShopTables
 
 
-def _basket_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
     shop = ShopTables(spark, data_dir)
-    return baskets.basket_members(shop.orders, shop.order_items)
+    return baskets.order_baskets(shop.orders, shop.order_items)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that were bought together at least three times, with confidence and lift."""
-    return baskets.pair_affinity(_basket_members(spark, data_dir))
+    return baskets.pair_affinity(_baskets(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products, of any size, that were bought together at least five times."""
-    return baskets.product_bundles(_basket_members(spark, data_dir))
+    return baskets.product_bundles(_baskets(spark, data_dir))
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_centrality(_basket_members(spark, data_dir))
+    return baskets.product_centrality(_baskets(spark, data_dir))
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that sell together, for shelves and navigation."""
-    return baskets.product_groups(_basket_members(spark, data_dir))
+    return baskets.product_groups(_baskets(spark, data_dir))
 
 
 def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:

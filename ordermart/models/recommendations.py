@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.evaluation import Evaluated, last_training_day
-from ordermart.operators.cooccurrence import frequent_pairs
+from ordermart.operators.cooccurrence import frequent_pairs, gather_baskets
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.graphs import both_ways
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
 from ordermart.operators.scans import sum_before, with_scans
 from ordermart.scratch import materialize
+from ordermart.session import shuffle_partitions
 
 # Baskets added to the divisor of a rule's confidence, so that rules of rarely sold products count less.
 _SHRINKAGE = 10
 # Weight of a product's share of all purchases beside the confidences of the rules that suggest it.
 _POPULARITY_WEIGHT = 4.0
-_RANKS_PER_ROW = 1024
+_PRODUCTS_PER_PIECE = 1024
 
 
 def recommend_products(
@@ -30,50 +31,73 @@ def recommend_products(
     bought = materialize(sales.select("customer_id", "order_id", "product_id", "order_day").dropna())
     is_training = F.col("order_day") <= last_training_day(bought, held_out_days)
     training = bought.where(is_training)
-    owned = materialize(training.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
-    popular = materialize(_popular_candidates(owned, top_n))
-    rules = _rules(training, min_orders, min_confidence)
-    votes = splittable_join(owned, rules, "product_id").selectExpr(
-        "customer_id", "suggestion AS product_id", "purchases * confidence AS score"
+    history = materialize(training.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
+
+    # The many votes are cast in numbers, which are far cheaper to shuffle and group than ids.
+    customers, products = _numbered_customers(history), _products_by_popularity(history)
+    owned = materialize(
+        splittable_join(splittable_join(history, customers, "customer_id"), products, "product_id").select(
+            "customer", "product", "purchases"
+        )
+    )
+    popular = materialize(_best_unowned(_popular_candidates(customers, products, top_n), owned, top_n))
+    votes = splittable_join(owned, _rules(training, products, min_orders, min_confidence), "product").selectExpr(
+        "customer", "suggestion AS product", "purchases * confidence AS score"
     )
-    suggestions = materialize(_best_unowned(votes.unionByName(popular), owned, top_n))
 
-    lists = union_labelled("list", {"model": suggestions, "popularity": _best_unowned(popular, owned, top_n)})
-    keys = ["customer_id", "product_id"]
-    hits = lists.join(bought.where(~is_training).select(*keys).distinct(), keys).selectExpr(
+    def with_ids(lists: DataFrame) -> DataFrame:
+        named = splittable_join(lists.join(customers, "customer"), products.select("product", "product_id"), "product")
+        return named.select("customer_id", "position", "product_id", "score")
+
+    suggestions = materialize(with_ids(_best_unowned(votes.unionByName(popular.drop("position")), owned, top_n)))
+    both_lists = union_labelled("list", {"model": suggestions, "popularity": with_ids(popular)})
+    held_out = bought.where(~is_training).select("customer_id", "product_id").distinct()
+    hits = both_lists.join(held_out, ["customer_id", "product_id"]).selectExpr(
         "count_if(list = 'model') AS hits", "count_if(list = 'popularity') AS popularity_hits"
     )
     return Evaluated(suggestions, hits.first().asDict())
 
 
-def _rules(training: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
-    members = materialize(training.selectExpr("order_id AS basket", "product_id AS item").distinct())
-    pairs = both_ways(frequent_pairs(members, min_orders).toDF("source", "target", "support"))
-    rules = splittable_join(pairs, members.groupBy(F.col("item").alias("source")).count(), "source").selectExpr(
-        "source AS product_id", "target AS suggestion", f"support / (count + {_SHRINKAGE}) AS confidence"
+def _numbered_customers(history: DataFrame) -> DataFrame:
+    """Give each ``customer`` some number of their own, which storing the table fixes."""
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("products_owned"))
+    return materialize(customers.withColumn("customer", F.monotonically_increasing_id()))
+
+
+def _products_by_popularity(history: DataFrame) -> DataFrame:
+    """Number each ``product`` from 0 by falling number of buyers, and give it a ``popularity`` score."""
+    buyers = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    most_first = buyers.withColumn("most_first", -F.col("buyers"))
+    numbered = with_scans(most_first, [], ["most_first", "product_id"], product=sum_before(F.lit(1)))
+    popularity = _POPULARITY_WEIGHT * F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()
+    return materialize(numbered.select("product_id", "product", popularity.alias("popularity")))
+
+
+def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
+    contents = splittable_join(training, products, "product_id").selectExpr("order_id AS basket", "product AS item")
+    baskets = gather_baskets(materialize(contents))
+    pairs = both_ways(frequent_pairs(baskets, min_orders).toDF("source", "target", "support"))
+    basket_counts = baskets.members().groupBy(F.col("item").alias("source")).count()
+    rules = splittable_join(pairs, basket_counts, "source").selectExpr(
+        "source AS product", "target AS suggestion", f"support / (count + {_SHRINKAGE}) AS confidence"
     )
     return rules.where(F.col("confidence") >= min_confidence)
 
 
-def _popular_candidates(owned: DataFrame, top_n: int) -> DataFrame:
+def _popular_candidates(customers: DataFrame, products: DataFrame, top_n: int) -> DataFrame:
     """For each customer, so many of the products with the most buyers that ``top_n`` of them must be new."""
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    ranked = with_scans(buyers.withColumn("most_first", -F.col("buyers")), [], ["most_first", "product_id"], rank=sum_before(F.lit(1)))
-    score = _POPULARITY_WEIGHT * F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()
-
-    depths = owned.groupBy("customer_id").agg((F.count("*") + top_n).alias("depth"))
-    # The ranks of a customer who owns much of the catalogue are listed in pieces, by different tasks.
-    pieces = depths.selectExpr("*", f"explode(sequence(0, depth - 1, {_RANKS_PER_ROW})) AS first_rank")
-    wanted = pieces.repartition("customer_id", "first_rank").selectExpr(
-        "customer_id", f"explode(sequence(first_rank, least(first_rank + {_RANKS_PER_ROW}, depth) - 1)) AS rank"
+    depths = customers.select("customer", (F.col("products_owned") + top_n).alias("depth"))
+    # The list of a customer who owns much of the catalogue is made in pieces, by different tasks.
+    pieces = depths.selectExpr("*", f"explode(sequence(0, depth - 1, {_PRODUCTS_PER_PIECE})) AS first")
+    wanted = pieces.repartition(shuffle_partitions(customers.sparkSession), "customer", "first").selectExpr(
+        "customer", f"explode(sequence(first, least(first + {_PRODUCTS_PER_PIECE}, depth) - 1)) AS product"
     )
-    return splittable_join(wanted, ranked, "rank").select("customer_id", "product_id", score.alias("score"))
+    return splittable_join(wanted, products, "product").selectExpr("customer", "product", "popularity AS score")
 
 
 def _best_unowned(candidates: DataFrame, owned: DataFrame, top_n: int) -> DataFrame:
     # Rounding keeps the order in which the votes were added from deciding a tie.
-    totals = union_all([candidates, owned]).groupBy("customer_id", "product_id").agg(
+    totals = union_all([candidates, owned]).groupBy("customer", "product").agg(
         F.expr("CAST(CAST(sum(score) AS float) AS double) AS score"), F.expr("count(purchases) = 0 AS is_new")
     )
-    best = top_per_group(totals.where("is_new"), ["customer_id"], [F.desc("score"), "product_id"], top_n)
-    return best.select("customer_id", "position", "product_id", "score")
+    return top_per_group(totals.where("is_new"), ["customer"], [F.desc("score"), "product"], top_n).drop("is_new")

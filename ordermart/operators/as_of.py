@@ -1,26 +1,56 @@
 """Looking up the version of a record that was in force at a given time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import union_all
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.operators.scans import max_before, with_scans
+from ordermart.operators.skew import hot_keys, split_by_keys
+from ordermart.scratch import materialize
 
+SHORT_HISTORY = 64
+_END_OF_TIME = 2**63 - 1
 
-def as_of_join(events: DataFrame, changes: DataFrame, key: str, event_time: str, output: str) -> DataFrame:
-    """Give each event the latest change of its key at or before ``event_time``, as the struct ``output``.
 
-    Changes are ordered by ``changed_at`` and then ``change_id``. The struct is null if there is no such
-    change, or if the event's key or time is null. Events and changes are sorted into one sequence instead
-    of being paired, so a key with many of both costs their sum and not their product.
+def as_of_join(
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, output: str, short_history: int = SHORT_HISTORY
+) -> DataFrame:
+    """Give each event the values of its key's latest change at or before ``event_time``, as the struct ``output``.
+
+    Changes are ordered by ``changed_at``, where null means since ever, and then by ``change_id``. The struct
+    is null if there is no such change, or if the event's key or time is null.
+
+    An event is checked against each period of its key if there are at most ``short_history``. For a key with
+    more, events and changes are sorted into one sequence, which costs their sum and not their product.
     """
     values = [name for name in changes.columns if name not in (key, "changed_at", "change_id")]
-    versions = changes.where(F.col(key).isNotNull()).select(
-        key,
-        F.col("changed_at").alias(event_time),
-        F.lit(False).alias("_is_event"),
-        F.struct("changed_at", "change_id", *values).alias("_version"),
+    since = F.coalesce(F.unix_micros("changed_at"), F.lit(-_END_OF_TIME)).alias("_since")
+    versions = changes.where(F.col(key).isNotNull()).select(key, since, "change_id", F.struct(*values).alias(output))
+    busy_keys = hot_keys(versions, key, short_history)
+    if busy_keys.isEmpty():
+        return _match_periods(events, versions, key, event_time, output)
+    split_events = split_by_keys(materialize(events), busy_keys, key)
+    split_versions = split_by_keys(versions, busy_keys, key)
+    ordinary = _match_periods(split_events.ordinary, split_versions.ordinary, key, event_time, output)
+    busy = _merge_timelines(split_events.hot, split_versions.hot, key, event_time, output)
+    return ordinary.unionByName(busy).select(*events.columns, output)
+
+
+def _match_periods(events: DataFrame, versions: DataFrame, key: str, event_time: str, output: str) -> DataFrame:
+    until = F.lead("_since", default=_END_OF_TIME).over(Window.partitionBy(key).orderBy("_since", "change_id"))
+    periods = versions.select(key, "_since", until.alias("_until"), output)
+    time = F.unix_micros(event_time)
+    in_force = (F.col("_since") <= time) & (time < F.col("_until"))
+    return splittable_join(events, periods, key, "left", also=in_force).drop("_since", "_until")
+
+
+def _merge_timelines(events: DataFrame, versions: DataFrame, key: str, event_time: str, output: str) -> DataFrame:
+    timeline = union_all(
+        [
+            events.withColumns({"_since": F.unix_micros(event_time), "_is_event": F.lit(True)}),
+            versions.select(key, "_since", F.struct("_since", "change_id", output).alias("_version")),
+        ]
     )
-    timeline = union_all([events.withColumn("_is_event", F.lit(True)), versions])
-    scanned = with_scans(timeline, [key], [event_time, "_is_event"], **{output: max_before("_version")})
-    return scanned.where("_is_event").select(*events.columns, output)
+    # Nulls sort first: at one instant changes precede events, and an event without a time precedes all changes.
+    scanned = with_scans(timeline, [key], ["_since", "_is_event"], _latest=max_before("_version"))
+    return scanned.where("_is_event").select(*events.columns, F.col("_latest")[output].alias(output))

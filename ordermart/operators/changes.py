@@ -1,13 +1,14 @@
 """Change logs: rows of ``change_id``, ``changed_at`` and ``change_type`` with a key and its new values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.joins import splittable_join, union_all
-from ordermart.operators.scans import max_before, min_after, sum_before, with_scans
+from ordermart.operators.scans import max_before, min_after, sum_before, with_scans, with_window_scans
+from ordermart.operators.skew import hot_keys, split_by_keys
 
 DELETE = "delete"
 LOG_COLUMNS = {"change_id": "bigint", "changed_at": "timestamp", "change_type": "string"}
@@ -36,19 +37,30 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return union_all([untouched, latest.where(is_present())]).select(*rows.columns)
 
 
-def version_history(snapshot: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def version_history(
+    snapshot: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str], changes_per_task: int = 100_000
+) -> DataFrame:
     """One row per period in which a key existed with unchanged ``tracked`` values.
 
     Periods are numbered in ``version`` and run from ``valid_from`` (null for the snapshot's row) to just
     before ``valid_to`` (null while current). Of several changes at one instant the last logged one counts.
+    The history of a key with more than ``changes_per_task`` changes is built in slices, by many tasks.
     """
     log = union_all([as_opening_changes(snapshot), changes]).where(F.col(key).isNotNull())
     states = top_per_group(log, [key, "changed_at"], [F.desc("change_id")], 1, "_position").select(
         key, "changed_at", F.when(is_present(), F.struct(*tracked)).alias("state")
     )
-    compared = with_scans(states, [key], ["changed_at"], previous=max_before(F.struct("changed_at", "state")))
+    busy_keys = hot_keys(changes, key, changes_per_task)
+    if busy_keys.isEmpty():
+        return _periods(states, key, with_window_scans)
+    ordinary, busy = split_by_keys(states, busy_keys, key)
+    return _periods(ordinary, key, with_window_scans).unionByName(_periods(busy, key, with_scans))
+
+
+def _periods(states: DataFrame, key: str, scanned: Callable[..., DataFrame]) -> DataFrame:
+    compared = scanned(states, [key], ["changed_at"], previous=max_before(F.struct("changed_at", "state")))
     turns = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
-    periods = with_scans(
+    periods = scanned(
         turns,
         [key],
         ["changed_at"],

@@ -1,35 +1,69 @@
-"""Items that occur together in many baskets, counted exactly for baskets of any size.
+"""Items that occur together in many baskets, counted exactly for baskets of any size."""
 
-``members`` has one row for each ``basket`` and ``item``, without repeats or nulls. It is read several
-times, so it should be a stored table.
-"""
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.joins import splittable_join, tiled_join, union_all
+from ordermart.operators.skew import hot_keys
 from ordermart.scratch import materialize
+from ordermart.session import run_together
 
 LARGE_BASKET = 64
+_PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+class Baskets(NamedTuple):
+    """Stored baskets. A ``small`` one is a row with its sorted ``items``; a ``large`` one has a row per ``item``."""
+
+    small: DataFrame
+    large: DataFrame
+
+    def members(self) -> DataFrame:
+        """One row per ``basket`` and ``item``."""
+        return self.small.selectExpr("basket", "explode(items) AS item").union(self.large.select("basket", "item"))
+
+    def ids(self) -> DataFrame:
+        """One row per ``basket``."""
+        return self.small.select("basket").union(self.large.select("basket").distinct())
+
+
+def gather_baskets(contents: DataFrame, wanted: DataFrame | None = None, large_basket: int = LARGE_BASKET) -> Baskets:
+    """Store the baskets that rows of ``basket`` and ``item`` describe; nulls and repeats are ignored.
+
+    ``wanted`` optionally lists the ``basket`` ids to keep. No array holds more than ``large_basket`` items.
+    """
+    contents = contents.select("basket", "item").dropna()
+    sizes = hot_keys(contents, "basket", large_basket)
+    items = F.sort_array(F.collect_set("item")).alias("items")
+    small = splittable_join(contents, sizes, "basket", "left_anti").groupBy("basket").agg(items)
+    if wanted is not None:
+        small = small.join(wanted.distinct(), "basket")
+        sizes = splittable_join(wanted, sizes, "basket").distinct()
+    large = splittable_join(contents, sizes, "basket").distinct()
+    stores = {"small": partial(materialize, small), "large": partial(materialize, large)}
+    return Baskets(**run_together(contents.sparkSession, stores))
+
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets, with that ``support``."""
-    return _frequent(_pair_occurrences(members, min_baskets, large_basket), ["item_a", "item_b"], min_baskets)
+    return _PairSearch(baskets, min_baskets).frequent_pairs()
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All sets of two or more ``items`` (sorted) that at least ``min_baskets`` baskets contain, with ``support``.
 
     Sets grow level by level, as in Eclat: two frequent sets in one basket that differ only in their last
     item make a candidate. Each set is rooted at its item with the fewest frequent partners, so a best
     seller is never a prefix that its many partners would all have to be combined under.
     """
-    occurrences = materialize(_pair_occurrences(members, min_baskets, large_basket))
-    pairs = materialize(_frequent(occurrences, ["item_a", "item_b"], min_baskets))
-    found = [pairs.select(F.array("item_a", "item_b").alias("items"), "support")]
-    live = splittable_join(occurrences, _rooted(pairs), ["item_a", "item_b"])
+    search = _PairSearch(baskets, min_baskets)
+    pairs = materialize(search.frequent_pairs())
+    found = [pairs.select(F.array(*_PAIR).alias("items"), "support")]
+    live = splittable_join(search.occurrences(pairs), _rooted(pairs), _PAIR)
     while True:
         stems = materialize(live.select("basket", "prefix", "item"))
         grown = (
@@ -37,62 +71,72 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, large_basket: int =
             .where("item < next_item")
             .selectExpr("basket", "array_append(prefix, item) AS prefix", "next_item AS item")
         )
-        sets = materialize(_frequent(grown, ["prefix", "item"], min_baskets))
+        counted = grown.groupBy("prefix", "item").agg(F.count("*").alias("support"))
+        sets = materialize(counted.where(F.col("support") >= min_baskets))
         if sets.isEmpty():
             return union_all(found)
         found.append(sets.selectExpr("sort_array(array_append(prefix, item)) AS items", "support"))
         live = splittable_join(grown, sets, ["prefix", "item"], "left_semi")
 
 
-def _frequent(occurrences: DataFrame, columns: list[str], min_baskets: int) -> DataFrame:
-    return occurrences.groupBy(*columns).agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
-
-
 def _rooted(pairs: DataFrame) -> DataFrame:
     """Split each pair into a ``prefix`` of the item with fewer partners, and the other ``item``."""
-    partners = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).groupBy("item").count()
+    partners = pairs.select(F.explode(F.array(*_PAIR)).alias("item")).groupBy("item").count()
     for side in ("a", "b"):
         pairs = splittable_join(pairs, partners.toDF(f"item_{side}", f"partners_{side}"), f"item_{side}")
     return pairs.selectExpr(
-        "item_a",
-        "item_b",
+        *_PAIR,
         "array(IF(partners_a <= partners_b, item_a, item_b)) AS prefix",
         "IF(partners_a <= partners_b, item_b, item_a) AS item",
     )
 
 
-def _pair_occurrences(members: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
-    """Rows of ``basket``, ``item_a`` < ``item_b`` that are complete for every pair that is frequent.
+class _PairSearch:
+    """Finds all frequent pairs without listing all pairs of the large baskets.
 
     A small basket has a bounded number of pairs. A large one may have billions, nearly all of them rare,
     so each item withholds itself from its ``min_baskets - 1`` largest such baskets. A frequent pair still
     meets in the smallest basket that it shares. Only pairs that have met are looked up in withheld baskets.
     """
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > large_basket))
-    if sizes.isEmpty():
-        return _small_basket_pairs(members)
-    large = materialize(splittable_join(members, sizes, "basket"))
-    withheld = materialize(top_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1))
-    offered = large.join(withheld, ["basket", "item"], "left_anti").select("basket", "item")
-    large_pairs = tiled_join(offered.toDF("basket", "item_a"), offered.toDF("basket", "item_b"), "basket")
-    small_pairs = _small_basket_pairs(splittable_join(members, sizes, "basket", "left_anti"))
-    met = materialize(small_pairs.unionByName(large_pairs.where("item_a < item_b")))
-    return met.unionByName(_withheld_occurrences(met, large, withheld))
-
-
-def _small_basket_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("*", F.posexplode("items").alias("index", "item_a"))
-    return firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
-
-
-def _withheld_occurrences(met: DataFrame, large: DataFrame, withheld: DataFrame) -> DataFrame:
-    """The occurrences of pairs that have met in baskets from which one of their items withheld itself."""
-    withheld_baskets = withheld.groupBy("item").agg(F.collect_list("basket"))
-    candidates = met.select("item_a", "item_b")
-    for side in ("a", "b"):
-        candidates = splittable_join(candidates, withheld_baskets.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    probes = candidates.selectExpr("explode(array_union(baskets_a, baskets_b)) AS basket", "item_a", "item_b")
-    for item in ("item_a", "item_b"):
-        probes = splittable_join(probes, large.withColumnRenamed("item", item), ["basket", item], "left_semi")
-    return probes.distinct()
+
+    def __init__(self, baskets: Baskets, min_baskets: int):
+        if min_baskets < 1:
+            raise ValueError("min_baskets must be at least 1")
+        self._min_baskets = min_baskets
+        self._large = baskets.large.select("basket", "item")
+        largest = top_per_group(baskets.large, ["item"], [F.desc("key_rows"), "basket"], min_baskets - 1)
+        self._withheld = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
+        offered = materialize(
+            splittable_join(self._large, self._withheld, "item", "left_anti", F.expr("array_contains(withheld, basket)"))
+        )
+        in_large = tiled_join(offered.toDF("basket", "item_a"), offered.toDF("basket", "item_b"), "basket")
+        firsts = baskets.small.select("*", F.posexplode("items").alias("index", "item_a"))
+        in_small = firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+        self._meetings = in_small.unionByName(in_large.where("item_a < item_b"))
+
+    def frequent_pairs(self) -> DataFrame:
+        pairs = self._meetings.groupBy(*_PAIR).agg(F.count("*").alias("meetings"))
+        shortfall = self._min_baskets - F.col("meetings")
+        for side in ("a", "b"):
+            pairs = self._with_withheld(pairs, side).where((shortfall <= 0) | F.col(f"withheld_{side}").isNotNull())
+        found = self._look_up(pairs).groupBy(*_PAIR, "meetings").agg(F.count("is_shared").alias("found"))
+        return found.where(F.col("found") >= shortfall).selectExpr(*_PAIR, "meetings + found AS support")
+
+    def occurrences(self, pairs: DataFrame) -> DataFrame:
+        """Rows of ``basket``, ``item_a`` and ``item_b``, which are complete for the given pairs."""
+        withheld = self._look_up(self._with_withheld(self._with_withheld(pairs, "a"), "b")).where("is_shared")
+        return self._meetings.unionByName(withheld.select("basket", *_PAIR))
+
+    def _with_withheld(self, pairs: DataFrame, side: str) -> DataFrame:
+        return splittable_join(pairs, self._withheld.toDF(f"item_{side}", f"withheld_{side}"), f"item_{side}", "left")
+
+    def _look_up(self, pairs: DataFrame) -> DataFrame:
+        """Look for each item in the baskets that its partner withheld itself from. Every pair keeps a row."""
+        probes = """
+            concat(
+                transform(withheld_a, basket -> struct(basket AS basket, item_b AS item)),
+                transform(array_except(withheld_b, withheld_a), basket -> struct(basket AS basket, item_a AS item))
+            )
+        """
+        members = self._large.withColumn("is_shared", F.lit(True))
+        return splittable_join(pairs.select("*", F.inline_outer(F.expr(probes))), members, ["basket", "item"], "left")

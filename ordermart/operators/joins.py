@@ -6,22 +6,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import shuffle_partitions
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing afterwards
     relies on the join's partitioning. A join with a table that was just deduplicated or aggregated by the
     key, or one followed by an aggregate on the key, fails that test and leaves a hot key in one task.
     Joining on a hash of the keys as well gives the join a partitioning that no other step shares.
-    A side that turns out to be small is still broadcast. Both sides need the same key types.
+    A side that turns out to be small is still broadcast.
+
+    Both sides need the same key types. ``also`` is a further condition that matching rows must meet.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.xxhash64(*keys)
-    joined = left.withColumn("_key_hash", key_hash).join(
-        right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
+    if also is None:
+        return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    right_names = {name: f"_right_{name}" for name in ("_key_hash", *keys)}
+    matching = [also, *(F.col(name) == F.col(right_name) for name, right_name in right_names.items())]
+    return left.join(right.withColumnsRenamed(right_names), matching, how).drop("_key_hash", *right_names.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 128) -> DataFrame:
@@ -31,7 +39,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 128
     into tiles of about ``tile_rows``, and each tile meets its own copy of the right rows.
     """
     crowded = left.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     tiles = F.coalesce("_tiles", F.lit(1))
 
     def tiled(rows: DataFrame, tile: Column) -> DataFrame:

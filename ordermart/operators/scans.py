@@ -22,6 +22,10 @@ class Scan(NamedTuple):
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     direction: Callable[[str], Column]
+    default: int | None = None
+
+    def or_default(self, result: Column) -> Column:
+        return result if self.default is None else F.coalesce(result, F.lit(self.default))
 
     def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*groups).orderBy(*map(self.direction, order))
@@ -30,7 +34,7 @@ class Scan(NamedTuple):
 
 def sum_before(value: Column | str) -> Scan:
     """The sum over earlier rows, 0 if there are none."""
-    return Scan(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), F.asc)
+    return Scan(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far), F.asc, default=0)
 
 
 def max_before(value: Column | str) -> Scan:
@@ -43,6 +47,11 @@ def min_after(value: Column | str) -> Scan:
     return Scan(value, F.min, F.least, F.desc)
 
 
+def with_window_scans(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``with_scans`` as plain window functions, for groups that are known to be small."""
+    return rows.withColumns({name: scan.or_default(scan.over(scan.value, keys, order)) for name, scan in scans.items()})
+
+
 def with_scans(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per named scan, within groups of ``keys`` in ascending ``order``, nulls first."""
     sliced = _slice(rows, [*keys, *order])

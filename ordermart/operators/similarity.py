@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import splittable_join, tiled_join
 from ordermart.scratch import materialize
+from ordermart.session import shuffle_partitions
 
 CROWDED_BUCKET = 64
 
@@ -55,7 +56,7 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded_buc
 def _band_buckets(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     hashes = min(max(round(math.log(_BAND_HIT_RATE, threshold)), 1), 16)
     bands = math.ceil(math.log(miss_rate, 1 - threshold**hashes))
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(sets.sparkSession)
     # With each set in one partition, the many rows per set are reduced again without being shuffled.
     tokens = sets.repartition(partitions, "set_id").select("set_id", F.explode("tokens").alias("token"))
     banded = tokens.selectExpr("set_id", "xxhash64(token) AS token").withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))

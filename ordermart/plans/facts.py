@@ -15,16 +15,16 @@ from ordermart.operators.dedupe import latest_delivery
 from ordermart.operators.joins import splittable_join
 from ordermart.schemas import COMPLETED
 
-FACT_COLUMNS = (
-    "order_item_id",
-    "order_id",
-    "customer_id",
-    "product_id",
-    "order_date",
-    "quantity",
-    "unit_price",
-    "line_total",
-)
+FACT_COLUMNS = {
+    "order_item_id": "string",
+    "order_id": "string",
+    "customer_id": "string",
+    "product_id": "string",
+    "order_date": "timestamp",
+    "quantity": "int",
+    "unit_price": "double",
+    "line_total": "double",
+}
 
 
 def order_day(rows: DataFrame) -> Column:

@@ -1,5 +1,6 @@
 """Names and declared types of the shop's tables."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,11 @@ DATASET_COLUMNS = {
 DATASET_KEYS = {dataset: next(iter(columns)) for dataset, columns in DATASET_COLUMNS.items()}
 
 
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Column names and types as a schema string for Spark."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
+
 class Extract(NamedTuple):
     """The four raw datasets of the shop."""
 

@@ -36,5 +36,6 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or f"{session_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # These tables are mostly ids, for which trying a dictionary costs a quarter of the write and gains nothing.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.operators.changes import LOG_COLUMNS, as_opening_changes, is_present, latest_changes
+from ordermart.session import shuffle_partitions
 from ordermart.sources.lake import PartitionedDataset
 
 _BUCKET = "key_bucket"
@@ -25,7 +26,7 @@ class KeyedTable:
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Start the table afresh from rows with distinct keys; by default with a bucket per shuffle partition."""
-        buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or shuffle_partitions(self._spark)
         self._dataset.overwrite(self._bucketed(as_opening_changes(rows), buckets))
         files.touch(self._spark, f"{self._bucket_count_folder}/{buckets}")
 

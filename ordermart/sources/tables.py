@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.changes import LOG_COLUMNS
-from ordermart.schemas import DATASET_COLUMNS, Extract
+from ordermart.schemas import DATASET_COLUMNS, Extract, as_ddl
 
 
 def _raw_columns(dataset: str) -> dict[str, str]:
@@ -30,7 +30,7 @@ TABLE_COLUMNS = {
 
 def table_schema(table: str) -> str:
     """The declared schema of a raw table, as DDL."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in TABLE_COLUMNS[table].items())
+    return as_ddl(TABLE_COLUMNS[table])
 
 
 @dataclass(frozen=True)

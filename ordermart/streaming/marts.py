@@ -34,7 +34,7 @@ class DailyRevenueStream(StreamingJob):
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
             amounts = self._order_log.write(order_amounts(batch), batch_id)
-            earlier = self._order_log.read(before=batch_id).join(amounts, "order_id", "left_semi")
+            earlier = self._order_log.read(without=batch_id).join(amounts, "order_id", "left_semi")
             counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
             sales = splittable_join(headers, amounts.join(counted, "order_id", "left"), "order_id")
             additions = sales.groupBy("order_day").agg(

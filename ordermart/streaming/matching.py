@@ -1,84 +1,116 @@
-"""Streams that match orders with their lines. Both inputs come in about the order of ``extract_date``.
+"""Streams that match orders with their lines, whichever comes first.
 
-The watermarks on the delivery date let Spark forget a row once no partner can come for it any more.
+A stream-stream join would keep all rows of an order in one task, pay several state lookups for each row,
+and drop rows behind its watermark. These jobs log what arrives instead, and join each micro-batch with the
+deliveries that are near enough in date. That is a batch join, in which Spark can split a hot order.
 """
 
-from datetime import date
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.functions.dates import utc_day
+from ordermart.operators.joins import splittable_join, union_all, union_labelled
 from ordermart.plans.facts import FACT_COLUMNS, orders_in_status, with_line_total, with_order_time
-from ordermart.schemas import COMPLETED
-from ordermart.sources import lake
-from ordermart.sources.tables import TABLE_COLUMNS
-from ordermart.streaming.runtime import StreamingJob, with_delivery_clock
+from ordermart.schemas import as_ddl
+from ordermart.sources.tables import table_schema
+from ordermart.streaming.runtime import BatchLog, StreamingJob
 
-END_OF_INPUT = date(9000, 1, 1)
 
-
-def mark_end_of_input(spark: SparkSession, landing_dir: str, table: str) -> None:
-    """Declare for good that no more deliveries will land, by a row without values that is dated far ahead."""
-    values = {name: F.lit(None).cast(data_type) for name, data_type in TABLE_COLUMNS[table].items()}
-    marker = spark.range(0, 1, numPartitions=1).withColumns(values | {"extract_date": F.lit(END_OF_INPUT)})
-    lake.save(marker.drop("id"), f"{landing_dir}/end-of-input", "ignore")
+def _delivered_near(rows: DataFrame, days_before: int, days_after: int) -> Column:
+    """A filter for the deliveries around those of ``rows``. It is literal, so Parquet can skip other files."""
+    first, last = rows.agg(F.min("extract_date"), F.max("extract_date")).first()
+    if first is None:
+        return F.lit(False)
+    return F.col("extract_date").between(first - timedelta(days_before), last + timedelta(days_after))
 
 
 class FactStream(StreamingJob):
-    """Builds the fact from a stream of orders and a stream of lines, whichever comes first."""
+    """Builds the fact from a stream of orders and a stream of lines. Neither stream has to be in order."""
 
-    def start(
-        self, orders: DataFrame, lines: DataFrame, max_days_apart: int = 30, disorder_days: int = 2, shards: int = 4
-    ) -> StreamingQuery:
-        """Join rows whose deliveries are at most ``max_days_apart``.
+    def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
+        super().__init__(spark, home, interval)
+        either_side = f"side string, {table_schema('raw_order_items')}, customer_id string, order_date timestamp"
+        self._deliveries = BatchLog(spark, f"{home}/deliveries", either_side)
+        self._fact = BatchLog(spark, f"{home}/fact_orders", as_ddl(FACT_COLUMNS))
 
-        Spark cannot split a hot key of a streaming join. So the lines of an order are dealt into ``shards``,
-        and its header is copied to each. The number must stay the same for the life of the checkpoint.
-        """
-        headers = with_delivery_clock(with_order_time(orders_in_status(orders)), "header_at", disorder_days)
-        details = with_delivery_clock(lines, "line_at", disorder_days)
-        copied = headers.selectExpr(
-            "order_id AS header_id", "customer_id", "order_date", "header_at", f"explode(sequence(0, {shards - 1})) AS header_shard"
-        )
-        dealt = details.withColumn("shard", F.pmod(F.hash("order_item_id", "product_id"), F.lit(shards)))
-        limit = f"INTERVAL {max_days_apart} DAYS"
-        matching = f"order_id = header_id AND shard = header_shard AND line_at >= header_at - {limit} AND line_at <= header_at + {limit}"
-        return self._append_to(with_line_total(dealt.join(copied, F.expr(matching))).select(*FACT_COLUMNS), "fact_orders")
+    def start(self, orders: DataFrame, lines: DataFrame, max_days_apart: int = 30) -> StreamingQuery:
+        """Join rows whose deliveries are at most ``max_days_apart``."""
+        both = union_labelled("side", {"header": with_order_time(orders_in_status(orders)), "line": lines})
+        return self._for_each_batch(both, "fact_orders", partial(self._add_batch, max_days_apart))
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/fact_orders")
+        return self._fact.read()
+
+    def _add_batch(self, max_days_apart: int, batch: DataFrame, batch_id: int) -> None:
+        def pairs(line_source: DataFrame, header_source: DataFrame) -> DataFrame:
+            lines = line_source.where("side = 'line'").drop("customer_id", "order_date")
+            headers = header_source.where("side = 'header'").selectExpr(
+                "order_id", "customer_id", "order_date", "extract_date AS header_date"
+            )
+            days_apart = F.abs(F.datediff("extract_date", "header_date"))
+            return splittable_join(lines, headers, "order_id").where(days_apart <= max_days_apart)
+
+        new = self._deliveries.write(batch, batch_id)
+        old = self._deliveries.read(without=batch_id).where(_delivered_near(new, max_days_apart, max_days_apart))
+        self._fact.write(with_line_total(union_all([pairs(new, old.union(new)), pairs(old, new)])), batch_id)
 
 
 class MissingLineAlerts(StreamingJob):
     """Raises one alert for each delivery of a completed order whose lines do not come in time.
 
-    An alert is raised once both streams have moved past its due date. Orders that are still waiting when
-    the input ends get theirs after ``mark_end_of_input`` on both landing folders.
+    An order waits until a line comes for it, or until the stream of lines has moved past its due date.
     """
 
+    _ALERT = "order_id string, extract_date date, due_date date"
+
+    def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
+        super().__init__(spark, home, interval)
+        self._deliveries = BatchLog(spark, f"{home}/deliveries", "side string, order_id string, extract_date date")
+        self._unmatched = BatchLog(spark, f"{home}/unmatched", f"{self._ALERT}, is_overdue boolean")
+        self._alerts = BatchLog(spark, f"{home}/alerts", self._ALERT)
+
     def start(
         self, orders: DataFrame, lines: DataFrame, grace_days: int = 2, early_days: int = 30, disorder_days: int = 0
     ) -> StreamingQuery:
-        """Any line delivered from ``early_days`` before to ``grace_days`` after the order satisfies it."""
-
-        def deliveries(rows: DataFrame, relevant: str, clock: str) -> DataFrame:
-            # Reducing to one row per order and delivery keeps a huge order from flooding the join's state.
-            kept = rows.where(F.expr(relevant) | (F.col("extract_date") == END_OF_INPUT))
-            return with_delivery_clock(kept, clock, disorder_days).groupBy("order_id", clock).count().drop("count")
-
-        headers = deliveries(orders, f"order_id IS NOT NULL AND order_status = '{COMPLETED}'", "header_at")
-        details = deliveries(lines, "order_id IS NOT NULL", "line_at").withColumnRenamed("order_id", "line_order_id")
-        # With a plain equality Spark would drop lines without an id, the end marker among them, at the source.
-        in_time = (
-            f"order_id <=> line_order_id AND line_at >= header_at - INTERVAL {early_days} DAYS"
-            f" AND line_at <= header_at + INTERVAL {grace_days} DAYS"
-        )
-        unmatched = headers.join(details, F.expr(in_time), "left").where("line_at IS NULL")
-        delivered = utc_day("header_at")
-        alerts = unmatched.select("order_id", delivered.alias("extract_date"), F.date_add(delivered, grace_days).alias("due_date"))
-        return self._append_to(alerts, "alerts", emits_on_watermark=True)
+        """Any line delivered from ``early_days`` before to ``grace_days`` after the order satisfies it.
+
+        A delivery of lines may trail the newest one by ``disorder_days``; alerts wait that much longer.
+        """
+
+        def add_batch(batch: DataFrame, batch_id: int) -> None:
+            new = self._deliveries.write(batch.distinct(), batch_id)
+            headers = new.where("side = 'header' AND order_id IS NOT NULL").select(
+                "order_id", "extract_date", F.date_add("extract_date", grace_days).alias("due_date")
+            )
+            waiting = headers.union(self._waiting_after(batch_id - 1))
+            near = self._deliveries.read().where(_delivered_near(waiting, early_days, grace_days))
+            near_lines = near.where("side = 'line'").selectExpr("order_id", "extract_date AS line_date")
+            in_time = F.col("line_date").between(F.date_sub("extract_date", early_days), F.col("due_date"))
+            unmatched = splittable_join(waiting, near_lines, "order_id", "left_anti", in_time).distinct()
+
+            clock = new.where("side = 'line'").agg(F.date_sub(F.max("extract_date"), disorder_days)).scalar()
+            judged = unmatched.withColumn("is_overdue", (F.col("due_date") < clock).eqNullSafe(True))
+            self._raise(self._unmatched.write(judged, batch_id).where("is_overdue"), batch_id)
+
+        both = union_labelled("side", {"header": orders_in_status(orders), "line": lines})
+        return self._for_each_batch(both.select("side", "order_id", "extract_date"), "alerts", add_batch)
+
+    def finish(self) -> None:
+        """Raise the alerts of the orders that still wait. Call it when the input has ended and the job has stopped."""
+        last = self._unmatched.last_batch_id()
+        if last >= 0:
+            # Negative ids keep clear of the batches that follow if the job is started again after all.
+            self._raise(self._waiting_after(last), -1 - last)
 
     def alerts(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/alerts")
+        return self._alerts.read()
+
+    def _waiting_after(self, batch_id: int) -> DataFrame:
+        return self._unmatched.read_batch(batch_id).where("NOT is_overdue").drop("is_overdue")
+
+    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
+        raised = self._alerts.read(without=batch_id)
+        self._alerts.write(alerts.join(raised, ["order_id", "extract_date"], "left_anti"), batch_id)

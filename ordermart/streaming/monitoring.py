@@ -90,7 +90,7 @@ class OrderSessions(StreamingJob):
         arrivals = self._order_log.write(batch, batch_id)
         firsts = arrivals.groupBy("customer_id").agg(F.min("order_date").alias("first_arrival"))
         # The bounds over the whole batch repeat those per customer, in a form that lets Parquet skip old files.
-        recent_log = self._session_log.read(before=batch_id).where(
+        recent_log = self._session_log.read(without=batch_id).where(
             F.col("session_end") >= arrivals.agg(F.min("order_date") - gap).scalar()
         )
         reachable = splittable_join(recent_log, firsts, "customer_id").where(F.col("session_end") >= F.col("first_arrival") - gap)

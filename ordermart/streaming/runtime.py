@@ -13,11 +13,18 @@ from ordermart.session import default_settings
 from ordermart.sources import lake
 from ordermart.sources.tables import table_schema
 
-# State is kept off the heap, so that it may outgrow an executor's memory.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STREAM_SETTINGS = {
+    # State is kept off the heap, so that it may outgrow an executor's memory.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits rows because a watermark moves, so a batch without input would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Landed files are many and small. By default each gets a task to be listed, and only 32 share one to be read.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -52,18 +59,16 @@ class StreamingJob:
         self.home = home
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def _append_to(self, rows: DataFrame, output: str, emits_on_watermark: bool = False) -> StreamingQuery:
+    def _append_to(self, rows: DataFrame, output: str) -> StreamingQuery:
         """Append a stream to the dataset ``<home>/<output>``, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.home}/{output}")
-        return self._start(writer, output, emits_on_watermark)
+        return self._start(rows.writeStream.format("parquet").option("path", f"{self.home}/{output}"), output)
 
     def _for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to a function, which must tolerate getting a batch again."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name, emits_on_watermark=False)
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle), name)
 
-    def _start(self, writer: DataStreamWriter, name: str, emits_on_watermark: bool) -> StreamingQuery:
-        settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-        with default_settings(self.spark, settings):
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        with default_settings(self.spark, STREAM_SETTINGS):
             return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.home}/checkpoints/{name}")
 
 
@@ -77,13 +82,24 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return a scan of them."""
-        folder = f"{self._path}/batch_id={batch_id}"
-        declared = StructType.fromDDL(self._schema)
-        lake.save(rows.select(*(F.col(field.name).cast(field.dataType) for field in declared)), folder)
-        return self._spark.read.schema(declared).parquet(folder)
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._schema)]
+        lake.save(rows.select(*columns), self._folder(batch_id))
+        return self.read_batch(batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
+    def read(self, without: int | None = None) -> DataFrame:
+        """The rows of all batches, optionally ``without`` the one in progress, which may be a replay."""
         files.make_folder(self._spark, self._path)
         rows = self._spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._path)
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
+        return (rows if without is None else rows.where(F.col("batch_id") != without)).drop("batch_id")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it was never written."""
+        folders = [self._folder(batch_id)] if files.exists(self._spark, self._folder(batch_id)) else []
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def last_batch_id(self) -> int:
+        """The id of the newest batch, or -1 before the first."""
+        return max((int(name.partition("=")[2]) for name in files.child_names(self._spark, self._path)), default=-1)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"
