@@ -13,6 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -45,6 +46,7 @@ def uri_path(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they are already there."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 

@@ -10,17 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
+from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all
 from ordermart.plans.facts import order_amounts, order_day, order_fact, orders_in_status, with_order_day
+from ordermart.schemas import no_rows
 from ordermart.scratch import materialize, work_folder
 from ordermart.sources.lake import PartitionedDataset
 
+LOAD_REPORT = "load_date date, order_day date, added_lines bigint, total_lines bigint"
+
+_LOAD_BEGUN = "load_begun"
+_LOAD_FINISHED = "load_finished"
+
 
 def delivered_by(rows: DataFrame, delivery_date: date) -> DataFrame:
     """The rows of this delivery and all earlier ones."""
     return rows.where(F.col("extract_date") <= delivery_date)
 
 
+def delivered_after(rows: DataFrame, delivery_date: date) -> DataFrame:
+    """The rows of all later deliveries."""
+    return rows.where(F.col("extract_date") > delivery_date)
+
+
 def latest_delivery_date(*tables: DataFrame) -> date | None:
     """The greatest ``extract_date`` of any of the tables."""
     return union_all(rows.select("extract_date") for rows in tables).agg(F.max("extract_date")).first()[0]
@@ -31,37 +43,57 @@ def store_fact(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame) ->
     fact.overwrite(with_order_day(order_fact(orders, lines)))
 
 
+def rebuild_fact(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, delivery_date: date) -> None:
+    """Store the fact as it stood after a delivery, as the state from which ``load_delivery`` goes on."""
+    store_fact(fact, delivered_by(orders, delivery_date), delivered_by(lines, delivery_date))
+    fact.mark(_LOAD_FINISHED, delivery_date.isoformat())
+
+
 def load_delivery(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, delivery_date: date) -> DataFrame:
-    """Append the sales lines that one delivery completes; report ``added_lines`` and ``total_lines`` per day.
+    """Append the sales that arrived since the last load; report ``added_lines`` and ``total_lines`` per day.
 
-    For the orders that the delivery mentions, it appends what the fact should hold and does not yet.
-    No stored file is rewritten, and a load that is repeated, even after a stop halfway, doubles nothing.
+    The fact remembers how far it is loaded. So a load that is repeated does nothing, one that was skipped is
+    caught up by the next, and the first builds the fact. A load that stopped halfway may have left some of
+    its files; the next one then recomputes the affected days instead of appending to them.
     """
-    fact.finish_rewrites()
+    finished, begun = fact.latest_mark(_LOAD_FINISHED), fact.latest_mark(_LOAD_BEGUN)
+    if finished is None:
+        rebuild_fact(fact, orders, lines, delivery_date)
+        return _load_report(delivery_date, added=fact.read(), stored=fact.read())
+    loaded_through = date.fromisoformat(finished)
+    if loaded_through >= delivery_date:
+        return no_rows(fact.spark, LOAD_REPORT)
+
     orders, lines = delivered_by(orders, delivery_date), delivered_by(lines, delivery_date)
     with work_folder(fact.spark) as folder:
-        mentioned = materialize(_mentioned_orders(orders, lines, F.col("extract_date") == delivery_date), f"{folder}/orders")
-        days = fact.partitions_of(with_order_day(mentioned))
-        missing = with_order_day(order_fact(mentioned, lines))
-        if fact.has_partitions():
-            stored = splittable_join(fact.read(days), mentioned.select("order_id").distinct(), "order_id", "left_semi")
-            missing = missing.exceptAll(stored.select(*missing.columns))
-        added = materialize(missing, f"{folder}/added")
-        fact.append(added)
-
-        added_lines = added.groupBy("order_day").agg(F.count("*").alias("added_lines"))
-        total_lines = fact.read(days).groupBy(F.col("order_day").alias("day")).agg(F.count("*").alias("total_lines"))
-        report = added_lines.join(total_lines, F.expr("order_day <=> day"))
-        return materialize(report.select(F.lit(delivery_date).alias("load_date"), "order_day", "added_lines", "total_lines"))
+        added = materialize(_sales_after(orders, lines, loaded_through), f"{folder}/added")
+        days = fact.partitions_of(added)
+        fact.mark(_LOAD_BEGUN, delivery_date.isoformat())
+        if begun is not None and begun > finished:
+            fact.upsert_partitions(with_order_day(order_fact(orders, lines)).where(fact.falls_into(days)))
+        else:
+            fact.append(added)
+        fact.mark(_LOAD_FINISHED, delivery_date.isoformat())
+        return _load_report(delivery_date, added, stored=fact.read(days))
 
 
 def backfill(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, first_day: date, last_day: date) -> None:
-    """Recompute the stored days of an inclusive range from corrected orders, and leave all others alone."""
+    """Recompute the stored days of an inclusive range from corrected orders, and leave all others alone.
+
+    A fact that is loaded delivery by delivery gets no rows from beyond its last load: the next one adds them.
+    """
     if first_day > last_day:
         raise ValueError(f"The range ends on {last_day}, before it begins on {first_day}")
+    if finished := fact.latest_mark(_LOAD_FINISHED):
+        # An order row that comes from the change log belongs to no delivery.
+        is_loaded = F.col("extract_date").isNull() | (F.col("extract_date") <= date.fromisoformat(finished))
+        orders, lines = orders.where(is_loaded), lines.where(is_loaded)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    in_range = orders.where(order_day(orders).between(first_day, last_day))
-    fact.replace_partitions(days, with_order_day(order_fact(in_range, lines)))
+    with work_folder(fact.spark) as folder:
+        in_range = orders_in_status(orders).where(order_day(orders).between(first_day, last_day))
+        headers = materialize(in_range, f"{folder}/headers")
+        own_lines = lines.transform(bloom_filter(headers, "order_id"))
+        fact.replace_partitions(days, with_order_day(order_fact(headers, own_lines)))
 
 
 def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFrame, delivery_date: date) -> None:
@@ -80,9 +112,11 @@ def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFr
     if since >= delivery_date:
         return
     with work_folder(mart.spark) as folder:
-        mentioned = materialize(_mentioned_orders(orders, lines, F.col("extract_date") > since), f"{folder}/orders")
-        own_lines = splittable_join(lines, mentioned.select("order_id").distinct(), "order_id", "left_semi")
-        news = materialize(add_up_days(_arrivals(mentioned, own_lines, since), _arrival_span()), f"{folder}/news")
+        new_rows = union_all(delivered_after(rows, since).select("order_id") for rows in (orders, lines))
+        mentioned = materialize(new_rows.distinct(), f"{folder}/mentioned")
+        thinned = bloom_filter(mentioned, "order_id")
+        orders, lines = (splittable_join(thinned(rows), mentioned, "order_id", "left_semi") for rows in (orders, lines))
+        news = materialize(add_up_days(_arrivals(orders, lines, since), _arrival_span()), f"{folder}/news")
         mart.rewrite(add_up_days(news.unionByName(mart.read(mart.partitions_of(news))), _arrival_span()))
 
 
@@ -96,10 +130,20 @@ def read_daily_mart(mart: PartitionedDataset, delivery_date: date) -> DataFrame:
     return mart.read().select(*DAILY_REVENUE_COLUMNS, action.alias("action"))
 
 
-def _mentioned_orders(orders: DataFrame, lines: DataFrame, is_news: Column) -> DataFrame:
-    """All completed rows of the orders that have a new header or a new line."""
-    ids = union_all(rows.where(is_news).select("order_id") for rows in (orders, lines)).distinct()
-    return splittable_join(orders_in_status(orders), ids, "order_id", "left_semi")
+def _sales_after(orders: DataFrame, lines: DataFrame, since: date) -> DataFrame:
+    """The sales of new lines with any order, and of earlier lines with a new order."""
+    new_orders, new_lines = delivered_after(orders, since), delivered_after(lines, since)
+    their_orders = orders.transform(bloom_filter(new_lines, "order_id"))
+    waiting_lines = delivered_by(lines, since).transform(bloom_filter(new_orders, "order_id"))
+    return with_order_day(order_fact(their_orders, new_lines).union(order_fact(new_orders, waiting_lines)))
+
+
+def _load_report(delivery_date: date, added: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored at once, because the next load changes what it counts."""
+    added_lines = added.groupBy("order_day").agg(F.count("*").alias("added_lines"))
+    total_lines = stored.groupBy(F.col("order_day").alias("day")).agg(F.count("*").alias("total_lines"))
+    report = added_lines.join(total_lines, F.expr("order_day <=> day")).withColumn("load_date", F.lit(delivery_date))
+    return materialize(report.select("load_date", "order_day", "added_lines", "total_lines"))
 
 
 def _arrival_span() -> list[Column]:
@@ -108,7 +152,8 @@ def _arrival_span() -> list[Column]:
 
 def _arrivals(orders: DataFrame, lines: DataFrame, since: date | None) -> DataFrame:
     """What each order adds to its day after ``since``. It adds to ``num_orders`` only with its first sale."""
-    headers = with_order_day(orders_in_status(orders)).selectExpr("order_id", "order_day", "extract_date AS header_date")
+    completed = with_order_day(orders_in_status(orders))
+    headers = completed.selectExpr("order_id", "order_day", "extract_date AS header_date")
     sales = splittable_join(headers, order_amounts(lines, per=["extract_date"]), "order_id")
     arrival = F.greatest("header_date", "extract_date")
     is_news = arrival > since if since else F.lit(True)

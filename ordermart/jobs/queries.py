@@ -86,7 +86,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str, deliveries: int =
     latest = incremental.latest_delivery_date(orders, lines) or date.today()
     opening, *load_dates = (latest - timedelta(days) for days in range(deliveries, -1, -1))
     fact = lake.by_order_day(spark, f"{session_folder(spark)}/{FACT}")
-    incremental.store_fact(fact, incremental.delivered_by(orders, opening), incremental.delivered_by(lines, opening))
+    incremental.rebuild_fact(fact, orders, lines, opening)
     return union_all([incremental.load_delivery(fact, orders, lines, day) for day in (*load_dates, latest)])
 
 

@@ -12,7 +12,12 @@ from ordermart.operators.joins import splittable_join, union_all
 from ordermart.plans.facts import line_sales, order_amounts, sale_headers, with_order_day
 from ordermart.scratch import materialize
 
-DAILY_REVENUE_COLUMNS = ("order_day", "num_orders", "total_revenue", "avg_line_value")
+DAILY_REVENUE_COLUMNS = {
+    "order_day": "date",
+    "num_orders": "bigint",
+    "total_revenue": "double",
+    "avg_line_value": "double",
+}
 
 
 def _revenue_measures() -> list[Column]:
@@ -59,11 +64,12 @@ def _revenue_series(sales: DataFrame) -> DataFrame:
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
     """A gapless daily series with its seven-day total, running total and ratio to the week before."""
+    last_week, so_far = by_day().rowsBetween(-6, 0), by_day().rowsBetween(Window.unboundedPreceding, 0)
     return _revenue_series(sales).select(
         "order_day",
         F.col("amount").cast("double").alias("revenue"),
-        F.sum("amount").over(by_day().rowsBetween(-6, 0)).cast("double").alias("revenue_7d"),
-        F.sum("amount").over(by_day().rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("cumulative_revenue"),
+        F.sum("amount").over(last_week).cast("double").alias("revenue_7d"),
+        F.sum("amount").over(so_far).cast("double").alias("cumulative_revenue"),
         ratio(F.col("amount"), F.lag("amount", 7).over(by_day())).alias("week_ratio"),
     )
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import materialize
 
+_ENDS = ("source", "target")
 _ITERATIONS_PER_PLAN = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, from one scan."""
-    others = [name for name in edges.columns if name not in ("source", "target")]
+    others = [name for name in edges.columns if name not in _ENDS]
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
@@ -26,22 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into whichever of itself
     and its neighbours has the lowest hash. The graph shrinks by a constant factor each time, whatever its
     shape, and finished components drop out, so a chain of any length takes logarithmically many steps.
+
+    Each hash serves for two steps. A hub takes on the lowest hash around it in the first, so that all its
+    neighbours follow it in the second.
     """
     merges = []
-    remaining = materialize(edges.where("source != target").select("source", "target"))
+    remaining = materialize(edges.where("source != target").select(*_ENDS))
     for step in count():
-        lowest = f"least(struct(xxhash64(source, {step}) AS lot, source AS node), struct(xxhash64(target, {step}) AS lot, target AS node))"
-        merge = materialize(
-            both_ways(remaining).groupBy(F.col("source").alias("node")).agg(F.expr(f"min({lowest}).node AS component"))
-        )
-        merges.append(merge)
-        for end in ("source", "target"):
-            remaining = splittable_join(remaining, merge.toDF(end, f"merged_{end}"), end)
-        remaining = materialize(
-            remaining.where("merged_source != merged_target")
-            .selectExpr("least(merged_source, merged_target) AS source", "greatest(merged_source, merged_target) AS target")
-            .distinct()
-        )
+        merges.append(materialize(_lowest_neighbours(remaining, seed=step // 2)))
+        remaining = materialize(_contracted(remaining, merges[-1]))
         if remaining.isEmpty():
             break
 
@@ -59,8 +53,10 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     Edges are undirected, listed once, and have a positive ``weight``.
     """
     links = both_ways(materialize(edges))
-    nodes = materialize(links.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength")))
-    shares = materialize(splittable_join(links, nodes, "source").selectExpr("source", "target", "weight / strength AS share"))
+    nodes = materialize(
+        links.groupBy("source").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    )
+    shares = materialize(splittable_join(links, nodes, "source").selectExpr(*_ENDS, "weight / strength AS share"))
     # Scores are kept at a mean of 1, and divided by the number of nodes only at the end.
     scores = nodes.select("source", F.lit(1.0).alias("score"))
     next_score = (1 - damping + damping * F.expr("sum(score * share)")).alias("score")
@@ -72,3 +68,16 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     return nodes.join(scores, "source").select(
         F.col("source").alias("node"), "neighbours", (F.col("score") / node_count).alias("score")
     )
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in _ENDS]
+    by_node = both_ways(edges).groupBy(F.col("source").alias("node"))
+    return by_node.agg(F.min(F.least(*lots))["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that still run between different components after a merge."""
+    for end, component in zip(_ENDS, ("a", "b")):
+        edges = splittable_join(edges, merge.toDF(end, component), end)
+    return edges.where("a != b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target").distinct()

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -49,6 +50,11 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame with the columns of a schema string."""
+    return spark.range(0).select().to(StructType.fromDDL(schema))
+
+
 class Extract(NamedTuple):
     """The four raw datasets of the shop."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermart import files
 from ordermart.functions.text import parse_value
 from ordermart.schemas import DATASET_COLUMNS
+from ordermart.scratch import materialize
 
 # Quantifiers are possessive, so matching is linear. The closing quote may be missing in a cut-off file.
 # No record begins at a line break or a byte-order mark, which is how both are skipped.
@@ -45,7 +46,8 @@ def _fields(record: Column) -> Column:
 def with_header(drops: DataFrame) -> DataFrame:
     """Add ``header``: the lower-cased names of each file's first record, none for an empty file."""
     first_record = drops.withColumn("header", F.lower(F.regexp_extract("content", _RECORD, 0)))
-    return first_record.withColumn("header", F.when(F.col("header") == "", F.array()).otherwise(_fields(F.col("header"))))
+    header = F.col("header")
+    return first_record.withColumn("header", F.when(header == "", F.array()).otherwise(_fields(header)))
 
 
 def text_records(drops: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -89,5 +91,11 @@ def typed_records(drops: DataFrame, dataset: str) -> DataFrame:
 
 
 def without_resent_files(drops: DataFrame) -> DataFrame:
-    """One file for each distinct content of a dataset: the one with the first path."""
-    return drops.groupBy("dataset", "content").agg(F.min("file_path").alias("file_path"))
+    """One file for each distinct content of a dataset: the one with the first path.
+
+    Files are compared by their SHA-256 digests, so finding the resent ones shuffles none of their text.
+    """
+    digests = materialize(drops.select("file_path", "dataset", F.sha2("content", 256).alias("digest")))
+    originals = digests.groupBy("dataset", "digest").agg(F.min("file_path").alias("file_path"))
+    resent = materialize(digests.select("file_path").join(originals, "file_path", "left_anti"))
+    return drops.join(resent, "file_path", "left_anti")

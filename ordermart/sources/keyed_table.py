@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart import files
 from ordermart.operators.changes import LOG_COLUMNS, as_opening_changes, is_present, latest_changes
 from ordermart.session import shuffle_partitions
 from ordermart.sources.lake import PartitionedDataset
 
 _BUCKET = "key_bucket"
+_BUCKET_COUNT = "buckets"
 
 
 class KeyedTable:
@@ -22,13 +22,16 @@ class KeyedTable:
         self._spark = spark
         self._key = key
         self._dataset = PartitionedDataset(spark, path, _BUCKET, "int")
-        self._bucket_count_folder = f"{path}/_buckets"
+
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return self._dataset.latest_mark(_BUCKET_COUNT) is not None
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Start the table afresh from rows with distinct keys; by default with a bucket per shuffle partition."""
         buckets = buckets or shuffle_partitions(self._spark)
         self._dataset.overwrite(self._bucketed(as_opening_changes(rows), buckets))
-        files.touch(self._spark, f"{self._bucket_count_folder}/{buckets}")
+        self._dataset.mark(_BUCKET_COUNT, str(buckets))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes without a key are ignored."""
@@ -48,7 +51,7 @@ class KeyedTable:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int"))
 
     def _bucket_count(self) -> int:
-        recorded = files.child_names(self._spark, self._bucket_count_folder)
-        if not recorded:
+        recorded = self._dataset.latest_mark(_BUCKET_COUNT)
+        if recorded is None:
             raise FileNotFoundError(f"No keyed table has been created at {self._dataset.path}")
-        return int(recorded[0])
+        return int(recorded)

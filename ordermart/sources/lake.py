@@ -1,15 +1,14 @@
 """Parquet datasets in the lake."""
 
-import math
 import random
 from collections.abc import Callable, Collection
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart import files
+from ordermart.schemas import no_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +33,11 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A scan of a dataset with a declared schema; no rows if it has not been written yet."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
+
+
 class PartitionedDataset:
     """A dataset with one folder per value of a column, for one writer at a time.
 
@@ -44,11 +48,12 @@ class PartitionedDataset:
         self.spark = spark
         self.path = path
         self.column = column
-        self._column_type = column_type
+        self.column_type = column_type
         self._journals = f"{path}/_rewrites"
         self._written_schema: StructType | None = None
 
     def has_partitions(self) -> bool:
+        """Whether any partition has been written."""
         return any(name.startswith(f"{self.column}=") for name in files.child_names(self.spark, self.path))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -65,6 +70,19 @@ class PartitionedDataset:
         """The partitions into which rows fall."""
         return [value for (value,) in rows.select(self.column).distinct().collect()]
 
+    def falls_into(self, partitions: Collection) -> Column:
+        """Whether a row belongs to one of these partitions, of which the null partition may be one."""
+        value = F.col(self.column)
+        return F.when(value.isNull(), None in partitions).otherwise(value.isin(set(partitions) - {None}))
+
+    def mark(self, name: str, value: str) -> None:
+        """Record a short value beside the data, such as how far it is loaded. ``overwrite`` forgets all marks."""
+        files.touch(self.spark, f"{self.path}/_{name}/{value}")
+
+    def latest_mark(self, name: str) -> str | None:
+        """The greatest value that has been recorded under a name."""
+        return max(files.child_names(self.spark, f"{self.path}/_{name}"), default=None)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
@@ -122,31 +140,6 @@ class PartitionedDataset:
         by_partition = listing.groupBy(self._typed_column().alias(self.column))
         return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Rewrite each partition that has more files than its size calls for, and return how many did."""
-        self.finish_rewrites()
-        wanted_files = {
-            value: wanted
-            for value, file_count, size in self.file_sizes().collect()
-            if file_count > (wanted := math.ceil(size / target_bytes))
-        }
-        if wanted_files:
-            self.rewrite(self.read(wanted_files), lambda rows: self._one_task_per_file(rows, wanted_files))
-        return len(wanted_files)
-
-    def _one_task_per_file(self, stored_rows: DataFrame, wanted_files: dict) -> DataFrame:
-        """Deal the rows of each partition evenly to as many tasks as it is to have files."""
-        shares, tasks = [], 0
-        for value, file_count in wanted_files.items():
-            shares.append({"_partition": value, "_first_task": tasks, "_tasks": file_count})
-            tasks += file_count
-        plan = self.spark.createDataFrame(
-            pa.Table.from_pylist(shares), StructType.fromDDL(f"_partition {self._column_type}, _first_task int, _tasks int")
-        )
-        dealt = stored_rows.withColumn("_card", F.hash("_metadata.file_path", "_metadata.row_index"))
-        planned = dealt.join(plan, F.col(self.column).eqNullSafe(F.col("_partition")))
-        return planned.repartitionById(tasks, F.expr("_first_task + pmod(_card, _tasks)")).select(*stored_rows.columns)
-
     def _replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         self._writer(rows, layout).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
@@ -161,7 +154,7 @@ class PartitionedDataset:
         return [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name in names]
 
     def _typed_column(self) -> Column:
-        return F.col(self.column).cast(self._column_type)
+        return F.col(self.column).cast(self.column_type)
 
 
 def by_order_day(spark: SparkSession, path: str) -> PartitionedDataset:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.jobs.merges import create_product_table, merge_product_updates
-from ordermart.schemas import DATASET_COLUMNS
+from ordermart.schemas import DATASET_COLUMNS, as_ddl
+from ordermart.sources import lake
 from ordermart.sources.drops import typed_records
 from ordermart.sources.keyed_table import KeyedTable
-from ordermart.sources.tables import table_schema
 from ordermart.streaming.runtime import BatchLog, StreamingJob
 
 
@@ -16,11 +16,13 @@ class DropIngest(StreamingJob):
     """Appends the typed records of each CSV file that a branch shop drops, each file exactly once."""
 
     def start(self, drops: DataFrame, dataset: str) -> StreamingQuery:
-        """``drops`` is a stream from ``read_drop_folder``."""
-        return self._append_to(typed_records(drops, dataset), "records")
+        """Append to ``<home>/<dataset>``. ``drops`` is a stream from ``read_drop_folder``."""
+        return self._append_to(typed_records(drops, dataset), dataset)
 
-    def records(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/records")
+    def records(self, dataset: str) -> DataFrame:
+        """The records of a dataset that have been stored so far, with their ``file_path``."""
+        schema = f"file_path string, {as_ddl(DATASET_COLUMNS[dataset])}"
+        return lake.read_if_present(self.spark, f"{self.home}/{dataset}", schema)
 
 
 class LineDeduplication(StreamingJob):
@@ -32,9 +34,11 @@ class LineDeduplication(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        self._first_arrivals = BatchLog(spark, f"{home}/lines", table_schema("raw_order_items").replace("extract_date", "first_seen"))
+        schema = f"{as_ddl(DATASET_COLUMNS['order_items'])}, first_seen date"
+        self._first_arrivals = BatchLog(spark, f"{home}/lines", schema)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
+        """Follow a stream of raw order lines."""
         seen = (
             lines.withColumn("batch_time", F.current_timestamp())
             .groupBy(*DATASET_COLUMNS["order_items"])
@@ -43,6 +47,7 @@ class LineDeduplication(StreamingJob):
         return self._for_each_batch(seen.where("is_new"), "lines", self._first_arrivals.write)
 
     def lines(self) -> DataFrame:
+        """The distinct lines so far."""
         return self._first_arrivals.read()
 
 
@@ -54,12 +59,15 @@ class CatalogUpsert(StreamingJob):
         self._path = f"{home}/dim_product"
         self._table = KeyedTable(spark, self._path, "product_id")
 
-    def initialize(self, products: DataFrame) -> None:
-        """Store the dimension of the raw catalogue. Do this once, before the first start."""
-        self._table = create_product_table(products, self._path)
-
-    def start(self, product_updates: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(product_updates, "dim_product", lambda batch, _: merge_product_updates(self._table, batch))
+    def start(self, product_updates: DataFrame, products: DataFrame) -> StreamingQuery:
+        """Follow a stream of changes. The very first start stores the dimension of the raw ``products``."""
+        if not self._table.exists():
+            self._table = create_product_table(products, self._path)
+        return self._for_each_batch(product_updates, "dim_product", self._merge_batch)
 
     def dimension(self) -> DataFrame:
+        """The product dimension after all changes so far."""
         return self._table.read()
+
+    def _merge_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        merge_product_updates(self._table, batch)

@@ -4,6 +4,8 @@ Lines are joined inside each micro-batch, where Spark can split a hot order; in
 it cannot. What a batch adds is logged under the batch's id, and the mart is a sum over that log.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +14,22 @@ from ordermart.functions.dates import week_start
 from ordermart.functions.money import EXACT_TOTAL
 from ordermart.marts.products import best_sellers_first, product_totals
 from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
+from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.joins import splittable_join
 from ordermart.plans.facts import line_sales, order_amounts, order_fact, sale_headers, with_order_day
+from ordermart.schemas import as_ddl
 from ordermart.sources import lake
 from ordermart.streaming.runtime import BatchLog, StreamingJob
 
+LEADERBOARD_COLUMNS = {
+    "week_start": "date",
+    "position": "int",
+    "product_id": "string",
+    "units_sold": "bigint",
+    "revenue": "double",
+}
+
 
 class DailyRevenueStream(StreamingJob):
     """Keeps the daily revenue mart current. An order whose lines span batches is counted once."""
@@ -30,25 +42,26 @@ class DailyRevenueStream(StreamingJob):
         self._mart_path = f"{home}/daily_revenue_mart"
 
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:
-        headers = with_order_day(sale_headers(orders))
-
-        def add_batch(batch: DataFrame, batch_id: int) -> None:
-            amounts = self._order_log.write(order_amounts(batch), batch_id)
-            earlier = self._order_log.read(without=batch_id).join(amounts, "order_id", "left_semi")
-            counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
-            sales = splittable_join(headers, amounts.join(counted, "order_id", "left"), "order_id")
-            additions = sales.groupBy("order_day").agg(
-                F.expr("count(DISTINCT IF(is_counted, NULL, order_id)) AS num_orders"),
-                F.sum("amount").alias("amount"),
-                F.sum("priced_lines").alias("priced_lines"),
-            )
-            self._day_log.write(additions, batch_id)
-            lake.save(add_up_days(self._day_log.read()).select(*DAILY_REVENUE_COLUMNS), self._mart_path)
-
-        return self._for_each_batch(lines, "daily_revenue_mart", add_batch)
+        """Follow a stream of raw lines, and store the mart after each batch."""
+        return self._for_each_batch(lines, "daily_revenue_mart", partial(self._add_batch, orders))
 
     def mart(self) -> DataFrame:
-        return self.spark.read.parquet(self._mart_path).orderBy("order_day")
+        """The daily mart of all lines so far."""
+        return lake.read_if_present(self.spark, self._mart_path, as_ddl(DAILY_REVENUE_COLUMNS)).orderBy("order_day")
+
+    def _add_batch(self, orders: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        amounts = self._order_log.write(order_amounts(batch), batch_id)
+        thinned = bloom_filter(amounts, "order_id")
+        earlier = thinned(self._order_log.read(without=batch_id)).join(amounts, "order_id", "left_semi")
+        counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
+        sales = splittable_join(sale_headers(thinned(orders)), amounts.join(counted, "order_id", "left"), "order_id")
+        additions = with_order_day(sales).groupBy("order_day").agg(
+            F.expr("count(DISTINCT IF(is_counted, NULL, order_id)) AS num_orders"),
+            F.sum("amount").alias("amount"),
+            F.sum("priced_lines").alias("priced_lines"),
+        )
+        self._day_log.write(additions, batch_id)
+        lake.save(add_up_days(self._day_log.read()).select(*DAILY_REVENUE_COLUMNS), self._mart_path)
 
 
 class WeeklyLeaderboard(StreamingJob):
@@ -61,17 +74,22 @@ class WeeklyLeaderboard(StreamingJob):
         self._board = lake.PartitionedDataset(spark, f"{home}/leaderboard", "week_start", "date")
 
     def start(self, lines: DataFrame, orders: DataFrame, dim_product: DataFrame, top_n: int = 10) -> StreamingQuery:
-        def add_batch(batch: DataFrame, batch_id: int) -> None:
-            sales = line_sales(order_fact(orders, batch)).where("order_day IS NOT NULL")
-            additions = self._sales_log.write(product_totals(sales, [week_start("order_day").alias("week_start")]), batch_id)
-            touched = self._sales_log.read().where(F.col("week_start").isin(self._board.partitions_of(additions)))
-            totals = product_totals(touched.withColumnRenamed("units_sold", "quantity"), ["week_start"])
-            best = top_per_group(totals.join(dim_product, "product_id", "left_semi"), ["week_start"], best_sellers_first(), top_n)
-            self._board.upsert_partitions(
-                best.selectExpr("week_start", "position", "product_id", "units_sold", "CAST(amount AS double) AS revenue")
-            )
-
-        return self._for_each_batch(lines, "leaderboard", add_batch)
+        """Follow a stream of raw lines, and store the ``top_n`` products per week after each batch."""
+        return self._for_each_batch(lines, "leaderboard", partial(self._add_batch, orders, dim_product, top_n))
 
     def leaderboard(self) -> DataFrame:
-        return self._board.read().select("week_start", "position", "product_id", "units_sold", "revenue")
+        """The best products of each week by all lines so far."""
+        stored = lake.read_if_present(self.spark, self._board.path, as_ddl(LEADERBOARD_COLUMNS))
+        return stored.select(*LEADERBOARD_COLUMNS)
+
+    def _add_batch(self, orders: DataFrame, catalog: DataFrame, top_n: int, batch: DataFrame, batch_id: int) -> None:
+        their_orders = orders.transform(bloom_filter(batch, "order_id"))
+        sales = line_sales(order_fact(their_orders, batch)).where("order_day IS NOT NULL")
+        weekly = product_totals(sales, [week_start("order_day").alias("week_start")])
+        weeks = self._board.partitions_of(self._sales_log.write(weekly, batch_id))
+
+        logged = self._sales_log.read().where(F.col("week_start").isin(weeks))
+        totals = product_totals(logged.withColumnRenamed("units_sold", "quantity"), ["week_start"])
+        listed = totals.join(catalog, "product_id", "left_semi")
+        best = top_per_group(listed, ["week_start"], best_sellers_first(), top_n)
+        self._board.upsert_partitions(best.withColumn("revenue", F.col("amount").cast("double")).drop("amount"))

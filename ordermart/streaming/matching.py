@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
 from ordermart.plans.facts import FACT_COLUMNS, orders_in_status, with_line_total, with_order_time
 from ordermart.schemas import as_ddl
@@ -42,6 +43,7 @@ class FactStream(StreamingJob):
         return self._for_each_batch(both, "fact_orders", partial(self._add_batch, max_days_apart))
 
     def fact(self) -> DataFrame:
+        """The sales lines whose order and line have both arrived."""
         return self._fact.read()
 
     def _add_batch(self, max_days_apart: int, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +56,8 @@ class FactStream(StreamingJob):
             return splittable_join(lines, headers, "order_id").where(days_apart <= max_days_apart)
 
         new = self._deliveries.write(batch, batch_id)
-        old = self._deliveries.read(without=batch_id).where(_delivered_near(new, max_days_apart, max_days_apart))
+        near = self._deliveries.read(without=batch_id).where(_delivered_near(new, max_days_apart, max_days_apart))
+        old = near.transform(bloom_filter(new, "order_id"))
         self._fact.write(with_line_total(union_all([pairs(new, old.union(new)), pairs(old, new)])), batch_id)
 
 
@@ -106,6 +109,7 @@ class MissingLineAlerts(StreamingJob):
             self._raise(self._waiting_after(last), -1 - last)
 
     def alerts(self) -> DataFrame:
+        """The alerts that have been raised so far."""
         return self._alerts.read()
 
     def _waiting_after(self, batch_id: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that watch the flow of orders."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from ordermart.functions.dates import instant_of, utc_day
 from ordermart.operators.joins import splittable_join
 from ordermart.operators.sessions import sessionize
 from ordermart.plans.facts import with_order_time
-from ordermart.schemas import CANCELLED, COMPLETED
+from ordermart.schemas import CANCELLED, COMPLETED, as_ddl
 from ordermart.scratch import materialize, work_folder
+from ordermart.sources import lake
+from ordermart.sources.tables import table_schema
 from ordermart.streaming.runtime import BatchLog, StreamingJob, with_delivery_clock
 
 
@@ -22,11 +25,16 @@ class OrderRateWindows(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._count_log = BatchLog(spark, f"{home}/window_counts", f"window_start timestamp, delivered_at timestamp, {counts}")
+        columns = {"window_start": "timestamp", "delivered_at": "timestamp"} | dict.fromkeys(self._COUNTS, "bigint")
+        self._count_log = BatchLog(spark, f"{home}/window_counts", as_ddl(columns))
 
     def start(
-        self, orders: DataFrame, length: str = "1 hour", slide: str = "15 minutes", max_lag_days: int = 3, disorder_days: int = 2
+        self,
+        orders: DataFrame,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+        max_lag_days: int = 3,
+        disorder_days: int = 2,
     ) -> list[StreamingQuery]:
         """Start the counting query and the one that writes the side output.
 
@@ -52,12 +60,16 @@ class OrderRateWindows(StreamingJob):
         ]
 
     def windows(self) -> DataFrame:
+        """The counts of every window that has a row, the open ones included."""
+        by_delivery = self._count_log.read().groupBy("window_start", "delivered_at")
         # The counts of a window and delivery only grow, so the greatest are the latest.
-        latest = self._count_log.read().groupBy("window_start", "delivered_at").agg(*(F.max(name).alias(name) for name in self._COUNTS))
+        latest = by_delivery.agg(*(F.max(name).alias(name) for name in self._COUNTS))
         return latest.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def set_aside(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.home}/set_aside")
+        """The raw rows that were not counted, with the ``reason``: late or undated."""
+        schema = f"{table_schema('raw_orders')}, reason string"
+        return lake.read_if_present(self.spark, f"{self.home}/set_aside", schema)
 
 
 class OrderSessions(StreamingJob):
@@ -67,37 +79,47 @@ class OrderSessions(StreamingJob):
     a log of additions and retractions instead, and a batch redoes only those that its orders can reach.
     """
 
-    _SESSION = ("customer_id", "session_start", "session_end", "num_orders")
+    _ORDER = {"customer_id": "string", "order_id": "string", "order_date": "timestamp"}
+    _SESSION = {
+        "customer_id": "string",
+        "session_start": "timestamp",
+        "session_end": "timestamp",
+        "num_orders": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        self._order_log = BatchLog(spark, f"{home}/orders", "customer_id string, order_id string, order_date timestamp")
-        self._session_log = BatchLog(
-            spark, f"{home}/sessions", "customer_id string, session_start timestamp, session_end timestamp, num_orders bigint, sign int"
-        )
+        self._order_log = BatchLog(spark, f"{home}/orders", as_ddl(self._ORDER))
+        self._session_log = BatchLog(spark, f"{home}/sessions", f"{as_ddl(self._SESSION)}, sign int")
 
     def start(self, orders: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
-        events = with_order_time(orders).select("customer_id", "order_id", "order_date").dropna()
-        return self._for_each_batch(events, "sessions", lambda batch, batch_id: self._add_batch(batch, batch_id, gap))
+        """Follow a stream of raw orders. A pause of more than ``gap`` ends a session."""
+        events = with_order_time(orders).select(*self._ORDER).dropna()
+        return self._for_each_batch(events, "sessions", partial(self._add_batch, gap))
 
     def sessions(self) -> DataFrame:
+        """The sessions of all orders so far."""
         return self._current(self._session_log.read())
 
     def _current(self, log: DataFrame) -> DataFrame:
         return log.groupBy(*self._SESSION).agg(F.sum("sign").alias("balance")).where("balance > 0").drop("balance")
 
-    def _add_batch(self, batch: DataFrame, batch_id: int, gap: timedelta) -> None:
+    def _add_batch(self, gap: timedelta, batch: DataFrame, batch_id: int) -> None:
         arrivals = self._order_log.write(batch, batch_id)
-        firsts = arrivals.groupBy("customer_id").agg(F.min("order_date").alias("first_arrival"))
-        # The bounds over the whole batch repeat those per customer, in a form that lets Parquet skip old files.
-        recent_log = self._session_log.read(without=batch_id).where(
-            F.col("session_end") >= arrivals.agg(F.min("order_date") - gap).scalar()
-        )
-        reachable = splittable_join(recent_log, firsts, "customer_id").where(F.col("session_end") >= F.col("first_arrival") - gap)
+        reach = arrivals.select("customer_id", F.col("order_date") - gap)
+        reachable = _not_before(self._session_log.read(without=batch_id), "session_end", reach)
         with work_folder(self.spark) as folder:
             reopened = materialize(self._current(reachable), f"{folder}/reopened")
             starts = arrivals.select("customer_id", "order_date").union(reopened.select("customer_id", "session_start"))
-            horizons = starts.groupBy("customer_id").agg(F.min("order_date").alias("horizon"))
-            recent_orders = self._order_log.read().where(F.col("order_date") >= starts.agg(F.min("order_date")).scalar())
-            redone = sessionize(splittable_join(recent_orders, horizons, "customer_id").where("order_date >= horizon"), gap)
-            self._session_log.write(redone.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1))), batch_id)
+            redone = sessionize(_not_before(self._order_log.read(), "order_date", starts), gap)
+            corrections = redone.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1)))
+            self._session_log.write(corrections, batch_id)
+
+
+def _not_before(log: DataFrame, time: str, bounds: DataFrame) -> DataFrame:
+    """The rows of the customers in ``bounds`` (an id and a time) from their earliest bound on."""
+    bounds = bounds.toDF("customer_id", "bound")
+    # The bound over all customers repeats theirs, in a form that lets Parquet skip old files.
+    recent = log.where(F.col(time) >= bounds.agg(F.min("bound")).scalar())
+    earliest = bounds.groupBy("customer_id").agg(F.min("bound").alias("bound"))
+    return splittable_join(recent, earliest, "customer_id").where(F.col(time) >= F.col("bound")).drop("bound")

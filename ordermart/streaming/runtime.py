@@ -28,7 +28,9 @@ STREAM_SETTINGS = {
 }
 
 
-def read_table_stream(spark: SparkSession, landing_dir: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, landing_dir: str, table: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of a raw table as a stream, from Parquet files that land anywhere below a folder."""
     reader = spark.readStream.schema(table_schema(table))
     if max_files_per_batch:
@@ -88,14 +90,12 @@ class BatchLog:
 
     def read(self, without: int | None = None) -> DataFrame:
         """The rows of all batches, optionally ``without`` the one in progress, which may be a replay."""
-        files.make_folder(self._spark, self._path)
-        rows = self._spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._path)
+        rows = lake.read_if_present(self._spark, self._path, f"{self._schema}, batch_id bigint")
         return (rows if without is None else rows.where(F.col("batch_id") != without)).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was never written."""
-        folders = [self._folder(batch_id)] if files.exists(self._spark, self._folder(batch_id)) else []
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return lake.read_if_present(self._spark, self._folder(batch_id), self._schema)
 
     def last_batch_id(self) -> int:
         """The id of the newest batch, or -1 before the first."""
