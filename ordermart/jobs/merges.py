@@ -18,6 +18,7 @@ def create_order_table(orders: DataFrame, path: str) -> KeyedTable:
 
 
 def merge_order_updates(table: KeyedTable, order_updates: DataFrame) -> None:
+    """Apply status changes, corrections, new orders and deletes."""
     table.merge(with_order_time(order_updates))
 
 
@@ -29,6 +30,7 @@ def create_customer_table(customers: DataFrame, path: str) -> KeyedTable:
 
 
 def merge_customer_updates(table: KeyedTable, customer_updates: DataFrame) -> None:
+    """Apply customer changes, cleaned in the same way as the dimension."""
     table.merge(standardize_customers(customer_updates))
 
 
@@ -40,6 +42,7 @@ def create_product_table(products: DataFrame, path: str) -> KeyedTable:
 
 
 def merge_product_updates(table: KeyedTable, product_updates: DataFrame) -> None:
+    """Apply catalogue changes. One that leaves a product without a listable price removes it."""
     table.merge(catalog_changes(product_updates))
 
 

@@ -14,6 +14,7 @@ from ordermart.operators.joins import union_labelled
 from ordermart.plans.dimensions import customer_dimension, product_dimension
 from ordermart.plans.facts import line_sales, order_fact
 from ordermart.quality.gates import require_published_rows, require_rows
+from ordermart.schemas import Extract
 from ordermart.scratch import materialize, work_folder
 from ordermart.session import run_together
 from ordermart.sources import lake
@@ -43,19 +44,8 @@ def refresh(
     """
     extract = read_extract(spark, raw_dir, parse_dates=False)
     with work_folder(spark) as staging:
-
-        def stage(plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            return run_together(spark, {name: partial(materialize, rows, f"{staging}/{name}") for name, rows in plans.items()})
-
-        staged = stage(
-            {
-                FACT: order_fact(extract.orders, extract.order_items),
-                CUSTOMERS: customer_dimension(extract.customers),
-                PRODUCTS: product_dimension(extract.products),
-            }
-        )
-        sales = line_sales(staged[FACT])
-        staged |= stage({DAILY_MART: daily_revenue(sales), TOP_PRODUCTS_MART: top_products(sales, staged[PRODUCTS], top_n)})
+        staged = _stage(spark, staging, _star_tables(extract))
+        staged |= _stage(spark, staging, _marts(staged[FACT], staged[PRODUCTS], top_n))
         if not allow_empty:
             require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
 
@@ -108,3 +98,20 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
         "warehouse": {name: measured(warehouse.read(name), name) for name in WAREHOUSE_TABLES},
     }
     return union_labelled("store", {store: union_labelled("table_name", tables) for store, tables in stores.items()})
+
+
+def _star_tables(extract: Extract) -> dict[str, DataFrame]:
+    return {
+        FACT: order_fact(extract.orders, extract.order_items),
+        CUSTOMERS: customer_dimension(extract.customers),
+        PRODUCTS: product_dimension(extract.products),
+    }
+
+
+def _marts(fact: DataFrame, dim_product: DataFrame, top_n: int) -> dict[str, DataFrame]:
+    sales = line_sales(fact)
+    return {DAILY_MART: daily_revenue(sales), TOP_PRODUCTS_MART: top_products(sales, dim_product, top_n)}
+
+
+def _stage(spark: SparkSession, folder: str, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return run_together(spark, {name: partial(materialize, rows, f"{folder}/{name}") for name, rows in plans.items()})

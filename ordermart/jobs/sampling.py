@@ -46,4 +46,5 @@ def rows_per_customer(extract: Extract) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sum("order_rows").alias("order_rows"), F.sum("line_rows").alias("line_rows"))
     )
-    return extract.customers.select("customer_id").distinct().join(totals, "customer_id", "left").fillna(0, ["order_rows", "line_rows"])
+    customer_ids = extract.customers.select("customer_id").distinct()
+    return customer_ids.join(totals, "customer_id", "left").fillna(0, ["order_rows", "line_rows"])

@@ -24,7 +24,9 @@ def best_sellers_first() -> list[Column]:
     return [F.desc_nulls_last("amount"), F.asc("product_id")]
 
 
-def product_totals(sales: DataFrame, per: Sequence[Column | str] = (), extra_measures: Sequence[Column] = ()) -> DataFrame:
+def product_totals(
+    sales: DataFrame, per: Sequence[Column | str] = (), extra_measures: Sequence[Column] = ()
+) -> DataFrame:
     """``units_sold`` and the exact ``amount`` of each product, optionally ``per`` further columns."""
     return sales.groupBy(*per, "product_id").agg(
         F.sum("quantity").alias("units_sold"), F.sum("amount").cast(EXACT_TOTAL).alias("amount"), *extra_measures
@@ -54,7 +56,7 @@ def product_sales(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 def category_leaders(sales: DataFrame, dim_product: DataFrame, top_n: int = 10) -> DataFrame:
     """The best products of each category in each month, with their share of its revenue."""
     monthly = product_totals(sales.where("order_day IS NOT NULL"), [month_start("order_day").alias("order_month")])
-    listed = materialize(monthly.join(dim_product, "product_id").select("order_month", "category", "product_id", "amount"))
+    listed = materialize(monthly.drop("units_sold").join(dim_product.select("product_id", "category"), "product_id"))
     # As a struct, the group is a join key under which the null category matches itself.
     grouped = listed.withColumn("shelf", F.struct("order_month", "category"))
     totals = grouped.groupBy("shelf").agg(F.sum("amount").alias("total"))

@@ -40,7 +40,8 @@ def order_value_quantiles(
     values = sales.groupBy(month_start("order_day").alias("order_month"), "order_id").agg(
         F.sum("amount").cast("double").alias("value")
     )
-    quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], math.ceil(1 / rank_error))
+    shares = [percentile / 100 for percentile in percentiles]
+    quantiles = F.percentile_approx("value", shares, accuracy=math.ceil(1 / rank_error))
     monthly = (
         values.where("value IS NOT NULL")
         .groupBy("order_month")

@@ -76,4 +76,5 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
     communities = products.groupBy("community").agg(
         F.expr("min(struct(-num_orders, product_id)).product_id AS community_id"), F.count("*").alias("community_size")
     )
-    return splittable_join(products, communities, "community").select("product_id", "community_id", "community_size", "num_orders")
+    named = splittable_join(products, communities, "community")
+    return named.select("product_id", "community_id", "community_size", "num_orders")

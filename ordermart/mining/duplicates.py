@@ -30,8 +30,11 @@ def identity_clusters(*accounts: DataFrame) -> DataFrame:
     )
     linking = addresses.where(F.col("email").contains("@"))
     anchors = linking.groupBy("email").agg(F.min("customer_id").alias("target"))
-    components = connected_components(splittable_join(linking, anchors, "email").withColumnRenamed("customer_id", "source"))
-    customers = addresses.select("customer_id").distinct().join(components.toDF("customer_id", "component"), "customer_id", "left")
+    links = splittable_join(linking, anchors, "email").withColumnRenamed("customer_id", "source")
+    components = connected_components(links).withColumnRenamed("node", "customer_id")
+    customers = addresses.select("customer_id").distinct().join(components, "customer_id", "left")
     members = materialize(customers.withColumn("component", F.coalesce("component", "customer_id")))
-    clusters = members.groupBy("component").agg(F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return splittable_join(members, clusters, "component").drop("component")

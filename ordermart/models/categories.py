@@ -25,29 +25,19 @@ def predict_categories(dim_product: DataFrame, smoothing: float = 10.0) -> Evalu
         .when(F.right(F.col("product_id").cast("string"), F.lit(1)).isin(*_TEST_ID_ENDINGS), "test")
         .otherwise("train")
     )
-    products = materialize(
-        dim_product.where("product_id IS NOT NULL").select("product_id", role.alias("role"), "category", _clues().alias("clues"))
-    )
+    identified = dim_product.where("product_id IS NOT NULL")
+    products = materialize(identified.select("product_id", role.alias("role"), "category", _clues().alias("clues")))
     training = products.where("role = 'train'")
-    priors = materialize(
-        training.groupBy("category").count().select("category", (F.col("count") / training.agg(F.count("*")).scalar()).alias("prior"))
-    )
-    clue_counts = training.select("category", F.explode("clues").alias("clue")).groupBy("clue", "category").count()
-    weights = splittable_join(clue_counts, priors, "category").selectExpr(
-        "clue", "category", "prior", f"log1p(count / ({smoothing} * prior)) AS weight"
-    )
-
-    evidence = splittable_join(products.select("product_id", F.explode("clues").alias("clue")), weights, "clue")
-    scores = evidence.groupBy("product_id", "category", "prior").agg(F.expr("round(ln(prior) + sum(weight), 9) AS score"))
-    best = scores.groupBy("product_id").agg(F.expr("max(struct(score, category)).category AS best_category"))
+    priors = materialize(_priors(training))
+    best = _best_categories(products, _clue_weights(training, priors, smoothing))
     commonest = priors.agg(F.expr("max(struct(prior, category)).category")).scalar()
     predictions = materialize(
         products.join(best, "product_id", "left").select(
             "product_id", "role", "category", F.coalesce("best_category", commonest).alias("predicted_category")
         )
     )
-    accuracy = predictions.where("role = 'test'").selectExpr("avg(CAST(category <=> predicted_category AS int)) AS test_accuracy")
-    return Evaluated(predictions, accuracy.first().asDict())
+    is_right = F.expr("CAST(category <=> predicted_category AS int)")
+    return Evaluated(predictions, {"test_accuracy": predictions.where("role = 'test'").agg(F.avg(is_right)).first()[0]})
 
 
 def _clues() -> Column:
@@ -55,3 +45,23 @@ def _clues() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     price_band = F.concat_ws(" ", F.lit("price"), F.floor(F.log2("unit_price")))
     return F.array_append(F.array_distinct(words), price_band)
+
+
+def _priors(training: DataFrame) -> DataFrame:
+    share = F.col("count") / training.agg(F.count("*")).scalar()
+    return training.groupBy("category").count().select("category", share.alias("prior"))
+
+
+def _clue_weights(training: DataFrame, priors: DataFrame, smoothing: float) -> DataFrame:
+    """What a clue adds to the log-likelihood of a category. It adds nothing to one that it never occurred in."""
+    counts = training.select("category", F.explode("clues").alias("clue")).groupBy("clue", "category").count()
+    weight = F.log1p(F.col("count") / (smoothing * F.col("prior")))
+    return splittable_join(counts, priors, "category").select("clue", "category", "prior", weight.alias("weight"))
+
+
+def _best_categories(products: DataFrame, weights: DataFrame) -> DataFrame:
+    evidence = splittable_join(products.select("product_id", F.explode("clues").alias("clue")), weights, "clue")
+    # Rounding keeps the order in which the weights were added from deciding a tie.
+    score = F.round(F.ln("prior") + F.sum("weight"), 9)
+    scores = evidence.groupBy("product_id", "category", "prior").agg(score.alias("score"))
+    return scores.groupBy("product_id").agg(F.expr("max(struct(score, category)).category AS best_category"))

@@ -1,6 +1,7 @@
 """Daily demand per category, forecast from its weekly rhythm."""
 
 from datetime import date, timedelta
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from ordermart.models.evaluation import Evaluated
 from ordermart.scratch import materialize
 
 
-def forecast_demand(sales: DataFrame, dim_product: DataFrame, horizon_days: int = 14, history_weeks: int = 12) -> Evaluated:
+def forecast_demand(
+    sales: DataFrame, dim_product: DataFrame, horizon_days: int = 14, history_weeks: int = 12
+) -> Evaluated:
     """Hold out the last ``horizon_days`` and forecast each category's units on each of them.
 
     A day's forecast is the mean of the middle half of the same weekdays in the weeks before. That follows
@@ -43,7 +46,7 @@ def forecast_demand(sales: DataFrame, dim_product: DataFrame, horizon_days: int
         .withColumn("history", F.expr(f"sort_array(transform({same_weekdays}, past -> coalesce(units_on[past], 0)))"))
         .withColumn("trimmed", F.expr("CAST(size(history) DIV 4 AS int)"))
         .withColumn("typical", F.expr("slice(history, trimmed + 1, size(history) - 2 * trimmed)"))
-        .withColumn("weekday_mean", F.expr("try_divide(aggregate(typical, 0D, (total, units) -> total + units), size(typical))"))
+        .withColumn("weekday_mean", F.try_divide(F.aggregate("typical", F.lit(0.0), add), F.size("typical")))
         .select(
             "category",
             F.date_add(F.lit(today), "day").alias("order_day"),

@@ -16,13 +16,15 @@ def fit_probability(examples: DataFrame, outcome: str, features: Sequence[Column
     Reweighted least squares needs only a handful of passes over the data. Without examples of both
     outcomes there is nothing to fit, and the result is the smoothed share of the outcome.
     """
+    labelled = examples.select(
+        F.col(outcome).cast("double").alias("label"), F.array(*features).cast("array<double>").alias("features")
+    )
     with work_folder(examples.sparkSession) as folder:
-        columns = F.col(outcome).cast("double").alias("label"), F.array(*features).cast("array<double>").alias("features")
-        training = materialize(examples.select(*columns), f"{folder}/examples")
+        training = materialize(labelled, f"{folder}/examples")
         total, positives = training.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))
         regression = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-4)
         model = regression.fit(training.withColumn("features", array_to_vector(F.col("features"))))
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-log_odds))

@@ -29,9 +29,8 @@ def predict_repeat_purchases(orders: DataFrame, horizon_days: int = 21) -> Evalu
     today = last_training_day(bought, horizon_days)
     examples = _buyers_as_of(bought, today - timedelta(horizon_days), horizon_days)
     probability = fit_probability(examples, "bought_again", [F.expr(feature) for feature in _FEATURES])
-    predictions = materialize(
-        _buyers_as_of(bought, today, horizon_days).select("customer_id", "past_orders", "bought_again", probability.alias("probability"))
-    )
+    buyers = _buyers_as_of(bought, today, horizon_days).withColumn("probability", probability)
+    predictions = materialize(buyers.select("customer_id", "past_orders", "bought_again", "probability"))
     return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, "bought_again", "probability")})
 
 

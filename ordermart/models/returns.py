@@ -26,17 +26,34 @@ def predict_returns(orders: DataFrame, lines: DataFrame, dim_product: DataFrame,
     shipped = shipped.withColumn("known_return", F.when(is_training, F.col("returned").cast("int")))
     base_rate = shipped.agg(F.avg("known_return")).first()[0] or 0.0
 
-    def excess(returns: Column, shipments: Column, prior: float) -> Column:
-        return F.ln((returns + prior) / (shipments * base_rate + prior))
+    records = shipped.groupBy("customer_id").agg(
+        F.sum("known_return").alias("returns"), F.count("known_return").alias("shipments")
+    )
+    baskets = _basket_risks(lines, dim_product, shipped, base_rate)
+    described = materialize(splittable_join(shipped, records, "customer_id", "left").join(baskets, "order_id", "left"))
+
+    other_returns = F.expr("returns - coalesce(known_return, 0)")
+    other_shipments = F.expr("shipments - IF(known_return IS NULL, 0, 1)")
+    customer_risk = _excess(other_returns, other_shipments * base_rate, _CUSTOMER_PRIOR)
+    features = (customer_risk, "mean_category_risk", "max_category_risk", F.log1p("lines"))
+    risk = fit_probability(described.where(is_training), "returned", [F.zeroifnull(feature) for feature in features])
+    predictions = described.where(~is_training).select("order_id", "order_day", "returned", risk.alias("risk"))
+    return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, "returned", "risk")})
+
+
+def _excess(returns: Column, expected_returns: Column, prior: float) -> Column:
+    """The logarithm of how many times more returns there were than expected."""
+    return F.ln((returns + prior) / (expected_returns + prior))
 
+
+def _basket_risks(lines: DataFrame, dim_product: DataFrame, shipped: DataFrame, base_rate: float) -> DataFrame:
+    """Per order, its number of lines and how often orders with their categories came back."""
     categorised = splittable_join(lines, dim_product.select("product_id", "category"), "product_id", "left")
-    basket_parts = categorised.groupBy("order_id", "category").agg(F.count("*").alias("lines"))
-    basket_parts = materialize(splittable_join(basket_parts, shipped.select("order_id", "known_return"), "order_id"))
-    category_risks = basket_parts.groupBy("category").agg(
-        excess(F.sum("known_return"), F.count("known_return"), _CATEGORY_PRIOR).alias("category_risk")
-    )
-    baskets = (
-        splittable_join(basket_parts, category_risks, "category", "left")
+    parts = categorised.groupBy("order_id", "category").agg(F.count("*").alias("lines"))
+    parts = materialize(splittable_join(parts, shipped.select("order_id", "known_return"), "order_id"))
+    category_risk = _excess(F.sum("known_return"), F.count("known_return") * base_rate, _CATEGORY_PRIOR)
+    return (
+        splittable_join(parts, parts.groupBy("category").agg(category_risk.alias("category_risk")), "category", "left")
         .groupBy("order_id")
         .agg(
             F.expr("sum(lines) AS lines"),
@@ -44,16 +61,6 @@ def predict_returns(orders: DataFrame, lines: DataFrame, dim_product: DataFrame,
             F.expr("max(category_risk) AS max_category_risk"),
         )
     )
-    records = shipped.groupBy("customer_id").agg(F.sum("known_return").alias("returns"), F.count("known_return").alias("shipments"))
-    customer_risk = excess(
-        F.expr("returns - coalesce(known_return, 0)"), F.expr("shipments - IF(known_return IS NULL, 0, 1)"), _CUSTOMER_PRIOR
-    )
-    described = materialize(splittable_join(shipped, records, "customer_id", "left").join(baskets, "order_id", "left"))
-
-    features = [F.zeroifnull(value) for value in (customer_risk, "mean_category_risk", "max_category_risk", F.log1p("lines"))]
-    risk = fit_probability(described.where(is_training), "returned", features)
-    predictions = described.where(~is_training).select("order_id", "order_day", "returned", risk.alias("risk"))
-    return Evaluated(predictions, {"area_under_roc": area_under_roc(predictions, "returned", "risk")})
 
 
 def _shipped_orders(orders: DataFrame) -> DataFrame:

@@ -18,20 +18,19 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> Eva
     """
     buyers = buyer_measures(sales).withColumn("monetary", F.expr("greatest(CAST(monetary AS double), 0)"))
     logarithms = [F.log1p(name) for name in _MEASURES]
-    count, *moments = buyers.agg(F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
+    spreads = [F.struct(F.avg(value), F.stddev_pop(value)) for value in logarithms]
+    count, *moments = buyers.agg(F.count("*"), *spreads).first()
     varying = sum(1 for _, deviation in moments if deviation)
     if not varying:
         return Evaluated(buyers.withColumn("segment", F.lit(0)), {"unexplained_variance": None})
 
     point = F.array(*((value - mean) / (deviation or 1) for value, (mean, deviation) in zip(logarithms, moments)))
-    model = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50).fit(buyers.select(array_to_vector(point).alias("features")))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
-    distances = ", ".join(
-        " + ".join(f"pow(point[{axis}] - ({coordinate}D), 2)" for axis, coordinate in enumerate(centre)) for centre in centres
-    )
-    placed = buyers.withColumn("point", point).withColumn("distances", F.expr(f"array({distances})"))
-    nearest = F.expr("CAST(array_position(distances, array_min(distances)) - 1 AS int)")
+    points = buyers.withColumn("features", array_to_vector(point))
+    model = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50).fit(points)
+    spending = [centre[-1] for centre in model.clusterCenters()]
+    by_spending = sorted(range(len(spending)), key=lambda cluster: spending[cluster])
+    segment = (F.array_position(F.lit(by_spending), F.col("prediction")) - 1).cast("int")
     return Evaluated(
-        placed.select(*buyers.columns, nearest.alias("segment")),
+        model.transform(points).select(*buyers.columns, segment.alias("segment")),
         {"unexplained_variance": model.summary.trainingCost / (count * varying)},
     )

@@ -71,4 +71,5 @@ def _merge_fragments(links: DataFrame, labels: DataFrame, merge_share: float) ->
     # A host may itself move on. Hosts only get larger along such a chain, so following them comes to an end.
     while not (onward := splittable_join(hosts, hosts.toDF("host", "next_host"), "host", "left")).dropna().isEmpty():
         hosts = materialize(onward.selectExpr("community", "coalesce(next_host, host) AS host"))
-    return splittable_join(labels, hosts, "community", "left").selectExpr("node", "coalesce(host, community) AS community")
+    hosted = splittable_join(labels, hosts, "community", "left")
+    return hosted.selectExpr("node", "coalesce(host, community) AS community")

@@ -106,9 +106,8 @@ class _PairSearch:
         self._large = baskets.large.select("basket", "item")
         largest = top_per_group(baskets.large, ["item"], [F.desc("key_rows"), "basket"], min_baskets - 1)
         self._withheld = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("withheld")))
-        offered = materialize(
-            splittable_join(self._large, self._withheld, "item", "left_anti", F.expr("array_contains(withheld, basket)"))
-        )
+        is_withheld = F.expr("array_contains(withheld, basket)")
+        offered = materialize(splittable_join(self._large, self._withheld, "item", "left_anti", is_withheld))
         in_large = tiled_join(offered.toDF("basket", "item_a"), offered.toDF("basket", "item_b"), "basket")
         firsts = baskets.small.select("*", F.posexplode("items").alias("index", "item_a"))
         in_small = firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")

@@ -25,9 +25,11 @@ class Scan(NamedTuple):
     default: int | None = None
 
     def or_default(self, result: Column) -> Column:
+        """The result, or the default where there were no rows to aggregate."""
         return result if self.default is None else F.coalesce(result, F.lit(self.default))
 
     def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan of a value as a window function."""
         window = Window.partitionBy(*groups).orderBy(*map(self.direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

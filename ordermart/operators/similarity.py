@@ -46,7 +46,8 @@ def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded_buc
     buckets = materialize(_band_buckets(sets, threshold, miss_rate))
     shared = materialize(splittable_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket"))
     quiet = shared.where(F.col("count") <= crowded_bucket).select("bucket", "set_id")
-    pairs = quiet.toDF("bucket", "set_a").join(quiet.toDF("bucket", "set_b"), "bucket").where("set_a < set_b").drop("bucket")
+    neighbours = quiet.toDF("bucket", "set_a").join(quiet.toDF("bucket", "set_b"), "bucket")
+    pairs = neighbours.where("set_a < set_b").drop("bucket")
     crowd = shared.where(F.col("count") > crowded_bucket).select("set_id")
     if not crowd.isEmpty():
         pairs = pairs.unionByName(_rare_token_pairs(sets.join(crowd, "set_id", "left_semi"), threshold))
@@ -59,7 +60,8 @@ def _band_buckets(sets: DataFrame, threshold: float, miss_rate: float) -> DataFr
     partitions = shuffle_partitions(sets.sparkSession)
     # With each set in one partition, the many rows per set are reduced again without being shuffled.
     tokens = sets.repartition(partitions, "set_id").select("set_id", F.explode("tokens").alias("token"))
-    banded = tokens.selectExpr("set_id", "xxhash64(token) AS token").withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+    hashed = tokens.withColumn("token", F.xxhash64("token"))
+    banded = hashed.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
     minima = ", ".join(f"min(xxhash64(token, band, {number}))" for number in range(hashes))
     return banded.groupBy("set_id", "band").agg(F.expr(f"xxhash64({minima}) AS bucket")).drop("band")
 
@@ -68,7 +70,8 @@ def _rare_token_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Prefix filtering (Xiao et al., 2008), which misses no pair: similar sets share one of their rarest tokens."""
     tokens = sets.selectExpr("set_id", "size(tokens) AS size", "explode(tokens) AS token")
     rarest_first = Window.partitionBy("set_id").orderBy("count", "token")
-    ranked = splittable_join(tokens, tokens.groupBy("token").count(), "token").withColumn("rank", F.row_number().over(rarest_first))
+    counted = splittable_join(tokens, tokens.groupBy("token").count(), "token")
+    ranked = counted.withColumn("rank", F.row_number().over(rarest_first))
 
     def prefix(rows: DataFrame, shared_share: float) -> DataFrame:
         return rows.where(F.col("rank") <= F.col("size") * (1 - shared_share + 1e-9) + 1)
@@ -87,7 +90,8 @@ def _rare_token_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _scored(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
-        candidates = splittable_join(candidates, sets.selectExpr(f"set_id AS set_{side}", f"tokens AS {side}"), f"set_{side}")
+        tokens = sets.selectExpr(f"set_id AS set_{side}", f"tokens AS {side}")
+        candidates = splittable_join(candidates, tokens, f"set_{side}")
     return candidates.withColumn("shared", F.expr("size(array_intersect(a, b))")).selectExpr(
         "set_a", "set_b", "shared / (size(a) + size(b) - shared) AS similarity"
     )

@@ -14,6 +14,8 @@ from ordermart.scratch import materialize
 
 
 class Split(NamedTuple):
+    """The rows of ordinary keys and those of hot keys."""
+
     ordinary: DataFrame
     hot: DataFrame
 

@@ -33,6 +33,7 @@ def order_day(rows: DataFrame) -> Column:
 
 
 def with_order_day(rows: DataFrame) -> DataFrame:
+    """Add ``order_day``, which is null if ``order_date`` is unreadable."""
     return rows.withColumn("order_day", order_day(rows))
 
 
@@ -42,6 +43,7 @@ def with_order_time(orders: DataFrame) -> DataFrame:
 
 
 def with_line_total(lines: DataFrame) -> DataFrame:
+    """Add ``line_total``: the quantity times the price charged, unrounded."""
     return lines.withColumn("line_total", F.expr("quantity * unit_price"))
 
 

@@ -12,24 +12,30 @@ class StarSchema(ShopTables):
 
     @property
     def dim_customer(self) -> DataFrame:
+        """The cleaned customers, one row per id."""
         return customer_dimension(self.customers)
 
     @property
     def dim_product(self) -> DataFrame:
+        """The listable products, one row per id."""
         return product_dimension(self.products)
 
     @property
     def fact(self) -> DataFrame:
+        """The lines of completed orders."""
         return order_fact(self.orders, self.order_items)
 
     @property
     def line_sales(self) -> DataFrame:
+        """The fact with each line's day and exact amount."""
         return line_sales(self.fact)
 
     @property
     def order_sales(self) -> DataFrame:
+        """The completed orders with their day and exact amount."""
         return order_sales(self.orders, self.order_items)
 
     @property
     def sales_star(self) -> DataFrame:
+        """The fact with the attributes of both dimensions."""
         return sales_star(self.fact, self.dim_customer, self.dim_product)

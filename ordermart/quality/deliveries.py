@@ -58,11 +58,7 @@ def screen_records(drops: DataFrame, accepted_dir: str, quarantine_path: str) ->
     spark = drops.sparkSession
     with work_folder(spark) as folder:
         records = materialize(judged_records(drops), f"{folder}/records")
-        accepted = records.where(F.col("verdict") == ACCEPTED)
-        outputs = {
-            f"{accepted_dir}/{dataset}": accepted.where(F.col("dataset") == dataset).select("file_path", *typed_columns(dataset))
-            for dataset in DATASET_COLUMNS
-        }
+        outputs = {f"{accepted_dir}/{dataset}": _accepted(records, dataset) for dataset in DATASET_COLUMNS}
         outputs[quarantine_path] = records.where(F.col("verdict") != ACCEPTED).selectExpr(
             "file_path", "dataset", "record AS content", "verdict AS reason"
         )
@@ -72,3 +68,8 @@ def screen_records(drops: DataFrame, accepted_dir: str, quarantine_path: str) ->
             *(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ACCEPTED, WRONG_WIDTH, BAD_VALUE)),
         )
         return materialize(drops.select("file_path", "dataset").join(counts, "file_path", "left").fillna(0))
+
+
+def _accepted(records: DataFrame, dataset: str) -> DataFrame:
+    sound = records.where((F.col("verdict") == ACCEPTED) & (F.col("dataset") == dataset))
+    return sound.select("file_path", *typed_columns(dataset))

@@ -33,7 +33,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         name: (F.col(name) + 0 if data_type in ("float", "double") else F.col(name)).cast("string")
         for name, data_type in rows.dtypes
     }
-    counted = rows.withColumns(as_text).unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = rows.withColumns(as_text).unpivot([], rows.columns, "column_name", "value")
+    counted = cells.groupBy("column_name", "value").count()
     profiles = counted.groupBy("column_name").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("sum(count) FILTER (WHERE value IS NULL) AS null_count"),
@@ -42,4 +43,5 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.when(F.col("column_name").isin(text_columns), F.max(F.length("value"))).alias("max_length"),
     )
     all_columns = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
-    return all_columns.join(profiles, "column_name", "left").fillna(0, ["row_count", "null_count", "distinct_count", "top_count"])
+    counts = ["row_count", "null_count", "distinct_count", "top_count"]
+    return all_columns.join(profiles, "column_name", "left").fillna(0, counts)

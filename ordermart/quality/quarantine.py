@@ -15,6 +15,8 @@ from ordermart.sources import lake
 
 
 class ScreenedLines(NamedTuple):
+    """Scans of the sound lines and of the rejected ones with their ``reason``."""
+
     accepted: DataFrame
     quarantined: DataFrame
 

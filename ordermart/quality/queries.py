@@ -15,7 +15,8 @@ from ordermart.sources.tables import ShopTables
 
 
 def _for_each_raw_table(shop: ShopTables, report: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    return union_labelled("table_name", {f"raw_{dataset}": report(dataset, rows) for dataset, rows in shop.extract.items()})
+    reports = {f"raw_{dataset}": report(dataset, rows) for dataset, rows in shop.extract.items()}
+    return union_labelled("table_name", reports)
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,22 +48,26 @@ class SyntheticShop:
             raise ValueError("A shop needs at least one customer and one product, and no negative number of orders")
 
     def extract(self, spark: SparkSession) -> Extract:
+        """The four datasets together."""
         return Extract(self.customers(spark), self.products(spark), self.orders(spark), self.order_items(spark))
 
     def customers(self, spark: SparkSession) -> DataFrame:
+        """Customers with distinct emails who signed up in the last three years."""
         number = F.col("id")
         first_name = self._pick("first name", _FIRST_NAMES, number)
         last_name = self._pick("last name", _LAST_NAMES, number)
+        signup_age = self._draw("signup", SIGNUP_AGE_DAYS, number).cast("int")
         return spark.range(self.num_customers).select(
             self._uuid("customer", number).alias("customer_id"),
             first_name.alias("first_name"),
             last_name.alias("last_name"),
             F.lower(F.concat(F.concat_ws(".", first_name, last_name, number), F.lit("@example.com"))).alias("email"),
             self._pick("country", _COUNTRIES, number).alias("country"),
-            F.date_sub(F.lit(self.today), self._draw("signup", SIGNUP_AGE_DAYS, number).cast("int")).alias("signup_date"),
+            F.date_sub(F.lit(self.today), signup_age).alias("signup_date"),
         )
 
     def products(self, spark: SparkSession) -> DataFrame:
+        """Products with two-word names and evenly spread prices."""
         number = F.col("id")
         words = self._pick("adjective", _ADJECTIVES, number), self._pick("noun", _NOUNS, number)
         return spark.range(self.num_products).select(
@@ -74,6 +78,7 @@ class SyntheticShop:
         )
 
     def orders(self, spark: SparkSession) -> DataFrame:
+        """Orders of the last ninety days, each from any of the customers."""
         number = F.col("id")
         day = F.unix_date(F.lit(self.today)) - self._draw("order day", ORDER_AGE_DAYS, number)
         second = self._draw("order time", (0, SECONDS_PER_DAY - 1), number)
@@ -86,6 +91,7 @@ class SyntheticShop:
         )
 
     def order_items(self, spark: SparkSession) -> DataFrame:
+        """A few lines for each order, charged at their product's list price."""
         order, line = F.col("id"), F.col("line")
         line_numbers = F.sequence(F.lit(1), self._draw("lines", LINES_PER_ORDER, order))
         lines = spark.range(self.num_orders).withColumn("line", F.explode(line_numbers))

@@ -41,24 +41,30 @@ class ShopTables:
     data_dir: str
 
     def read(self, table: str) -> DataFrame:
+        """One of the tables in ``TABLE_COLUMNS``."""
         return self.spark.read.schema(table_schema(table)).parquet(f"{self.data_dir}/{table}.parquet")
 
     @property
     def customers(self) -> DataFrame:
+        """The customers as first extracted."""
         return self.read("raw_customers")
 
     @property
     def products(self) -> DataFrame:
+        """The catalogue as first extracted."""
         return self.read("raw_products")
 
     @property
     def orders(self) -> DataFrame:
+        """The order headers of all deliveries."""
         return self.read("raw_orders")
 
     @property
     def order_items(self) -> DataFrame:
+        """The order lines of all deliveries."""
         return self.read("raw_order_items")
 
     @property
     def extract(self) -> Extract:
+        """The four raw datasets together."""
         return Extract(self.customers, self.products, self.orders, self.order_items)
