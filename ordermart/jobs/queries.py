@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.jobs import incremental, ingest, merges, sampling
+from ordermart.jobs import incremental, ingest, maintenance, merges, sampling, surrogate_keys
 from ordermart.jobs.refresh import DAILY_MART, FACT
 from ordermart.marts.revenue import daily_lines, daily_revenue
-from ordermart.operators.changes import apply_changes
+from ordermart.operators.changes import apply_changes, deleted_keys
 from ordermart.operators.joins import union_all
 from ordermart.plans.star import StarSchema
 from ordermart.quality.gates import row_count_report
@@ -114,6 +114,22 @@ def backfill_day_range(
     return daily_lines(fact.read()).drop("num_orders").withColumn("backfilled", backfilled)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by day, then remove from it the ids of customers who have closed their accounts."""
+    shop = ShopTables(spark, data_dir)
+    fact = lake.by_order_day(spark, f"{session_folder(spark)}/{FACT}")
+    incremental.store_fact(fact, shop.orders, shop.order_items)
+    maintenance.forget_customers(fact, deleted_keys(shop.read("customer_updates"), "customer_id"))
+    return fact.read().drop("order_day")
+
+
+def fact_with_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give customers and products lasting integer keys, and put those in the place of the fact's text ids."""
+    shop, folder = StarSchema(spark, data_dir), session_folder(spark)
+    fact = lake.publish(shop.fact, f"{folder}/{FACT}")
+    return surrogate_keys.keyed_fact(fact, shop.dim_customer, shop.dim_product, folder)
+
+
 def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders and merge the order change log into them."""
     shop = ShopTables(spark, data_dir)

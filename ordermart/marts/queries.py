@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.marts import customers, orders, products, revenue, sketches
+from ordermart.marts import customers, finance, orders, products, revenue, sketches
 from ordermart.marts.cube import sales_cube
 from ordermart.marts.sql_models import WEEKLY_KPI_MODELS, publish_model
 from ordermart.plans.star import StarSchema
@@ -43,6 +43,24 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.restated_days(shop.orders, shop.order_items, shop.read("order_updates"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from month to month, split into volume, price, new and lost products."""
+    shop = StarSchema(spark, data_dir)
+    return finance.price_volume_bridge(shop.line_sales, shop.dim_product)
+
+
+def revenue_by_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders and revenue by the country that each customer had when they ordered."""
+    shop = StarSchema(spark, data_dir)
+    return finance.monthly_revenue_by_country(shop.order_sales, shop.dim_customer, shop.read("customer_updates"))
+
+
+def return_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of completed orders that come back within each number of days."""
+    shop = StarSchema(spark, data_dir)
+    return finance.returns_by_age(shop.orders, shop.read("order_updates"))
+
+
 def top_products_mart(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The best catalogue products by revenue, with units sold and their attributes."""
     shop = StarSchema(spark, data_dir)

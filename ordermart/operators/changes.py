@@ -30,6 +30,11 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return top_per_group(changes, [key], newest_first, 1, "_position").drop("_position")
 
 
+def deleted_keys(changes: DataFrame, key: str) -> DataFrame:
+    """The non-null keys whose latest change is a delete."""
+    return latest_changes(changes.where(F.col(key).isNotNull()), key).where(~is_present()).select(key)
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``rows`` after each key's latest change has replaced, added or deleted all rows of that key."""
     latest = latest_changes(changes.where(F.col(key).isNotNull()), key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.joins import union_labelled
 from ordermart.plans.star import StarSchema
-from ordermart.quality import consistency, deliveries, keys, quarantine
+from ordermart.quality import consistency, deliveries, drift, keys, quarantine
 from ordermart.quality.profile import profile_columns
 from ordermart.quality.rules import check_rules, extract_rules
 from ordermart.schemas import DATASET_KEYS
@@ -71,6 +71,16 @@ def extract_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.delivery_lateness(ShopTables(spark, data_dir).orders)
 
 
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the statuses, guests, quantities and prices of each delivery depart from the four weeks before."""
+    shop = ShopTables(spark, data_dir)
+    reports = {
+        f"raw_{dataset}": drift.delivery_drift(shop.read(f"raw_{dataset}"), drift.watched_features(dataset))
+        for dataset in ("orders", "order_items")
+    }
+    return union_labelled("table_name", reports)
+
+
 def drop_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files whose header departs from the declared columns."""
     return deliveries.header_drift(ShopTables(spark, data_dir).read("drop_files"))

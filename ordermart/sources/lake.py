@@ -23,7 +23,7 @@ def save(rows: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """
     if mode == "ignore" and files.exists(rows.sparkSession, path):
         return False
-    rows.write.parquet(path, mode=mode)
+    _as_own_attempt(rows.write).parquet(path, mode=mode)
     return True
 
 
@@ -90,9 +90,7 @@ class PartitionedDataset:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.finish_rewrites()
-        # Under its own attempt number, this write cannot commit task output that a killed one left behind.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, mode="append")
+        _as_own_attempt(self._writer(rows)).parquet(self.path, mode="append")
 
     def upsert_partitions(self, rows: DataFrame) -> None:
         """Replace or add the partitions into which ``rows`` fall. They must not come from this dataset."""
@@ -160,3 +158,8 @@ class PartitionedDataset:
 def by_order_day(spark: SparkSession, path: str) -> PartitionedDataset:
     """A dataset with one folder per ``order_day`` and one for undated rows."""
     return PartitionedDataset(spark, path, "order_day", "date")
+
+
+def _as_own_attempt(writer: DataFrameWriter) -> DataFrameWriter:
+    """Under an attempt number of its own, a write cannot commit task output that a killed one left behind."""
+    return writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
