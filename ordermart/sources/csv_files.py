@@ -21,6 +21,7 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
         header=header,
         escape='"',
         emptyValue="",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -78,15 +78,15 @@ class SyntheticShop:
         )
 
     def orders(self, spark: SparkSession) -> DataFrame:
-        """Orders of the last ninety days, each from any of the customers."""
+        """Orders of the last ninety days from any of the customers, with their time as text, as in an extract."""
         number = F.col("id")
-        day = F.unix_date(F.lit(self.today)) - self._draw("order day", ORDER_AGE_DAYS, number)
+        day = F.date_sub(F.lit(self.today), self._draw("order day", ORDER_AGE_DAYS, number).cast("int"))
         second = self._draw("order time", (0, SECONDS_PER_DAY - 1), number)
         statuses = [status for status, share in STATUS_SHARES.items() for _ in range(share)]
         return spark.range(self.num_orders).select(
             self._uuid("order", number).alias("order_id"),
             self._uuid("customer", self._draw("buyer", (0, self.num_customers - 1), number)).alias("customer_id"),
-            F.timestamp_seconds(day * SECONDS_PER_DAY + second).alias("order_date"),
+            F.timestamp_add("SECOND", second, day.cast("timestamp_ntz")).cast("string").alias("order_date"),
             self._pick("status", tuple(statuses), number).alias("order_status"),
         )
 
