@@ -5,6 +5,12 @@ names, and may use the definitions in ``plans/sql/shared_definitions.sql``.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_sql(package: str, name: str) -> bool:
+    """Whether a package has a statement of this name. Estimates and models have none."""
+    return _location(package, name).is_file()
 
 
 def load_sql(package: str, name: str) -> str:
@@ -18,4 +24,8 @@ def with_definitions(sql: str) -> str:
 
 
 def _read(package: str, name: str) -> str:
-    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return _location(package, name).read_text(encoding="utf-8")
+
+
+def _location(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
