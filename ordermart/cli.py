@@ -11,14 +11,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ordermart.jobs import incremental, maintenance
+from ordermart.jobs.ingest import land_extract
+from ordermart.jobs.publishing import MARTS, publish_marts
 from ordermart.jobs.refresh import DAILY_MART, control_totals, daily_run, refresh
 from ordermart.marts.sql_models import plan_models, publish_model
 from ordermart.operators.changes import apply_changes, deleted_keys
-from ordermart.quality.gates import EmptyTableError, require_published_rows
+from ordermart.quality.gates import QualityGateError, require_published_rows, require_rules
+from ordermart.quality.rules import check_extract
 from ordermart.registry import all_queries
 from ordermart.session import build_session
 from ordermart.sources import lake
-from ordermart.sources.csv_files import write_extract
+from ordermart.sources.csv_files import read_extract, write_extract
 from ordermart.sources.synthetic import SyntheticShop
 from ordermart.sources.tables import ShopTables
 from ordermart.sources.warehouse import Warehouse, open_warehouse
@@ -37,6 +40,11 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
     logger.info("Wrote %s to %s", shop, args.raw_dir)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Fail if too many rows of a CSV extract break a key, date, range or status rule."""
+    require_rules(check_extract(read_extract(spark, args.raw_dir, parse_dates=False)), args.tolerance)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake datasets and warehouse tables from a CSV extract."""
     warehouse = _warehouse(spark, args)
@@ -49,6 +57,11 @@ def _daily_run(spark: SparkSession, args: Namespace) -> None:
     daily_run(spark, args.raw_dir, args.lake_dir, _warehouse(spark, args), args.top_n, args.retries, args.retry_delay)
 
 
+def _publish_marts(spark: SparkSession, args: Namespace) -> None:
+    """Publish further marts from the lake datasets of the last refresh."""
+    publish_marts(spark, args.lake_dir, _warehouse(spark, args), args.marts)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Fail if a published table has no rows."""
     require_published_rows(_warehouse(spark, args), args.table)
@@ -70,6 +83,11 @@ def _build_model(spark: SparkSession, args: Namespace) -> None:
     publish_model(spark, _warehouse(spark, args), models, args.model)
 
 
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Store a CSV extract as one delivery of the raw tables."""
+    land_extract(spark, args.raw_dir, args.data_dir, args.delivery_date)
+
+
 def _load_delivery(spark: SparkSession, args: Namespace) -> None:
     """Bring the day-partitioned fact and its daily mart up to a delivery."""
     shop = ShopTables(spark, args.data_dir)
@@ -135,6 +153,8 @@ _ARGUMENTS = {
     "--num-products": dict(type=int, default=SyntheticShop.num_products, help="products to make up"),
     "--num-orders": dict(type=int, default=SyntheticShop.num_orders, help="orders to make up"),
     "--seed": dict(type=int, default=0, help="the same seed gives the same rows on the same day"),
+    "--tolerance": dict(type=float, default=0.05, help="share of rows on which a rule may fail"),
+    "--marts": dict(nargs="+", choices=MARTS, default=list(MARTS), metavar="MART", help="marts to publish"),
     "--top-n": dict(type=int, default=10, help="rows of the top-products mart"),
     "--allow-empty": dict(action="store_true", help="publish even if the extract has no sales"),
     "--retries": dict(type=int, default=1, help="further attempts after a failure"),
@@ -148,7 +168,7 @@ _ARGUMENTS = {
     "--mode": dict(default="error", choices=("error", "overwrite", "append", "ignore"), help="if --out exists"),
     "statement": dict(help="tables are named in braces: SELECT * FROM {daily_revenue_mart}"),
     "model": dict(help="name of the model to publish"),
-    "delivery_date": dict(type=date.fromisoformat, help="the latest extract_date to load, as yyyy-mm-dd"),
+    "delivery_date": dict(type=date.fromisoformat, help="the delivery's extract_date, as yyyy-mm-dd"),
     "first_day": dict(type=date.fromisoformat, help="first order day to recompute"),
     "last_day": dict(type=date.fromisoformat, help="last order day to recompute"),
     "job": dict(choices=STREAMING_JOBS, help="which job to run"),
@@ -157,12 +177,15 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "generate": (_generate, "--raw-dir --num-customers --num-products --num-orders --seed"),
+    "validate": (_validate, "--raw-dir --tolerance"),
     "refresh": (_refresh, "--raw-dir --lake-dir --warehouse --top-n --allow-empty"),
     "daily-run": (_daily_run, "--raw-dir --lake-dir --warehouse --top-n --retries --retry-delay"),
+    "publish-marts": (_publish_marts, "--lake-dir --warehouse --marts"),
     "check": (_check, "--warehouse --table"),
     "preview": (_preview, "--warehouse --table --limit"),
     "sql": (_sql, "statement --warehouse --rows"),
     "build-model": (_build_model, "model --models-dir --warehouse"),
+    "land": (_land, "delivery_date --raw-dir --data-dir"),
     "load-delivery": (_load_delivery, "delivery_date --data-dir --fact-dir --mart-dir --rows"),
     "backfill": (_backfill, "first_day last_day --data-dir --fact-dir"),
     "compact": (_compact, "--fact-dir --target-mb --rows"),
@@ -201,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = callers_session or build_session(f"ordermart {args.command}")
     try:
         args.handler(spark, args)
-    except EmptyTableError as failure:
+    except QualityGateError as failure:
         logger.error("Quality gate failed: %s", failure)
         return 1
     finally:

@@ -31,8 +31,9 @@ def line_amount(price: str = "unit_price") -> Column:
 
 
 def times_count(amount: Column, count: Column) -> Column:
-    """An exact amount times a row count. Both are narrowed first, or Spark would drop decimal places."""
-    return amount.cast("decimal(25,8)") * count.cast("decimal(12,0)")
+    """An exact amount times a row count. Both are narrowed if they fit, or Spark would keep only six places."""
+    narrowed = amount.try_cast("decimal(25,8)") * count.try_cast("decimal(12,0)")
+    return F.coalesce(narrowed, (amount * count).cast("decimal(38,8)"))
 
 
 def mean_in_cents(total: Column, count: Column) -> Column:

@@ -20,7 +20,7 @@ from ordermart.sources.warehouse import Warehouse, open_warehouse
 
 def _warehouse_with_daily_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark, session_folder(spark))
-    warehouse.replace(daily_revenue(StarSchema(spark, data_dir).order_sales), DAILY_MART)
+    warehouse.replace(daily_revenue(StarSchema(spark, data_dir).day_sales), DAILY_MART)
     return warehouse
 
 

@@ -13,17 +13,17 @@ from ordermart.sources.warehouse import open_warehouse
 
 def daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and mean line value per day."""
-    return revenue.daily_revenue(StarSchema(spark, data_dir).order_sales)
+    return revenue.daily_revenue(StarSchema(spark, data_dir).day_sales)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every calendar day, with seven-day and running totals and the week-on-week ratio."""
-    return revenue.revenue_trend(StarSchema(spark, data_dir).order_sales)
+    return revenue.revenue_trend(StarSchema(spark, data_dir).day_sales)
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue against the median of the four weeks before, to spot outages and sales."""
-    return revenue.revenue_anomalies(StarSchema(spark, data_dir).order_sales)
+    return revenue.revenue_anomalies(StarSchema(spark, data_dir).day_sales)
 
 
 def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Revenue over time. ``sales`` is the result of ``order_sales`` or ``line_sales``."""
+"""Revenue over time.
+
+``sales`` is the result of ``line_sales`` or ``order_sales``, or of ``day_sales`` where customers play no part.
+"""
 
 from collections.abc import Sequence
 
@@ -29,18 +32,14 @@ def _revenue_measures() -> list[Column]:
     ]
 
 
-def daily_figures(sales: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and mean line value of each day with sales; undated sales form one row."""
-    return sales.groupBy("order_day").agg(F.count_distinct("order_id").alias("num_orders"), *_revenue_measures())
-
-
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """The daily mart: ``daily_figures`` in calendar order, the undated row first."""
-    return daily_figures(sales).orderBy("order_day")
+    """Distinct orders, revenue and mean line value of each day with sales, in order; undated sales come first."""
+    orders = F.count_distinct("order_id") if "order_id" in sales.columns else F.sum("num_orders")
+    return sales.groupBy("order_day").agg(orders.alias("num_orders"), *_revenue_measures()).orderBy("order_day")
 
 
 def add_up_days(parts: DataFrame, extra_measures: Sequence[Column] = ()) -> DataFrame:
-    """``daily_figures`` from parts that each hold ``num_orders``, ``amount`` and ``priced_lines`` of a day.
+    """The daily mart from parts that each hold ``num_orders``, ``amount`` and ``priced_lines`` of a day.
 
     The result keeps those three, so it can itself be a part of a later sum.
     """

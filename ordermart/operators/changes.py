@@ -24,10 +24,10 @@ def as_opening_changes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in LOG_COLUMNS.items()})
 
 
-def latest_changes(changes: DataFrame, key: str) -> DataFrame:
+def latest_changes(changes: DataFrame, *keys: str) -> DataFrame:
     """The change that took effect last for each key, whatever the order in which they were logged."""
     newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("change_id")]
-    return top_per_group(changes, [key], newest_first, 1, "_position").drop("_position")
+    return top_per_group(changes, keys, newest_first, 1, "_position").drop("_position")
 
 
 def deleted_keys(changes: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The fact table, and the two views of sales that the marts aggregate.
+"""The fact table, and the views of sales by line, order and day that the marts aggregate.
 
 A sales line is an order line paired with a completed row of its order. Nothing is deduplicated or
 validated on the way: an order that was sent twice doubles its lines, and negative amounts count.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant_of, utc_day
-from ordermart.functions.money import line_amount
+from ordermart.functions.money import line_amount, times_count
 from ordermart.operators.dedupe import latest_delivery
 from ordermart.operators.joins import splittable_join
 from ordermart.schemas import COMPLETED
@@ -88,6 +88,21 @@ def order_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return with_order_day(splittable_join(sale_headers(orders), order_amounts(lines), "order_id"))
 
 
+def day_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """A few rows per day, whose ``num_orders``, ``amount`` and ``priced_lines`` add up to those of the day.
+
+    Each order is reduced to one row per day before the join. No hot key is left by then, and counting rows
+    counts distinct orders, which saves shuffling the joined rows again.
+    """
+    completed = with_order_day(orders_in_status(orders))
+    headers = completed.groupBy("order_id", "order_day").agg(F.count("*").alias("copies"))
+    return headers.join(order_amounts(lines), "order_id").groupBy("order_day", "copies").agg(
+        F.count("*").alias("num_orders"),
+        times_count(F.sum("amount"), F.col("copies")).alias("amount"),
+        (F.sum("priced_lines") * F.col("copies")).alias("priced_lines"),
+    )
+
+
 def sales_star(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """``line_sales`` with the attributes of both dimensions, which are null for unknown ids."""
     customers = dim_customer.select("customer_id", "country")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import line_sales, order_fact, order_sales, sales_star
+from ordermart.plans.facts import day_sales, line_sales, order_fact, order_sales, sales_star
 from ordermart.sources.tables import ShopTables
 
 
@@ -35,6 +35,11 @@ class StarSchema(ShopTables):
         """The completed orders with their day and exact amount."""
         return order_sales(self.orders, self.order_items)
 
+    @property
+    def day_sales(self) -> DataFrame:
+        """The orders and exact amounts of each day."""
+        return day_sales(self.orders, self.order_items)
+
     @property
     def sales_star(self) -> DataFrame:
         """The fact with the attributes of both dimensions."""

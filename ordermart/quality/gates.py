@@ -10,7 +10,11 @@ from ordermart.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-class EmptyTableError(ValueError):
+class QualityGateError(ValueError):
+    """Data is not fit to be published."""
+
+
+class EmptyTableError(QualityGateError):
     """A table that must have rows has none."""
 
 
@@ -31,3 +35,13 @@ def require_rows(rows: DataFrame, table: str) -> int:
 def require_published_rows(warehouse: Warehouse, table: str) -> int:
     """``require_rows`` for what the warehouse holds under a name."""
     return require_rows(warehouse.read(table), table)
+
+
+def require_rules(report: DataFrame, tolerance: float = 0.0) -> None:
+    """Raise ``QualityGateError`` if a rule of a ``check_extract`` report fails on more than this share of rows."""
+    breaches = report.where(F.col("failed_rows") > tolerance * F.col("checked_rows")).collect()
+    if breaches:
+        raise QualityGateError(
+            "; ".join(f"{row.table_name} {row.rule}: {row.failed_rows} of {row.checked_rows} rows" for row in breaches)
+        )
+    logger.info("No rule fails on more than %g%% of its rows", 100 * tolerance)

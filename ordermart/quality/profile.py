@@ -3,23 +3,23 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DESCRIPTION = """
+    position int, column_name string, data_type string, row_count bigint, null_count bigint, text_length bigint
+"""
+
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column, its position, type, rows, nulls and total text length, from one scan without a shuffle."""
 
     def description(position: int, name: str, data_type: str) -> Column:
         text_length = F.zeroifnull(F.sum(F.length(name))) if data_type == "string" else F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            text_length.alias("text_length"),
-        )
+        nulls = F.count_if(F.isnull(name))
+        return F.struct(F.lit(position), F.lit(name), F.lit(data_type), F.count("*"), nulls, text_length)
 
     descriptions = [description(position, *column) for position, column in enumerate(rows.dtypes, start=1)]
-    return rows.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+    # The cast gives the array a type even if there are no columns, as with an empty CSV file.
+    columns = F.array(*descriptions).cast(f"array<struct<{_DESCRIPTION}>>")
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

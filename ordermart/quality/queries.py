@@ -8,7 +8,7 @@ from ordermart.operators.joins import union_labelled
 from ordermart.plans.star import StarSchema
 from ordermart.quality import consistency, deliveries, drift, keys, quarantine
 from ordermart.quality.profile import profile_columns
-from ordermart.quality.rules import check_rules, extract_rules
+from ordermart.quality.rules import check_extract
 from ordermart.schemas import DATASET_KEYS
 from ordermart.scratch import session_folder
 from ordermart.sources.tables import ShopTables
@@ -21,8 +21,7 @@ def _for_each_raw_table(shop: ShopTables, report: Callable[[str, DataFrame], Dat
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table break its key, date, range and status rules."""
-    shop = ShopTables(spark, data_dir)
-    return _for_each_raw_table(shop, lambda dataset, rows: check_rules(rows, extract_rules(dataset, rows)))
+    return check_extract(ShopTables(spark, data_dir).extract)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_of, instant_of
-from ordermart.schemas import DATASET_KEYS, ORDER_STATUSES
+from ordermart.operators.joins import union_labelled
+from ordermart.schemas import DATASET_KEYS, ORDER_STATUSES, Extract
 
 
 def rows_failing(condition: Column) -> Column:
@@ -41,3 +42,9 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return counts.unpivot("checked_rows", list(rules), "rule", "failed_rows").selectExpr(
         "rule", "checked_rows", "failed_rows", "failed_rows = 0 AS passed"
     )
+
+
+def check_extract(extract: Extract) -> DataFrame:
+    """``check_rules`` for each of the four datasets, under the ``table_name`` of its raw table."""
+    reports = {f"raw_{dataset}": check_rules(rows, extract_rules(dataset, rows)) for dataset, rows in extract.items()}
+    return union_labelled("table_name", reports)

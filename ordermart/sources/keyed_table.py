@@ -36,10 +36,13 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes without a key are ignored."""
         self._dataset.finish_rewrites()
-        keyed = self._bucketed(changes.where(F.col(self._key).isNotNull()), self._bucket_count())
-        touched = self._dataset.partitions_of(keyed)
-        if touched:
-            self._dataset.rewrite(latest_changes(self._dataset.read(touched).unionByName(keyed), self._key))
+        buckets = self._bucket_count()
+        keyed = self._bucketed(changes.where(F.col(self._key).isNotNull()), buckets)
+        if touched := self._dataset.partitions_of(keyed):
+            # With one change left per key the buckets are of even size, and one shuffle both merges and sorts them.
+            versions = self._dataset.read(touched).unionByName(latest_changes(keyed, self._key))
+            merged = latest_changes(versions.repartitionById(buckets, _BUCKET), _BUCKET, self._key)
+            self._dataset.rewrite(merged, layout=lambda rows: rows)
 
     def read(self, with_change_id: bool = False) -> DataFrame:
         """The current rows, optionally with the id of the change that set each (null for opening rows)."""

@@ -5,7 +5,6 @@ and drop rows behind its watermark. These jobs log what arrives instead, and joi
 deliveries that are near enough in date. That is a batch join, in which Spark can split a hot order.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +24,7 @@ def _delivered_near(rows: DataFrame, days_before: int, days_after: int) -> Colum
     first, last = rows.agg(F.min("extract_date"), F.max("extract_date")).first()
     if first is None:
         return F.lit(False)
-    return F.col("extract_date").between(first - timedelta(days_before), last + timedelta(days_after))
+    return F.col("extract_date").between(F.date_sub(F.lit(first), days_before), F.date_add(F.lit(last), days_after))
 
 
 class FactStream(StreamingJob):

@@ -32,6 +32,20 @@ def test_from_a_generated_extract_to_a_published_model(run, tmp_path):
     assert "|3 " in run(f"preview --table leaders {warehouse}")
 
 
+def test_an_extract_is_validated_landed_and_queried(spark, run, tmp_path):
+    raw = f"--raw-dir {tmp_path}/raw"
+    run(f"generate {raw} --num-products 50 --num-orders 100")
+    (tmp_path / "raw/products.csv/free.csv").write_text("product_id,product_name,category,unit_price\np,Air,Toys,0\n")
+    run(f"validate {raw}")
+    run(f"validate {raw} --tolerance 0.01", status=1)
+
+    for number in (1, 2, 2):
+        run(f"land {day(number)} {raw} --data-dir {tmp_path}/tables")
+    run(f"query extract_lateness --data-dir {tmp_path}/tables --out {tmp_path}/lateness")
+    deliveries = spark.read.parquet(f"{tmp_path}/lateness").select("extract_date", "row_count")
+    assert sorted(rows_of(deliveries)) == [(day(1), 100), (day(2), 100)]
+
+
 def test_a_failed_gate_sets_the_exit_status(spark, run, tmp_path):
     open_warehouse(spark, str(tmp_path)).replace(spark.range(0), "daily_revenue_mart")
     run(f"check --warehouse {tmp_path}", status=1)

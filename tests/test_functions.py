@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant_of, month_start, parse_date, parse_instant, utc_day, week_start
-from ordermart.functions.money import catalog_price, is_listable, line_amount, mean_in_cents, ratio
+from ordermart.functions.money import catalog_price, is_listable, line_amount, mean_in_cents, ratio, times_count
 from ordermart.functions.text import normalize_email, normalize_name, parse_value, trigrams
 from tests.builders import frame, settings
 from tests.comparison import rows_of
@@ -95,6 +95,11 @@ def test_line_amounts_are_exact(spark):
     assert [amount for (amount,) in rows_of(amounts)] == list(cases.values())
 
 
+def test_multiples_keep_every_place_and_do_not_overflow(check):
+    cases = {Decimal("0.00000001"): Decimal("0.00000003"), Decimal(10**20): Decimal(3 * 10**20), None: None}
+    check(times_count(F.col(VALUE), F.lit(3).cast("bigint")), "decimal(38,8)", cases)
+
+
 def test_means_round_halves_away_from_zero(check):
     cases = {Decimal("0.015"): 0.01, Decimal("-0.015"): -0.01, Decimal("0.01499999"): 0.0, Decimal(10): 3.33}
     check(mean_in_cents(F.col(VALUE), F.lit(3)), "decimal(32,8)", cases)

@@ -3,7 +3,11 @@
 import pytest
 
 from ordermart.crosscheck import has_sql, load_sql
+from ordermart.jobs.publishing import MARTS, publish_marts
+from ordermart.jobs.refresh import LAKE_DATASETS
 from ordermart.registry import all_queries
+from ordermart.sources import lake
+from ordermart.sources.warehouse import open_warehouse
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
@@ -13,3 +17,13 @@ PACKAGES = {name: query.__module__.removesuffix(".queries") for name, query in Q
 @pytest.mark.parametrize("name", [name for name, package in PACKAGES.items() if has_sql(package, name)])
 def test_query_matches_its_sql(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), load_sql(PACKAGES[name], name), awkward_dir)
+
+
+def test_marts_published_from_the_stored_star_match_the_same_sql(spark, awkward_dir, tmp_path):
+    for name in LAKE_DATASETS:
+        lake.save(QUERIES[name](spark, awkward_dir), f"{tmp_path}/{name}")
+    warehouse = open_warehouse(spark, f"{tmp_path}/warehouse")
+    assert all(publish_marts(spark, str(tmp_path), warehouse).values())
+    for name in MARTS:
+        if has_sql(PACKAGES[name], name):
+            assert_matches_sql(warehouse.read(name), load_sql(PACKAGES[name], name), awkward_dir)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from ordermart.marts.products import top_products
 from ordermart.marts.revenue import daily_revenue
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import FACT_COLUMNS, deduplicated_fact, line_sales, order_fact, order_sales
+from ordermart.plans.facts import FACT_COLUMNS, day_sales, deduplicated_fact, line_sales, order_fact, order_sales
 from ordermart.plans.star import StarSchema
 from tests.builders import day, frame, line, order
 from tests.comparison import assert_rows, rows_of
@@ -68,6 +68,7 @@ def test_the_daily_mart_is_in_day_order_and_averages_priced_lines(spark):
         + [line("e", "o4", quantity=-1)],
     )
     expected = [(None, 1, -10.0, -10.0), (day(1), 1, None, None), (day(3), 2, 30.0, 15.0)]
+    assert rows_of(daily_revenue(day_sales(orders, lines))) == expected
     assert rows_of(daily_revenue(order_sales(orders, lines))) == expected
     assert rows_of(daily_revenue(line_sales(order_fact(orders, lines)))) == expected
 
