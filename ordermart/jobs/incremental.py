@@ -133,8 +133,9 @@ def read_daily_mart(mart: PartitionedDataset, delivery_date: date) -> DataFrame:
 def _sales_after(orders: DataFrame, lines: DataFrame, since: date) -> DataFrame:
     """The sales of new lines with any order, and of earlier lines with a new order."""
     new_orders, new_lines = delivered_after(orders, since), delivered_after(lines, since)
-    their_orders = orders.transform(bloom_filter(new_lines, "order_id"))
-    waiting_lines = delivered_by(lines, since).transform(bloom_filter(new_orders, "order_id"))
+    # Spark cannot tell in advance that a filtered table is small, so even a small delivery needs the filter.
+    their_orders = orders.transform(bloom_filter(new_lines, "order_id", min_keys=0))
+    waiting_lines = delivered_by(lines, since).transform(bloom_filter(new_orders, "order_id", min_keys=0))
     return with_order_day(order_fact(their_orders, new_lines).union(order_fact(new_orders, waiting_lines)))
 
 

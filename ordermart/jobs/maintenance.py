@@ -35,7 +35,8 @@ def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES)
 def forget_customers(fact: PartitionedDataset, customers: DataFrame) -> DataFrame:
     """Remove the ids of these customers from the stored fact, so that their sales count as guests' from now on.
 
-    No line or amount changes. Returns, per rewritten partition, the ``customers`` and ``lines`` affected.
+    No line or amount changes. The raw tables are left alone, so run this again after a backfill from them.
+    Returns, per rewritten partition, the ``customers`` and ``lines`` affected.
     """
     fact.finish_rewrites()
     leaving = materialize(customers.select("customer_id", F.lit(True).alias("_is_leaving")).distinct())

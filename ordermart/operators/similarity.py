@@ -1,8 +1,13 @@
-"""Finding pairs of similar sets without comparing all pairs."""
+"""Finding pairs of similar sets without comparing all pairs.
+
+MinHash banding puts similar sets into a common bucket. In a quiet bucket the few sets are paired. In a crowded
+one, only sets that share one of the bucket's rarest tokens are, which misses no similar pair. A bit mask rules
+out most candidates where they arise, and the rest are compared token by token.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import splittable_join, tiled_join
@@ -13,6 +18,8 @@ CROWDED_BUCKET = 64
 
 # The chance that a pair right at the threshold shares one band. It sets how many hashes a band has.
 _BAND_HIT_RATE = 0.17
+# Keeps rounding from excluding a pair that lies exactly at the threshold.
+_SLACK = 1e-9
 
 
 def similar_pairs(
@@ -21,8 +28,8 @@ def similar_pairs(
     """Pairs ``id_a`` < ``id_b`` whose ``tokens`` have a Jaccard ``similarity`` of at least ``threshold``.
 
     ``records`` has a distinct ``id`` and ``tokens``, a sorted array of distinct strings. Equal sets are
-    handled once and always found. Others become candidates by MinHash banding, which misses a pair at the
-    threshold with at most ``miss_rate`` and a closer one more rarely. Every similarity is exact.
+    handled once and always found. Another pair at the threshold is missed with a chance of at most
+    ``miss_rate``, and a closer one more rarely. Every similarity is exact.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -42,16 +49,18 @@ def similar_pairs(
 
 
 def _candidates(sets: DataFrame, threshold: float, miss_rate: float, crowded_bucket: int) -> DataFrame:
-    """Pairs of sets that share a bucket. Crowded buckets are searched by rare tokens instead of paired."""
     buckets = materialize(_band_buckets(sets, threshold, miss_rate))
-    shared = materialize(splittable_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), "bucket"))
-    quiet = shared.where(F.col("count") <= crowded_bucket).select("bucket", "set_id")
-    neighbours = quiet.toDF("bucket", "set_a").join(quiet.toDF("bucket", "set_b"), "bucket")
-    pairs = neighbours.where("set_a < set_b").drop("bucket")
-    crowd = shared.where(F.col("count") > crowded_bucket).select("set_id")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    outlines = sets.select("set_id", _outline().alias("outline"))
+    members = materialize(splittable_join(buckets, shared, "bucket").join(outlines, "set_id"))
+
+    quiet = members.where(F.col("members") <= crowded_bucket).select("bucket", "outline")
+    met = quiet.toDF("bucket", "smaller").join(quiet.toDF("bucket", "larger"), "bucket").drop("bucket")
+    crowd = members.where(F.col("members") > crowded_bucket)
     if not crowd.isEmpty():
-        pairs = pairs.unionByName(_rare_token_pairs(sets.join(crowd, "set_id", "left_semi"), threshold))
-    return pairs.distinct()
+        met = met.unionByName(_sharing_a_rare_token(crowd.join(sets, "set_id"), threshold))
+    plausible = met.where((F.col("smaller") < F.col("larger")) & _could_be_similar(threshold))
+    return plausible.selectExpr("smaller.set_id AS set_a", "larger.set_id AS set_b").distinct()
 
 
 def _band_buckets(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
@@ -66,26 +75,34 @@ def _band_buckets(sets: DataFrame, threshold: float, miss_rate: float) -> DataFr
     return banded.groupBy("set_id", "band").agg(F.expr(f"xxhash64({minima}) AS bucket")).drop("band")
 
 
-def _rare_token_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Prefix filtering (Xiao et al., 2008), which misses no pair: similar sets share one of their rarest tokens."""
-    tokens = sets.selectExpr("set_id", "size(tokens) AS size", "explode(tokens) AS token")
-    rarest_first = Window.partitionBy("set_id").orderBy("count", "token")
+def _outline() -> Column:
+    """A set's size, id and a 64-bit mask in which each of its tokens flips one bit. Outlines sort by size."""
+    mask = F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63))")
+    return F.struct(F.size("tokens").alias("size"), "set_id", mask.alias("mask"))
+
+
+def _could_be_similar(threshold: float) -> Column:
+    """Two sets differ in at least as many tokens as their sizes or their masks do (Sandes et al., 2020)."""
+    differing = F.expr("greatest(larger.size - smaller.size, bit_count(larger.mask ^ smaller.mask))")
+    return differing <= F.expr("larger.size + smaller.size") * ((1 - threshold) / (1 + threshold) + _SLACK)
+
+
+def _sharing_a_rare_token(members: DataFrame, threshold: float) -> DataFrame:
+    """Prefix filtering (Xiao et al., 2008) within each bucket: similar sets share one of their rarest tokens."""
+    tokens = members.select("bucket", "set_id", "outline", F.explode("tokens").alias("token"))
+    # Hashing in the bucket makes the same token of another bucket a different one.
+    tokens = tokens.withColumn("token", F.xxhash64("bucket", "token"))
+    rarest_first = Window.partitionBy("bucket", "set_id").orderBy("count", "token")
     counted = splittable_join(tokens, tokens.groupBy("token").count(), "token")
     ranked = counted.withColumn("rank", F.row_number().over(rarest_first))
 
     def prefix(rows: DataFrame, shared_share: float) -> DataFrame:
-        return rows.where(F.col("rank") <= F.col("size") * (1 - shared_share + 1e-9) + 1)
+        return rows.where(F.col("rank") <= F.col("outline.size") * (1 - shared_share + _SLACK) + 1)
 
-    as_larger = materialize(prefix(ranked, threshold))
+    as_larger = materialize(prefix(ranked, threshold).where("count > 1"))
     as_smaller = prefix(as_larger, 2 * threshold / (1 + threshold))
-    met = tiled_join(
-        as_smaller.select("token", F.struct("size", "set_id").alias("smaller")),
-        as_larger.select("token", F.struct("size", "set_id").alias("larger")),
-        "token",
-    )
-    return met.where(f"smaller < larger AND smaller.size / larger.size >= {threshold}").selectExpr(
-        "least(smaller.set_id, larger.set_id) AS set_a", "greatest(smaller.set_id, larger.set_id) AS set_b"
-    )
+    sides = as_smaller.selectExpr("token", "outline AS smaller"), as_larger.selectExpr("token", "outline AS larger")
+    return tiled_join(*sides, "token").drop("token")
 
 
 def _scored(candidates: DataFrame, sets: DataFrame) -> DataFrame:
