@@ -7,13 +7,13 @@ from ordermart.operators.dedupe import latest_delivery
 from ordermart.plans.dimensions import catalog_changes, customer_dimension, product_dimension, standardize_customers
 from ordermart.plans.facts import with_order_time
 from ordermart.sources import lake
-from ordermart.sources.keyed_table import KeyedTable
+from ordermart.sources.keyed_table import KeyedTable, buckets_for
 
 
 def create_order_table(orders: DataFrame, path: str) -> KeyedTable:
     """Store the latest delivery of each order, whatever its status."""
     table = KeyedTable(orders.sparkSession, path, "order_id")
-    table.create(with_order_time(latest_delivery(orders, "order_id")).drop("extract_date"))
+    table.create(with_order_time(latest_delivery(orders, "order_id")).drop("extract_date"), buckets_for(orders))
     return table
 
 
@@ -25,7 +25,7 @@ def merge_order_updates(table: KeyedTable, order_updates: DataFrame) -> None:
 def create_customer_table(customers: DataFrame, path: str) -> KeyedTable:
     """Store the customer dimension."""
     table = KeyedTable(customers.sparkSession, path, "customer_id")
-    table.create(customer_dimension(customers))
+    table.create(customer_dimension(customers), buckets_for(customers))
     return table
 
 
@@ -37,7 +37,7 @@ def merge_customer_updates(table: KeyedTable, customer_updates: DataFrame) -> No
 def create_product_table(products: DataFrame, path: str) -> KeyedTable:
     """Store the product dimension."""
     table = KeyedTable(products.sparkSession, path, "product_id")
-    table.create(product_dimension(products))
+    table.create(product_dimension(products), buckets_for(products))
     return table
 
 

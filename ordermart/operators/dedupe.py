@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.schemas import column_named
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str = "position"
@@ -23,7 +25,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], prefer: Sequence[Column] =
 
     Rows are ranked by ``prefer`` and then by their other columns from left to right, nulls last.
     """
-    order = [*prefer, *(F.asc_nulls_last(f"`{name}`") for name in rows.columns if name not in keys)]
+    order = [*prefer, *(column_named(name).asc_nulls_last() for name in rows.columns if name not in keys)]
     if not order:
         return rows.distinct()
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.schemas import column_named
+
 _DESCRIPTION = """
     position int, column_name string, data_type string, row_count bigint, null_count bigint, text_length bigint
 """
@@ -12,8 +14,9 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column, its position, type, rows, nulls and total text length, from one scan without a shuffle."""
 
     def description(position: int, name: str, data_type: str) -> Column:
-        text_length = F.zeroifnull(F.sum(F.length(name))) if data_type == "string" else F.lit(None).cast("bigint")
-        nulls = F.count_if(F.isnull(name))
+        value = column_named(name)
+        text_length = F.zeroifnull(F.sum(F.length(value))) if data_type == "string" else F.lit(None).cast("bigint")
+        nulls = F.count_if(value.isNull())
         return F.struct(F.lit(position), F.lit(name), F.lit(data_type), F.count("*"), nulls, text_length)
 
     descriptions = [description(position, *column) for position, column in enumerate(rows.dtypes, start=1)]

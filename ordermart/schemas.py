@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPLETED = "completed"
@@ -50,6 +51,11 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may come from a file's header and hold dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame with the columns of a schema string."""
     return spark.range(0).select().to(StructType.fromDDL(schema))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.functions.text import parse_value
-from ordermart.schemas import DATASET_COLUMNS, Extract
+from ordermart.schemas import DATASET_COLUMNS, Extract, column_named
 from ordermart.session import run_together
 
 _WHOLE_FILE_BYTES = 128 * 1024 * 1024
@@ -70,7 +70,7 @@ def read_dataset(spark: SparkSession, raw_dir: str, dataset: str, parse_dates: b
     Unreadable values become null. Declared columns come first, and others follow as text.
     """
     text = read_csv(spark, f"{raw_dir}/{dataset}.csv", infer_types=False)
-    found = {name.lower(): F.col("`{}`".format(name.replace("`", "``"))) for name in text.columns}
+    found = {name.lower(): column_named(name) for name in text.columns}
     declared = []
     for name, data_type in DATASET_COLUMNS[dataset].items():
         if name not in found:

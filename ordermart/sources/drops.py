@@ -2,6 +2,7 @@
 
 Spark's CSV reader applies one header to all files. Here a file is a row with ``file_path``, ``dataset``
 and ``content``, and column expressions cut it into records and bind each field by that file's header.
+One task parses a whole file, so extracts of gigabytes belong in ``csv_files`` instead.
 """
 
 from collections.abc import Iterable

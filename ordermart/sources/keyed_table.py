@@ -1,14 +1,22 @@
 """A stored table with one row per key that is kept current by merging a change log."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.changes import LOG_COLUMNS, as_opening_changes, is_present, latest_changes
-from ordermart.session import shuffle_partitions
 from ordermart.sources.lake import PartitionedDataset
 
 _BUCKET = "key_bucket"
 _BUCKET_COUNT = "buckets"
+_ROWS_PER_BUCKET = 2_000_000
+_MIN_BUCKETS = 8
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets suit a table of this many rows. A bucket is merged by one task."""
+    return max(math.ceil(rows.count() / _ROWS_PER_BUCKET), _MIN_BUCKETS)
 
 
 class KeyedTable:
@@ -19,7 +27,6 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
-        self._spark = spark
         self._key = key
         self._dataset = PartitionedDataset(spark, path, _BUCKET, "int")
 
@@ -27,9 +34,8 @@ class KeyedTable:
         """Whether ``create`` has run to its end."""
         return self._dataset.latest_mark(_BUCKET_COUNT) is not None
 
-    def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Start the table afresh from rows with distinct keys; by default with a bucket per shuffle partition."""
-        buckets = buckets or shuffle_partitions(self._spark)
+    def create(self, rows: DataFrame, buckets: int) -> None:
+        """Start the table afresh from rows with distinct keys."""
         self._dataset.overwrite(self._bucketed(as_opening_changes(rows), buckets))
         self._dataset.mark(_BUCKET_COUNT, str(buckets))
 

@@ -97,6 +97,7 @@ _ROWS = {
         ("odd/products.csv", "products", _LAST, 'product_id,product_id,product_name\na,b,"two\n\nlines\\"\nc,d,"cut'),
         ("odd/customers.csv", "customers", _LAST, "\n\n"),
         ("odd/orders.csv", "orders", _LAST, ""),
+        ("é" * 100 + "/orders.csv", "orders", _LAST, "order_id\nlong path"),
         ("odd/notes.csv", "notes", _LAST, "order_date\n2026-02-30\n"),
     ],
 }

@@ -16,7 +16,7 @@ from ordermart.models.returns import predict_returns
 from ordermart.models.segments import segment_customers
 from ordermart.plans.facts import order_day
 from ordermart.plans.star import StarSchema
-from tests.builders import day, frame
+from tests.builders import day, frame, line, order
 from tests.comparison import ask, assert_rows, rows_of
 
 SALES = "customer_id string, order_id string, product_id string, order_day date, quantity int, amount int"
@@ -89,6 +89,28 @@ def test_return_risk_ranks_held_out_orders_without_seeing_their_status(spark, me
     assert again.metrics["area_under_roc"] is None
 
 
+def test_every_held_out_order_gets_a_risk_that_follows_its_category(spark):
+    past = [order(f"o{n}", customer=f"c{n}", status="returned" if n % 4 == 0 else "completed") for n in range(80)]
+    recent = [order("shoes", 40), order("book", 40), order("book", 41, status="returned"), order(None, 40)]
+    recent += [order("bare", 40, customer=None), order("undated", None, 41), order("unsent", 40, status="cancelled")]
+    lines = [line(None, f"o{n}", product="book" if n % 2 else "shoes") for n in range(80)]
+    lines += [line(None, "shoes", product="shoes"), line(None, "book", product="book"), line(None, None, product=None)]
+    catalog = frame(spark, PRODUCTS, [("shoes", None, "Apparel", 1.0), ("book", None, "Books", 1.0)])
+
+    result = predict_returns(frame(spark, "raw_orders", past + recent), frame(spark, "raw_order_items", lines), catalog)
+    expected = [("shoes", day(40), False), ("book", day(40), True), ("bare", day(40), False)]
+    assert_rows(result.predictions.drop("risk"), expected)
+    risks = dict(rows_of(result.predictions.select("order_id", "risk")))
+    assert 0 < risks["book"] < risks["bare"] < risks["shoes"] < 1
+
+
+def test_a_history_too_short_to_learn_from_gives_even_chances(spark):
+    orders = [order("o1"), order("o1"), order("o2", 2), order("o3", 30), order("o4", 9, customer="c2")]
+    orders += [order(None, 30, customer="c2"), order("o5", customer=None), order("o6", 10, customer="newcomer")]
+    predictions = predict_repeat_purchases(frame(spark, "raw_orders", orders)).predictions
+    assert_rows(predictions, [("c1", 2, True, 0.5), ("c2", 1, False, 0.5)])
+
+
 def test_repeat_purchases_are_ranked_without_seeing_the_held_out_days(spark, medium_dir):
     orders = StarSchema(spark, medium_dir).orders
     result = predict_repeat_purchases(orders)

@@ -22,7 +22,7 @@ EARLY, LATE = datetime(2026, 1, 1), datetime(2026, 2, 1)
 
 def test_an_old_change_neither_overwrites_nor_revives(spark, tmp_path):
     opening = frame(spark, "key string, value int", [("a", 1), ("b", 2), (None, 3)])
-    KeyedTable(spark, f"{tmp_path}/table", "key").create(opening)
+    KeyedTable(spark, f"{tmp_path}/table", "key").create(opening, buckets=8)
     newer = [(1, LATE, "upsert", "a", 10), (2, LATE, "delete", "b", None), (3, LATE, "delete", None, None)]
     older = [(4, EARLY, "delete", "a", None), (5, EARLY, "upsert", "b", 20), (6, EARLY, "upsert", "c", None)]
     table = KeyedTable(spark, f"{tmp_path}/table", "key")
