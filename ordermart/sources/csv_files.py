@@ -1,16 +1,16 @@
 """CSV in the RFC 4180 dialect that other tools write: inner quotes are doubled, a backslash is plain text."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermart import files
 from ordermart.functions.text import parse_value
 from ordermart.schemas import DATASET_COLUMNS, Extract, column_named
 from ordermart.session import run_together
+from ordermart.sources import large_csv
 
-_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+logger = logging.getLogger(__name__)
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
@@ -32,36 +32,25 @@ def read_csv(
     path: str,
     header: bool = True,
     infer_types: bool = True,
-    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+    whole_file_bytes: int = large_csv.WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read a CSV file or folder, inferring types from all records or leaving every column as text.
 
-    Files of one folder whose headers disagree fail the read instead of being bound by position.
+    Files of one folder whose headers disagree fail the read instead of being bound by position. Each file
+    is parsed by one task unless it exceeds both ``whole_file_bytes`` and twice a core's share of the input.
+    If such a file has line breaks inside quotes, it can be divided only when no types are to be inferred.
     """
-    return spark.read.csv(
-        path,
-        header=header,
-        inferSchema=infer_types,
-        enforceSchema=False,
-        escape='"',
-        multiLine=not _split_at_line_breaks(spark, path, whole_file_bytes),
-    )
-
-
-def _split_at_line_breaks(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
-    """Whether some file is too large for one task, and every line break ends a record.
-
-    A file with line breaks inside quotes can only be parsed from its start. Ruling that out takes a
-    parallel pass over the text, which is spent only if whole files would not keep the cluster busy.
-    """
-    total = files.total_bytes(spark, path)
-    if total <= whole_file_bytes:
-        return False
-    fair_share = max(whole_file_bytes, 2 * total // spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > fair_share).isEmpty():
-        return False
-    return lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+    scan = partial(spark.read.csv, path, header=header, inferSchema=infer_types, enforceSchema=False, escape='"')
+    if not large_csv.has_oversized_file(spark, path, whole_file_bytes):
+        return scan(multiLine=True)
+    if not large_csv.has_quoted_line_breaks(spark, path):
+        return scan(multiLine=False)
+    undivided = scan(multiLine=True)
+    divided = None if infer_types else large_csv.read_rejoined(spark, path, undivided.columns, header)
+    if divided is None:
+        logger.warning("%s cannot be divided safely, so each of its files is parsed by one task", path)
+        return undivided
+    return divided
 
 
 def read_dataset(spark: SparkSession, raw_dir: str, dataset: str, parse_dates: bool = True) -> DataFrame:

@@ -1,0 +1,72 @@
+"""Parsing a CSV file in parallel when it is too large for one task.
+
+Spark splits a file at line breaks only if told that each of them ends a record. Otherwise one task parses the
+whole file. But a line break lies inside a field exactly if an odd number of quotes precedes it, and quotes
+can be counted in parallel.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart import files
+from ordermart.operators.scans import sum_before, with_scans
+from ordermart.scratch import materialize
+
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+
+# Any number of whole fields, and then a quoted one that the line does not close.
+_OPENS_A_FIELD = r'\A\uFEFF?(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+
+
+def has_oversized_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> bool:
+    """Whether some file is so large that reading each file in one task would leave the cluster idle."""
+    total = files.total_bytes(spark, path)
+    if total <= whole_file_bytes:
+        return False
+    fair_share = max(whole_file_bytes, 2 * total // spark.sparkContext.defaultParallelism)
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > fair_share).isEmpty()
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open."""
+    return not spark.read.text(path).where(_odd_quotes() == 1).isEmpty()
+
+
+def read_rejoined(spark: SparkSession, path: str, columns: Sequence[str], header: bool) -> DataFrame | None:
+    """All records as text ``columns``, after joining the lines that belong to one record.
+
+    Returns ``None`` if that is not safe: if a stray quote opens no field, or the files' headers differ.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        _odd_quotes().alias("odd"),
+    )
+    counted = with_scans(lines, ["file_path"], ["place"], line=sum_before(F.lit(1)), odd_before=sum_before("odd"))
+    numbered = materialize(counted.drop("place"))
+    starts_outside, is_header = F.col("odd_before") % 2 == 0, (F.col("line") == 0) & header
+    is_whole = starts_outside & (F.col("odd") == 0)
+    pieces = numbered.where(~is_whole)
+    false_starts = pieces.where(starts_outside & (is_header | ~F.col("value").rlike(_OPENS_A_FIELD)))
+    if not false_starts.isEmpty() or numbered.where(is_header).select("value").distinct().count() > 1:
+        return None
+
+    # The first and the last line of a record with line breaks are the only odd ones, so pairs of them number it.
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    joined = pieces.groupBy("file_path", F.expr("odd_before DIV 2")).agg(F.array_join(in_order, "\n").alias("value"))
+    records = numbered.where(is_whole & ~is_header).select("value").union(joined.select("value"))
+    return _parsed(records, columns)
+
+
+def _odd_quotes() -> Column:
+    return F.expr("""IF(contains(value, '"'), regexp_count(value, '"') % 2, 0)""")
+
+
+def _parsed(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    bare = records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("value != ''")
+    schema = ", ".join(f"field_{position} string" for position in range(len(columns)))
+    fields = F.from_csv("value", schema, {"escape": '"'})
+    return bare.select(fields.alias("fields")).select("fields.*").toDF(*columns)

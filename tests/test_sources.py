@@ -60,8 +60,29 @@ def test_csv_types_are_inferred_from_all_records(spark, tmp_path):
     assert rows.count() == 501
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_with_quoted_line_breaks_is_parsed_in_parallel(spark, tmp_path, line_end):
+    draw = random.Random(8)
+    texts = [text for text in TEXTS if text != "\r"] + ['a\n\n"b",c\nd', "tall\n" * 2_000]
+    rows = [(str(number), *draw.choices(texts, k=2)) for number in range(100)]
+    with (tmp_path / "big.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "first.text", "second"), *rows, ()])
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, small_pieces):
+        parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=1_000)
+        assert parsed.columns == ["id", "first.text", "second"]
+        assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(parsed, rows)
+
+
+def test_stray_quotes_in_a_large_csv_file_join_no_records(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("id,name\n" + "".join(f'{number},5" nail\n' for number in range(200)))
+    parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=100)
+    assert_rows(parsed, [(str(number), '5" nail') for number in range(200)])
+
+
 @pytest.mark.parametrize(("name", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_only_where_that_is_safe(spark, tmp_path, name, is_split):
+def test_a_large_csv_file_with_inferred_types_is_split_only_where_that_is_safe(spark, tmp_path, name, is_split):
     (tmp_path / "big.csv").write_text("id,name\n" + "".join(f'{number},"{name}"\n' for number in range(1_000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         rows = read_csv(spark, f"{tmp_path}/big.csv", whole_file_bytes=1_000)
