@@ -36,16 +36,19 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder, inferring types from all records or leaving every column as text.
 
-    Files of one folder whose headers disagree fail the read instead of being bound by position. Each file
-    is parsed by one task unless it exceeds both ``whole_file_bytes`` and twice a core's share of the input.
-    If such a file has line breaks inside quotes, it can be divided only when no types are to be inferred.
+    Files of one folder whose headers disagree fail the read instead of being bound by position. A file
+    above ``whole_file_bytes`` is divided among tasks where that pays. If it has line breaks inside quotes,
+    that is possible only when no types are to be inferred.
     """
     scan = partial(spark.read.csv, path, header=header, inferSchema=infer_types, enforceSchema=False, escape='"')
-    if not large_csv.has_oversized_file(spark, path, whole_file_bytes):
+    shares = large_csv.shares_in_largest_file(spark, path, whole_file_bytes)
+    if shares <= 1:
         return scan(multiLine=True)
     if not large_csv.has_quoted_line_breaks(spark, path):
         return scan(multiLine=False)
     undivided = scan(multiLine=True)
+    if shares <= large_csv.REJOINING_COST:
+        return undivided
     divided = None if infer_types else large_csv.read_rejoined(spark, path, undivided.columns, header)
     if divided is None:
         logger.warning("%s cannot be divided safely, so each of its files is parsed by one task", path)

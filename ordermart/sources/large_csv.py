@@ -5,6 +5,7 @@ whole file. But a line break lies inside a field exactly if an odd number of quo
 can be counted in parallel.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +14,25 @@ from pyspark.sql import functions as F
 from ordermart import files
 from ordermart.operators.scans import sum_before, with_scans
 from ordermart.scratch import materialize
+from ordermart.session import shuffle_partitions
 
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# Rejoining sorts all lines, which is about this many times the work of parsing them.
+REJOINING_COST = 30
 
 # Any number of whole fields, and then a quoted one that the line does not close.
 _OPENS_A_FIELD = r'\A\uFEFF?(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
 
-def has_oversized_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> bool:
-    """Whether some file is so large that reading each file in one task would leave the cluster idle."""
+def shares_in_largest_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> int:
+    """How many tasks' shares of the input its largest file holds. A share is at least ``whole_file_bytes``."""
     total = files.total_bytes(spark, path)
     if total <= whole_file_bytes:
-        return False
-    fair_share = max(whole_file_bytes, 2 * total // spark.sparkContext.defaultParallelism)
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > fair_share).isEmpty()
+        return 1
+    # A cluster that grows on demand has few cores at first; the shuffle width tells how many are intended.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    return math.ceil(largest / max(whole_file_bytes, 2 * total / tasks))
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:

@@ -25,6 +25,7 @@ from tests.comparison import assert_rows, rows_of
 
 # Deliberately awkward text, made up for the tests.
 TEXTS = ["a\r\nb", "\r", "\n", "  x ", "\t", "#x", '"', 'a "b", c', "a\\", '\\"', "NULL", "😀 é", "x" * 5_000, None]
+WIDE_CLUSTER = {"spark.sql.shuffle.partitions": 64}
 
 
 def test_csv_round_trips_and_other_tools_read_it(spark, tmp_path):
@@ -68,16 +69,18 @@ def test_a_large_csv_file_with_quoted_line_breaks_is_parsed_in_parallel(spark, t
     with (tmp_path / "big.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "first.text", "second"), *rows, ()])
     small_pieces = {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, small_pieces):
+    with settings(spark, WIDE_CLUSTER | small_pieces):
         parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=1_000)
         assert parsed.columns == ["id", "first.text", "second"]
         assert parsed.select(F.spark_partition_id()).distinct().count() > 1
         assert_rows(parsed, rows)
 
 
-def test_stray_quotes_in_a_large_csv_file_join_no_records(spark, tmp_path):
+def test_stray_quotes_in_a_large_csv_file_join_no_records(spark, tmp_path, caplog):
     (tmp_path / "big.csv").write_text("id,name\n" + "".join(f'{number},5" nail\n' for number in range(200)))
-    parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=100)
+    with settings(spark, WIDE_CLUSTER):
+        parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=10)
+    assert "cannot be divided safely" in caplog.text
     assert_rows(parsed, [(str(number), '5" nail') for number in range(200)])
 
 
