@@ -14,7 +14,7 @@ from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all
 from ordermart.plans.facts import order_amounts, order_day, order_fact, orders_in_status, with_order_day
 from ordermart.schemas import no_rows
-from ordermart.scratch import materialize, work_folder
+from ordermart.scratch import materialize, scratch_scope, work_folder
 from ordermart.sources.lake import PartitionedDataset
 
 LOAD_REPORT = "load_date date, order_day date, added_lines bigint, total_lines bigint"
@@ -89,9 +89,8 @@ def backfill(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, firs
         is_loaded = F.col("extract_date").isNull() | (F.col("extract_date") <= date.fromisoformat(finished))
         orders, lines = orders.where(is_loaded), lines.where(is_loaded)
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    with work_folder(fact.spark) as folder:
-        in_range = orders_in_status(orders).where(order_day(orders).between(first_day, last_day))
-        headers = materialize(in_range, f"{folder}/headers")
+    with scratch_scope(fact.spark):
+        headers = materialize(orders_in_status(orders).where(order_day(orders).between(first_day, last_day)))
         own_lines = lines.transform(bloom_filter(headers, "order_id"))
         fact.replace_partitions(days, with_order_day(order_fact(headers, own_lines)))
 
@@ -111,12 +110,12 @@ def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFr
     since = mart.read().agg(F.max("last_arrival")).first()[0]
     if since >= delivery_date:
         return
-    with work_folder(mart.spark) as folder:
+    with scratch_scope(mart.spark):
         new_rows = union_all(delivered_after(rows, since).select("order_id") for rows in (orders, lines))
-        mentioned = materialize(new_rows.distinct(), f"{folder}/mentioned")
+        mentioned = materialize(new_rows.distinct())
         thinned = bloom_filter(mentioned, "order_id")
         orders, lines = (splittable_join(thinned(rows), mentioned, "order_id", "left_semi") for rows in (orders, lines))
-        news = materialize(add_up_days(_arrivals(orders, lines, since), _arrival_span()), f"{folder}/news")
+        news = materialize(add_up_days(_arrivals(orders, lines, since), _arrival_span()))
         mart.rewrite(add_up_days(news.unionByName(mart.read(mart.partitions_of(news))), _arrival_span()))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.jobs.refresh import CUSTOMERS, FACT, PRODUCTS
 from ordermart.marts import customers, finance, products, revenue, sketches
 from ordermart.plans.facts import line_sales
+from ordermart.scratch import scratch_scope
 from ordermart.sources.warehouse import Warehouse
 
 
@@ -45,4 +46,8 @@ def publish_marts(
     """Replace the warehouse table of each named mart, and return the rows loaded into each."""
     fact, *dimensions = (spark.read.parquet(f"{lake_dir}/{name}") for name in (FACT, CUSTOMERS, PRODUCTS))
     star = StoredStar(line_sales(fact), *dimensions)
-    return {name: warehouse.replace(MARTS[name](star), name) for name in names}
+    loaded = {}
+    for name in names:
+        with scratch_scope(spark):
+            loaded[name] = warehouse.replace(MARTS[name](star), name)
+    return loaded

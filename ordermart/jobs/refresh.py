@@ -15,7 +15,7 @@ from ordermart.plans.dimensions import customer_dimension, product_dimension
 from ordermart.plans.facts import line_sales, order_fact
 from ordermart.quality.gates import require_published_rows, require_rows
 from ordermart.schemas import Extract
-from ordermart.scratch import materialize, work_folder
+from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
 from ordermart.sources import lake
 from ordermart.sources.csv_files import read_extract
@@ -43,9 +43,9 @@ def refresh(
     ``EmptyTableError`` unless ``allow_empty`` is set.
     """
     extract = read_extract(spark, raw_dir, parse_dates=False)
-    with work_folder(spark) as staging:
-        staged = _stage(spark, staging, _star_tables(extract))
-        staged |= _stage(spark, staging, _marts(staged[FACT], staged[PRODUCTS], top_n))
+    with scratch_scope(spark):
+        staged = _stage(spark, _star_tables(extract))
+        staged |= _stage(spark, _marts(staged[FACT], staged[PRODUCTS], top_n))
         if not allow_empty:
             require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
 
@@ -113,5 +113,5 @@ def _marts(fact: DataFrame, dim_product: DataFrame, top_n: int) -> dict[str, Dat
     return {DAILY_MART: daily_revenue(sales), TOP_PRODUCTS_MART: top_products(sales, dim_product, top_n)}
 
 
-def _stage(spark: SparkSession, folder: str, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return run_together(spark, {name: partial(materialize, rows, f"{folder}/{name}") for name, rows in plans.items()})
+def _stage(spark: SparkSession, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return run_together(spark, {name: partial(materialize, rows) for name, rows in plans.items()})

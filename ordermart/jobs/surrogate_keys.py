@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import splittable_join, union_all
 from ordermart.operators.scans import sum_before, with_scans
-from ordermart.scratch import materialize, work_folder
+from ordermart.scratch import materialize, scratch_scope
 from ordermart.sources import lake
 
 NO_MEMBER = 0
@@ -33,11 +33,11 @@ class KeyMap:
         known = self.read()
         last_key = known.agg(F.max(self._key)).first()[0] or NO_MEMBER
         ids = union_all(rows.select(self._id) for rows in tables).dropna().distinct()
-        with work_folder(self._spark) as folder:
-            new_ids = materialize(ids.join(known, self._id, "left").where(F.isnull(self._key)), f"{folder}/ids")
+        with scratch_scope(self._spark):
+            new_ids = materialize(ids.join(known, self._id, "left_anti"))
             numbered = with_scans(new_ids, [], [self._id], ids_ahead=sum_before(F.lit(1)))
-        new_keys = numbered.select(self._id, (F.col("ids_ahead") + last_key + 1).alias(self._key))
-        lake.save(new_keys, self._path, mode="append")
+            new_keys = numbered.select(self._id, (F.col("ids_ahead") + last_key + 1).alias(self._key))
+            lake.save(new_keys, self._path, mode="append")
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Put each id's key in its place. A null id gets ``NO_MEMBER``, and one that is not registered null."""

@@ -19,7 +19,7 @@ def price_volume_bridge(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
     A product sold in both months has a ``volume_effect``, its change in units at its old mean price cut off at
     cents, and a ``price_effect``, the rest of its change. Others count under ``new_products`` or
-    ``lost_products``. ``sales`` is the result of ``line_sales``; only positive quantities and prices count.
+    ``lost_products``. Only sales lines with positive quantities and prices count.
     """
     sound = sales.where("order_day IS NOT NULL AND product_id IS NOT NULL AND quantity > 0 AND amount > 0")
     monthly = materialize(product_totals(sound, [month_start("order_day").alias("order_month")]))

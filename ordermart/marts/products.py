@@ -1,4 +1,4 @@
-"""Marts about products. ``sales`` is the result of ``line_sales``.
+"""Marts about products. ``sales`` is the result of ``line_sales`` or ``scaled_sales``.
 
 Sales are summed per product before they meet the catalogue, so a best seller is one row in that join.
 """
@@ -140,6 +140,7 @@ def category_elasticities(sales: DataFrame, dim_product: DataFrame) -> DataFrame
 
     This is the within estimator of a regression with one intercept per product. It needs only each
     product's variance and covariance, so the lines are read once and never joined with product means.
+    Each row counts as one observation, so ``sales`` must come from ``line_sales``.
     """
     moments = sales.where("quantity > 0 AND unit_price > 0").groupBy("product_id").agg(
         F.expr("count(*) AS lines"),

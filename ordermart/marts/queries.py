@@ -46,7 +46,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's change in revenue from month to month, split into volume, price, new and lost products."""
     shop = StarSchema(spark, data_dir)
-    return finance.price_volume_bridge(shop.line_sales, shop.dim_product)
+    return finance.price_volume_bridge(shop.scaled_sales("order_day"), shop.dim_product)
 
 
 def revenue_by_country_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +64,24 @@ def return_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_mart(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The best catalogue products by revenue, with units sold and their attributes."""
     shop = StarSchema(spark, data_dir)
-    return products.top_products(shop.line_sales, shop.dim_product, top_n)
+    return products.top_products(shop.scaled_sales(), shop.dim_product, top_n)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products of each category and month."""
     shop = StarSchema(spark, data_dir)
-    return products.category_leaders(shop.line_sales, shop.dim_product)
+    return products.category_leaders(shop.scaled_sales("order_day"), shop.dim_product)
 
 
 def product_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, orders and revenue of every product sold, listed or not."""
     shop = StarSchema(spark, data_dir)
-    return products.product_sales(shop.line_sales, shop.dim_product)
+    return products.product_sales(shop.scaled_sales(), shop.dim_product)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue and classed by their cumulative share of it."""
-    return products.abc_classes(StarSchema(spark, data_dir).line_sales)
+    return products.abc_classes(StarSchema(spark, data_dir).scaled_sales())
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue products without a sale in the last thirty days."""
     shop = StarSchema(spark, data_dir)
-    return products.unsold_products(shop.line_sales, shop.dim_product)
+    return products.unsold_products(shop.scaled_sales("order_day"), shop.dim_product)
 
 
 def list_price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:

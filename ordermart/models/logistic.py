@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.scratch import materialize, work_folder
+from ordermart.scratch import materialize, scratch_scope
 
 
 def fit_probability(examples: DataFrame, outcome: str, features: Sequence[Column], ridge: float = 0.001) -> Column:
@@ -19,8 +19,8 @@ def fit_probability(examples: DataFrame, outcome: str, features: Sequence[Column
     labelled = examples.select(
         F.col(outcome).cast("double").alias("label"), F.array(*features).cast("array<double>").alias("features")
     )
-    with work_folder(examples.sparkSession) as folder:
-        training = materialize(labelled, f"{folder}/examples")
+    with scratch_scope(examples.sparkSession):
+        training = materialize(labelled)
         total, positives = training.agg(F.count("*"), F.expr("count_if(label = 1)")).first()
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))

@@ -35,7 +35,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual units of each category on each of the last fourteen days."""
     shop = StarSchema(spark, data_dir)
-    return forecast_demand(shop.line_sales, shop.dim_product).reported("Demand forecast")
+    return forecast_demand(shop.scaled_sales("order_day"), shop.dim_product).reported("Demand forecast")
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,18 @@ def line_sales(fact: DataFrame) -> DataFrame:
     return sales.withColumn("priced_lines", F.expr("CAST(amount IS NOT NULL AS bigint)"))
 
 
+def scaled_sales(orders: DataFrame, lines: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
+    """For marts that only add up ``quantity`` and ``amount``: sales lines that copies of an order scale, not repeat.
+
+    So an order with very many rows and very many lines costs their sum instead of their product.
+    ``per`` names what the mart needs of the order, such as ``order_day``.
+    """
+    headers = with_order_day(orders_in_status(orders)).groupBy("order_id", *per).agg(F.count("*").alias("copies"))
+    sales, copies = splittable_join(lines, headers, "order_id"), F.col("copies")
+    amount = F.when(copies == 1, line_amount()).otherwise(times_count(line_amount(), copies))
+    return sales.withColumns({"amount": amount, "quantity": F.col("quantity") * copies}).drop("copies")
+
+
 def order_amounts(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per order id, the exact ``amount`` of its lines and the number of ``priced_lines`` that have one."""
     by_order = lines.withColumn("amount", line_amount()).groupBy("order_id", *per)

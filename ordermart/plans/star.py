@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import day_sales, line_sales, order_fact, order_sales, sales_star
+from ordermart.plans.facts import day_sales, line_sales, order_fact, order_sales, sales_star, scaled_sales
 from ordermart.sources.tables import ShopTables
 
 
@@ -30,6 +30,10 @@ class StarSchema(ShopTables):
         """The fact with each line's day and exact amount."""
         return line_sales(self.fact)
 
+    def scaled_sales(self, *per: str) -> DataFrame:
+        """The quantities and amounts of the sales lines, with only these columns of their orders."""
+        return scaled_sales(self.orders, self.order_items, per)
+
     @property
     def order_sales(self) -> DataFrame:
         """The completed orders with their day and exact amount."""

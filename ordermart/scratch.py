@@ -1,12 +1,16 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import files
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -19,8 +23,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def session_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return files.new_folder(spark, shared_root(spark))
+    """A new shared folder that lasts as long as the application, or as the enclosing ``scratch_scope``."""
+    return files.new_folder(spark, _scope_folder.get() or shared_root(spark))
 
 
 def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
@@ -28,6 +32,20 @@ def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return files.temporary_folder(spark, shared_root(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a long application does not pile them up.
+
+    DataFrames that were built in the block may read those results, so store them before it ends.
+    """
+    with work_folder(spark) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table at a new ``path`` and return a scan of it.
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,5 +55,8 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     All of them have ended when this returns or raises.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: action.result() for name, action in running.items()}

@@ -1,7 +1,7 @@
 """Marts that follow a stream of order lines against a fixed table of orders. No line is ever too late.
 
 Lines are joined inside each micro-batch, where Spark can split a hot order; in a stateful streaming plan
-it cannot. What a batch adds is logged under the batch's id, and the mart is a sum over that log.
+it cannot. Sums are logged under the batch's id and the mart is made from them, so a replay changes nothing.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
 from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.joins import splittable_join
-from ordermart.plans.facts import line_sales, order_amounts, order_fact, sale_headers, with_order_day
+from ordermart.plans.facts import order_amounts, sale_headers, scaled_sales, with_order_day
 from ordermart.schemas import as_ddl
 from ordermart.sources import lake
 from ordermart.streaming.runtime import BatchLog, StreamingJob
@@ -38,7 +38,7 @@ class DailyRevenueStream(StreamingJob):
         super().__init__(spark, home, interval)
         sums = f"amount {EXACT_TOTAL}, priced_lines bigint"
         self._order_log = BatchLog(spark, f"{home}/order_amounts", f"order_id string, {sums}")
-        self._day_log = BatchLog(spark, f"{home}/day_amounts", f"order_day date, num_orders bigint, {sums}")
+        self._day_totals = BatchLog(spark, f"{home}/day_totals", f"order_day date, num_orders bigint, {sums}")
         self._mart_path = f"{home}/daily_revenue_mart"
 
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:
@@ -60,8 +60,9 @@ class DailyRevenueStream(StreamingJob):
             F.sum("amount").alias("amount"),
             F.sum("priced_lines").alias("priced_lines"),
         )
-        self._day_log.write(additions, batch_id)
-        lake.save(add_up_days(self._day_log.read()).select(*DAILY_REVENUE_COLUMNS), self._mart_path)
+        previous = self._day_totals.read_batch(batch_id - 1)
+        totals = self._day_totals.write(add_up_days(previous.unionByName(additions)), batch_id)
+        lake.save(add_up_days(totals).select(*DAILY_REVENUE_COLUMNS), self._mart_path)
 
 
 class WeeklyLeaderboard(StreamingJob):
@@ -83,9 +84,9 @@ class WeeklyLeaderboard(StreamingJob):
         return stored.select(*LEADERBOARD_COLUMNS)
 
     def _add_batch(self, orders: DataFrame, catalog: DataFrame, top_n: int, batch: DataFrame, batch_id: int) -> None:
-        their_orders = orders.transform(bloom_filter(batch, "order_id"))
-        sales = line_sales(order_fact(their_orders, batch)).where("order_day IS NOT NULL")
-        weekly = product_totals(sales, [week_start("order_day").alias("week_start")])
+        their_orders = orders.transform(bloom_filter(batch, "order_id", min_keys=0))
+        sales = scaled_sales(their_orders, batch, [week_start("order_day").alias("week_start")])
+        weekly = product_totals(sales.where("week_start IS NOT NULL"), ["week_start"])
         weeks = self._board.partitions_of(self._sales_log.write(weekly, batch_id))
 
         logged = self._sales_log.read().where(F.col("week_start").isin(weeks))

@@ -12,7 +12,7 @@ from ordermart.operators.joins import splittable_join
 from ordermart.operators.sessions import sessionize
 from ordermart.plans.facts import with_order_time
 from ordermart.schemas import CANCELLED, COMPLETED, as_ddl
-from ordermart.scratch import materialize, work_folder
+from ordermart.scratch import materialize, scratch_scope
 from ordermart.sources import lake
 from ordermart.sources.tables import table_schema
 from ordermart.streaming.runtime import BatchLog, StreamingJob, with_delivery_clock
@@ -108,8 +108,8 @@ class OrderSessions(StreamingJob):
         arrivals = self._order_log.write(batch, batch_id)
         reach = arrivals.select("customer_id", F.col("order_date") - gap)
         reachable = _not_before(self._session_log.read(without=batch_id), "session_end", reach)
-        with work_folder(self.spark) as folder:
-            reopened = materialize(self._current(reachable), f"{folder}/reopened")
+        with scratch_scope(self.spark):
+            reopened = materialize(self._current(reachable))
             starts = arrivals.select("customer_id", "order_date").union(reopened.select("customer_id", "session_start"))
             redone = sessionize(_not_before(self._order_log.read(), "order_date", starts), gap)
             corrections = redone.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1)))

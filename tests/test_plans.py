@@ -5,10 +5,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from ordermart import files
+from ordermart.marts.products import product_totals
+from ordermart.marts.revenue import daily_revenue
+from ordermart.operators.cooccurrence import frequent_pairs, gather_baskets
 from ordermart.operators.joins import splittable_join
+from ordermart.plans.facts import day_sales, scaled_sales
 from ordermart.registry import all_queries
-from ordermart.scratch import materialize, shared_root
-from tests.builders import settings
+from ordermart.scratch import materialize, scratch_scope, shared_root
+from ordermart.session import run_together
+from tests.builders import day, settings
+from tests.comparison import rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -57,6 +64,27 @@ def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark, plan_of):
         assert "skew=true" in plan_of(joined, "simple")
 
 
+def test_an_order_that_is_hot_on_both_sides_is_never_multiplied_out(spark):
+    rows = spark.range(1_000_000)
+    orders = rows.selectExpr("'o1' AS order_id", "'2026-01-01' AS order_date", "'completed' AS order_status")
+    lines = rows.selectExpr("'o1' AS order_id", "'p1' AS product_id", "2 AS quantity", "0.25D AS unit_price")
+    assert rows_of(daily_revenue(day_sales(orders, lines))) == [(day(1), 1, 5e11, 0.5)]
+    assert rows_of(product_totals(scaled_sales(orders, lines))) == [("p1", 2 * 10**12, 5 * 10**11)]
+
+
+def test_the_pairs_of_a_huge_basket_are_never_listed(spark):
+    huge = spark.range(500_000).selectExpr("0L AS basket", "id AS item")
+    two_small = spark.range(4).selectExpr("1 + id DIV 2 AS basket", "7 + id % 2 AS item")
+    assert rows_of(frequent_pairs(gather_baskets(huge.union(two_small)), 3)) == [(7, 8, 3)]
+
+
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    outside = materialize(spark.range(1)).inputFiles()[0]
+    with scratch_scope(spark):
+        inside = run_together(spark, {"rows": lambda: materialize(spark.range(1))})["rows"].inputFiles()[0]
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
