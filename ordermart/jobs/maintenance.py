@@ -13,9 +13,10 @@ from ordermart.scratch import materialize
 from ordermart.sources.lake import TARGET_FILE_BYTES, PartitionedDataset
 
 
-def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES, surplus: float = 0.25) -> DataFrame:
     """Merge the files of each partition that has more than its size calls for, without changing a row.
 
+    A ``surplus`` share of files is tolerated, so that one late file does not get a huge day rewritten.
     Returns ``files_before`` and ``files_after`` for every partition.
     """
     dataset.finish_rewrites()
@@ -23,7 +24,7 @@ def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES)
     wanted_files = {
         partition: wanted
         for partition, file_count, size in before.collect()
-        if file_count > (wanted := math.ceil(size / target_bytes))
+        if file_count > (wanted := math.ceil(size / target_bytes)) * (1 + surplus)
     }
     if wanted_files:
         dataset.rewrite(dataset.read(wanted_files), partial(_one_task_per_file, dataset, wanted_files))

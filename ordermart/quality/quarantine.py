@@ -10,6 +10,7 @@ from ordermart.functions.money import is_listable
 from ordermart.operators.dedupe import keep_first
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
 from ordermart.plans.dimensions import identified_customers, listable_products
+from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
 from ordermart.sources import lake
 
@@ -77,8 +78,11 @@ def audit_cleaning(customers: DataFrame, products: DataFrame, review_dir: str) -
 
 
 def _audit(usable: DataFrame, unusable: DataFrame, fault: str, key: str, path: str) -> DataFrame:
-    duplicates = usable.exceptAll(keep_first(usable, [key]))
-    removed = lake.publish(union_labelled("outcome", {fault: unusable, "duplicate": duplicates}), path)
+    with scratch_scope(usable.sparkSession):
+        # Rows are told apart by number, because ``exceptAll`` would rebuild all copies of a row in one task.
+        numbered = materialize(usable.withColumn("_row", F.monotonically_increasing_id()))
+        duplicates = numbered.join(keep_first(numbered, [key]), "_row", "left_anti").drop("_row")
+        removed = lake.publish(union_labelled("outcome", {fault: unusable, "duplicate": duplicates}), path)
     kept = usable.select(key).distinct().withColumn("outcome", F.lit("kept"))
     outcomes = [fault, "kept", "duplicate"]
     counts = union_all([removed, kept]).agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))

@@ -125,6 +125,12 @@ def test_compaction_gives_a_large_day_several_files(fact, fragmented):
     assert_rows(fact.read(), fragmented)
 
 
+def test_compaction_tolerates_a_small_surplus_of_files(fact, fragmented):
+    before = files_of(fact, 1)
+    compact(fact, target_bytes=2 * max(path.stat().st_size for path in before), surplus=0.5)
+    assert files_of(fact, 1) == before
+
+
 def test_compaction_that_stopped_while_swapping_folders_loses_nothing(fact, fragmented, monkeypatch):
     def drop_a_day_and_stop(*_):
         for path in files_of(fact, 1):
