@@ -5,6 +5,7 @@ A line may come before or after its order; the sale arrives with the later of th
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
 from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all
+from ordermart.operators.salting import find_heavy_keys
 from ordermart.plans.facts import order_amounts, order_day, order_fact, orders_in_status, with_order_day
 from ordermart.schemas import no_rows
 from ordermart.scratch import materialize, scratch_scope, work_folder
@@ -135,7 +137,8 @@ def _sales_after(orders: DataFrame, lines: DataFrame, since: date) -> DataFrame:
     # Spark cannot tell in advance that a filtered table is small, so even a small delivery needs the filter.
     their_orders = orders.transform(bloom_filter(new_lines, "order_id", min_keys=0))
     waiting_lines = delivered_by(lines, since).transform(bloom_filter(new_orders, "order_id", min_keys=0))
-    return with_order_day(order_fact(their_orders, new_lines).union(order_fact(new_orders, waiting_lines)))
+    sales = partial(order_fact, heavy=find_heavy_keys("order_id", new_lines, new_orders))
+    return with_order_day(sales(their_orders, new_lines).union(sales(new_orders, waiting_lines)))
 
 
 def _load_report(delivery_date: date, added: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.schemas import Extract
 from ordermart.sources import lake
 
@@ -27,7 +27,8 @@ def write_sample(extract: Extract, out_dir: str, fraction: float = 0.1, seed: in
         return lake.publish(rows, f"{out_dir}/raw_{dataset}.parquet")
 
     def named_in(parents: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-        return splittable_join(rows, parents.select(key).distinct(), key, "left_semi").select(*rows.columns)
+        named = salted_join(rows, parents.select(key).distinct(), key, find_heavy_keys(key, rows), "left_semi")
+        return named.select(*rows.columns)
 
     drawn = is_sampled("customer_id", fraction, seed)
     customers = store("customers", extract.customers.where(drawn))

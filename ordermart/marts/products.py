@@ -13,8 +13,8 @@ from ordermart.functions.money import EXACT_TOTAL, line_amount, ratio
 from ordermart.operators.as_of import as_of_join
 from ordermart.operators.changes import is_present
 from ordermart.operators.dedupe import top_per_group
-from ordermart.operators.joins import splittable_join
 from ordermart.operators.scans import sum_before, with_scans
+from ordermart.plans.facts import join_lines
 from ordermart.schemas import COMPLETED, RETURNED
 from ordermart.scratch import materialize
 
@@ -110,7 +110,7 @@ def return_rates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.bool_or(F.col("order_status") == RETURNED).alias("returned"))
     )
-    shipped = splittable_join(lines.where("product_id IS NOT NULL AND quantity > 0"), shipped_orders, "order_id")
+    shipped = join_lines(lines.where("product_id IS NOT NULL AND quantity > 0"), shipped_orders)
     returned_units = F.expr("sum(IF(returned, quantity, 0))")
     return shipped.groupBy("product_id").agg(
         F.sum("quantity").alias("shipped_units"),

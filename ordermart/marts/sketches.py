@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_start, week_start
 from ordermart.marts.customers import purchases
 
+_MERGERS = 1_000
+
 
 def daily_buyer_sketches(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per day, the number of purchases and a HyperLogLog sketch of its buyers (16 kB, 0.8% standard error)."""
@@ -62,8 +64,15 @@ def dominant_products(lines: DataFrame, min_share: float = 0.005, max_error: flo
         raise ValueError("max_error must lie between 0 and min_share")
     most_reported = math.ceil(1 / (min_share - max_error))
     slots = max(math.ceil(7 / max_error), most_reported)
-    summary = lines.where("product_id IS NOT NULL").agg(
-        F.expr(f"approx_top_k(product_id, {most_reported}, {slots}) AS leaders"), F.count("*").alias("total_lines")
+    # Merging in two steps keeps a single task from receiving a sketch from every input partition.
+    grouped = lines.where("product_id IS NOT NULL").withColumn("merger", F.spark_partition_id() % _MERGERS)
+    partial_sketches = grouped.groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {slots}) AS sketch"), F.count("*").alias("lines")
+    )
+    # Without a grouping key Spark would also combine in partitions that have no sketch, and fail there.
+    summary = partial_sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {most_reported}) AS leaders"),
+        F.sum("lines").alias("total_lines"),
     )
     leaders = summary.selectExpr("inline(leaders) AS (product_id, line_estimate)", "total_lines")
     return leaders.where(F.col("line_estimate") >= F.col("total_lines") * (min_share - max_error / 2))

@@ -13,6 +13,7 @@ from ordermart.functions.dates import instant_of, utc_day
 from ordermart.functions.money import line_amount, times_count
 from ordermart.operators.dedupe import latest_delivery
 from ordermart.operators.joins import splittable_join
+from ordermart.operators.salting import HeavyKeys, find_heavy_keys, salted_join
 from ordermart.schemas import COMPLETED
 
 FACT_COLUMNS = {
@@ -58,14 +59,28 @@ def sale_headers(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     return orders_in_status(orders, status).select("order_id", "customer_id", order_time)
 
 
-def order_fact(orders: DataFrame, lines: DataFrame, status: str = COMPLETED) -> DataFrame:
-    """The fact table: one row per sales line, with its order's customer and time, and its total."""
-    return with_line_total(splittable_join(lines, sale_headers(orders, status), "order_id")).select(*FACT_COLUMNS)
+def join_lines(lines: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored lines to a table with few rows per ``order_id``, however many lines an order has."""
+    return salted_join(lines, per_order, "order_id", find_heavy_keys("order_id", lines), how)
+
+
+def order_fact(
+    orders: DataFrame, lines: DataFrame, status: str = COMPLETED, heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """The fact table: one row per sales line, with its order's customer and time, and its total.
+
+    The ids of both inputs are scanned at once for ``heavy`` orders, unless those are given.
+    """
+    headers = sale_headers(orders, status)
+    if heavy is None:
+        heavy = find_heavy_keys("order_id", lines, headers)
+    return with_line_total(salted_join(lines, headers, "order_id", heavy)).select(*FACT_COLUMNS)
 
 
 def deduplicated_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The fact of the latest delivery of each order and line, so that resent rows do not inflate revenue."""
-    return order_fact(latest_delivery(orders, "order_id"), latest_delivery(lines, "order_item_id"))
+    # No identical rows are left, so adaptive execution can see any skew by itself.
+    return order_fact(latest_delivery(orders, "order_id"), latest_delivery(lines, "order_item_id"), heavy=HeavyKeys())
 
 
 def line_sales(fact: DataFrame) -> DataFrame:
@@ -81,7 +96,7 @@ def scaled_sales(orders: DataFrame, lines: DataFrame, per: Sequence[Column | str
     ``per`` names what the mart needs of the order, such as ``order_day``.
     """
     headers = with_order_day(orders_in_status(orders)).groupBy("order_id", *per).agg(F.count("*").alias("copies"))
-    sales, copies = splittable_join(lines, headers, "order_id"), F.col("copies")
+    sales, copies = join_lines(lines, headers), F.col("copies")
     amount = F.when(copies == 1, line_amount()).otherwise(times_count(line_amount(), copies))
     return sales.withColumns({"amount": amount, "quantity": F.col("quantity") * copies}).drop("copies")
 

@@ -8,7 +8,7 @@ from ordermart.sources.tables import ShopTables
 
 
 class StarSchema(ShopTables):
-    """The raw tables together with the lazy plans that are built straight on them."""
+    """The raw tables together with the plans that are built straight on them."""
 
     @property
     def dim_customer(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import line_amount, times_count
 from ordermart.operators.joins import splittable_join
+from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.dimensions import listable_products
 from ordermart.plans.facts import with_order_day
 from ordermart.schemas import COMPLETED
@@ -17,7 +18,9 @@ def reconcile_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame)
     """
     multipliers = orders.groupBy("order_id").agg(F.count_if(F.col("order_status") == COMPLETED).alias("multiplier"))
     catalog = listable_products(products).select("product_id", F.lit(True).alias("in_catalog")).distinct()
-    traced = splittable_join(splittable_join(lines, multipliers, "order_id", "left"), catalog, "product_id", "left")
+    traced = lines
+    for key, known in (("order_id", multipliers), ("product_id", catalog)):
+        traced = salted_join(traced, known, key, find_heavy_keys(key, lines), "left")
     totals = traced.fillna(False, ["in_catalog"]).groupBy("multiplier", "in_catalog").agg(
         F.count("*").alias("lines"), F.zeroifnull(F.sum(line_amount())).alias("amount")
     )

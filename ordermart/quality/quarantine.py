@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import is_listable
 from ordermart.operators.dedupe import keep_first
-from ordermart.operators.joins import splittable_join, union_all, union_labelled
+from ordermart.operators.joins import union_all, union_labelled
+from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.dimensions import identified_customers, listable_products
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
@@ -26,7 +27,8 @@ def with_rejection_reason(lines: DataFrame, orders: DataFrame, products: DataFra
     """Add ``reason``: the first fault of each order line, null for a sound one."""
     looked_up = lines
     for key, rows, flag in (("order_id", orders, "_has_order"), ("product_id", products, "_has_product")):
-        looked_up = splittable_join(looked_up, rows.select(key, F.lit(True).alias(flag)).distinct(), key, "left")
+        known = rows.select(key, F.lit(True).alias(flag)).distinct()
+        looked_up = salted_join(looked_up, known, key, find_heavy_keys(key, lines), "left")
     reason = """
         CASE
             WHEN order_item_id IS NULL OR order_id IS NULL OR product_id IS NULL THEN 'missing_key'

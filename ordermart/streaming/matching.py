@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
+from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.facts import FACT_COLUMNS, orders_in_status, with_line_total, with_order_time
 from ordermart.schemas import as_ddl
 from ordermart.sources.tables import table_schema
@@ -52,9 +53,10 @@ class FactStream(StreamingJob):
                 "order_id", "customer_id", "order_date", "extract_date AS header_date"
             )
             days_apart = F.abs(F.datediff("extract_date", "header_date"))
-            return splittable_join(lines, headers, "order_id").where(days_apart <= max_days_apart)
+            return salted_join(lines, headers, "order_id", heavy).where(days_apart <= max_days_apart)
 
         new = self._deliveries.write(batch, batch_id)
+        heavy = find_heavy_keys("order_id", new.where("side = 'line'"), new.where("side = 'header'"))
         near = self._deliveries.read(without=batch_id).where(_delivered_near(new, max_days_apart, max_days_apart))
         old = near.transform(bloom_filter(new, "order_id"))
         self._fact.write(with_line_total(union_all([pairs(new, old.union(new)), pairs(old, new)])), batch_id)

@@ -12,6 +12,7 @@ from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.calendar import fill_gaps
 from ordermart.operators.changes import apply_changes, version_history
 from ordermart.operators.joins import splittable_join, tiled_join
+from ordermart.operators.salting import HeavyKeys, salted_join
 from ordermart.operators.scans import max_before, min_after, sum_before, with_scans
 from ordermart.operators.sessions import sessionize
 from tests.builders import day, frame, settings
@@ -38,6 +39,19 @@ def test_splittable_join_equals_a_plain_join(spark, how):
     assert_rows(splittable_join(left, right, "key", how), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize(("how", "heavy_right"), [("inner", "xy"), ("left", ""), ("left_semi", ""), ("left_anti", "")])
+def test_salted_join_equals_a_plain_join(spark, how, heavy_right):
+    left = frame(spark, "key string, a int", [("x", 1), ("y", 2), (None, 3), ("z", 4), ("light", 5)] * 4).repartition(3)
+    right = frame(spark, "key string, b int", [("x", 5), ("x", 6), (None, 7), ("y", None), ("light", 8)] * 2)
+    heavy = HeavyKeys(frozenset("xz"), frozenset(heavy_right))
+    assert_rows(salted_join(left, right.repartition(3), "key", heavy, how), left.join(right, "key", how))
+
+
+def test_salted_join_refuses_to_copy_the_side_that_an_outer_join_keeps(spark):
+    with pytest.raises(ValueError, match="more than once"):
+        salted_join(spark.range(1), spark.range(1), "id", HeavyKeys(right=frozenset([0])), "left")
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     left = frame(spark, "key string, a int", [("hot", n % 9) for n in range(20)] + [("cold", 0), (None, 0)])
     right = left.withColumnRenamed("a", "b")

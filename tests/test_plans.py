@@ -4,13 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.marts.products import product_totals
 from ordermart.marts.revenue import daily_revenue
 from ordermart.operators.cooccurrence import frequent_pairs, gather_baskets
 from ordermart.operators.joins import splittable_join
-from ordermart.plans.facts import day_sales, scaled_sales
+from ordermart.plans.facts import day_sales, order_fact, scaled_sales
 from ordermart.registry import all_queries
 from ordermart.scratch import materialize, scratch_scope, shared_root
 from ordermart.session import run_together
@@ -64,6 +65,21 @@ def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark, plan_of):
         assert "skew=true" in plan_of(joined, "simple")
 
 
+@pytest.mark.parametrize("copied", ["orders", "lines"])
+def test_identical_copies_of_a_row_are_spread_over_the_fact_join(spark, copied):
+    def ids(table: str) -> DataFrame:
+        order_id = "IF(id % 3 = 0, 0, id)" if table == copied else "id"
+        return spark.range(90_000, numPartitions=16).selectExpr(f"{order_id} AS order_id")
+
+    orders = ids("orders").selectExpr("*", "1 AS customer_id", "'2026' AS order_date", "'completed' AS order_status")
+    lines = ids("lines").selectExpr("*", "1 AS order_item_id", "1 AS product_id", "1 AS quantity", "1D AS unit_price")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        tasks = order_fact(orders, lines).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [rows for _, rows in rows_of(tasks)]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 10_000
+
+
 def test_an_order_that_is_hot_on_both_sides_is_never_multiplied_out(spark):
     rows = spark.range(1_000_000)
     orders = rows.selectExpr("'o1' AS order_id", "'2026-01-01' AS order_date", "'completed' AS order_status")

@@ -66,6 +66,10 @@ def test_frequent_products_are_all_found(spark, data_dir):
     assert_dominant(rows_of(queries.approx_frequent_products(spark, data_dir)), dict(exact))
 
 
+def test_no_lines_have_no_frequent_products(spark, empty_dir):
+    assert rows_of(queries.approx_frequent_products(spark, empty_dir)) == []
+
+
 def test_a_frequent_product_survives_a_flood_of_rare_ones(spark):
     product = "CASE WHEN id < 1000 THEN 'just enough' WHEN id < 1790 THEN 'too few' ELSE CAST(id AS string) END"
     lines = spark.range(200_000, numPartitions=2).selectExpr(f"{product} AS product_id")
