@@ -114,3 +114,13 @@ def test_communities_recover_planted_groups_despite_a_best_seller(spark):
     assert sorted(product for product, *_ in found) == sorted({product for products in bought for product in products})
     labelled = [(product, community) for product, community, *_ in found if product != "hit"]
     assert groups_of(labelled) == {*map(frozenset, shelves), frozenset({"alone"})}
+
+
+def test_every_product_sold_is_in_one_community_named_after_a_member(spark, awkward_dir):
+    found = rows_of(queries.product_communities(spark, awkward_dir))
+    sold = ask(awkward_dir, "SELECT product_id, count(*) FROM basket_items GROUP BY ALL")
+    assert sorted((product, num_orders) for product, *_, num_orders in found) == sorted(sold)
+
+    homes = {product: community for product, community, *_ in found}
+    assert all(homes[community] == community for community in homes.values())
+    assert {community: size for _, community, size, _ in found} == Counter(homes.values())

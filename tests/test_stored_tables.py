@@ -5,6 +5,7 @@ from graphlib import CycleError
 
 import pytest
 
+from ordermart.jobs.queries import customer_sample_extract
 from ordermart.jobs.sampling import rows_per_customer, write_sample
 from ordermart.jobs.surrogate_keys import KeyMap
 from ordermart.marts.sql_models import plan_models, publish_model
@@ -77,15 +78,12 @@ def test_a_sample_keeps_each_drawn_customer_whole(spark, awkward_dir, tmp_path):
 
 def test_a_sample_has_the_asked_share_whatever_else_the_table_holds(spark, medium_dir, tmp_path):
     extract = ShopTables(spark, medium_dir).extract
-
-    def drawn(customers, name) -> set:
-        sample = write_sample(extract._replace(customers=customers), f"{tmp_path}/{name}")
-        return {row[0] for row in rows_of(sample.customers)}
-
     everyone = extract.customers.select("customer_id").dropna().distinct().count()
-    of_all = drawn(extract.customers, "all")
+    of_all = {row[0] for row in rows_of(customer_sample_extract(spark, medium_dir))}
     assert abs(len(of_all) - 0.1 * everyone) <= 1.5 * everyone**0.5
-    assert drawn(extract.customers.where("customer_id < '8'"), "some") == {key for key in of_all if key < "8"}
+
+    of_some = write_sample(extract._replace(customers=extract.customers.where("customer_id < '8'")), str(tmp_path))
+    assert {row[0] for row in rows_of(of_some.customers)} == {key for key in of_all if key < "8"}
 
 
 def test_accepted_and_quarantined_lines_add_up_to_the_input(spark, awkward_dir, tmp_path):
