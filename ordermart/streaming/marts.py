@@ -38,7 +38,7 @@ class DailyRevenueStream(StreamingJob):
         super().__init__(spark, home, interval)
         sums = f"amount {EXACT_TOTAL}, priced_lines bigint"
         self._order_log = BatchLog(spark, f"{home}/order_amounts", f"order_id string, {sums}")
-        self._day_totals = BatchLog(spark, f"{home}/day_totals", f"order_day date, num_orders bigint, {sums}")
+        self._day_totals = BatchLog(spark, f"{home}/day_totals", f"{as_ddl(DAILY_REVENUE_COLUMNS)}, {sums}")
         self._mart_path = f"{home}/daily_revenue_mart"
 
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:
@@ -60,9 +60,9 @@ class DailyRevenueStream(StreamingJob):
             F.sum("amount").alias("amount"),
             F.sum("priced_lines").alias("priced_lines"),
         )
-        previous = self._day_totals.read_batch(batch_id - 1)
+        previous = self._day_totals.read_batch(batch_id - 1).select(*additions.columns)
         totals = self._day_totals.write(add_up_days(previous.unionByName(additions)), batch_id)
-        lake.save(add_up_days(totals).select(*DAILY_REVENUE_COLUMNS), self._mart_path)
+        lake.save(totals.select(*DAILY_REVENUE_COLUMNS), self._mart_path)
 
 
 class WeeklyLeaderboard(StreamingJob):
