@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form of a path, without scheme and host."""
     file_system, location = _locate(spark, path)
@@ -57,6 +63,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at a path that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def new_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of this run's own under ``parent``, which is removed when the application ends."""
     folder = f"{parent}/ordermart-{uuid.uuid4().hex}"
