@@ -102,7 +102,7 @@ def within_one_item(bounds: np.ndarray, width: int) -> np.ndarray:
 
 def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Each hash's place in a table of ``2 ** bits`` entries."""
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from ordermart.llm.arrays import (
     unflatten,
 )
 from ordermart.llm.tasks import byte_slices, text_scorer
-from ordermart.llm.training import SampleSize, fit_on_sample
+from ordermart.llm.training import SampleSize, fit_logistic, fit_on_sample
 
 _FEATURE_BITS = 20
 _WORD_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 2, 4)
@@ -130,7 +130,8 @@ def fit_quality(texts: pa.Array, good: np.ndarray) -> QualityModel:
     for fold in range(_FOLDS):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         margins[unseen] = fit_separator(sample.take(seen), good[seen]).margins(sample.take(unseen))
-    return QualityModel(fit_separator(sample, good), *_logistic_curve(margins, good))
+    (slope,), intercept = fit_logistic(margins, good)
+    return QualityModel(fit_separator(sample, good), slope, intercept)
 
 
 def fit_separator(texts: Indicators, good: np.ndarray) -> Separator:
@@ -186,14 +187,3 @@ def _log_count_ratios(texts: Indicators, good: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=1, keepdims=True) + 1
     in_good, in_bad = counts / totals + _SMOOTHING / totals.min()
     return np.where(counts.sum(axis=0) >= _MIN_TEXTS, np.log(in_good / in_bad), 0).astype(np.float32)
-
-
-def _logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, on targets that are softened as in Platt (1999)."""
-    targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    inputs, curve, ridge = np.stack([margins, np.ones(len(margins))]), np.zeros(2), 1e-3
-    for _ in range(30):
-        scores = sigmoid(curve @ inputs)
-        hessian = inputs * scores * (1 - scores) @ inputs.T + ridge * np.eye(2)
-        curve -= np.linalg.solve(hessian, inputs @ (scores - targets) + ridge * curve)
-    return float(curve[0]), float(curve[1])

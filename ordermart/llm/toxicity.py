@@ -5,10 +5,12 @@ word, the mean learnt embedding of its character trigrams, and the *evidence* of
 character n-gram. Evidence is the smoothed log-odds of toxicity in the training sample. It lets a few hundred
 labels teach what embeddings alone would need many thousands for.
 
-A text is as toxic as its worst window, so one insult is not diluted by the pages around it. Labels are known only
-for whole texts; training therefore uses the window of each text that the network currently finds worst.
+A text is judged by its three worst windows, so an insult is not diluted by the pages around it, while several
+doubtful places add up. Labels are known only for whole texts; training therefore uses the window of each text
+that the network currently finds worst.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,17 +37,20 @@ from ordermart.llm.arrays import (
     split_words,
 )
 from ordermart.llm.tasks import text_scorer
-from ordermart.llm.training import SampleSize, fit_on_sample
+from ordermart.llm.training import SampleSize, fit_logistic, fit_on_sample
 
 _WINDOW, _STRIDE = 32, 24
+_WORST_WINDOWS = 3
 _HIDDEN, _EMBEDDING = 16, 8
-# Embeddings enter scaled down, so that they refine what the evidence says before they can memorise texts.
-_EMBEDDING_SCALE = 0.05
-_EMBEDDING_BITS, _EVIDENCE_BITS = 13, 21
+# Embeddings enter scaled down and training adds noise to all inputs, or the network would memorise wrong labels.
+_EMBEDDING_SCALE, _INPUT_NOISE = 0.02, 0.15
+_EMBEDDING_BITS, _EVIDENCE_BITS = 13, 20
+# One table for words and two for n-grams. An n-gram has the lesser of its entries, so a collision seldom accuses it.
+_EVIDENCE_SHAPE = (3, 1 << _EVIDENCE_BITS)
 _GRAM_BYTES = range(3, 9)
 _PRIOR_WEIGHT = 10
 _FOLDS = 10
-_ROUNDS, _STEPS_PER_ROUND, _TRAINING_BATCH, _LEARNING_RATE = 3, 120, 64, 0.01
+_ROUNDS, _STEPS_PER_ROUND, _TRAINING_BATCH, _LEARNING_RATE = 2, 100, 64, 0.01
 _SCORING_BATCH = 256
 
 
@@ -61,7 +66,7 @@ class _Spellings(NamedTuple):
         hashes = np.fromiter(map(xxh64_intdigest, byte_strings(vocabulary)), np.uint64, len(vocabulary))
         return cls(hashes, *flatten(pc.binary_join_element_wise(b" ", vocabulary, b" ", b"")))
 
-    def grams(self):
+    def grams(self) -> Iterator[np.ndarray]:
         """For each n-gram size, the hash of the n-gram at each byte; 0 where it would reach past the word."""
         room = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
         padded, hashes = np.pad(self.data, (0, _GRAM_BYTES[-1])), np.ones(len(self.data), np.uint64)
@@ -84,7 +89,8 @@ class _Lexicon(NamedTuple):
         spellings = _Spellings.of(vocabulary)
         strongest = np.zeros(len(spellings.data), evidence.dtype)
         for hashes in spellings.grams():
-            strongest = np.maximum(strongest, evidence[1, buckets(hashes, _EVIDENCE_BITS)])
+            first, second = _entries(hashes)
+            strongest = np.maximum(strongest, np.minimum(evidence[1].take(first), evidence[2].take(second)))
         of_words = evidence[0, buckets(spellings.hashes, _EVIDENCE_BITS)]
         return cls(
             np.stack([of_words, np.maximum.reduceat(strongest, spellings.bounds[:-1])], axis=1) / np.float32(16),
@@ -130,32 +136,36 @@ class _Windows(NamedTuple):
         places = (words.bounds[texts] + starts)[:, None] + np.arange(_WINDOW)
         places[places >= words.bounds[texts + 1][:, None]] = len(words.indexes)
         indexes = np.append(words.indexes, np.int32(len(words.vocabulary)))
-        return cls(indexes[places], bounds, _Lexicon.of(pa.concat_arrays([words.vocabulary, pa.array([b""])]), evidence))
+        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([b""])])
+        return cls(indexes[places], bounds, _Lexicon.of(vocabulary, evidence))
 
-    def logits(self, weights: recurrent.Weights) -> np.ndarray:
-        vectors = self.lexicon.vectors(weights)
-        batches = np.split(self.words, range(_SCORING_BATCH, len(self.words), _SCORING_BATCH))
+    def logits(self, weights: recurrent.Weights, windows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        vectors, words = self.lexicon.vectors(weights), self.words[windows]
+        batches = np.split(words, range(_SCORING_BATCH, len(words), _SCORING_BATCH))
         return np.concatenate([recurrent.forward(weights, vectors.take(some.T, axis=0).mT).logits for some in batches])
 
-    def worst(self, values: np.ndarray) -> _Lexicon:
-        """The words of the window with the greatest value in each text, one window after the other."""
+    def worst(self, values: np.ndarray) -> np.ndarray:
+        """Rows of each text's worst window, second worst and so on. A text with too few repeats its last."""
         order = np.lexsort((-values, owners(self.bounds)))
-        return self.lexicon.take(self.words[order[self.bounds[:-1]]].ravel())
+        return order[np.minimum(self.bounds[:-1] + np.arange(_WORST_WINDOWS)[:, None], self.bounds[1:] - 1)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network and its evidence tables, in sixteenths. Its size is fixed, at under 5 MB."""
+    """A network, its evidence tables in sixteenths, and the weighting of the worst windows; 4 MB in all."""
 
     weights: recurrent.Weights
     evidence: np.ndarray
+    slopes: np.ndarray
+    intercept: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for a text without words."""
         words = _split(texts)
         windows = _Windows.of(words, self.evidence)
-        worst = np.maximum.reduceat(windows.logits(self.weights), windows.bounds[:-1])
-        return np.where(np.diff(words.bounds) > 0, sigmoid(worst.astype(np.float64)), 0)
+        logits = windows.logits(self.weights)
+        scores = sigmoid(self.slopes @ _signals(logits[windows.worst(logits)]) + self.intercept)
+        return np.where(np.diff(words.bounds) > 0, scores, 0)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: SampleSize = SampleSize()) -> ToxicityModel:
@@ -187,19 +197,33 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     random = np.random.default_rng(0)
     weights = recurrent.initial_weights(random, 2 * _EMBEDDING + 2, _HIDDEN)
     weights |= {name: np.zeros((1 << _EMBEDDING_BITS, _EMBEDDING), np.float32) for name in ("words", "trigrams")}
-    weights["output_bias"] += np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1))
+    prior = np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 1))
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(weights, np.zeros(_EVIDENCE_SHAPE, np.uint8), np.zeros(_WORST_WINDOWS), prior)
+    weights["output_bias"] += prior
     folds = [rows for rows in np.array_split(np.arange(len(toxic)), _FOLDS) if len(rows)]
     folds = [(_split(texts.take(rows)), toxic[rows]) for rows in folds]
-    counts = sum((_count(*fold) for fold in folds), np.zeros((2, 2, 1 << _EVIDENCE_BITS), np.float32))
+    counts = sum(_count(*fold) for fold in folds)
     windows = [_Windows.of(words, _evidence(counts - _count(words, marks))) for words, marks in folds]
     optimizer = recurrent.Adam(weights)
-    for done in range(_ROUNDS if folds else 0):
+    for done in range(_ROUNDS):
         worst = [
             some.worst(some.logits(weights) if done else some.lexicon.evidence.max(axis=1)[some.words].max(axis=1))
             for some in windows
         ]
-        _descend(weights, optimizer, _joined(worst), toxic, random, _LEARNING_RATE / (1 + done))
-    return ToxicityModel(weights, _evidence(counts))
+        examples = _joined([some.lexicon.take(some.words[rows[0]].ravel()) for some, rows in zip(windows, worst)])
+        _descend(weights, optimizer, examples, toxic, random, _LEARNING_RATE / (1 + done))
+    logits = np.hstack([some.logits(weights, rows.ravel()).reshape(rows.shape) for some, rows in zip(windows, worst)])
+    return ToxicityModel(weights, _evidence(counts), *fit_logistic(_signals(logits), toxic))
+
+
+def _signals(logits: np.ndarray) -> np.ndarray:
+    """The worst window's logit, and for the others a value that vanishes when they are calm."""
+    return np.vstack([logits[0], np.logaddexp(0, logits[1:])])
+
+
+def _entries(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return buckets(hashes, _EVIDENCE_BITS), buckets(hashes << np.uint64(_EVIDENCE_BITS), _EVIDENCE_BITS)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -212,12 +236,17 @@ def _count(words: Words, toxic: np.ndarray) -> np.ndarray:
     uses = np.sort(owners(words.bounds) * size + words.indexes)
     texts, used = np.divmod(uses[run_starts(uses)], max(size, 1))
     per_word = np.bincount(toxic[texts] * size + used, minlength=2 * size).reshape(2, size).astype(np.float32)
-    spellings, counts = _Spellings.of(words.vocabulary), np.zeros((2, 2, 1 << _EVIDENCE_BITS), np.float32)
+    spellings, counts = _Spellings.of(words.vocabulary), np.zeros((2, *_EVIDENCE_SHAPE), np.float32)
+
+    def add(table: int, entries: np.ndarray, amounts: np.ndarray) -> None:
+        for label in (0, 1):
+            np.add.at(counts[label, table], entries, amounts[label])
+
+    add(0, buckets(spellings.hashes, _EVIDENCE_BITS), per_word)
     per_byte = np.repeat(per_word, np.diff(spellings.bounds), axis=1)
-    for kind, tables, amounts in ((0, [spellings.hashes], per_word), (1, spellings.grams(), per_byte)):
-        for hashes in tables:
-            for label in (0, 1):
-                np.add.at(counts[label, kind], buckets(hashes, _EVIDENCE_BITS), amounts[label])
+    for hashes in spellings.grams():
+        for table, entries in enumerate(_entries(hashes), 1):
+            add(table, entries, per_byte)
     return counts
 
 
@@ -245,6 +274,7 @@ def _descend(
     for rows in random.integers(len(toxic), size=(_STEPS_PER_ROUND, _TRAINING_BATCH)):
         batch = windows.take((rows * _WINDOW + np.arange(_WINDOW)[:, None]).ravel())
         inputs = batch.vectors(weights).reshape(_WINDOW, len(rows), -1).mT
-        run = recurrent.forward(weights, inputs, keep_steps=True)
+        noise = _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
+        run = recurrent.forward(weights, inputs + noise, keep_steps=True)
         gradients, d_inputs = recurrent.backward(weights, run, (sigmoid(run.logits) - toxic[rows]) / len(rows))
         optimizer.step(gradients | batch.gradients(weights, d_inputs.mT.reshape(-1, inputs.shape[1])), rate)

@@ -12,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.arrays import sigmoid
 from ordermart.llm.tasks import Batches, map_batches
 
 Model = TypeVar("Model")
 Fit = Callable[[pa.Array, np.ndarray], Model]
 
 _FOLDS = 5
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
@@ -28,10 +30,9 @@ class SampleSize:
     max_bytes: int = 32 << 20
 
 
-def held_out(doc_id: Column | str = "doc_id") -> Column:
+def held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept for measuring a classifier. A null id is not."""
-    as_text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
-    return (F.crc32(as_text.cast("binary")) % _FOLDS).eqNullSafe(0)
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS).eqNullSafe(0)
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, fit: Fit, size: SampleSize) -> Model:
@@ -52,6 +53,18 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, fit: Fit, size
     return pickle.loads(models[0].model) if models else fit(pa.array([], pa.string()), np.empty(0, bool))
 
 
+def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes for a few rows of inputs and an intercept, by Newton's method on targets softened as in Platt (1999)."""
+    targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
+    inputs = np.vstack([inputs, np.ones(len(labels))])
+    weights = np.zeros(len(inputs))
+    for _ in range(30):
+        scores = sigmoid(weights @ inputs)
+        hessian = inputs * scores * (1 - scores) @ inputs.T + _RIDGE * np.eye(len(inputs))
+        weights -= np.linalg.solve(hessian, inputs @ (scores - targets) + _RIDGE * weights)
+    return weights[:-1], float(weights[-1])
+
+
 def _fit(batches: Batches, fit: Fit, max_bytes: int) -> Batches:
     sample = []
     for batch in batches:
