@@ -21,9 +21,13 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table of a few numeric columns for broadcast if it has few enough rows; otherwise it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, gathered_from: DataFrame | None = None) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast if it has few enough rows; otherwise it is shuffled.
+
+    A table of arrays is measured by the rows that they were ``gathered_from``.
+    """
+    size = (rows if gathered_from is None else gathered_from).count()
+    return F.broadcast(rows) if size <= _BROADCAST_ROWS else rows
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:

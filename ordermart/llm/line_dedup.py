@@ -7,7 +7,7 @@ count towards a run nor interrupt one. *Earlier* means a smaller ``doc_id``, or
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.frames import document_texts, one_row_per_id, stored
+from ordermart.llm.frames import broadcast_if_small, document_texts, one_row_per_id, stored
 from ordermart.llm.suffix_array import common_prefixes, prefix_intervals, repeatable_suffixes, sort_suffixes
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import scratch_scope, session_folder
@@ -33,6 +33,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     unique = one_row_per_id(docs, "doc_id", "text")
     runs = _later_runs(unique.select("doc_id", "text"), min_lines)
     cuts = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+    cuts = broadcast_if_small(cuts, gathered_from=runs)
     marked = unique.select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
     # Generators keep Spark from computing these values again wherever they are used.
     for name, value in (("lines", F.split("row.text", "\n")), ("numbers", _line_numbers()), ("rest", _rest())):

@@ -34,7 +34,7 @@ from ordermart.llm.arrays import (
     word_spans,
 )
 from ordermart.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
-from ordermart.llm.frames import document_texts, stored
+from ordermart.llm.frames import broadcast_if_small, document_texts, stored
 from ordermart.llm.tasks import Batches, map_batches, map_rows, text_chunks, whole_groups
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import work_folder
@@ -80,9 +80,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     once (``one_row_per_id``), other columns are ignored, and an empty table gives no rows.
     """
     texts = document_texts(docs)
-    passage = F.struct(*Alignment._fields, "source_id")
-    found = _passages(texts, rules).groupBy("doc_id").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
-    marked = texts.join(stored(found), "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
+    passages = _passages(texts, rules)
+    in_order = F.sort_array(F.collect_set(F.struct(*Alignment._fields, "source_id"))).alias("passages")
+    found = broadcast_if_small(passages.groupBy("doc_id").agg(in_order), gathered_from=passages)
+    marked = texts.join(found, "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
     # Texts that stay as they are need not travel to Python.
     affected = F.when(F.size("passages") > 0, F.col("text").cast("binary"))
     cut = F.arrow_udf(_cut_passages, "text binary, n_removed long")(affected, "passages.start", "passages.stop")
@@ -112,7 +113,7 @@ def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     )
     passages = aligned.select("doc_id", "source_id", F.inline("passages"))
     runs = aligned.select("doc_id", F.explode("unexplained").alias("start", "seed"))
-    return passages.unionByName(_exact_repeats(runs, rules.min_words))
+    return stored(passages.unionByName(_exact_repeats(runs, rules.min_words)))
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
