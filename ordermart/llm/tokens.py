@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, which is asked only once about a word that comes again."""
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,11 +19,14 @@ from ordermart.llm.tasks import Batches, text_chunks
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 5 << 20
-_REMEMBERED_WORDS = 690_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 40
 # Bytes that can begin a white-space character in UTF-8: controls and space, U+0085 and U+00A0, U+1680 to U+3000.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's one of the 1,234  cafés\n in   New York , and\t it is  \n\n  open. "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Characters before which texts might be cut, from the finest choice to none at all.
+_CUT_CHOICES = (b" \n.,", b" ", b"")
+_PROBE = "It's one of the 1,234  cafés\n in   New York , and\t it is  \n\n  open.\nYes,sir... e.g.\n\nSo\nit is. "
 
 
 class Encoded(NamedTuple):
@@ -55,7 +59,7 @@ class Vocabulary(NamedTuple):
 class _Encoder:
     """Encodes word by word, which gives the same ids as long as no token reaches across the start of a word.
 
-    That holds for the usual pre-tokenizers. A tokenizer for which a probe text disproves it gets whole texts.
+    That holds for the usual pre-tokenizers. One for which a probe text disproves it gets coarser cuts, or none.
     """
 
     def __init__(self, definition: str):
@@ -65,8 +69,13 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._ask([_PROBE.encode()])[0]
+        # An added token ends the text before it, as far as white space is concerned.
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = ~_MAY_BE_SPACE & ~np.isin(np.arange(256), added)
+        for choice in _CUT_CHOICES:
+            self._cut_before = choice
+            if self.encode(pa.array([_PROBE]))[0].tobytes() == self._ask([_PROBE.encode()])[0]:
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flatten(texts)
@@ -77,12 +86,17 @@ class _Encoder:
         return ids.view(TOKEN), id_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before each space that is followed by something other than white space."""
+        """Cut between texts, before the last of a run of white space, and before punctuation after a letter."""
         cut = np.zeros(len(data) + 1, bool)
+        for character in self._cut_before:
+            places = np.flatnonzero(data[1:-1] == character) + 1
+            if _MAY_BE_SPACE[character]:
+                cut[places] = self._opens_word[data[places + 1]]
+            else:
+                cut[places] = _IS_LETTER[data[places - 1]]
+        # What follows the last character of a text belongs to the next one.
+        cut[bounds - 1] = False
         cut[bounds] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]] & ~cut[spaces + 1]]] = True
         return np.flatnonzero(cut)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
