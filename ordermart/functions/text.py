@@ -1,5 +1,7 @@
 """Normalising text and reading typed values from it."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ordermart.functions.dates import parse_date, parse_instant
 
 _NUMBER_TEXT = {
     "int": r"\A[+-]?\d+\z",
+    "bigint": r"\A[+-]?\d+\z",
     "double": r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z",
 }
 
@@ -27,11 +30,12 @@ def trigrams(text: Column | str) -> Column:
 
 
 def parse_value(text: Column, data_type: str) -> Column:
-    """Text as a value of a declared type, or null unless it is plainly written as one."""
+    """Text as a value of a declared type, or null unless it is plainly written as one. No number is infinite."""
     if data_type == "string":
         return text
     if data_type == "date":
         return parse_date(text)
     if data_type == "timestamp":
         return parse_instant(text)
-    return F.when(text.rlike(_NUMBER_TEXT[data_type]), text.try_cast(data_type))
+    number, is_number = text.try_cast(data_type), text.rlike(_NUMBER_TEXT[data_type])
+    return F.when(is_number & (F.abs(number) < math.inf) if data_type == "double" else is_number, number)

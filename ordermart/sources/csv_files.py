@@ -1,16 +1,17 @@
 """CSV in the RFC 4180 dialect that other tools write: inner quotes are doubled, a backslash is plain text."""
 
-import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.functions.text import parse_value
 from ordermart.schemas import DATASET_COLUMNS, Extract, column_named
+from ordermart.scratch import materialize
 from ordermart.session import run_together
-from ordermart.sources import large_csv
+from ordermart.sources.csv_records import each_line_is_a_record, joined_records
 
-logger = logging.getLogger(__name__)
+_INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
@@ -27,33 +28,23 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     )
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    header: bool = True,
-    infer_types: bool = True,
-    whole_file_bytes: int = large_csv.WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read a CSV file or folder, inferring types from all records or leaving every column as text.
+def read_csv(spark: SparkSession, path: str, header: bool = True, infer_types: bool = True) -> DataFrame:
+    """Read a CSV file or folder, in parallel whatever the size of its files.
 
-    Files of one folder whose headers disagree fail the read instead of being bound by position. A file
-    above ``whole_file_bytes`` is divided among tasks where that pays. If it has line breaks inside quotes,
-    that is possible only when no types are to be inferred.
+    LF and CRLF both end a record, quoted text is left as it is, a quote in the middle of a field is plain text,
+    and blank lines are skipped. Files whose headers disagree fail the read instead of being bound by position,
+    and so does a file that ends inside a quoted field.
+
+    With ``infer_types`` a column gets the first of int, bigint, double, date and timestamp that fits all its
+    values. Otherwise, or if it has none, it stays text.
     """
-    scan = partial(spark.read.csv, path, header=header, inferSchema=infer_types, enforceSchema=False, escape='"')
-    shares = large_csv.shares_in_largest_file(spark, path, whole_file_bytes)
-    if shares <= 1:
-        return scan(multiLine=True)
-    if not large_csv.has_quoted_line_breaks(spark, path):
-        return scan(multiLine=False)
-    undivided = scan(multiLine=True)
-    if shares <= large_csv.REJOINING_COST:
-        return undivided
-    divided = None if infer_types else large_csv.read_rejoined(spark, path, undivided.columns, header)
-    if divided is None:
-        logger.warning("%s cannot be divided safely, so each of its files is parsed by one task", path)
-        return undivided
-    return divided
+    scan = partial(spark.read.csv, path, header=header, enforceSchema=False, escape='"')
+    lines = spark.read.text(path, lineSep="\n")
+    if each_line_is_a_record(lines):
+        text = scan()
+    else:
+        text = _split_fields(materialize(joined_records(lines)), scan(multiLine=True).columns, header)
+    return _with_inferred_types(text) if infer_types and text.columns else text
 
 
 def read_dataset(spark: SparkSession, raw_dir: str, dataset: str, parse_dates: bool = True) -> DataFrame:
@@ -68,9 +59,7 @@ def read_dataset(spark: SparkSession, raw_dir: str, dataset: str, parse_dates: b
         if name not in found:
             continue
         value = found.pop(name)
-        if data_type not in ("date", "timestamp"):
-            value = value.try_cast(data_type)
-        elif parse_dates:
+        if parse_dates or data_type not in ("date", "timestamp"):
             value = parse_value(value, data_type)
         declared.append(value.alias(name))
     return text.select(*declared, *found.values())
@@ -89,3 +78,25 @@ def write_extract(extract: Extract, raw_dir: str) -> None:
         for dataset, rows in extract.items()
     }
     run_together(extract.orders.sparkSession, writers)
+
+
+def _split_fields(records: DataFrame, columns: list[str], header: bool) -> DataFrame:
+    schema = ", ".join(f"field_{position} string" for position in range(len(columns)))
+    fields = partial(F.from_csv, schema=schema, options={"escape": '"'})
+    if header:
+        if records.where("number = 0").select(fields(F.lower("value"))).distinct().count() > 1:
+            raise ValueError(f"A CSV header does not conform to that of the first file: {', '.join(columns)}")
+        records = records.where("number > 0")
+    return records.select(fields("value").alias("fields")).select("fields.*").toDF(*columns)
+
+
+def _with_inferred_types(text: DataFrame) -> DataFrame:
+    def inferred_type(value: Column) -> Column:
+        fits = {data_type: parse_value(value, data_type).isNotNull() for data_type in _INFERRED_TYPES}
+        fits["date"] &= ~value.rlike(r"\d[ T]\d")
+        fitting = [F.when(F.bool_and(F.when(value.isNotNull(), fit)), data_type) for data_type, fit in fits.items()]
+        return F.coalesce(*fitting, F.lit("string"))
+
+    values = {name: column_named(name) for name in text.columns}
+    types = text.agg(*(inferred_type(value).alias(name) for name, value in values.items())).first()
+    return text.select(*(parse_value(value, types[name]).alias(name) for name, value in values.items()))
