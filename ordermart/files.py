@@ -70,6 +70,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path in the same file system, which must not be taken."""
+    file_system, location = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder that holds a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).getParent().toString()
+
+
 def new_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder of this run's own under ``parent``, which is removed when the application ends."""
     folder = f"{parent}/ordermart-{uuid.uuid4().hex}"
@@ -80,9 +95,11 @@ def new_folder(spark: SparkSession, parent: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, parent: str, keep_on_error: bool = False, prefix: str = "ordermart-"
+) -> Iterator[str]:
     """A folder of this run's own under ``parent``, which is removed when the block ends."""
-    folder = f"{parent}/ordermart-{uuid.uuid4().hex}"
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     succeeded = False

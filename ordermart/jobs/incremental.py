@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.jobs.maintenance import without_forgotten
 from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
 from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join, union_all
@@ -17,12 +18,12 @@ from ordermart.operators.salting import find_heavy_keys
 from ordermart.plans.facts import order_amounts, order_day, order_fact, orders_in_status, with_order_day
 from ordermart.schemas import no_rows
 from ordermart.scratch import materialize, scratch_scope, work_folder
-from ordermart.sources.lake import PartitionedDataset
+from ordermart.sources.lake import PartitionedDataset, save
 
 LOAD_REPORT = "load_date date, order_day date, added_lines bigint, total_lines bigint"
 
-_LOAD_BEGUN = "load_begun"
 _LOAD_FINISHED = "load_finished"
+_INDEXED = "indexed"
 
 
 def delivered_by(rows: DataFrame, delivery_date: date) -> DataFrame:
@@ -42,7 +43,7 @@ def latest_delivery_date(*tables: DataFrame) -> date | None:
 
 def store_fact(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame) -> None:
     """Replace the whole stored fact."""
-    fact.overwrite(with_order_day(order_fact(orders, lines)))
+    fact.overwrite(without_forgotten(fact, with_order_day(order_fact(orders, lines))))
 
 
 def rebuild_fact(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, delivery_date: date) -> None:
@@ -55,10 +56,11 @@ def load_delivery(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame,
     """Append the sales that arrived since the last load; report ``added_lines`` and ``total_lines`` per day.
 
     The fact remembers how far it is loaded. So a load that is repeated does nothing, one that was skipped is
-    caught up by the next, and the first builds the fact. A load that stopped halfway may have left some of
-    its files; the next one then recomputes the affected days instead of appending to them.
+    caught up by the next, and the first builds the fact. A load that stopped halfway is completed from the
+    files that it had written, so rows that were corrected or erased before are never touched.
     """
-    finished, begun = fact.latest_mark(_LOAD_FINISHED), fact.latest_mark(_LOAD_BEGUN)
+    fact.finish_writes()
+    finished = fact.latest_mark(_LOAD_FINISHED)
     if finished is None:
         rebuild_fact(fact, orders, lines, delivery_date)
         return _load_report(delivery_date, added=fact.read(), stored=fact.read())
@@ -66,17 +68,11 @@ def load_delivery(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame,
     if loaded_through >= delivery_date:
         return no_rows(fact.spark, LOAD_REPORT)
 
-    orders, lines = delivered_by(orders, delivery_date), delivered_by(lines, delivery_date)
+    orders, lines = _related_deliveries(fact, orders, lines, loaded_through, delivery_date)
     with work_folder(fact.spark) as folder:
-        added = materialize(_sales_after(orders, lines, loaded_through), f"{folder}/added")
-        days = fact.partitions_of(added)
-        fact.mark(_LOAD_BEGUN, delivery_date.isoformat())
-        if begun is not None and begun > finished:
-            fact.upsert_partitions(with_order_day(order_fact(orders, lines)).where(fact.falls_into(days)))
-        else:
-            fact.append(added)
-        fact.mark(_LOAD_FINISHED, delivery_date.isoformat())
-        return _load_report(delivery_date, added, stored=fact.read(days))
+        added = materialize(without_forgotten(fact, _sales_after(orders, lines, loaded_through)), f"{folder}/added")
+        fact.append(added, **{_LOAD_FINISHED: delivery_date.isoformat()})
+        return _load_report(delivery_date, added, stored=fact.read(fact.partitions_of(added)))
 
 
 def backfill(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, first_day: date, last_day: date) -> None:
@@ -86,6 +82,7 @@ def backfill(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, firs
     """
     if first_day > last_day:
         raise ValueError(f"The range ends on {last_day}, before it begins on {first_day}")
+    fact.finish_writes()
     if finished := fact.latest_mark(_LOAD_FINISHED):
         # An order row that comes from the change log belongs to no delivery.
         is_loaded = F.col("extract_date").isNull() | (F.col("extract_date") <= date.fromisoformat(finished))
@@ -94,7 +91,7 @@ def backfill(fact: PartitionedDataset, orders: DataFrame, lines: DataFrame, firs
     with scratch_scope(fact.spark):
         headers = materialize(orders_in_status(orders).where(order_day(orders).between(first_day, last_day)))
         own_lines = lines.transform(bloom_filter(headers, "order_id"))
-        fact.replace_partitions(days, with_order_day(order_fact(headers, own_lines)))
+        fact.replace_partitions(days, without_forgotten(fact, with_order_day(order_fact(headers, own_lines))))
 
 
 def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFrame, delivery_date: date) -> None:
@@ -104,7 +101,7 @@ def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFr
     adds differences instead of recomputing days, rewrites only the days that get some, and finds nothing
     to add when it is repeated. The first call builds the mart.
     """
-    mart.finish_rewrites()
+    mart.finish_writes()
     orders, lines = delivered_by(orders, delivery_date), delivered_by(lines, delivery_date)
     if not mart.has_partitions():
         mart.rewrite(add_up_days(_arrivals(orders, lines, since=None), _arrival_span()))
@@ -112,6 +109,7 @@ def update_daily_mart(mart: PartitionedDataset, orders: DataFrame, lines: DataFr
     since = mart.read().agg(F.max("last_arrival")).first()[0]
     if since >= delivery_date:
         return
+    orders, lines = _related_deliveries(mart, orders, lines, since, delivery_date)
     with scratch_scope(mart.spark):
         new_rows = union_all(delivered_after(rows, since).select("order_id") for rows in (orders, lines))
         mentioned = materialize(new_rows.distinct())
@@ -131,6 +129,26 @@ def read_daily_mart(mart: PartitionedDataset, delivery_date: date) -> DataFrame:
     return mart.read().select(*DAILY_REVENUE_COLUMNS, action.alias("action"))
 
 
+def _related_deliveries(
+    target: PartitionedDataset, orders: DataFrame, lines: DataFrame, since: date, until: date
+) -> list[DataFrame]:
+    """The orders and lines of the deliveries after ``since``, and of the earlier ones that share an order with them.
+
+    An index beside the target has twelve bytes for each order in each delivery. It is extended by the new
+    deliveries and names the others, so that the raw rows of unrelated ones are never opened.
+    """
+    path, indexed = f"{target.path}/_deliveries", target.latest_mark(_INDEXED)
+    mentions = union_all(rows.select("order_id", "extract_date") for rows in (orders, lines))
+    mentions = mentions.dropna().select(F.xxhash64("order_id").alias("key"), "extract_date")
+    missing = delivered_after(mentions, min(since, date.fromisoformat(indexed))) if indexed else mentions
+    save(delivered_by(missing, until).distinct(), path, "append")
+    target.mark(_INDEXED, until.isoformat())
+    index = delivered_by(target.spark.read.schema(mentions.schema).parquet(path), until)
+    related = index.join(delivered_after(index, since).select("key"), "key", "left_semi")
+    dates = [value for (value,) in related.select("extract_date").distinct().collect()]
+    return [rows.where(F.col("extract_date").isin(dates)) for rows in (orders, lines)]
+
+
 def _sales_after(orders: DataFrame, lines: DataFrame, since: date) -> DataFrame:
     """The sales of new lines with any order, and of earlier lines with a new order."""
     new_orders, new_lines = delivered_after(orders, since), delivered_after(lines, since)

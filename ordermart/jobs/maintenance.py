@@ -4,13 +4,14 @@ import math
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart import files
 from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import materialize
-from ordermart.sources.lake import TARGET_FILE_BYTES, PartitionedDataset
+from ordermart.sources.lake import TARGET_FILE_BYTES, PartitionedDataset, save
 
 
 def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES, surplus: float = 0.25) -> DataFrame:
@@ -19,7 +20,7 @@ def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES,
     A ``surplus`` share of files is tolerated, so that one late file does not get a huge day rewritten.
     Returns ``files_before`` and ``files_after`` for every partition.
     """
-    dataset.finish_rewrites()
+    dataset.finish_writes()
     before = materialize(dataset.file_sizes())
     wanted_files = {
         partition: wanted
@@ -36,25 +37,43 @@ def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES,
 def forget_customers(fact: PartitionedDataset, customers: DataFrame) -> DataFrame:
     """Remove the ids of these customers from the stored fact, so that their sales count as guests' from now on.
 
-    No line or amount changes. The raw tables are left alone, so run this again after a backfill from them.
+    No line or amount changes. The raw tables are left alone, so digests of the ids are kept beside the fact, and
+    every later load, backfill and rebuild applies them (``without_forgotten``).
     Returns, per rewritten partition, the ``customers`` and ``lines`` affected.
     """
-    fact.finish_rewrites()
+    fact.finish_writes()
     leaving = materialize(customers.select("customer_id", F.lit(True).alias("_is_leaving")).distinct())
+    save(leaving.select(_customer_digest()).dropna(), _forgotten_path(fact), "append")
     suspects = fact.read().transform(bloom_filter(leaving, "customer_id"))
     report = materialize(
         splittable_join(suspects, leaving, "customer_id")
         .groupBy(fact.column)
         .agg(F.count_distinct("customer_id").alias("customers"), F.count("*").alias("lines"))
     )
-    if affected := fact.partitions_of(report):
-        stored = fact.read(affected)
-        marked = splittable_join(stored, leaving, "customer_id", "left")
-        anonymous = marked.withColumn("customer_id", F.expr("IF(_is_leaving, NULL, customer_id)"))
-        fact.rewrite(anonymous.select(*stored.columns))
+    # Even a rewrite of no partition supersedes the journal of an earlier one, which may still hold the ids.
+    fact.rewrite(without_forgotten(fact, fact.read(fact.partitions_of(report))))
     return report
 
 
+def without_forgotten(fact: PartitionedDataset, rows: DataFrame) -> DataFrame:
+    """Rows for the fact, without the ids of all customers that it has been told to forget."""
+    if not files.exists(fact.spark, _forgotten_path(fact)):
+        return rows
+    forgotten = fact.spark.read.schema("_digest string").parquet(_forgotten_path(fact)).distinct()
+    marked = splittable_join(
+        rows.select("*", _customer_digest()), forgotten.withColumn("_is_forgotten", F.lit(True)), "_digest", "left"
+    )
+    return marked.withColumn("customer_id", F.expr("IF(_is_forgotten, NULL, customer_id)")).select(*rows.columns)
+
+
+def _forgotten_path(fact: PartitionedDataset) -> str:
+    return f"{fact.path.rstrip('/')}_forgotten"
+
+
+def _customer_digest() -> Column:
+    return F.sha2(F.col("customer_id").cast("string"), 256).alias("_digest")
+
+
 def _one_task_per_file(dataset: PartitionedDataset, wanted_files: dict, stored_rows: DataFrame) -> DataFrame:
     """Deal the rows of each partition evenly to as many tasks as it is to have files."""
     shares, tasks = [], 0

@@ -1,7 +1,9 @@
 """Parquet datasets in the lake."""
 
 import random
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,41 @@ def save(rows: DataFrame, path: str, mode: str = "overwrite") -> bool:
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a dataset and return a scan of what was stored."""
+    """Replace a dataset and return a scan of what was stored. The old rows stay until the new ones are written."""
+    spark = rows.sparkSession
+    with staging_folder(spark, files.parent_of(spark, path)) as folder:
+        promote(stage(rows, f"{folder}/rows"), f"{folder}/rows", path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def staging_folder(spark: SparkSession, parent: str) -> AbstractContextManager[str]:
+    """A folder that readers of ``parent`` ignore, in which its datasets can be built; it lasts for a block."""
+    return files.temporary_folder(spark, parent, prefix="_staging-")
+
+
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """Write a dataset that nobody reads yet, and return a scan of it."""
     save(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def promote(staged: DataFrame, staged_path: str, path: str) -> None:
+    """Make the files of a staged dataset those of the dataset at ``path``, without encoding them again."""
+    spark = staged.sparkSession
+    if not files.exists(spark, path):
+        files.move(spark, staged_path, path)
+        return
+    save(staged.limit(0), path)
+    move_data_files(spark, staged_path, path)
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Add the files of one folder to another, except those that readers ignore."""
+    for name in files.child_names(spark, source):
+        if not name.startswith(("_", ".")):
+            files.move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A scan of a dataset with a declared schema; no rows if it has not been written yet."""
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
@@ -50,6 +82,7 @@ class PartitionedDataset:
         self.column = column
         self.column_type = column_type
         self._journals = f"{path}/_rewrites"
+        self._appended = f"{path}/_appended"
         self._written_schema: StructType | None = None
 
     def has_partitions(self) -> bool:
@@ -70,11 +103,6 @@ class PartitionedDataset:
         """The partitions into which rows fall."""
         return [value for (value,) in rows.select(self.column).distinct().collect()]
 
-    def falls_into(self, partitions: Collection) -> Column:
-        """Whether a row belongs to one of these partitions, of which the null partition may be one."""
-        value = F.col(self.column)
-        return F.when(value.isNull(), None in partitions).otherwise(value.isin(set(partitions) - {None}))
-
     def mark(self, name: str, value: str) -> None:
         """Record a short value beside the data, such as how far it is loaded. ``overwrite`` forgets all marks."""
         files.touch(self.spark, f"{self.path}/_{name}/{value}")
@@ -87,48 +115,61 @@ class PartitionedDataset:
         """Replace the whole dataset."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self.finish_rewrites()
-        _as_own_attempt(self._writer(rows)).parquet(self.path, mode="append")
+    def append(self, rows: DataFrame, **marks: str) -> None:
+        """Add rows as new files and record ``marks``: all of that or, after a stop and ``finish_writes``, none."""
+        self.finish_writes()
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self._appended, mode="overwrite")
+        self._note_marks(self._appended, marks)
+        files.touch(self.spark, f"{self._appended}/_complete")
+        self.finish_writes()
 
     def upsert_partitions(self, rows: DataFrame) -> None:
         """Replace or add the partitions into which ``rows`` fall. They must not come from this dataset."""
-        self.finish_rewrites()
+        self.finish_writes()
         self._replace(rows)
 
     def replace_partitions(self, partitions: Collection, rows: DataFrame) -> None:
-        """Make ``rows`` the content of these partitions; one that gets no row is left empty.
+        """Make ``rows`` the content of these partitions; one that gets no row disappears.
 
         The rows must fall into the partitions and must not come from this dataset; see ``rewrite``.
         """
-        self.finish_rewrites()
-        old_files = {folder: files.child_names(self.spark, folder) for folder in self._folders_of(partitions)}
+        self.finish_writes()
+        old_files = {value: files.child_names(self.spark, self._folder_of(value)) for value in partitions}
         self._replace(rows)
-        for folder, names in old_files.items():
-            if files.child_names(self.spark, folder) == names:
-                save(rows.drop(self.column).limit(0), folder)
+        for value, names in old_files.items():
+            if names and files.child_names(self.spark, self._folder_of(value)) == names:
+                self._replace_with_nothing(value)
 
-    def rewrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace partitions with rows that were computed from them.
+    def rewrite(self, rows: DataFrame, layout: Layout | None = None, **marks: str) -> None:
+        """Replace partitions with rows that were computed from them, and record ``marks``.
 
         Spark swaps partition folders one by one, so a stop halfway could destroy the only copy of a row.
-        The new rows therefore go to a journal first, from which ``finish_rewrites`` can complete the swap.
-        Call that before reading the rows to be rewritten.
+        The new rows therefore go to a journal first, from which ``finish_writes`` can complete the swap.
+        Call that before reading the rows to be rewritten. The journal holds the latest rewrite only.
         """
-        with files.temporary_folder(self.spark, self._journals, keep_on_error=True) as journal:
-            journaled = publish(rows, f"{journal}/rows")
-            with files.temporary_folder(self.spark, f"{journal}/swapping", keep_on_error=True):
-                self._replace(journaled, layout)
-
-    def finish_rewrites(self) -> None:
-        """Complete any rewrite that stopped during its swap. Its journal stays behind, marked as finished."""
-        for name in files.child_names(self.spark, self._journals):
-            journal = f"{self._journals}/{name}"
-            was_swapping = files.child_names(self.spark, f"{journal}/swapping")
-            if was_swapping and not files.exists(self.spark, f"{journal}/finished"):
-                self._replace(self.spark.read.parquet(f"{journal}/rows"))
-                files.touch(self.spark, f"{journal}/finished")
+        with files.temporary_folder(self.spark, self._journals, keep_on_error=True, prefix="rewrite=") as journal:
+            writer = rows.withColumn("rewrite", F.lit(journal.rpartition("=")[2])).write.partitionBy("rewrite")
+            writer.option("partitionOverwriteMode", "static").parquet(self._journals, mode="overwrite")
+            self._note_marks(journal, marks)
+            with files.temporary_folder(self.spark, f"{journal}/_swapping", keep_on_error=True):
+                self._replace(self.spark.read.schema(rows.schema).parquet(journal), layout)
+                self._adopt_marks(journal)
+
+    def finish_writes(self) -> None:
+        """Complete an append or a rewrite that stopped after its rows had been written."""
+        if files.exists(self.spark, f"{self._appended}/_complete"):
+            for name in files.child_names(self.spark, self._appended):
+                if name.startswith(f"{self.column}="):
+                    move_data_files(self.spark, f"{self._appended}/{name}", f"{self.path}/{name}")
+            self._adopt_marks(self._appended)
+            files.move(self.spark, f"{self._appended}/_complete", f"{self._appended}/_finished")
+        for journal in (f"{self._journals}/{name}" for name in files.child_names(self.spark, self._journals)):
+            names = files.child_names(self.spark, journal)
+            if "_finished" not in names and files.child_names(self.spark, f"{journal}/_swapping"):
+                if any(name.endswith(".parquet") for name in names):
+                    self._replace(self.spark.read.parquet(journal))
+                self._adopt_marks(journal)
+                files.touch(self.spark, f"{journal}/_finished")
 
     def file_sizes(self) -> DataFrame:
         """The number of data ``files`` and their ``bytes`` in each partition, from the listing alone."""
@@ -141,15 +182,38 @@ class PartitionedDataset:
     def _replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         self._writer(rows, layout).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
+    def _replace_with_nothing(self, partition: object) -> None:
+        """Only SQL can overwrite one named partition with no rows."""
+        view = f"dataset_{uuid.uuid4().hex}"
+        stored = self.read()
+        stored.createTempView(view)
+        try:
+            value = "NULL" if partition is None else f"'{partition}'"
+            no_row = f"SELECT {', '.join(['NULL'] * (len(stored.columns) - 1))} LIMIT 0"
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({self.column} = {value}) {no_row}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def _note_marks(self, folder: str, marks: Mapping[str, str]) -> None:
+        for name, value in marks.items():
+            files.touch(self.spark, f"{folder}/_marks/{name}/{value}")
+
+    def _adopt_marks(self, folder: str) -> None:
+        for name in files.child_names(self.spark, f"{folder}/_marks"):
+            self.mark(name, *files.child_names(self.spark, f"{folder}/_marks/{name}"))
+
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         """By default small partitions get one file each, while large ones are split over several tasks."""
         self._written_schema = rows.schema
         arranged = layout(rows) if layout else rows.hint("rebalance", self.column)
         return arranged.write.partitionBy(self.column)
 
+    def _folder_of(self, partition: object) -> str:
+        return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"
+
     def _folders_of(self, partitions: Collection) -> list[str]:
-        names = {f"{self.column}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path) if name in names]
+        present = {f"{self.path}/{name}" for name in files.child_names(self.spark, self.path)}
+        return sorted(present.intersection(map(self._folder_of, partitions)))
 
     def _typed_column(self) -> Column:
         return F.col(self.column).cast(self.column_type)

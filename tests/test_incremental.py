@@ -2,9 +2,11 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart import files
 from ordermart.jobs.incremental import backfill, load_delivery, read_daily_mart, store_fact, update_daily_mart
 from ordermart.jobs.maintenance import compact, forget_customers
 from ordermart.marts.revenue import daily_revenue
@@ -59,16 +61,67 @@ def test_loads_may_begin_before_the_first_sale(fact, orders, lines):
     assert rows_of(load_delivery(reopened(fact), orders, lines, day(2))) == [(day(2), day(1), 1, 1)]
 
 
-def test_a_load_that_stopped_halfway_doubles_nothing(fact, orders, lines, monkeypatch):
-    def append_some(rows):
-        reopened(fact).append(rows.where("order_item_id IN ('d', 'e')"))
+def load_and_stop(fact, orders, lines, number: int):
+    """A load that is killed after it has put the first of its files in place."""
+    move = files.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", move_and_stop)
+        load_delivery(fact, orders, lines, day(number))
+
+
+def ids_in_any_file(fact) -> set:
+    tables = (pq.ParquetFile(path).read() for path in Path(fact.path).parent.rglob("*.parquet"))
+    return {row.get("customer_id") for table in tables for row in table.to_pylist()}
+
+
+def test_a_retried_load_keeps_backfills_and_erasures(spark, fact, orders, lines):
+    load_delivery(fact, orders, lines, day(4))
+    backfill(fact, orders.where("order_id != 'late line'"), lines, day(2), day(2))
+    forget_customers(fact, frame(spark, "customer_id string", [("c1",)]))
+    load_and_stop(fact, orders, lines, 5)
+    load_delivery(reopened(fact), orders, lines, day(5))
+    expected = order_fact(orders.replace("c1", None), lines).where("order_id != 'late line'")
+    assert_rows(reopened(fact).read().drop("order_day"), expected)
+    assert ids_in_any_file(fact) == {"c2", None}
+
+
+def test_an_erasure_reaches_the_journal_of_a_stopped_rewrite_and_outlasts_a_rebuild(spark, fact, orders, lines):
+    def stop(_):
         raise Stopped
 
+    store_fact(fact, orders, lines)
+    with pytest.raises(Stopped):
+        fact.rewrite(fact.read(), layout=stop)
+    forget_customers(reopened(fact), frame(spark, "customer_id string", [("c2",)]))
+    assert ids_in_any_file(fact) == {"c1", None}
+    store_fact(fact, orders, lines)
+    assert ids_in_any_file(fact) == {"c1", None}
+
+
+def test_a_load_does_not_open_unrelated_deliveries(spark, fact, orders, lines, tmp_path):
+    def landed(rows, name):
+        rows.write.parquet(f"{tmp_path}/{name}", partitionBy="extract_date")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    stored = landed(orders, "orders"), landed(lines, "lines")
+    for number in (3, 4):
+        load_delivery(fact, *stored, day(number))
+    # The files of a settled delivery are corrupted on purpose.
+    for path in tmp_path.glob(f"*/extract_date={day(2)}/*.parquet"):
+        path.write_bytes(b"unreadable")
+    load_delivery(fact, *stored, day(6))
+    assert_rows(fact.read().drop("order_day"), order_fact(orders, lines))
+
+
+def test_a_load_that_stopped_halfway_doubles_nothing(fact, orders, lines):
     load_delivery(fact, orders, lines, day(3))
     settled = files_of(fact, 1)
-    monkeypatch.setattr(fact, "append", append_some)
-    with pytest.raises(Stopped):
-        load_delivery(fact, orders, lines, day(5))
+    load_and_stop(fact, orders, lines, 5)
     load_delivery(reopened(fact), orders, lines, day(6))
     assert files_of(fact, 1) == settled
     assert_rows(reopened(fact).read().drop("order_day"), order_fact(orders, lines))
@@ -80,6 +133,7 @@ def test_a_backfill_empties_days_in_its_range_and_leaves_the_others(fact, orders
     for _ in range(2):
         backfill(reopened(fact), orders.withColumn("order_status", F.lit("returned")), lines, day(0), day(1))
     assert files_of(fact, 2) == outside
+    assert not Path(f"{fact.path}/order_day={day(1)}").exists()
     assert_rows(reopened(fact).read().drop("order_day"), order_fact(orders, lines).where("order_id != 'settled'"))
 
 

@@ -25,7 +25,6 @@ from tests.comparison import assert_rows, rows_of
 
 # Deliberately awkward text, made up for the tests.
 TEXTS = ["a\r\nb", "\r", "\n", "  x ", "\t", "#x", '"', 'a "b", c', "a\\", '\\"', "NULL", "😀 é", "x" * 5_000, None]
-WIDE_CLUSTER = {"spark.sql.shuffle.partitions": 64}
 
 
 def test_csv_round_trips_and_other_tools_read_it(spark, tmp_path):
@@ -41,19 +40,39 @@ def test_csv_round_trips_and_other_tools_read_it(spark, tmp_path):
 
 
 def test_csv_columns_bind_by_name_and_unreadable_values_become_null(spark, tmp_path):
-    (tmp_path / "order_items.csv").write_text("gift.note,UNIT_PRICE,quantity,order_id\nhi,1.5,2,o1\n,$3,two,o2\n")
+    (tmp_path / "order_items.csv").write_text("gift.note,UNIT_PRICE,quantity,order_id\nhi,1.5,2,o1\n,5d,two,o2\n")
     lines = read_dataset(spark, str(tmp_path), "order_items")
     assert lines.columns == ["order_id", "quantity", "unit_price", "gift.note"]
     assert_rows(lines, [("o1", 2, 1.5, "hi"), ("o2", None, None, None)])
 
 
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+@pytest.mark.parametrize("value", ["1", '"two\nlines"'])
+def test_csv_files_with_different_headers_are_refused(spark, tmp_path, value):
+    (tmp_path / "first.csv").write_text(f"a,b\n{value},2\n")
     (tmp_path / "second.csv").write_text("b,a\n3,4\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_csv_file_that_is_cut_off_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"never closed\n2,x\n')
+    with pytest.raises(Exception, match="ends inside a quoted field"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_only_plainly_written_values_decide_an_inferred_type(spark, tmp_path):
+    columns = {
+        ("12345678901234567890", "1"): "double",
+        ("true", "false"): "string",
+        ("1d", "2f"): "string",
+        ("1e999", "1"): "string",
+        ("2026-01-01 10:00:00", "10:15"): "string",
+        ("2026-01-01 10:00:00", "2026-01-02"): "timestamp",
+    }
+    (tmp_path / "any.csv").write_text("\n".join(",".join(record) for record in zip(*columns)))
+    assert [data_type for _, data_type in read_csv(spark, str(tmp_path), header=False).dtypes] == list(columns.values())
+
+
 def test_csv_types_are_inferred_from_all_records(spark, tmp_path):
     (tmp_path / "any.csv").write_text("1,1,1,2026-01-01,2026-01-01,\n" * 500 + "2,3000000000,1.5,2026-01-02,unknown,\n")
     rows = read_csv(spark, f"{tmp_path}/any.csv", header=False)
@@ -64,33 +83,33 @@ def test_csv_types_are_inferred_from_all_records(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_csv_file_with_quoted_line_breaks_is_parsed_in_parallel(spark, tmp_path, line_end):
     draw = random.Random(8)
-    texts = [text for text in TEXTS if text != "\r"] + ['a\n\n"b",c\nd', "tall\n" * 2_000]
+    texts = [*TEXTS, 'a\n\n"b",c\nd', "tall\n" * 2_000]
     rows = [(str(number), *draw.choices(texts, k=2)) for number in range(100)]
     with (tmp_path / "big.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "first.text", "second"), *rows, ()])
     small_pieces = {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, WIDE_CLUSTER | small_pieces):
-        parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=1_000)
+    with settings(spark, small_pieces):
+        parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False)
         assert parsed.columns == ["id", "first.text", "second"]
         assert parsed.select(F.spark_partition_id()).distinct().count() > 1
         assert_rows(parsed, rows)
 
 
-def test_stray_quotes_in_a_large_csv_file_join_no_records(spark, tmp_path, caplog):
-    (tmp_path / "big.csv").write_text("id,name\n" + "".join(f'{number},5" nail\n' for number in range(200)))
-    with settings(spark, WIDE_CLUSTER):
-        parsed = read_csv(spark, f"{tmp_path}/big.csv", infer_types=False, whole_file_bytes=10)
-    assert "cannot be divided safely" in caplog.text
-    assert_rows(parsed, [(str(number), '5" nail') for number in range(200)])
-
-
-@pytest.mark.parametrize(("name", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_csv_file_with_inferred_types_is_split_only_where_that_is_safe(spark, tmp_path, name, is_split):
-    (tmp_path / "big.csv").write_text("id,name\n" + "".join(f'{number},"{name}"\n' for number in range(1_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        rows = read_csv(spark, f"{tmp_path}/big.csv", whole_file_bytes=1_000)
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_rows(rows, [(number, name.replace('""', '"')) for number in range(1_000)])
+@pytest.mark.parametrize("split_bytes", [700, 1 << 27])
+@pytest.mark.parametrize(
+    ("record", "fields"),
+    [
+        ("completed,,\r\n", ("completed", None, None)),
+        ('"a\r\nb",,\r\n', ("a\r\nb", None, None)),
+        ('5" nail,"say ""hi""",\n', ('5" nail', 'say "hi"', None)),
+        ('5" nail,"x\ny",6" bolt\n\n', ('5" nail', "x\ny", '6" bolt')),
+        ('"\n",a\rb,"\n"\n', ("\n", "a\rb", "\n")),
+    ],
+)
+def test_a_csv_file_means_the_same_however_it_is_split(spark, tmp_path, record, fields, split_bytes):
+    (tmp_path / "any.csv").write_text("id,a,b,c\n" + "".join(f"{n},{record}" for n in range(300)), newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, f"{tmp_path}/any.csv"), [(number, *fields) for number in range(300)])
 
 
 def test_delivered_files_are_parsed_like_the_standard_csv_reader(spark):
@@ -130,6 +149,16 @@ def test_save_modes(spark, tmp_path):
     assert rows_of(lake.publish(spark.range(5, 6), path)) == [(5,)]
 
 
+def test_a_write_that_fails_leaves_the_last_good_rows(spark, tmp_path):
+    path, tables = f"{tmp_path}/numbers", CatalogWarehouse(spark, f"{tmp_path}/warehouse")
+    for publish in (lambda rows: lake.publish(rows, path), lambda rows: tables.publish(rows, "numbers")):
+        publish(spark.range(9))
+        publish(spark.range(1))
+        with pytest.raises(Exception, match="the write stops"):
+            publish(spark.range(3).where(F.assert_true(F.col("id") < 2, "the write stops").isNull()))
+    assert rows_of(spark.read.parquet(path)) == rows_of(tables.read("numbers")) == [(0,)]
+
+
 @pytest.fixture(params=["catalog", "database"])
 def warehouse(request, spark, tmp_path):
     return open_warehouse(spark, str(tmp_path) if request.param == "catalog" else embedded_database(spark))
@@ -163,6 +192,12 @@ def test_a_divided_database_read_gets_each_row_once(spark, split_column):
     assert_rows(read_database_table(spark, url, "things", split_column), rows)
 
 
+def test_a_database_read_is_divided_by_the_first_column_that_varies(spark):
+    url = embedded_database(spark)
+    frame(spark, "since date, number int", [(day(1), number) for number in range(50)]).write.jdbc(url, "things")
+    assert read_database_table(spark, url, "things").select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_the_made_up_shop_is_sound_and_has_the_stated_shape(spark):
     extract = SyntheticShop(today=date(2026, 4, 1)).extract(spark)
     assert {name: rows.columns for name, rows in extract.items()} == {n: list(c) for n, c in DATASET_COLUMNS.items()}
