@@ -1,66 +1,79 @@
 """A stored table with one row per key that is kept current by merging a change log."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart import files
 from ordermart.operators.changes import LOG_COLUMNS, as_opening_changes, is_present, latest_changes
-from ordermart.sources.lake import PartitionedDataset
-
-_BUCKET = "key_bucket"
-_BUCKET_COUNT = "buckets"
-_ROWS_PER_BUCKET = 2_000_000
-_MIN_BUCKETS = 8
-
+from ordermart.sources import lake
 
-def buckets_for(rows: DataFrame) -> int:
-    """How many buckets suit a table of this many rows. A bucket is merged by one task."""
-    return max(math.ceil(rows.count() / _ROWS_PER_BUCKET), _MIN_BUCKETS)
+# Recent changes are folded in once they have this many files, or this share of the table's bytes and some bulk.
+_MAX_RECENT_FILES = 1_000
+_MAX_RECENT_SHARE = 0.25
+_MIN_FOLDED_BYTES = 16 * 1024 * 1024
 
 
 class KeyedTable:
-    """A Parquet dataset in hash buckets of its key. A merge rewrites only the buckets that it touches.
+    """Folded rows and, beside them, the changes since. A merge only appends, so it costs the size of its batch.
 
     Each row remembers the change that set it, and a deleted key keeps a hidden row. So changes may be
     merged in any order and any number of times: an old one never overwrites a newer one or revives a key.
+
+    A fold writes the next generation into the other of two folders, with as many tasks as the table needs by then,
+    and only afterwards points to it. A stop at any moment therefore leaves a whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
+        self._spark = spark
+        self._path = path
         self._key = key
-        self._dataset = PartitionedDataset(spark, path, _BUCKET, "int")
 
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
-        return self._dataset.latest_mark(_BUCKET_COUNT) is not None
+        return self._generation() >= 0
 
-    def create(self, rows: DataFrame, buckets: int) -> None:
+    def create(self, rows: DataFrame) -> None:
         """Start the table afresh from rows with distinct keys."""
-        self._dataset.overwrite(self._bucketed(as_opening_changes(rows), buckets))
-        self._dataset.mark(_BUCKET_COUNT, str(buckets))
+        self._start_generation(as_opening_changes(rows))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes without a key are ignored."""
-        self._dataset.finish_rewrites()
-        buckets = self._bucket_count()
-        keyed = self._bucketed(changes.where(F.col(self._key).isNotNull()), buckets)
-        if touched := self._dataset.partitions_of(keyed):
-            # With one change left per key the buckets are of even size, and one shuffle both merges and sorts them.
-            versions = self._dataset.read(touched).unionByName(latest_changes(keyed, self._key))
-            merged = latest_changes(versions.repartitionById(buckets, _BUCKET), _BUCKET, self._key)
-            self._dataset.rewrite(merged, layout=lambda rows: rows)
+        folder = self._folder()
+        latest = latest_changes(changes.where(F.col(self._key).isNotNull()), self._key)
+        lake.save(latest.to(self._spark.read.parquet(folder).schema), f"{folder}/_recent", "append")
+        recent, total = (files.total_bytes(self._spark, path) for path in (f"{folder}/_recent", folder))
+        file_limit = _MAX_RECENT_FILES + len(files.child_names(self._spark, folder))
+        is_bulky = recent > max(_MAX_RECENT_SHARE * (total - recent), _MIN_FOLDED_BYTES)
+        if is_bulky or len(files.child_names(self._spark, f"{folder}/_recent")) > file_limit:
+            self.fold()
+
+    def fold(self) -> None:
+        """Store the latest version of every key, so that reading needs no shuffle."""
+        self._start_generation(self._versions())
 
     def read(self, with_change_id: bool = False) -> DataFrame:
         """The current rows, optionally with the id of the change that set each (null for opening rows)."""
-        rows = self._dataset.read().where(is_present())
-        values = [name for name in rows.columns if name not in (*LOG_COLUMNS, _BUCKET)]
+        rows = self._versions().where(is_present())
+        values = [name for name in rows.columns if name not in LOG_COLUMNS]
         return rows.select(*values, "change_id") if with_change_id else rows.select(*values)
 
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self._key), F.lit(buckets)).cast("int"))
-
-    def _bucket_count(self) -> int:
-        recorded = self._dataset.latest_mark(_BUCKET_COUNT)
-        if recorded is None:
-            raise FileNotFoundError(f"No keyed table has been created at {self._dataset.path}")
-        return int(recorded)
+    def _versions(self) -> DataFrame:
+        folder = self._folder()
+        folded = self._spark.read.parquet(folder)
+        if not files.exists(self._spark, f"{folder}/_recent"):
+            return folded
+        recent = self._spark.read.schema(folded.schema).parquet(f"{folder}/_recent")
+        return latest_changes(folded.union(recent), self._key)
+
+    def _start_generation(self, rows: DataFrame) -> None:
+        generation = self._generation() + 1
+        lake.save(rows, f"{self._path}/slot-{generation % 2}")
+        files.touch(self._spark, f"{self._path}/generations/{generation}")
+
+    def _generation(self) -> int:
+        return max(map(int, files.child_names(self._spark, f"{self._path}/generations")), default=-1)
+
+    def _folder(self) -> str:
+        if not self.exists():
+            raise FileNotFoundError(f"No keyed table has been created at {self._path}")
+        return f"{self._path}/slot-{self._generation() % 2}"

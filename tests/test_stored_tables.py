@@ -11,6 +11,7 @@ from ordermart.jobs.surrogate_keys import KeyMap
 from ordermart.marts.sql_models import plan_models, publish_model
 from ordermart.quality.deliveries import screen_records
 from ordermart.quality.quarantine import audit_cleaning, screen_lines
+from ordermart.sources.key_index import KeyIndex
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.tables import ShopTables
 from ordermart.sources.warehouse import open_warehouse
@@ -23,21 +24,33 @@ EARLY, LATE = datetime(2026, 1, 1), datetime(2026, 2, 1)
 
 def test_an_old_change_neither_overwrites_nor_revives(spark, tmp_path):
     opening = frame(spark, "key string, value int", [("a", 1), ("b", 2), (None, 3)])
-    KeyedTable(spark, f"{tmp_path}/table", "key").create(opening, buckets=8)
+    KeyedTable(spark, f"{tmp_path}/table", "key").create(opening)
     newer = [(1, LATE, "upsert", "a", 10), (2, LATE, "delete", "b", None), (3, LATE, "delete", None, None)]
     older = [(4, EARLY, "delete", "a", None), (5, EARLY, "upsert", "b", 20), (6, EARLY, "upsert", "c", None)]
     table = KeyedTable(spark, f"{tmp_path}/table", "key")
-    for changes in (newer, older, older, []):
+    table.merge(frame(spark, LOG, newer))
+    table.fold()
+    for changes in (older, older, []):
         table.merge(frame(spark, LOG, changes))
     assert_rows(table.read(with_change_id=True), [("a", 10, 1), ("c", None, 6), (None, 3, None)])
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_nothing_until_changes_pile_up(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, f"{tmp_path}/table", "key")
-    table.create(frame(spark, "key string, value int", [(f"k{n}", n) for n in range(100)]), buckets=4)
-    before = set(tmp_path.rglob("*.parquet"))
+    table.create(frame(spark, "key string, value int", [(f"k{n}", n) for n in range(100)]))
+    opening = set(table.read().inputFiles())
     table.merge(frame(spark, LOG, [(1, LATE, "upsert", "k1", -1)]))
-    assert len(before & set(tmp_path.rglob("*.parquet"))) == 3
+    assert opening < set(table.read().inputFiles())
+    monkeypatch.setattr("ordermart.sources.keyed_table._MIN_FOLDED_BYTES", 0)
+    table.merge(frame(spark, LOG, [(n, LATE, "upsert", f"k{n}", -n) for n in range(2, 500)]))
+    assert not any(path in opening or "_recent" in path for path in table.read().inputFiles())
+    assert_rows(table.read(), [(f"k{n}", -n) for n in range(500)])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    KeyIndex(spark, str(tmp_path), "id bigint", "id", buckets=16).add(spark.range(1_000))
+    found = KeyIndex(spark, str(tmp_path), "id bigint", "id", buckets=3).candidates_for(spark.range(7, 8))
+    assert len(found.inputFiles()) == 1 and (7,) in rows_of(found)
 
 
 def test_a_table_must_be_created_before_a_merge(spark, tmp_path):
