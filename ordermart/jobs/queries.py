@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs import incremental, ingest, maintenance, merges, sampling, surrogate_keys
 from ordermart.jobs.refresh import DAILY_MART, FACT
-from ordermart.marts.revenue import daily_lines, daily_revenue
+from ordermart.marts.revenue import daily_lines, total_by_day
 from ordermart.operators.changes import apply_changes, deleted_keys
 from ordermart.operators.joins import union_all
 from ordermart.plans.star import StarSchema
@@ -20,7 +20,7 @@ from ordermart.sources.warehouse import Warehouse, open_warehouse
 
 def _warehouse_with_daily_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark, session_folder(spark))
-    warehouse.replace(daily_revenue(StarSchema(spark, data_dir).day_sales), DAILY_MART)
+    warehouse.replace(total_by_day(StarSchema(spark, data_dir).day_sales), DAILY_MART)
     return warehouse
 
 

@@ -12,13 +12,13 @@ from ordermart.marts.products import top_products
 from ordermart.marts.revenue import daily_revenue
 from ordermart.operators.joins import union_labelled
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import line_sales, order_fact
+from ordermart.plans.facts import order_fact
 from ordermart.quality.gates import require_published_rows, require_rows
 from ordermart.schemas import Extract
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
 from ordermart.sources import lake
-from ordermart.sources.csv_files import read_extract
+from ordermart.sources.csv_files import read_dataset
 from ordermart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,19 +38,21 @@ def refresh(
 ) -> dict[str, int]:
     """Rebuild all six outputs from the extract in ``raw_dir``; return the rows loaded per warehouse table.
 
-    Every table is computed once, into a staging folder, before any output is touched. An extract that
-    cannot be read therefore changes nothing, and neither does one without sales: that raises
-    ``EmptyTableError`` unless ``allow_empty`` is set.
+    Each CSV file is parsed once, and every table is built beside the lake before any output is touched. An
+    extract that cannot be read therefore changes nothing, and neither does one without sales: that raises
+    ``EmptyTableError`` unless ``allow_empty`` is set. The lake then takes over the staged files as they are.
     """
-    extract = read_extract(spark, raw_dir, parse_dates=False)
-    with scratch_scope(spark):
-        staged = _stage(spark, _star_tables(extract))
-        staged |= _stage(spark, _marts(staged[FACT], staged[PRODUCTS], top_n))
+    with scratch_scope(spark), lake.staging_folder(spark, lake_dir) as folder:
+        staged = _stage(spark, folder, _star_tables(_parsed_extract(spark, raw_dir)))
+        staged |= _stage(spark, folder, _marts(staged[FACT], staged[PRODUCTS], top_n))
         if not allow_empty:
             require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
 
-        run_together(spark, {name: partial(lake.save, staged[name], f"{lake_dir}/{name}") for name in LAKE_DATASETS})
-        return run_together(spark, {name: partial(warehouse.replace, staged[name], name) for name in WAREHOUSE_TABLES})
+        loads = {name: partial(warehouse.replace, staged[name], name) for name in WAREHOUSE_TABLES}
+        loaded = run_together(spark, loads)
+        for name in LAKE_DATASETS:
+            lake.promote(staged[name], f"{folder}/{name}", f"{lake_dir}/{name}")
+        return loaded
 
 
 def daily_run(
@@ -100,6 +102,16 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
     return union_labelled("store", {store: union_labelled("table_name", tables) for store, tables in stores.items()})
 
 
+def _parsed_extract(spark: SparkSession, raw_dir: str) -> Extract:
+    """Orders and lines are stored as soon as they are parsed, since their join first looks for heavy orders."""
+
+    def read(dataset: str) -> DataFrame:
+        rows = read_dataset(spark, raw_dir, dataset, parse_dates=False)
+        return materialize(rows) if dataset in ("orders", "order_items") else rows
+
+    return Extract(**run_together(spark, {dataset: partial(read, dataset) for dataset in Extract._fields}))
+
+
 def _star_tables(extract: Extract) -> dict[str, DataFrame]:
     return {
         FACT: order_fact(extract.orders, extract.order_items),
@@ -109,9 +121,8 @@ def _star_tables(extract: Extract) -> dict[str, DataFrame]:
 
 
 def _marts(fact: DataFrame, dim_product: DataFrame, top_n: int) -> dict[str, DataFrame]:
-    sales = line_sales(fact)
-    return {DAILY_MART: daily_revenue(sales), TOP_PRODUCTS_MART: top_products(sales, dim_product, top_n)}
+    return {DAILY_MART: daily_revenue(fact), TOP_PRODUCTS_MART: top_products(fact, dim_product, top_n)}
 
 
-def _stage(spark: SparkSession, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return run_together(spark, {name: partial(materialize, rows) for name, rows in plans.items()})
+def _stage(spark: SparkSession, folder: str, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return run_together(spark, {name: partial(lake.stage, rows, f"{folder}/{name}") for name, rows in plans.items()})

@@ -5,7 +5,7 @@ Sales are summed per product before they meet the catalogue, so a best seller is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_start
@@ -14,7 +14,7 @@ from ordermart.operators.as_of import as_of_join
 from ordermart.operators.changes import is_present
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.scans import sum_before, with_scans
-from ordermart.plans.facts import join_lines
+from ordermart.plans.facts import as_sales, join_lines
 from ordermart.schemas import COMPLETED, RETURNED
 from ordermart.scratch import materialize
 
@@ -34,8 +34,9 @@ def product_totals(
 
 
 def top_products(sales: DataFrame, dim_product: DataFrame, top_n: int = 10) -> DataFrame:
-    """The best catalogue products by revenue, with all their attributes. Unlisted ones take no place."""
-    best = product_totals(sales).join(dim_product, "product_id").orderBy(*best_sellers_first()).limit(top_n)
+    """The best catalogue products of a fact or of sales, with all their attributes. Unlisted ones take no place."""
+    listed = product_totals(as_sales(sales)).join(dim_product, "product_id")
+    best = listed.orderBy(*best_sellers_first()).limit(top_n)
     return best.withColumn("amount", F.col("amount").cast("double")).withColumnRenamed("amount", "revenue")
 
 
@@ -135,18 +136,31 @@ def with_list_price(fact: DataFrame, dim_product: DataFrame, product_updates: Da
     return priced.withColumn("list_price", F.col("list_price.price"))
 
 
-def category_elasticities(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+def category_elasticities(sales: DataFrame, dim_product: DataFrame, weight: str | None = None) -> DataFrame:
     """Per category, the slope of log quantity on log price, comparing lines of the same product only.
 
     This is the within estimator of a regression with one intercept per product. It needs only each
     product's variance and covariance, so the lines are read once and never joined with product means.
-    Each row counts as one observation, so ``sales`` must come from ``line_sales``.
+    Each row is one observation, or as many as its column ``weight`` says; its quantity is then their total.
     """
-    moments = sales.where("quantity > 0 AND unit_price > 0").groupBy("product_id").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(*) * covar_pop(ln(unit_price), ln(quantity)) AS co_moment"),
-        F.expr("count(*) * var_pop(ln(unit_price)) AS price_moment"),
-        F.expr("min(unit_price) < max(unit_price) AS repriced"),
+    copies = F.col(weight) if weight else F.lit(1)
+    logs = {"copies": copies, "x": F.ln("unit_price"), "y": F.ln(F.col("quantity") / copies)}
+    parts = sales.where("quantity > 0 AND unit_price > 0").withColumns(logs).groupBy("product_id", "copies").agg(
+        F.sum("copies").alias("lines"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.covar_pop("x", "y").alias("covariance"),
+        F.var_pop("x").alias("variance"),
+        F.min("unit_price").alias("lowest"),
+        F.max("unit_price").alias("highest"),
+    )
+    product = Window.partitionBy("product_id")
+    means = {name: F.sum(F.col("lines") * F.col(name)).over(product) / F.sum("lines").over(product) for name in "xy"}
+    moments = parts.withColumns({name: F.col(name) - mean for name, mean in means.items()}).groupBy("product_id").agg(
+        F.expr("sum(lines) AS lines"),
+        F.expr("sum(lines * (covariance + x * y)) AS co_moment"),
+        F.expr("sum(lines * (variance + x * x)) AS price_moment"),
+        F.expr("min(lowest) < max(highest) AS repriced"),
     )
     slope = "try_divide(sum(co_moment) FILTER (WHERE repriced), sum(price_moment) FILTER (WHERE repriced))"
     return (

@@ -13,7 +13,7 @@ from ordermart.sources.warehouse import open_warehouse
 
 def daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and mean line value per day."""
-    return revenue.daily_revenue(StarSchema(spark, data_dir).day_sales)
+    return revenue.total_by_day(StarSchema(spark, data_dir).day_sales)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def list_price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the quantity on a line responds to its price, per category."""
     shop = StarSchema(spark, data_dir)
-    return products.category_elasticities(shop.line_sales, shop.dim_product)
+    return products.category_elasticities(shop.scaled_sales(), shop.dim_product, weight="copies")
 
 
 def order_totals_mart(spark: SparkSession, data_dir: str) -> DataFrame:

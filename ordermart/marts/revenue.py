@@ -12,7 +12,7 @@ from ordermart.functions.money import EXACT_TOTAL, mean_in_cents, ratio
 from ordermart.operators.calendar import by_day, fill_gaps
 from ordermart.operators.changes import apply_changes
 from ordermart.operators.joins import splittable_join, union_all
-from ordermart.plans.facts import line_sales, order_amounts, sale_headers, with_order_day
+from ordermart.plans.facts import as_sales, line_sales, order_amounts, sale_headers, with_order_day
 from ordermart.scratch import materialize
 
 DAILY_REVENUE_COLUMNS = {
@@ -33,9 +33,17 @@ def _revenue_measures() -> list[Column]:
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and mean line value of each day with sales, in order; undated sales come first."""
-    orders = F.count_distinct("order_id") if "order_id" in sales.columns else F.sum("num_orders")
-    return sales.groupBy("order_day").agg(orders.alias("num_orders"), *_revenue_measures()).orderBy("order_day")
+    """Distinct orders, revenue and mean line value of each day, in order; undated sales come first.
+
+    ``sales`` is a plain fact, or the result of ``line_sales`` or ``order_sales``.
+    """
+    orders = F.count_distinct("order_id").alias("num_orders")
+    return as_sales(sales).groupBy("order_day").agg(orders, *_revenue_measures()).orderBy("order_day")
+
+
+def total_by_day(parts: DataFrame) -> DataFrame:
+    """The same mart from the result of ``day_sales``, which is the cheaper way from raw orders and lines."""
+    return add_up_days(parts).select(*DAILY_REVENUE_COLUMNS).orderBy("order_day")
 
 
 def add_up_days(parts: DataFrame, extra_measures: Sequence[Column] = ()) -> DataFrame:

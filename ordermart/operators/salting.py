@@ -5,13 +5,16 @@ Salting costs one more scan of the key, so it is kept for the joins of the large
 Which keys are salted decides only where rows meet, never which rows do.
 """
 
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import splittable_join
+from ordermart.schemas import column_named
 from ordermart.session import run_together, shuffle_partitions
 
 _COUNTED_SHARE = 0.01
@@ -43,12 +46,10 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, heavy: HeavyKeys, h
     salts = shuffle_partitions(left.sparkSession)
 
     def salted(rows: DataFrame, dealt: frozenset, copied: frozenset) -> DataFrame:
-        # Unlike a random number, a row's input partition is the same when a lost task is repeated.
-        own_salts = (
-            F.when(F.col(key).isin(*dealt), F.array(F.spark_partition_id() % salts))
-            .when(F.col(key).isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
+        own_salts = F.when(F.col(key).isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        if dealt:
+            own_salts = own_salts.when(F.col(key).isin(*dealt), F.array(F.pmod(_row_lot(rows), salts)))
+        own_salts = own_salts.otherwise(F.array(F.lit(0)))
         return rows.withColumn("_salts", own_salts).withColumn("_salt", F.explode("_salts")).drop("_salts")
 
     only_right = heavy.right - heavy.left
@@ -56,6 +57,18 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, heavy: HeavyKeys, h
     return splittable_join(*sides, [key, "_salt"], how).drop("_salt")
 
 
+def _row_lot(rows: DataFrame) -> Column:
+    """A number that differs from row to row and, unlike a random one, is the same when a lost task is repeated.
+
+    For rows straight from Parquet that is their place in their file, which spreads even identical ones.
+    """
+    with suppress(AnalysisException):
+        origin = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(origin).schema[0].dataType.fieldNames():
+            return F.hash(origin["file_name"], origin["row_index"])
+    return F.hash(F.spark_partition_id(), *map(column_named, rows.columns))
+
+
 def _heaviest(rows: DataFrame, key: str) -> frozenset:
     counts = rows.select(key).dropna().sample(_COUNTED_SHARE, seed=0).rollup(key).count()
     # The rollup's total comes first, under the null key.

@@ -89,16 +89,30 @@ def line_sales(fact: DataFrame) -> DataFrame:
     return sales.withColumn("priced_lines", F.expr("CAST(amount IS NOT NULL AS bigint)"))
 
 
+def as_sales(rows: DataFrame) -> DataFrame:
+    """A plain fact as ``line_sales``. Rows that have their ``amount`` already stay as they are."""
+    return rows if "amount" in rows.columns else line_sales(rows)
+
+
 def scaled_sales(orders: DataFrame, lines: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
     """For marts that only add up ``quantity`` and ``amount``: sales lines that copies of an order scale, not repeat.
 
     So an order with very many rows and very many lines costs their sum instead of their product.
     ``per`` names what the mart needs of the order, such as ``order_day``.
     """
-    headers = with_order_day(orders_in_status(orders)).groupBy("order_id", *per).agg(F.count("*").alias("copies"))
+    return scale_lines(lines, counted_headers(orders, per))
+
+
+def counted_headers(orders: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
+    """The number of completed ``copies`` of each order, ``per`` further columns such as ``order_day``."""
+    return with_order_day(orders_in_status(orders)).groupBy("order_id", *per).agg(F.count("*").alias("copies"))
+
+
+def scale_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines with their ``counted_headers``, and with ``quantity`` and ``amount`` multiplied by the ``copies``."""
     sales, copies = join_lines(lines, headers), F.col("copies")
     amount = F.when(copies == 1, line_amount()).otherwise(times_count(line_amount(), copies))
-    return sales.withColumns({"amount": amount, "quantity": F.col("quantity") * copies}).drop("copies")
+    return sales.withColumns({"amount": amount, "quantity": F.col("quantity") * copies})
 
 
 def order_amounts(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -121,8 +135,7 @@ def day_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Each order is reduced to one row per day before the join. No hot key is left by then, and counting rows
     counts distinct orders, which saves shuffling the joined rows again.
     """
-    completed = with_order_day(orders_in_status(orders))
-    headers = completed.groupBy("order_id", "order_day").agg(F.count("*").alias("copies"))
+    headers = counted_headers(orders, ["order_day"])
     return headers.join(order_amounts(lines), "order_id").groupBy("order_day", "copies").agg(
         F.count("*").alias("num_orders"),
         times_count(F.sum("amount"), F.col("copies")).alias("amount"),

@@ -1,5 +1,6 @@
 """What the physical plans must and must not contain for the jobs to scale."""
 
+from statistics import median
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart import files
-from ordermart.marts.products import product_totals
-from ordermart.marts.revenue import daily_revenue
+from ordermart.marts.products import category_elasticities, product_totals
+from ordermart.marts.revenue import total_by_day
 from ordermart.operators.cooccurrence import frequent_pairs, gather_baskets
 from ordermart.operators.joins import splittable_join
 from ordermart.plans.facts import day_sales, order_fact, scaled_sales
@@ -66,10 +67,11 @@ def test_a_hot_key_is_split_even_in_a_join_with_an_aggregate(spark, plan_of):
 
 
 @pytest.mark.parametrize("copied", ["orders", "lines"])
-def test_identical_copies_of_a_row_are_spread_over_the_fact_join(spark, copied):
+def test_identical_copies_of_a_row_are_spread_over_the_fact_join(spark, tmp_path, copied):
     def ids(table: str) -> DataFrame:
         order_id = "IF(id % 3 = 0, 0, id)" if table == copied else "id"
-        return spark.range(90_000, numPartitions=16).selectExpr(f"{order_id} AS order_id")
+        spark.range(90_000, numPartitions=1).selectExpr(f"{order_id} AS order_id").write.parquet(f"{tmp_path}/{table}")
+        return spark.read.parquet(f"{tmp_path}/{table}")
 
     orders = ids("orders").selectExpr("*", "1 AS customer_id", "'2026' AS order_date", "'completed' AS order_status")
     lines = ids("lines").selectExpr("*", "1 AS order_item_id", "1 AS product_id", "1 AS quantity", "1D AS unit_price")
@@ -77,15 +79,17 @@ def test_identical_copies_of_a_row_are_spread_over_the_fact_join(spark, copied):
         tasks = order_fact(orders, lines).select(F.spark_partition_id().alias("task")).groupBy("task").count()
         sizes = [rows for _, rows in rows_of(tasks)]
     assert sum(sizes) == 90_000
-    assert max(sizes) < 10_000
+    assert max(sizes) < 3 * median(sizes)
 
 
 def test_an_order_that_is_hot_on_both_sides_is_never_multiplied_out(spark):
     rows = spark.range(1_000_000)
     orders = rows.selectExpr("'o1' AS order_id", "'2026-01-01' AS order_date", "'completed' AS order_status")
     lines = rows.selectExpr("'o1' AS order_id", "'p1' AS product_id", "2 AS quantity", "0.25D AS unit_price")
-    assert rows_of(daily_revenue(day_sales(orders, lines))) == [(day(1), 1, 5e11, 0.5)]
+    assert rows_of(total_by_day(day_sales(orders, lines))) == [(day(1), 1, 5e11, 0.5)]
     assert rows_of(product_totals(scaled_sales(orders, lines))) == [("p1", 2 * 10**12, 5 * 10**11)]
+    catalog = spark.sql("SELECT 'p1' AS product_id, 'Home' AS category")
+    assert rows_of(category_elasticities(scaled_sales(orders, lines), catalog, "copies")) == [("Home", 10**12, 1, None)]
 
 
 def test_the_pairs_of_a_huge_basket_are_never_listed(spark):

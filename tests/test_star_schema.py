@@ -4,7 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from ordermart.marts.products import top_products
-from ordermart.marts.revenue import daily_revenue
+from ordermart.marts.revenue import daily_revenue, total_by_day
 from ordermart.plans.dimensions import customer_dimension, product_dimension
 from ordermart.plans.facts import FACT_COLUMNS, day_sales, deduplicated_fact, line_sales, order_fact, order_sales
 from ordermart.plans.star import StarSchema
@@ -49,7 +49,7 @@ def test_the_fact_holds_only_lines_of_exactly_completed_orders(spark):
 
 def test_a_resent_order_doubles_its_revenue_but_counts_once(spark):
     fact = fact_of(spark, [order("o1"), order("o1")], [line("i1", "o1")])
-    assert rows_of(daily_revenue(line_sales(fact))) == [(day(1), 1, 20.0, 10.0)]
+    assert rows_of(daily_revenue(fact)) == [(day(1), 1, 20.0, 10.0)]
 
 
 def test_the_deduplicated_fact_follows_the_latest_delivery(spark):
@@ -68,7 +68,7 @@ def test_the_daily_mart_is_in_day_order_and_averages_priced_lines(spark):
         + [line("e", "o4", quantity=-1)],
     )
     expected = [(None, 1, -10.0, -10.0), (day(1), 1, None, None), (day(3), 2, 30.0, 15.0)]
-    assert rows_of(daily_revenue(day_sales(orders, lines))) == expected
+    assert rows_of(total_by_day(day_sales(orders, lines))) == expected
     assert rows_of(daily_revenue(order_sales(orders, lines))) == expected
     assert rows_of(daily_revenue(line_sales(order_fact(orders, lines)))) == expected
 
@@ -76,7 +76,7 @@ def test_the_daily_mart_is_in_day_order_and_averages_priced_lines(spark):
 def test_the_daily_mart_accepts_a_fact_with_text_times_and_wide_integers(spark):
     schema = "order_id bigint, order_date string, quantity bigint, unit_price double"
     fact = frame(spark, schema, [(1, "2026-01-01 09:00:00", 2, 10.0), (2, "2026-01-01 15:00:00", 1, 10.0)])
-    assert rows_of(daily_revenue(line_sales(fact))) == [(day(1), 2, 30.0, 15.0)]
+    assert rows_of(daily_revenue(fact)) == [(day(1), 2, 30.0, 15.0)]
 
 
 def test_top_products_skip_unlisted_best_sellers_and_break_ties_by_id(spark):
@@ -84,5 +84,5 @@ def test_top_products_skip_unlisted_best_sellers_and_break_ties_by_id(spark):
     fact = fact_of(spark, [order("o1")], [line(name, "o1", product=name, price=paid) for name, paid in prices.items()])
     catalog = product_dimension(frame(spark, "raw_products", [(f"p{n}", "Lamp", "Home", 1.0) for n in range(1, 5)]))
     attributes = ("Lamp", "Home", Decimal("1.00"))
-    best = top_products(line_sales(fact), catalog, top_n=2)
+    best = top_products(fact, catalog, top_n=2)
     assert rows_of(best) == [("p4", 1, 7.0, *attributes), ("p2", 1, 5.0, *attributes)]
