@@ -1,7 +1,8 @@
 """Marts that follow a stream of order lines against a fixed table of orders. No line is ever too late.
 
 Lines are joined inside each micro-batch, where Spark can split a hot order; in a stateful streaming plan
-it cannot. Sums are logged under the batch's id and the mart is made from them, so a replay changes nothing.
+it cannot. The orders are prepared once per start, and what a job keeps is folded, so a batch reads no history
+beyond its own orders' buckets and its own weeks. State carries the batch's id, so a replay changes nothing.
 """
 
 from functools import partial
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.dates import week_start
-from ordermart.functions.money import EXACT_TOTAL
+from ordermart.functions.money import EXACT_TOTAL, times_count
+from ordermart.jobs.maintenance import compact
 from ordermart.marts.products import best_sellers_first, product_totals
 from ordermart.marts.revenue import DAILY_REVENUE_COLUMNS, add_up_days
-from ordermart.operators.bloom import bloom_filter
 from ordermart.operators.dedupe import top_per_group
-from ordermart.operators.joins import splittable_join
-from ordermart.plans.facts import order_amounts, sale_headers, scaled_sales, with_order_day
+from ordermart.plans.facts import counted_headers, order_amounts, scale_lines
 from ordermart.schemas import as_ddl
+from ordermart.scratch import materialize, scratch_scope, session_folder
+from ordermart.session import run_together
 from ordermart.sources import lake
+from ordermart.sources.key_index import KeyIndex, buckets_for
 from ordermart.streaming.runtime import BatchLog, StreamingJob
 
 LEADERBOARD_COLUMNS = {
@@ -30,39 +33,58 @@ LEADERBOARD_COLUMNS = {
     "revenue": "double",
 }
 
+_BATCHES_PER_COMPACTION = 32
+
+
+def _indexed_headers(orders: DataFrame, buckets: int) -> KeyIndex:
+    """The days and copies of the completed orders, for as long as the application runs."""
+    spark, schema = orders.sparkSession, "order_id string, order_day date, copies bigint"
+    headers = KeyIndex(spark, session_folder(spark), schema, "order_id", buckets)
+    headers.add(counted_headers(orders, ["order_day"]))
+    return headers
+
 
 class DailyRevenueStream(StreamingJob):
     """Keeps the daily revenue mart current. An order whose lines span batches is counted once."""
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        sums = f"amount {EXACT_TOTAL}, priced_lines bigint"
-        self._order_log = BatchLog(spark, f"{home}/order_amounts", f"order_id string, {sums}")
-        self._day_totals = BatchLog(spark, f"{home}/day_totals", f"{as_ddl(DAILY_REVENUE_COLUMNS)}, {sums}")
+        schema = f"{as_ddl(DAILY_REVENUE_COLUMNS)}, amount {EXACT_TOTAL}, priced_lines bigint"
+        self._day_totals = BatchLog(spark, f"{home}/day_totals", schema)
         self._mart_path = f"{home}/daily_revenue_mart"
 
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:
         """Follow a stream of raw lines, and store the mart after each batch."""
-        return self._for_each_batch(lines, "daily_revenue_mart", partial(self._add_batch, orders))
+        buckets = buckets_for(orders)
+        seen = KeyIndex(self.spark, f"{self.home}/seen_orders", "order_id string, batch_id bigint", "order_id", buckets)
+        add_batch = partial(self._add_batch, _indexed_headers(orders, buckets), seen)
+        return self._for_each_batch(lines, "daily_revenue_mart", add_batch)
 
     def mart(self) -> DataFrame:
         """The daily mart of all lines so far."""
         return lake.read_if_present(self.spark, self._mart_path, as_ddl(DAILY_REVENUE_COLUMNS)).orderBy("order_day")
 
-    def _add_batch(self, orders: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        amounts = self._order_log.write(order_amounts(batch), batch_id)
-        thinned = bloom_filter(amounts, "order_id")
-        earlier = thinned(self._order_log.read(without=batch_id)).join(amounts, "order_id", "left_semi")
-        counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
-        sales = splittable_join(sale_headers(thinned(orders)), amounts.join(counted, "order_id", "left"), "order_id")
-        additions = with_order_day(sales).groupBy("order_day").agg(
-            F.expr("count(DISTINCT IF(is_counted, NULL, order_id)) AS num_orders"),
-            F.sum("amount").alias("amount"),
-            F.sum("priced_lines").alias("priced_lines"),
-        )
+    def _add_batch(self, headers: KeyIndex, seen: KeyIndex, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            amounts = materialize(order_amounts(batch))
+            earlier = seen.candidates_for(amounts).where(F.col("batch_id") < batch_id)
+            counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
+            sales = headers.candidates_for(amounts).join(amounts.join(counted, "order_id", "left"), "order_id")
+            additions = sales.groupBy("order_day").agg(
+                F.count_if(F.col("is_counted").isNull()).alias("num_orders"),
+                F.sum(times_count(F.col("amount"), F.col("copies"))).alias("amount"),
+                F.expr("sum(priced_lines * copies) AS priced_lines"),
+            )
+            arrivals = amounts.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            writes = {"mart": partial(self._publish, additions, batch_id), "seen": partial(seen.add, arrivals)}
+            run_together(self.spark, writes)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            compact(seen.dataset)
+
+    def _publish(self, additions: DataFrame, batch_id: int) -> None:
         previous = self._day_totals.read_batch(batch_id - 1).select(*additions.columns)
         totals = self._day_totals.write(add_up_days(previous.unionByName(additions)), batch_id)
-        lake.save(totals.select(*DAILY_REVENUE_COLUMNS), self._mart_path)
+        lake.publish(totals.select(*DAILY_REVENUE_COLUMNS), self._mart_path)
 
 
 class WeeklyLeaderboard(StreamingJob):
@@ -70,27 +92,37 @@ class WeeklyLeaderboard(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        schema = f"week_start date, product_id string, units_sold bigint, amount {EXACT_TOTAL}"
-        self._sales_log = BatchLog(spark, f"{home}/product_amounts", schema)
+        self._totals = lake.PartitionedDataset(spark, f"{home}/product_totals", "week_start", "date")
         self._board = lake.PartitionedDataset(spark, f"{home}/leaderboard", "week_start", "date")
 
     def start(self, lines: DataFrame, orders: DataFrame, dim_product: DataFrame, top_n: int = 10) -> StreamingQuery:
         """Follow a stream of raw lines, and store the ``top_n`` products per week after each batch."""
-        return self._for_each_batch(lines, "leaderboard", partial(self._add_batch, orders, dim_product, top_n))
+        headers, catalog = _indexed_headers(orders, buckets_for(orders)), materialize(dim_product.select("product_id"))
+        return self._for_each_batch(lines, "leaderboard", partial(self._add_batch, headers, catalog, top_n))
 
     def leaderboard(self) -> DataFrame:
         """The best products of each week by all lines so far."""
         stored = lake.read_if_present(self.spark, self._board.path, as_ddl(LEADERBOARD_COLUMNS))
         return stored.select(*LEADERBOARD_COLUMNS)
 
-    def _add_batch(self, orders: DataFrame, catalog: DataFrame, top_n: int, batch: DataFrame, batch_id: int) -> None:
-        their_orders = orders.transform(bloom_filter(batch, "order_id", min_keys=0))
-        sales = scaled_sales(their_orders, batch, [week_start("order_day").alias("week_start")])
-        weekly = product_totals(sales.where("week_start IS NOT NULL"), ["week_start"])
-        weeks = self._board.partitions_of(self._sales_log.write(weekly, batch_id))
-
-        logged = self._sales_log.read().where(F.col("week_start").isin(weeks))
-        totals = product_totals(logged.withColumnRenamed("units_sold", "quantity"), ["week_start"])
-        listed = totals.join(catalog, "product_id", "left_semi")
-        best = top_per_group(listed, ["week_start"], best_sellers_first(), top_n)
-        self._board.upsert_partitions(best.withColumn("revenue", F.col("amount").cast("double")).drop("amount"))
+    def _add_batch(self, headers: KeyIndex, catalog: DataFrame, top_n: int, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            lines = materialize(batch.select("order_id", "product_id", "quantity", "unit_price"))
+            sales = scale_lines(lines, headers.candidates_for(lines).where("order_day IS NOT NULL"))
+            weekly = product_totals(sales, [week_start("order_day").alias("week_start")])
+            additions = materialize(weekly.join(catalog, "product_id", "left_semi"))
+            if not (weeks := self._totals.partitions_of(additions)):
+                return
+            self._fold(additions, weeks, batch_id)
+        best = top_per_group(self._totals.read(weeks), ["week_start"], best_sellers_first(), top_n)
+        best = best.withColumn("revenue", F.col("amount").cast("double"))
+        self._board.upsert_partitions(best.select(*LEADERBOARD_COLUMNS))
+
+    def _fold(self, additions: DataFrame, weeks: list, batch_id: int) -> None:
+        """Add a batch to the stored totals of its weeks, unless they hold it already."""
+        self._totals.finish_writes()
+        if self._totals.latest_mark("batch") == (mark := f"{batch_id:012d}"):
+            return
+        parts = additions.unionByName(self._totals.read(weeks)) if self._totals.has_partitions() else additions
+        totals = product_totals(parts.withColumnRenamed("units_sold", "quantity"), ["week_start"])
+        self._totals.rewrite(totals, batch=mark)

@@ -7,7 +7,7 @@ deliveries that are near enough in date. That is a batch join, in which Spark ca
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,15 +17,7 @@ from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.facts import FACT_COLUMNS, orders_in_status, with_line_total, with_order_time
 from ordermart.schemas import as_ddl
 from ordermart.sources.tables import table_schema
-from ordermart.streaming.runtime import BatchLog, StreamingJob
-
-
-def _delivered_near(rows: DataFrame, days_before: int, days_after: int) -> Column:
-    """A filter for the deliveries around those of ``rows``. It is literal, so Parquet can skip other files."""
-    first, last = rows.agg(F.min("extract_date"), F.max("extract_date")).first()
-    if first is None:
-        return F.lit(False)
-    return F.col("extract_date").between(F.date_sub(F.lit(first), days_before), F.date_add(F.lit(last), days_after))
+from ordermart.streaming.runtime import BatchLog, DeliveryLog, StreamingJob
 
 
 class FactStream(StreamingJob):
@@ -34,7 +26,7 @@ class FactStream(StreamingJob):
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
         either_side = f"side string, {table_schema('raw_order_items')}, customer_id string, order_date timestamp"
-        self._deliveries = BatchLog(spark, f"{home}/deliveries", either_side)
+        self._deliveries = DeliveryLog(spark, f"{home}/deliveries", either_side)
         self._fact = BatchLog(spark, f"{home}/fact_orders", as_ddl(FACT_COLUMNS))
 
     def start(self, orders: DataFrame, lines: DataFrame, max_days_apart: int = 30) -> StreamingQuery:
@@ -57,7 +49,7 @@ class FactStream(StreamingJob):
 
         new = self._deliveries.write(batch, batch_id)
         heavy = find_heavy_keys("order_id", new.where("side = 'line'"), new.where("side = 'header'"))
-        near = self._deliveries.read(without=batch_id).where(_delivered_near(new, max_days_apart, max_days_apart))
+        near = self._deliveries.read_near(new, max_days_apart, max_days_apart, without=batch_id)
         old = near.transform(bloom_filter(new, "order_id"))
         self._fact.write(with_line_total(union_all([pairs(new, old.union(new)), pairs(old, new)])), batch_id)
 
@@ -72,9 +64,9 @@ class MissingLineAlerts(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        self._deliveries = BatchLog(spark, f"{home}/deliveries", "side string, order_id string, extract_date date")
+        self._deliveries = DeliveryLog(spark, f"{home}/deliveries", "side string, order_id string, extract_date date")
         self._unmatched = BatchLog(spark, f"{home}/unmatched", f"{self._ALERT}, is_overdue boolean")
-        self._alerts = BatchLog(spark, f"{home}/alerts", self._ALERT)
+        self._alerts = DeliveryLog(spark, f"{home}/alerts", self._ALERT)
 
     def start(
         self, orders: DataFrame, lines: DataFrame, grace_days: int = 2, early_days: int = 30, disorder_days: int = 0
@@ -90,7 +82,7 @@ class MissingLineAlerts(StreamingJob):
                 "order_id", "extract_date", F.date_add("extract_date", grace_days).alias("due_date")
             )
             waiting = headers.union(self._waiting_after(batch_id - 1))
-            near = self._deliveries.read().where(_delivered_near(waiting, early_days, grace_days))
+            near = self._deliveries.read_near(waiting, early_days, grace_days)
             near_lines = near.where("side = 'line'").selectExpr("order_id", "extract_date AS line_date")
             in_time = F.col("line_date").between(F.date_sub("extract_date", early_days), F.col("due_date"))
             unmatched = splittable_join(waiting, near_lines, "order_id", "left_anti", in_time).distinct()
@@ -117,5 +109,5 @@ class MissingLineAlerts(StreamingJob):
         return self._unmatched.read_batch(batch_id).where("NOT is_overdue").drop("is_overdue")
 
     def _raise(self, alerts: DataFrame, batch_id: int) -> None:
-        raised = self._alerts.read(without=batch_id)
+        raised = self._alerts.read_near(alerts, 0, 0, without=batch_id)
         self._alerts.write(alerts.join(raised, ["order_id", "extract_date"], "left_anti"), batch_id)

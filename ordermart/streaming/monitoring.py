@@ -15,7 +15,7 @@ from ordermart.schemas import CANCELLED, COMPLETED, as_ddl
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.sources import lake
 from ordermart.sources.tables import table_schema
-from ordermart.streaming.runtime import BatchLog, StreamingJob, with_delivery_clock
+from ordermart.streaming.runtime import BatchLog, StreamingJob
 
 
 class OrderRateWindows(StreamingJob):
@@ -25,46 +25,37 @@ class OrderRateWindows(StreamingJob):
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        columns = {"window_start": "timestamp", "delivered_at": "timestamp"} | dict.fromkeys(self._COUNTS, "bigint")
+        columns = {"window_start": "timestamp"} | dict.fromkeys(self._COUNTS, "bigint")
         self._count_log = BatchLog(spark, f"{home}/window_counts", as_ddl(columns))
 
     def start(
-        self,
-        orders: DataFrame,
-        length: str = "1 hour",
-        slide: str = "15 minutes",
-        max_lag_days: int = 3,
-        disorder_days: int = 2,
+        self, orders: DataFrame, length: str = "1 hour", slide: str = "15 minutes", max_lag_days: int = 3
     ) -> list[StreamingQuery]:
         """Start the counting query and the one that writes the side output.
 
-        Windows are counted per delivery, so their state expires with the delivery's watermark. Counts are
-        written whenever they change, so the newest windows show without waiting for that.
+        Each batch is counted on its own and the counts add up. That needs no state and no watermark, so
+        deliveries may come in any order.
         """
-        timed = orders.withColumn("ordered_at", instant_of(orders, "order_date"))
-        lag = F.datediff("extract_date", utc_day("ordered_at"))
-        judged = timed.withColumn("reason", F.when(lag.isNull(), "undated").when(lag > max_lag_days, "late"))
-        counts = (
-            with_delivery_clock(judged.where("reason IS NULL"), "delivered_at", disorder_days)
-            .groupBy(F.window("ordered_at", length, slide), "delivered_at")
-            .agg(
+
+        def count_batch(batch: DataFrame, batch_id: int) -> None:
+            counts = batch.groupBy(F.window("ordered_at", length, slide)).agg(
                 F.count("*").alias("order_rows"),
                 F.count_if(F.col("order_status") == COMPLETED).alias("completed_rows"),
                 F.count_if(F.col("order_status") == CANCELLED).alias("cancelled_rows"),
             )
-            .withColumn("window_start", F.col("window.start"))
-        )
+            self._count_log.write(counts.withColumn("window_start", F.col("window.start")), batch_id)
+
+        timed = orders.withColumn("ordered_at", instant_of(orders, "order_date"))
+        lag = F.datediff("extract_date", utc_day("ordered_at"))
+        judged = timed.withColumn("reason", F.when(lag.isNull(), "undated").when(lag > max_lag_days, "late"))
         return [
-            self._for_each_batch(counts, "window_counts", self._count_log.write),
+            self._for_each_batch(judged.where("reason IS NULL"), "window_counts", count_batch),
             self._append_to(judged.where("reason IS NOT NULL").drop("ordered_at"), "set_aside"),
         ]
 
     def windows(self) -> DataFrame:
         """The counts of every window that has a row, the open ones included."""
-        by_delivery = self._count_log.read().groupBy("window_start", "delivered_at")
-        # The counts of a window and delivery only grow, so the greatest are the latest.
-        latest = by_delivery.agg(*(F.max(name).alias(name) for name in self._COUNTS))
-        return latest.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+        return self._count_log.read().groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def set_aside(self) -> DataFrame:
         """The raw rows that were not counted, with the ``reason``: late or undated."""

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermart import files
-from ordermart.functions.dates import SECONDS_PER_DAY
+from ordermart.schemas import no_rows
 from ordermart.session import default_settings
 from ordermart.sources import lake
 from ordermart.sources.tables import table_schema
@@ -38,18 +38,6 @@ def read_table_stream(
     return reader.parquet(landing_dir, recursiveFileLookup=True)
 
 
-def with_delivery_clock(rows: DataFrame, name: str, disorder_days: int) -> DataFrame:
-    """Add ``extract_date`` as the event time ``name``; deliveries may trail the newest by ``disorder_days``.
-
-    The delivery stamp is a safer clock than ``order_date``, where one wrong year would expire all state.
-    """
-    return rows.withColumn(name, _midnight("extract_date")).withWatermark(name, f"{disorder_days} days 1 second")
-
-
-def _midnight(day: str) -> Column:
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
-
-
 class StreamingJob:
     """A job whose checkpoints and outputs lie in the folder ``home``; starting it there again resumes it.
 
@@ -103,3 +91,31 @@ class BatchLog:
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch_id={batch_id}"
+
+
+class DeliveryLog(BatchLog):
+    """A ``BatchLog`` of rows with an ``extract_date`` that notes each batch's dates, and opens only those in reach."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return a scan of them."""
+        written = super().write(rows, batch_id)
+        if span := _day_span(written):
+            files.touch(self._spark, f"{self._path}/_spans/{batch_id}_{span[0]}_{span[1]}")
+        return written
+
+    def read_near(self, rows: DataFrame, days_before: int, days_after: int, without: int | None = None) -> DataFrame:
+        """The logged rows that were delivered around the same days as ``rows``, optionally ``without`` a batch."""
+        if not (span := _day_span(rows)):
+            return no_rows(self._spark, self._schema)
+        earliest, latest = span[0] - days_before, span[1] + days_after
+        spans = [map(int, name.split("_")) for name in files.child_names(self._spark, f"{self._path}/_spans")]
+        near = {batch for batch, first, last in spans if first <= latest and earliest <= last} - {without}
+        if not near:
+            return no_rows(self._spark, self._schema)
+        logged = self._spark.read.schema(self._schema).parquet(*map(self._folder, near))
+        return logged.where(F.unix_date("extract_date").between(earliest, latest))
+
+
+def _day_span(rows: DataFrame) -> tuple[int, int] | None:
+    first, last = rows.agg(F.unix_date(F.min("extract_date")), F.unix_date(F.max("extract_date"))).first()
+    return None if first is None else (first, last)

@@ -13,7 +13,8 @@ from ordermart.streaming.launch import launch
 from ordermart.streaming.marts import DailyRevenueStream, WeeklyLeaderboard
 from ordermart.streaming.matching import FactStream, MissingLineAlerts
 from ordermart.streaming.monitoring import OrderRateWindows, OrderSessions
-from tests.builders import arrow_table, day, line, order
+from ordermart.streaming.runtime import DeliveryLog
+from tests.builders import arrow_table, day, frame, line, order
 from tests.comparison import assert_rows, rows_of
 
 
@@ -142,6 +143,21 @@ def test_windows_count_timely_rows_and_set_the_others_aside(spark, shop):
     assert_rows(job.set_aside().select("order_id", "reason"), [("undated", "undated"), ("late", "late")])
 
 
+def test_windows_count_a_delivery_that_trails_far_behind(spark, shop):
+    for delivered in (10, 11, 3):
+        shop.run("order-rate", raw_orders=[order("o1", delivered - 1)])
+    assert sum(rows for _, rows, *_ in rows_of(OrderRateWindows(spark, shop.home).windows())) == 3 * 4
+
+
+def test_a_delivery_log_opens_only_the_batches_in_reach(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path), "extract_date date")
+    for batch_id, number in enumerate((1, 50, 60, 100)):
+        log.write(frame(spark, "extract_date date", [(day(number),)]), batch_id)
+    near = log.read_near(log.read_batch(2), days_before=30, days_after=30, without=2)
+    assert rows_of(near) == [(day(50),)]
+    assert all("batch_id=1" in path for path in near.inputFiles())
+
+
 def test_a_late_order_joins_two_sessions(spark, shop):
     clocks = ["08:00:00", "10:00:00", "11:00:00", "11:30:01"]
     shop.run("sessions", raw_orders=[order(clock, at=clock) for clock in clocks] + [order("guest", customer=None)])
