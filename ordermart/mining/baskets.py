@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.communities import find_communities
-from ordermart.operators.cooccurrence import Baskets, frequent_itemsets, frequent_pairs, gather_baskets
+from ordermart.operators.cooccurrence import Baskets, anchored_pairs, frequent_itemsets, frequent_pairs, gather_baskets
 from ordermart.operators.graphs import page_rank
 from ordermart.operators.joins import splittable_join
 from ordermart.plans.facts import orders_in_status
@@ -19,7 +19,11 @@ def order_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
 
 def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "pair_orders")
+    return _with_affinity(frequent_pairs(baskets, min_orders), baskets)
+
+
+def _with_affinity(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    pairs = pairs.toDF("product_a", "product_b", "pair_orders")
     item_counts = baskets.members().groupBy("item").count()
     for side in ("a", "b"):
         pairs = splittable_join(pairs, item_counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
@@ -53,11 +57,12 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
 
     Products are linked if they share ``min_orders`` baskets, ``min_lift`` times as many as chance would
     give; without the lift, a best seller would pull all others into its group. A product without such a
-    link joins the community that most often leads its baskets, or else stays alone.
+    link joins the community that most often leads its baskets, or else stays alone. A wholesale basket links its
+    products through a few of them (``anchored_pairs``), so the work is linear in the order lines.
 
     ``community_id`` is the id of the community's product with the most baskets.
     """
-    links = pair_affinity(baskets, min_orders).where(F.col("lift") >= min_lift)
+    links = _with_affinity(anchored_pairs(baskets, min_orders), baskets).where(F.col("lift") >= min_lift)
     core = find_communities(links.selectExpr("product_a AS source", "product_b AS target", "pair_orders AS weight"))
     placed = materialize(splittable_join(baskets.members(), core.toDF("item", "community"), "item", "left"))
 

@@ -11,13 +11,11 @@ from ordermart.models.evaluation import Evaluated
 from ordermart.scratch import materialize
 
 
-def forecast_demand(
-    sales: DataFrame, dim_product: DataFrame, horizon_days: int = 14, history_weeks: int = 12
-) -> Evaluated:
+def forecast_demand(sales: DataFrame, dim_product: DataFrame, horizon_days: int = 14) -> Evaluated:
     """Hold out the last ``horizon_days`` and forecast each category's units on each of them.
 
-    A day's forecast is the mean of the middle half of the same weekdays in the weeks before. That follows
-    the weekly rhythm and ignores single sales and outages. The baseline is the category's mean per day.
+    A day's forecast is the mean of the middle half of all earlier trading days with its weekday. That follows
+    the weekly rhythm and ignores single sales and outages. The baseline is the category's mean per calendar day.
     """
     product_days = product_totals(sales.where("order_day IS NOT NULL"), ["order_day"])
     daily = materialize(
@@ -28,19 +26,20 @@ def forecast_demand(
     first_day, last_day = (day or date.today() for day in daily.agg(F.min("order_day"), F.max("order_day")).first())
     today = last_day - timedelta(horizon_days)
     known_days = max((today - first_day).days + 1, 1)
-    usable_days = min(known_days, 7 * history_weeks)
 
     # Days are counted from today, so the held-out ones are positive. A category's map has an entry per day.
+    daily = daily.withColumn("day", F.datediff("order_day", F.lit(today)))
+    trading_days = daily.where("day <= 0").agg(F.collect_set("day")).scalar()
     series = (
-        daily.withColumn("day", F.datediff("order_day", F.lit(today)))
-        .groupBy("category")
+        daily.groupBy("category")
         .agg(
             F.expr("map_from_entries(collect_list(struct(day, units))) AS units_on"),
             F.expr(f"sum(units) FILTER (WHERE day <= 0) / {known_days} AS baseline"),
         )
         .where("baseline IS NOT NULL")
+        .withColumn("trading_days", trading_days)
     )
-    same_weekdays = f"filter(sequence(1 - {usable_days}, 0), past -> pmod(day - past, 7) = 0)"
+    same_weekdays = "filter(trading_days, past -> pmod(day - past, 7) = 0)"
     forecasts = (
         series.withColumn("day", F.expr(f"explode(sequence(1, {horizon_days}))"))
         .withColumn("history", F.expr(f"sort_array(transform({same_weekdays}, past -> coalesce(units_on[past], 0)))"))

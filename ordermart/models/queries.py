@@ -13,7 +13,8 @@ from ordermart.plans.star import StarSchema
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommend_products(StarSchema(spark, data_dir).line_sales).reported("Recommendations")
+    sales = StarSchema(spark, data_dir).scaled_sales("customer_id", "order_day")
+    return recommend_products(sales, weight="copies").reported("Recommendations")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

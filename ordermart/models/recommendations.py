@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.evaluation import Evaluated, last_training_day
-from ordermart.operators.cooccurrence import frequent_pairs, gather_baskets
+from ordermart.operators.cooccurrence import anchored_pairs, gather_baskets
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.graphs import both_ways
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
@@ -20,18 +20,25 @@ _PRODUCTS_PER_PIECE = 1024
 
 
 def recommend_products(
-    sales: DataFrame, top_n: int = 10, held_out_days: int = 21, min_orders: int = 2, min_confidence: float = 0.02
+    sales: DataFrame,
+    top_n: int = 10,
+    held_out_days: int = 21,
+    min_orders: int = 2,
+    min_confidence: float = 0.02,
+    weight: str | None = None,
 ) -> Evaluated:
     """Suggest ``top_n`` new products to each customer who bought before the last ``held_out_days``.
 
     Each product that a customer bought votes for those that its baskets tend to hold, with the rule's
     confidence. Popularity is added, and alone fills the list where rules are lacking. No customer is ever
     scored against the whole catalogue. A hit is a suggestion that was bought in the held-out days.
+    ``weight`` names a column with the number of sales lines that each row stands for.
     """
-    bought = materialize(sales.select("customer_id", "order_id", "product_id", "order_day").dropna())
+    lines = (F.col(weight) if weight else F.lit(1)).alias("lines")
+    bought = materialize(sales.select("customer_id", "order_id", "product_id", "order_day", lines).dropna())
     is_training = F.col("order_day") <= last_training_day(bought, held_out_days)
     training = bought.where(is_training)
-    history = materialize(training.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
+    history = materialize(training.groupBy("customer_id", "product_id").agg(F.sum("lines").alias("purchases")))
 
     # The many votes are cast in numbers, which are far cheaper to shuffle and group than ids.
     customers, products = _numbered_customers(history), _products_by_popularity(history)
@@ -76,7 +83,7 @@ def _products_by_popularity(history: DataFrame) -> DataFrame:
 def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
     contents = splittable_join(training, products, "product_id").selectExpr("order_id AS basket", "product AS item")
     baskets = gather_baskets(materialize(contents))
-    pairs = both_ways(frequent_pairs(baskets, min_orders).toDF("source", "target", "support"))
+    pairs = both_ways(anchored_pairs(baskets, min_orders).toDF("source", "target", "support"))
     basket_counts = baskets.members().groupBy(F.col("item").alias("source")).count()
     rules = splittable_join(pairs, basket_counts, "source").selectExpr(
         "source AS product", "target AS suggestion", f"support / (count + {_SHRINKAGE}) AS confidence"

@@ -1,27 +1,36 @@
 """Dividing a weighted graph into densely linked communities."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.graphs import both_ways
 from ordermart.operators.joins import splittable_join
-from ordermart.scratch import materialize
+from ordermart.scratch import materialize, scratch_scope, session_folder
 
 _SEEDING_SWEEPS = 2
 _RESTING_ONE_IN = 5
 
 
-def find_communities(edges: DataFrame, sweeps: int = 6, merge_share: float = 0.15) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.001, merge_share: float = 0.15) -> DataFrame:
     """A ``community`` label for each ``node`` of undirected edges (``source``, ``target``, ``weight``).
 
     In each sweep nodes move to the neighbouring community that raises modularity most, as in the first
     phase of the Louvain method. Neighbours that move at once could swap places for ever. So at first nodes
-    only follow stronger ones, and afterwards a changing fifth of them rests.
+    only follow stronger ones, and afterwards a changing fifth of them rests. Sweeps go on until one raises
+    modularity by less than ``min_gain``.
 
     Finally a community joins a larger one that gets at least ``merge_share`` of its weight. Merging by
     modularity instead would lump ever more unrelated groups together as the graph grows.
     """
-    links = both_ways(materialize(edges))
+    result = f"{session_folder(edges.sparkSession)}/communities"
+    with scratch_scope(edges.sparkSession):
+        links = both_ways(materialize(edges))
+        return materialize(_merge_fragments(links, _settled_labels(links, min_gain), merge_share), result)
+
+
+def _settled_labels(links: DataFrame, min_gain: float) -> DataFrame:
     nodes = materialize(links.groupBy("source").agg(F.sum("weight").alias("strength")))
     graph_strength = nodes.agg(F.sum("strength")).first()[0] or 1
     # A weightless link to itself puts each node's own community on its ballot.
@@ -31,13 +40,20 @@ def find_communities(edges: DataFrame, sweeps: int = 6, merge_share: float = 0.1
     )
 
     labels = nodes.selectExpr("source AS node", "strength", "source AS community")
-    for sweep in range(sweeps):
-        if sweep < _SEEDING_SWEEPS:
-            heard = "target_strength > strength OR (target_strength = strength AND target <= source)"
-        else:
-            heard = f"source = target OR pmod(xxhash64(source, {sweep}), {_RESTING_ONE_IN}) > 0"
-        labels = materialize(_best_moves(ballots.where(heard), labels, graph_strength))
-    return _merge_fragments(links, labels, merge_share)
+    best, best_modularity = labels, -1.0
+    for sweep in count():
+        follows_stronger = "target_strength > strength OR (target_strength = strength AND target <= source)"
+        heard = ballots.where(follows_stronger) if sweep < _SEEDING_SWEEPS else ballots
+        rests = F.lit(sweep >= _SEEDING_SWEEPS) & (F.pmod(F.xxhash64("node", F.lit(sweep)), _RESTING_ONE_IN) == 0)
+        moves = _best_moves(heard, labels, graph_strength)
+        moved = materialize(moves.withColumn("community", F.when(rests, F.col("home")).otherwise(F.col("community"))))
+        if sweep >= _SEEDING_SWEEPS:
+            # What the nodes gain from their present homes adds up to the modularity before this sweep.
+            modularity = (moved.agg(F.sum("home_gain")).first()[0] or 0) / graph_strength
+            if modularity < best_modularity + min_gain:
+                return labels if modularity > best_modularity else best
+            best, best_modularity = labels, modularity
+        labels = moved
 
 
 def _with_community_strength(labels: DataFrame) -> DataFrame:
@@ -54,7 +70,9 @@ def _best_moves(ballots: DataFrame, labels: DataFrame, graph_strength: float) ->
     )
     gain = f"pull - strength / {graph_strength} * (community_strength - IF(is_home, strength, 0))"
     best = F.expr(f"max(struct({gain}, is_home, community)).community AS community")
-    return pulls.groupBy(F.col("source").alias("node"), "strength").agg(best)
+    home = F.expr("max(community) FILTER (WHERE is_home) AS home")
+    home_gain = F.expr(f"max({gain}) FILTER (WHERE is_home) AS home_gain")
+    return pulls.groupBy(F.col("source").alias("node"), "strength").agg(best, home, home_gain)
 
 
 def _merge_fragments(links: DataFrame, labels: DataFrame, merge_share: float) -> DataFrame:

@@ -53,6 +53,24 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     return _PairSearch(baskets, min_baskets).frequent_pairs()
 
 
+def anchored_pairs(baskets: Baskets, min_baskets: int, anchors: int = 8) -> DataFrame:
+    """Like ``frequent_pairs``, but each basket links its items only through its first few, in an order of hashes.
+
+    Every item of every basket is linked, and the work is linear in their number. A basket with no more than one
+    item beyond its ``anchors`` links all its pairs; larger baskets with much the same items share their anchors.
+    """
+    lots = f"slice(sort_array(transform(items, item -> struct(xxhash64(item), item AS item))), 1, {anchors})"
+    small = baskets.small.withColumn("anchors", F.expr(lots)["item"]).selectExpr("anchors", "explode(items) AS item")
+    leading = top_per_group(baskets.large, ["basket"], [F.xxhash64("item"), "item"], anchors)
+    leading = leading.groupBy("basket").agg(F.collect_list("item").alias("anchors"))
+    large = splittable_join(baskets.large, leading, "basket")
+    links = small.union(large.select("anchors", "item")).withColumn("anchor", F.explode("anchors"))
+    pairs = links.where("anchor < item OR NOT array_contains(anchors, item)").groupBy(
+        F.least("item", "anchor").alias("item_a"), F.greatest("item", "anchor").alias("item_b")
+    )
+    return pairs.agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
+
+
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     """All sets of two or more ``items`` (sorted) that at least ``min_baskets`` baskets contain, with ``support``.
 
@@ -65,11 +83,11 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     found = [pairs.select(F.array(*_PAIR).alias("items"), "support")]
     live = splittable_join(search.occurrences(pairs), _rooted(pairs), _PAIR)
     while True:
-        stems = materialize(live.select("basket", "prefix", "item"))
+        stems = materialize(live.select(F.struct("basket", "prefix").alias("stem"), "item"))
         grown = (
-            splittable_join(stems, stems.withColumnRenamed("item", "next_item"), ["basket", "prefix"])
+            tiled_join(stems, stems.withColumnRenamed("item", "next_item"), "stem")
             .where("item < next_item")
-            .selectExpr("basket", "array_append(prefix, item) AS prefix", "next_item AS item")
+            .selectExpr("stem.basket", "array_append(stem.prefix, item) AS prefix", "next_item AS item")
         )
         counted = grown.groupBy("prefix", "item").agg(F.count("*").alias("support"))
         sets = materialize(counted.where(F.col("support") >= min_baskets))

@@ -9,7 +9,7 @@ import pytest
 from ordermart.mining import queries
 from ordermart.mining.baskets import order_baskets, product_groups
 from ordermart.mining.duplicates import double_listings
-from ordermart.operators.cooccurrence import frequent_itemsets, frequent_pairs, gather_baskets
+from ordermart.operators.cooccurrence import anchored_pairs, frequent_itemsets, frequent_pairs, gather_baskets
 from ordermart.operators.graphs import connected_components, page_rank
 from ordermart.operators.similarity import similar_pairs
 from tests.builders import frame, line, order
@@ -116,6 +116,21 @@ def test_communities_recover_planted_groups_despite_a_best_seller(spark):
     assert groups_of(labelled) == {*map(frozenset, shelves), frozenset({"alone"})}
 
 
+def test_small_baskets_link_all_their_pairs_and_any_basket_links_alike_however_it_is_stored(spark):
+    draw = random.Random(9)
+    contents = frame(spark, "basket int, item int", [(n, item) for n in range(40) for item in draw.sample(range(9), 5)])
+    baskets = gather_baskets(contents)
+    assert_rows(anchored_pairs(baskets, 2, anchors=4), frequent_pairs(baskets, 2))
+    assert_rows(anchored_pairs(gather_baskets(contents, large_basket=1), 2, anchors=2), anchored_pairs(baskets, 2, 2))
+
+
+def test_two_huge_baskets_form_one_community_without_listing_their_pairs(spark):
+    huge = spark.range(200_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    single = spark.range(2, 12).selectExpr("id AS basket", "-id AS item")
+    sizes = product_groups(gather_baskets(huge.union(single))).groupBy("community_size").count()
+    assert_rows(sizes, [(100_000, 100_000), (1, 10)])
+
+
 def test_every_product_sold_is_in_one_community_named_after_a_member(spark, awkward_dir):
     found = rows_of(queries.product_communities(spark, awkward_dir))
     sold = ask(awkward_dir, "SELECT product_id, count(*) FROM basket_items GROUP BY ALL")

@@ -57,6 +57,13 @@ def test_recommendations_run_short_only_when_the_products_do(spark):
     assert_rows(result.predictions.drop("score"), [("one", 1, "b"), ("one", 2, "c"), ("two", 1, "c")])
 
 
+def test_two_huge_baskets_give_recommendations_without_listing_their_pairs(spark):
+    columns = "'wholesaler'", "string(id % 2)", "string(id DIV 2)", "DATE '2026-01-01'", "1", "1"
+    others = frame(spark, SALES, [("c1", "o1", "7", day(1), 1, 1), ("c1", "o2", "8", day(30), 1, 1)])
+    suggestions = recommend_products(others.union(spark.range(200_000).selectExpr(*columns))).predictions
+    assert rows_of(suggestions.groupBy("customer_id").count()) == [("c1", 10)]
+
+
 def test_segments_are_tight_and_numbered_by_spending(spark, medium_dir):
     buyers = np.array([row[1:] for row in rows_of(queries.customer_segments(spark, medium_dir))])
     points, segments = np.log1p(buyers[:, :3]), buyers[:, 3].astype(int)
@@ -133,6 +140,13 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     assert error < result.metrics["baseline_absolute_error"]
 
 
+def test_the_forecast_learns_from_all_earlier_weeks(spark):
+    units = {n: 10 if n <= 7 * 21 else 50 for n in range(1, 7 * 30 + 1)}
+    sales = frame(spark, SALES, [("c1", "o1", "p1", day(n), quantity, 1) for n, quantity in units.items()])
+    forecast = forecast_demand(sales, frame(spark, PRODUCTS, [("p1", "Lamp", "Home", 1.0)])).predictions
+    assert rows_of(forecast.select("forecast_units").distinct()) == [(10.0,)]
+
+
 def test_the_forecast_follows_weekdays_and_ignores_a_sale_and_the_held_out_days(spark):
     units = {n: 1 + n % 7 for n in range(1, 57)} | {20: 500} | dict.fromkeys(range(58, 71), 99)
     sales = frame(spark, SALES, [("c1", "o1", "p1", day(n), quantity, 1) for n, quantity in units.items()])
