@@ -23,10 +23,15 @@ def line_amount(price: str = "unit_price") -> Column:
 
     Spark casts a double to a decimal by way of its text. An everyday price gets there twice as fast as a
     whole number of its smallest units, which a double holds exactly.
+
+    Prices count to eight decimal places. One of 10^16 or more fails the job rather than drop out of revenue;
+    infinity and NaN are no prices.
     """
     number = f"try_cast({price} AS double)"
     from_units = f"CAST(CAST(rint({number} * 1e8) AS bigint) AS decimal(16,0)) * 0.00000001"
-    exact_price = f"IF(abs({number}) < 1e7, CAST({from_units} AS {EXACT_PRICE}), try_cast({price} AS {EXACT_PRICE}))"
+    refusal = f"raise_error(concat('The price ', {price}, ' is too large to be summed exactly'))"
+    from_text = f"coalesce(try_cast({price} AS {EXACT_PRICE}), IF(abs({number}) < double('inf'), {refusal}, NULL))"
+    exact_price = f"IF(abs({number}) < 1e7, CAST({from_units} AS {EXACT_PRICE}), {from_text})"
     return F.expr(f"quantity * {exact_price}")
 
 

@@ -123,13 +123,11 @@ def active_customers(orders: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> Da
     edges = periods.withColumn("span", F.explode(F.lit(list(names)))).selectExpr(
         "span", "stack(2, order_day, count, least(date_add(order_day, span), next_day), -count) AS (order_day, step)"
     )
-    steps = edges.groupBy("order_day").agg(
-        F.expr("count_if(step > 0) AS starts"),
-        *(F.expr(f"sum(IF(span = {span}, step, 0)) AS {name}") for span, name in names.items()),
+    last_day = periods.agg(F.max("order_day")).scalar()
+    steps = edges.where(F.col("order_day") <= last_day).groupBy("order_day").agg(
+        *(F.expr(f"sum(IF(span = {span}, step, 0)) AS {name}") for span, name in names.items())
     )
-    levels = fill_gaps(steps, ["starts", *names.values()]).select(
+    return fill_gaps(steps, list(names.values())).select(
         "order_day",
-        F.sum("starts").over(by_day().rowsBetween(0, Window.unboundedFollowing)).alias("starts_ahead"),
         *(F.sum(name).over(by_day().rowsBetween(Window.unboundedPreceding, 0)).alias(name) for name in names.values()),
     )
-    return levels.where("starts_ahead > 0").drop("starts_ahead")

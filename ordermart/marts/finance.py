@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_start, utc_day
-from ordermart.functions.money import times_count
+from ordermart.functions.money import EXACT_TOTAL, times_count
 from ordermart.marts.products import product_totals
 from ordermart.operators.as_of import as_of_join
 from ordermart.operators.changes import as_opening_changes, is_present
@@ -15,37 +15,58 @@ from ordermart.scratch import materialize
 
 
 def price_volume_bridge(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Explain each category's change in revenue from the month before by four effects that add up to it exactly.
+    """Explain each category's change in revenue from the month before by five effects that add up to it exactly.
 
     A product sold in both months has a ``volume_effect``, its change in units at its old mean price cut off at
     cents, and a ``price_effect``, the rest of its change. Others count under ``new_products`` or
-    ``lost_products``. Only sales lines with positive quantities and prices count.
+    ``lost_products``. Lines without a product or without a positive quantity and price are ``adjustments``.
+
+    Revenue is that of all dated sales lines, as in the cube; products outside the catalogue have no category.
+    ``is_complete`` is false unless sales span the whole of the month and of the one before it.
     """
-    sound = sales.where("order_day IS NOT NULL AND product_id IS NOT NULL AND quantity > 0 AND amount > 0")
-    monthly = materialize(product_totals(sound, [month_start("order_day").alias("order_month")]))
-    first_month, last_month = monthly.agg(F.min("order_month"), F.max("order_month")).first()
+    is_sound = F.expr("product_id IS NOT NULL AND quantity > 0 AND amount > 0").eqNullSafe(True)
+    parted = sales.where("order_day IS NOT NULL").select(
+        "order_day",
+        "product_id",
+        *(F.when(is_sound, F.col(name)).alias(name) for name in ("quantity", "amount")),
+        F.when(~is_sound, F.col("amount")).alias("other"),
+    )
+    extras = [
+        F.sum("other").cast(EXACT_TOTAL).alias("other"),
+        F.min("order_day").alias("first_day"),
+        F.max("order_day").alias("last_day"),
+    ]
+    monthly = materialize(product_totals(parted, [month_start("order_day").alias("order_month")], extras))
+    first_day, last_day = monthly.agg(F.min("first_day")).scalar(), monthly.agg(F.max("last_day")).scalar()
     month_before = monthly.selectExpr(
-        "add_months(order_month, 1) AS order_month", "product_id", "units_sold AS old_units", "amount AS old_amount"
+        "add_months(order_month, 1) AS order_month",
+        "product_id",
+        "units_sold AS old_units",
+        "amount AS old_amount",
+        "other AS old_other",
     )
     extra_units = F.col("units_sold") - F.col("old_units")
     volume_cents = F.call_function("div", times_count(F.col("old_amount") * 100, extra_units), F.col("old_units"))
     products = (
         monthly.join(month_before, ["order_month", "product_id"], "full")
-        .where((F.col("order_month") > first_month) & (F.col("order_month") <= last_month))
-        .join(dim_product.select("product_id", "category"), "product_id")
+        .where(F.col("order_month") <= last_day)
+        .join(dim_product.select("product_id", "category"), "product_id", "left")
         .withColumn("volume", volume_cents * F.expr("0.01"))
     )
     effects = {
-        "previous_revenue": "old_amount",
+        "previous_revenue": "zeroifnull(old_amount) + zeroifnull(old_other)",
         "volume_effect": "volume",
         "price_effect": "amount - old_amount - volume",
         "new_products": "IF(old_amount IS NULL, amount, NULL)",
         "lost_products": "IF(amount IS NULL, -old_amount, NULL)",
-        "revenue": "amount",
+        "adjustments": "zeroifnull(other) - zeroifnull(old_other)",
+        "revenue": "zeroifnull(amount) + zeroifnull(other)",
     }
-    return products.groupBy("order_month", "category").agg(
+    bridge = products.groupBy("order_month", "category").agg(
         *(F.zeroifnull(F.sum(F.expr(effect))).cast("double").alias(name) for name, effect in effects.items())
     )
+    is_complete = (first_day <= F.add_months("order_month", -1)) & (F.last_day("order_month") <= last_day)
+    return bridge.withColumn("is_complete", is_complete)
 
 
 def monthly_revenue_by_country(sales: DataFrame, dim_customer: DataFrame, customer_updates: DataFrame) -> DataFrame:

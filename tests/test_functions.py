@@ -95,6 +95,11 @@ def test_line_amounts_are_exact(spark):
     assert [amount for (amount,) in rows_of(amounts)] == list(cases.values())
 
 
+def test_a_price_too_large_to_sum_fails_instead_of_vanishing(spark):
+    with pytest.raises(Exception, match="too large to be summed"):
+        frame(spark, "quantity int, unit_price double", [(1, 1e16)]).select(line_amount()).collect()
+
+
 def test_multiples_keep_every_place_and_do_not_overflow(check):
     cases = {Decimal("0.00000001"): Decimal("0.00000003"), Decimal(10**20): Decimal(3 * 10**20), None: None}
     check(times_count(F.col(VALUE), F.lit(3).cast("bigint")), "decimal(38,8)", cases)

@@ -2,8 +2,10 @@
 
 from datetime import date, datetime, time
 
+from ordermart.marts import queries
+from ordermart.marts.customers import active_customers
 from ordermart.marts.finance import monthly_revenue_by_country, price_volume_bridge, returns_by_age
-from ordermart.marts.revenue import revenue_anomalies
+from ordermart.marts.revenue import revenue_anomalies, revenue_trend
 from ordermart.plans.facts import order_sales
 from ordermart.quality.drift import delivery_drift, watched_features
 from tests.builders import day, frame, line, order
@@ -12,10 +14,31 @@ from tests.comparison import assert_rows, rows_of
 
 def test_the_bridge_explains_the_whole_change(spark):
     sold = [("kept", day(1), 10, 100), ("kept", day(40), 12, 132), ("lost", day(1), 1, 7), ("new", day(40), 1, 5)]
+    sold += [("kept", day(59), -1, -11), (None, day(2), 1, 3), ("unlisted", day(60), 1, 2)]
     sales = frame(spark, "product_id string, order_day date, quantity int, amount int", sold)
     catalog = frame(spark, "product_id string, category string", [("kept", None), ("lost", None), ("new", None)])
-    expected = (date(2026, 2, 1), None, 107.0, 20.0, 12.0, 5.0, -7.0, 137.0)
-    assert rows_of(price_volume_bridge(sales, catalog)) == [expected]
+    expected = [
+        (date(2026, 1, 1), None, 0.0, 0.0, 0.0, 107.0, 0.0, 3.0, 110.0, False),
+        (date(2026, 2, 1), None, 110.0, 20.0, 12.0, 5.0, -7.0, -14.0, 126.0, True),
+        (date(2026, 3, 1), None, 126.0, 0.0, 0.0, 2.0, -137.0, 11.0, 2.0, False),
+    ]
+    assert_rows(price_volume_bridge(sales, catalog), expected)
+
+
+def test_the_bridge_has_the_revenue_of_the_cube(spark, awkward_dir):
+    cube = queries.revenue_cube(spark, awkward_dir).where("rollup_level = 1 AND order_month IS NOT NULL")
+    both = cube, queries.revenue_bridge(spark, awkward_dir)
+    assert_rows(*(rows.where("revenue != 0").select("order_month", "category", "revenue") for rows in both))
+
+
+def test_daily_series_take_linear_time_over_centuries(spark):
+    dates = {"o1": "1900-01-01", "o2": "2199-12-31"}
+    orders = frame(spark, "raw_orders", [(key, "c1", on, "completed", day(1)) for key, on in dates.items()])
+    sales = order_sales(orders, frame(spark, "raw_order_items", [line(key, key) for key in dates]))
+    days = (date(2200, 1, 1) - date(1900, 1, 1)).days
+    assert rows_of(active_customers(orders).selectExpr("count(*)", "sum(active_28d)")) == [(days, 29)]
+    assert rows_of(revenue_trend(sales).selectExpr("count(*)", "sum(revenue_7d)")) == [(days, 80.0)]
+    assert rows_of(revenue_anomalies(sales).selectExpr("count(*)", "count_if(is_anomaly)")) == [(days, 1)]
 
 
 def test_revenue_stays_in_the_country_where_it_was_earned(spark):
