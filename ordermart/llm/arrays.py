@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +80,17 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, bounds))
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 32-bit hash of each word of a text. A to Z are lower-cased, and ASCII white space parts words."""
+    words = text.lower().split()
+    return np.fromiter(map(xxh32_intdigest, words), "<u4", len(words))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxh64_intdigest, byte_strings(strings)), np.uint64, len(strings))
+
+
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """64-bit hashes of sequences after one more value."""
     mixed = (hashes + values) * _MULTIPLIER

@@ -2,6 +2,7 @@
 
 1. Each text is reduced to *seeds*: of every few consecutive runs of words, the one with the least hash.
 2. Every occurrence of a seed is joined with its first, so a passage in a million texts costs a million rows.
+   Where text stutters, a seed follows itself; it is then matched with the one before, which makes one long match.
 3. The matches of a text with each source are chained in order, with costs for gaps.
 4. The words around each chain are fetched from both texts and aligned.
 5. A seed's first occurrence may be a mere fragment of a passage. Wherever shared seeds are not explained by an
@@ -15,14 +16,14 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from ordermart.llm.arrays import (
     NOT_SPACE,
@@ -31,6 +32,7 @@ from ordermart.llm.arrays import (
     gram_hashes,
     run_starts,
     within_one_item,
+    word_hashes,
     word_spans,
 )
 from ordermart.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
@@ -41,6 +43,8 @@ from ordermart.scratch import work_folder
 from ordermart.session import shuffle_partitions
 
 _WORD = np.dtype("<u4")
+_SEED = "doc_id long, start int, seed long, again boolean, period int, amid boolean"
+_CHAIN = "doc_id long, chain long, source_id long, matches array<array<long>>"
 _ALIGNMENT = "start: long, stop: long, source_start: long, source_stop: long, edits: long"
 
 
@@ -66,7 +70,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """Later copies of passages: ``doc_id``, ``source_id``, the ranges of words in both, and the ``edits`` between.
 
     Ranges run from ``start`` to before ``stop`` and from ``source_start`` to before ``source_stop``; those in one
-    document may overlap. Odd rows are treated as in ``remove_repeated_passages``.
+    document may overlap in part. Odd rows are treated as in ``remove_repeated_passages``.
     """
     return _passages(document_texts(docs), rules)
 
@@ -99,11 +103,11 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     spark = texts.sparkSession
     with work_folder(spark) as folder:
-        seeds = map_batches(texts, partial(_seeds, rules=rules), "doc_id long, start int, seed long, again boolean")
-        anchors = _with_first_occurrence(stored(seeds, f"{folder}/seeds"))
-        by_text = anchors.repartition(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "start")
-        link = partial(_chains, rules=rules)
-        chains = stored(map_batches(by_text, link, "doc_id long, source_id long, matches array<array<long>>"))
+        seeds = stored(map_batches(texts, partial(_seeds, rules=rules), _SEED), f"{folder}/seeds")
+        stutters = seeds.where("period > 0").selectExpr("doc_id", "start", "doc_id", "start - period")
+        anchors = _with_first_occurrence(seeds.where("NOT amid")).union(stutters)
+        by_text = anchors.repartition(shuffle_partitions(spark), "doc_id").sortWithinPartitions(*anchors.columns)
+        chains = stored(map_batches(by_text, partial(_chains, rules=rules), _CHAIN))
     aligned = stored(
         map_rows(
             _with_excerpts(chains, texts, rules.min_words),
@@ -113,17 +117,24 @@ def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     )
     passages = aligned.select("doc_id", "source_id", F.inline("passages"))
     runs = aligned.select("doc_id", F.explode("unexplained").alias("start", "seed"))
-    return stored(passages.unionByName(_exact_repeats(runs, rules.min_words)))
+    return stored(_outermost(passages.unionByName(_exact_repeats(runs, rules.min_words))))
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh32_intdigest, words), _WORD, len(words))
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that do not lie within another one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("stop"), "edits", "source_id", "source_start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("stop > zeroifnull(reached)").drop("reached")
 
 
 def _seeds(batches: Batches, rules: PassageRules) -> Batches:
-    """The minimizers of each text (Schleimer et al., 2003). ``again`` marks those that it has had before."""
+    """The minimizers of each text (Schleimer et al., 2003).
+
+    ``again`` marks those that the text has had before. One that equals the seed before it has that distance as its
+    ``period``, and is ``amid`` a stutter if the next one does too.
+    """
     for doc_ids, texts in text_chunks(batches, 1 << 20):
-        words = [_word_hashes(text.lower().split()) for text in byte_strings(texts)]
+        words = [word_hashes(text) for text in byte_strings(texts)]
         bounds = bounds_of([len(some) for some in words])
         hashes = gram_hashes(np.concatenate(words), rules.seed_words).view(np.int64)
         if len(hashes) < rules.seed_spacing:
@@ -135,7 +146,9 @@ def _seeds(batches: Batches, rules: PassageRules) -> Batches:
         order, again = np.argsort(seeds, kind="stable"), np.zeros(len(places), bool)
         again[order[1:]] = (np.diff(seeds[order]) == 0) & (np.diff(rows[order]) == 0)
         starts = (places - bounds[rows]).astype(np.int32)
-        yield pa.record_batch({"doc_id": doc_ids[rows], "start": starts, "seed": seeds, "again": again})
+        periods = np.pad(np.diff(starts) * ((np.diff(seeds) == 0) & (np.diff(rows) == 0)), 1)[: len(places) + 1]
+        columns = doc_ids[rows], starts, seeds, again, periods[:-1], (periods[:-1] > 0) & (periods[1:] > 0)
+        yield pa.record_batch(list(columns), ["doc_id", "start", "seed", "again", "period", "amid"])
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
@@ -155,11 +168,11 @@ def _chains(batches: Batches, rules: PassageRules) -> Batches:
         pairs = defaultdict(list)
         for doc_id, source_id, *match in _matches(batch, rules):
             pairs[doc_id, source_id].append(match)
-        rows = [
-            {"doc_id": doc_id, "source_id": source_id, "matches": [matches[number] for number in numbers]}
-            for (doc_id, source_id), matches in pairs.items()
-            for numbers in collinear_chains([Match(*match[:3]) for match in matches], rules.min_words)
-        ]
+        rows, counters = [], defaultdict(count)
+        for (doc_id, source_id), matches in pairs.items():
+            for numbers in collinear_chains([Match(*match[:3]) for match in matches], rules.min_words):
+                row = {"doc_id": doc_id, "chain": next(counters[doc_id]), "source_id": source_id}
+                rows.append(row | {"matches": [matches[number] for number in numbers]})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
@@ -175,7 +188,8 @@ def _matches(anchors: pa.RecordBatch, rules: PassageRules) -> list[list[int]]:
     gaps = np.concatenate([[far], np.where(np.diff(doc_ids) == 0, np.diff(starts), far), [far]])
     # Neighbouring seeds are never further apart than the spacing, so a wider gap hides one that is not shared.
     streaks = np.flatnonzero(gaps > rules.seed_spacing)
-    lows = np.repeat(starts[streaks[:-1]], np.diff(streaks)) - rules.seed_spacing + 1
+    stutters = (source_ids == doc_ids) & (starts - source_starts <= rules.seed_spacing)
+    lows = np.repeat(np.where(stutters, source_starts, starts)[streaks[:-1]] - rules.seed_spacing + 1, np.diff(streaks))
     highs = np.repeat(starts[streaks[1:] - 1], np.diff(streaks)) + rules.seed_words + rules.seed_spacing - 1
 
     merges = (gaps[1:-1] <= rules.seed_words) & (np.diff(source_ids) == 0) & (np.diff(starts - source_starts) == 0)
@@ -197,7 +211,6 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
     """Add the hashes of the words that a chain spans, and ``margin`` more on each side, in the text and the source."""
     chains = chains.selectExpr(
         "*",
-        "matches[0][0] AS chain",
         f"greatest(matches[0][0] - {margin}, 0) AS origin",
         f"greatest(matches[0][1] - {margin}, 0) AS source_origin",
     )
@@ -223,7 +236,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
 
 
 def _excerpts(wanted: list[dict], text: bytes) -> Iterator[tuple]:
-    words = _word_hashes(text.lower().split())
+    words = word_hashes(text)
     for order in wanted:
         yield order["doc_id"], order["chain"], order["of_source"], words[order["low"] : order["high"]].tobytes()
 

@@ -77,7 +77,7 @@ def test_copies_go_and_everything_else_stays(spark):
 
 def test_no_exact_repeat_is_missed_and_every_passage_is_similar_to_its_source(spark):
     rng = random.Random(2)
-    stock = [rng.choices("abc", k=150), random_words(rng, 150), ["x", "y"] * 75]
+    stock = [rng.choices("abc", k=150), random_words(rng, 150), ["x", "y"] * 75, sorted("pqrstuvwz" * 17)]
     rows = []
     for doc_id in range(150):
         cuts = [(rng.choice(stock), rng.randrange(130), rng.randint(5, 30)) for _ in range(4)]
@@ -93,5 +93,11 @@ def test_no_exact_repeat_is_missed_and_every_passage_is_similar_to_its_source(sp
     assert all(places <= covered[doc_id] for doc_id, places in exactly_repeated(dict(rows), 20).items())
 
 
+def test_a_long_stutter_is_a_few_passages_and_not_one_per_word(spark):
+    (found,) = remove_repeated_passages(documents(spark, [(1, "start " + "again " * 50_000 + "end")])).collect()
+    assert (found.text, found.n_removed) == ("start again end", 49_999)
+    assert len(found.passages) < 5
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
