@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh64_intdigest
 
 from ordermart.llm.arrays import (
     NOT_SPACE,
@@ -25,10 +24,11 @@ from ordermart.llm.arrays import (
     run_starts,
     sigmoid,
     split_words,
+    string_hashes,
     unflatten,
 )
 from ordermart.llm.tasks import byte_slices, text_scorer
-from ordermart.llm.training import SampleSize, fit_logistic, fit_on_sample
+from ordermart.llm.training import SampleSize, distinct_examples, fit_logistic, fit_on_sample
 
 _FEATURE_BITS = 20
 _WORD_GRAMS, _SHAPE_GRAMS = (1, 2), (1, 2, 4)
@@ -105,8 +105,8 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
 def indicators(texts: pa.Array) -> Indicators:
     """The n-grams of words and of shapes that each text has."""
     words = split_words(texts, NOT_SPACE)
-    spellings = _hashes(words.vocabulary)[words.indexes]
-    shapes = _hashes(_shapes(words.vocabulary))[words.indexes]
+    spellings = string_hashes(words.vocabulary)[words.indexes]
+    shapes = string_hashes(_shapes(words.vocabulary))[words.indexes]
     rows = owners(words.bounds)
     shapes[1:] += (np.diff(words.indexes) == 0) & (np.diff(rows) == 0)
     keys = []
@@ -123,6 +123,7 @@ def indicators(texts: pa.Array) -> Indicators:
 
 def fit_quality(texts: pa.Array, good: np.ndarray) -> QualityModel:
     """Train on texts in memory. The logistic curve is fitted to margins of texts that their separator never saw."""
+    texts, good = distinct_examples(texts, good)
     parts = [indicators(texts[rows]) for rows in byte_slices(texts, 1 << 20)] or [indicators(texts)]
     sizes = np.concatenate([np.diff(part.bounds) for part in parts])
     sample = Indicators(np.concatenate([part.features for part in parts]), bounds_of(sizes))
@@ -161,10 +162,6 @@ def fit_separator(texts: Indicators, good: np.ndarray) -> Separator:
     return Separator(ratios, weights.astype(np.float32), bias)
 
 
-def _hashes(strings: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, byte_strings(strings)), np.uint64, len(strings))
-
-
 def _shapes(vocabulary: pa.Array) -> pa.Array:
     """Each word as its kinds of characters, without repeats: ``Paris,`` becomes ``Aa,``."""
     data, bounds = flatten(vocabulary)

@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ordermart.llm import recurrent
 from ordermart.llm.arrays import (
@@ -27,7 +26,6 @@ from ordermart.llm.arrays import (
     Words,
     bounds_of,
     buckets,
-    byte_strings,
     extend_hashes,
     flatten,
     owners,
@@ -35,9 +33,10 @@ from ordermart.llm.arrays import (
     run_starts,
     sigmoid,
     split_words,
+    string_hashes,
 )
 from ordermart.llm.tasks import text_scorer
-from ordermart.llm.training import SampleSize, fit_logistic, fit_on_sample
+from ordermart.llm.training import SampleSize, distinct_examples, fit_logistic, fit_on_sample
 
 _WINDOW, _STRIDE = 32, 24
 _WORST_WINDOWS = 3
@@ -50,7 +49,7 @@ _EVIDENCE_SHAPE = (3, 1 << _EVIDENCE_BITS)
 _GRAM_BYTES = range(3, 9)
 _PRIOR_WEIGHT = 10
 _FOLDS = 10
-_ROUNDS, _STEPS_PER_ROUND, _TRAINING_BATCH, _LEARNING_RATE = 2, 100, 64, 0.01
+_PASSES, _STEPS_PER_PASS, _TRAINING_BATCH, _LEARNING_RATE = 2, 100, 64, 0.01
 _SCORING_BATCH = 256
 
 
@@ -63,8 +62,7 @@ class _Spellings(NamedTuple):
 
     @classmethod
     def of(cls, vocabulary: pa.Array) -> "_Spellings":
-        hashes = np.fromiter(map(xxh64_intdigest, byte_strings(vocabulary)), np.uint64, len(vocabulary))
-        return cls(hashes, *flatten(pc.binary_join_element_wise(b" ", vocabulary, b" ", b"")))
+        return cls(string_hashes(vocabulary), *flatten(pc.binary_join_element_wise(b" ", vocabulary, b" ", b"")))
 
     def grams(self) -> Iterator[np.ndarray]:
         """For each n-gram size, the hash of the n-gram at each byte; 0 where it would reach past the word."""
@@ -194,6 +192,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
     The network must learn what evidence is worth on new texts, so each fold sees only that of the other folds.
     """
+    texts, toxic = distinct_examples(texts, toxic)
     random = np.random.default_rng(0)
     weights = recurrent.initial_weights(random, 2 * _EMBEDDING + 2, _HIDDEN)
     weights |= {name: np.zeros((1 << _EMBEDDING_BITS, _EMBEDDING), np.float32) for name in ("words", "trigrams")}
@@ -206,7 +205,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     counts = sum(_count(*fold) for fold in folds)
     windows = [_Windows.of(words, _evidence(counts - _count(words, marks))) for words, marks in folds]
     optimizer = recurrent.Adam(weights)
-    for done in range(_ROUNDS):
+    for done in range(_PASSES):
         worst = [
             some.worst(some.logits(weights) if done else some.lexicon.evidence.max(axis=1)[some.words].max(axis=1))
             for some in windows
@@ -271,7 +270,7 @@ def _descend(
     rate: float,
 ) -> None:
     """Lower the cross-entropy on one window per text."""
-    for rows in random.integers(len(toxic), size=(_STEPS_PER_ROUND, _TRAINING_BATCH)):
+    for rows in random.integers(len(toxic), size=(_STEPS_PER_PASS, _TRAINING_BATCH)):
         batch = windows.take((rows * _WINDOW + np.arange(_WINDOW)[:, None]).ravel())
         inputs = batch.vectors(weights).reshape(_WINDOW, len(rows), -1).mT
         noise = _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)

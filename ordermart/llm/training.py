@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import sigmoid
+from ordermart.llm.arrays import byte_strings, gram_hashes, sigmoid, word_hashes
 from ordermart.llm.tasks import Batches, map_batches
 
 Model = TypeVar("Model")
@@ -20,6 +20,7 @@ Fit = Callable[[pa.Array, np.ndarray], Model]
 
 _FOLDS = 5
 _RIDGE = 0.1
+_SHINGLE_WORDS, _SKETCH = 5, 16
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,22 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, fit: Fit, size
     return pickle.loads(models[0].model) if models else fit(pa.array([], pa.string()), np.empty(0, bool))
 
 
+def distinct_examples(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The examples without those that look like a copy of an earlier one with the same label.
+
+    Otherwise a model would learn the wording of a much-copied text, and its copies would meet across folds.
+    A text looks like a copy if half of its least shingle hashes have been seen.
+    """
+    seen, rows = set(), []
+    for row, (text, label) in enumerate(zip(byte_strings(texts), labels.tolist())):
+        words = word_hashes(text)
+        sketch = np.unique(gram_hashes(words, min(len(words), _SHINGLE_WORDS), seed=label << 32))[:_SKETCH].tolist()
+        if 2 * len(seen.intersection(sketch)) < len(sketch):
+            rows.append(row)
+            seen.update(sketch)
+    return texts.take(np.array(rows, np.int64)), labels[rows]
+
+
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """Slopes for a few rows of inputs and an intercept, by Newton's method on targets softened as in Platt (1999)."""
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
