@@ -36,7 +36,7 @@ from ordermart.llm.arrays import (
     word_spans,
 )
 from ordermart.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
-from ordermart.llm.frames import broadcast_if_small, document_texts, stored
+from ordermart.llm.frames import document_texts, stored
 from ordermart.llm.tasks import Batches, map_batches, map_rows, text_chunks, whole_groups
 from ordermart.operators.joins import splittable_join
 from ordermart.scratch import work_folder
@@ -84,9 +84,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     once (``one_row_per_id``), other columns are ignored, and an empty table gives no rows.
     """
     texts = document_texts(docs)
-    passages = _passages(texts, rules)
     in_order = F.sort_array(F.collect_set(F.struct(*Alignment._fields, "source_id"))).alias("passages")
-    found = broadcast_if_small(passages.groupBy("doc_id").agg(in_order), gathered_from=passages)
+    found = _passages(texts, rules).groupBy("doc_id").agg(in_order).hint("merge")
     marked = texts.join(found, "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
     # Texts that stay as they are need not travel to Python.
     affected = F.when(F.size("passages") > 0, F.col("text").cast("binary"))
