@@ -49,15 +49,16 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, as best-fit decreasing would.
 
     Pieces of equal length take their slots in order of ``doc_id`` and ``piece``, so the result does not depend
-    on partitioning. Other columns are kept, and no pieces give no rows.
+    on partitioning. Other columns are kept and shuffled only once, and no pieces give no rows.
     """
     packed = stored(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))
     # At most one row per length.
     histogram = dict(packed.groupBy("length").count().collect())
     plan = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Slots._fields))
-    ranked = with_scans(packed, ["length"], ["doc_id", "piece"], rank=sum_before(F.lit(1)))
+    ranked = with_scans(packed.drop("row"), ["length"], ["doc_id", "piece"], rank=sum_before(F.lit(1)))
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
+    placed = placed.join(packed, ["length", "doc_id", "piece"])
     sequence_id = F.expr("first_sequence + (rank - first_rank) div per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
     row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)

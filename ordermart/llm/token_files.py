@@ -33,6 +33,7 @@ from ordermart.llm.tokens import TOKEN, Encoded, Vocabulary
 from ordermart.operators.scans import sum_before, with_scans
 from ordermart.session import shuffle_partitions
 
+_SHARD_TEXT_BYTES = 5 << 20
 _MAGIC = b"RPG1"
 _HEADER = struct.Struct("<4s5I")
 
@@ -82,7 +83,7 @@ def _write_file(batches: Batches, folder_uri: str, vocabulary: Vocabulary) -> Ba
         return
     name, entries = f"tokens-{TaskContext.get().partitionId():07d}.rpg", []
     with open_output(folder_uri, name) as stream:
-        for shard in vocabulary.encode(chain([first], batches)):
+        for shard in vocabulary.encode(chain([first], batches), _SHARD_TEXT_BYTES):
             entry = {"file": name, "offset": stream.tell(), "size": stream.write(_serialize(shard))}
             entries.append(entry | {"first_id": int(shard.doc_ids[0]), "n_tokens": len(shard.ids)})
     yield pa.RecordBatch.from_pylist(entries)

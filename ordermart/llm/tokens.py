@@ -18,8 +18,8 @@ from ordermart.llm.tasks import Batches, text_chunks
 
 TOKEN = np.dtype("<u4")
 
-_CHUNK_BYTES = 5 << 20
-_REMEMBERED_WORDS = 1_000_000
+# About 90 MB per worker.
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_BYTES = 40
 # Bytes that can begin a white-space character in UTF-8: controls and space, U+0085 and U+00A0, U+1680 to U+3000.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -48,10 +48,10 @@ class Vocabulary(NamedTuple):
         """Read a tokenizer from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8"), end_id)
 
-    def encode(self, batches: Batches) -> Iterator[Encoded]:
-        """Encode whole texts without added special tokens, and append the end id to each."""
+    def encode(self, batches: Batches, chunk_bytes: int = 2 << 20) -> Iterator[Encoded]:
+        """Encode whole texts without added special tokens, about ``chunk_bytes`` at a time, each with the end id."""
         encoder = _encoder(self.definition)
-        for doc_ids, texts in text_chunks(batches, _CHUNK_BYTES):
+        for doc_ids, texts in text_chunks(batches, chunk_bytes):
             ids, bounds = encoder.encode(texts)
             yield Encoded(doc_ids, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
 
