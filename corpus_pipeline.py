@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 the labels and the benchmark. Its result is written to the shared folder, so a lost executor repeats no earlier stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from ordermart.llm.queries import packing_manifest, read_table, training_labels,
 from ordermart.llm.simhash import drop_near_duplicates
 from ordermart.llm.toxicity import drop_toxic, train_toxicity
 from ordermart.scratch import scratch_scope, session_folder
+from ordermart.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus_dir", help="folder with the documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the packing manifest")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus_dir).write.parquet(args.out)

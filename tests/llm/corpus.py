@@ -16,7 +16,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
     (9004, "One"),
-    (9005, "ÉCOLE İstanbul 東京 x \U0001f600 it's  two\n\n \nnul\x00byte <|endoftext|> end  "),
+    (9005, "ÉCOLE İstanbul 東京\u00a0x \U0001f600 it's  two\n\n \nnul\x00byte <|endoftext|> end  "),
     (9006, "a row that comes twice"),
     (9006, "a row that comes twice"),
     (9007, "the second text of an id"),

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_ROWS, documents, random_words, texts_by_id
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     rng, vocabulary = random.Random(0), Vocabulary.load(name, end_id=7)
-    parts = [*"    \n\t\r\x1c\x85\xa0 　́.,'1ΣİÉ東", "'s", "the", "Word", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000\u0301.,'1ΣİÉ東", "'s", "the", "Word", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
     (encoded,) = vocabulary.encode(iter([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]))
     whole = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
