@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import parse_value
 from ordermart.schemas import DATASET_COLUMNS, Extract, column_named
-from ordermart.scratch import materialize
 from ordermart.session import run_together
 from ordermart.sources.csv_records import each_line_is_a_record, joined_records
 
@@ -43,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, infer_types: b
     if each_line_is_a_record(lines):
         text = scan()
     else:
-        text = _split_fields(materialize(joined_records(lines)), scan(multiLine=True).columns, header)
+        text = _split_fields(joined_records(lines), scan(multiLine=True).columns, header)
     return _with_inferred_types(text) if infer_types and text.columns else text
 
 
@@ -82,12 +81,13 @@ def write_extract(extract: Extract, raw_dir: str) -> None:
 
 def _split_fields(records: DataFrame, columns: list[str], header: bool) -> DataFrame:
     schema = ", ".join(f"field_{position} string" for position in range(len(columns)))
-    fields = partial(F.from_csv, schema=schema, options={"escape": '"'})
+    parsed = records.withColumn("fields", F.from_csv("value", schema, {"escape": '"'}))
     if header:
-        if records.where("number = 0").select(fields(F.lower("value"))).distinct().count() > 1:
-            raise ValueError(f"A CSV header does not conform to that of the first file: {', '.join(columns)}")
-        records = records.where("number > 0")
-    return records.select(fields("value").alias("fields")).select("fields.*").toDF(*columns)
+        names = F.array(*(F.lower(f"fields.field_{position}") for position in range(len(columns))))
+        refusal = F.concat(F.lit("A CSV header does not conform to that of the first file: "), "value")
+        checked = F.assert_true(names == F.lit([name.lower() for name in columns]), refusal)
+        parsed = parsed.where(F.when(F.col("number") == 0, checked.isNotNull()).otherwise(True))
+    return parsed.select("fields.*").toDF(*columns)
 
 
 def _with_inferred_types(text: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ question after it, and such maps can be composed: first over the lines of each s
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermart.scratch import materialize
-
 # Any number of whole fields, and then a quoted one that the line does not close. A quote opens only a field's start.
 _LEAVES_A_FIELD_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _SPLIT = ("file", "split")
@@ -24,15 +22,16 @@ def joined_records(lines: DataFrame) -> DataFrame:
 
     ``lines`` is a scan of text files that are split at line feeds. A file that ends inside a quoted field is refused.
     """
-    traced = materialize(_traced(lines))
+    traced = _traced(lines)
     resolved = traced.join(_split_starts(traced), list(_SPLIT)).selectExpr(
         *_SPLIT,
         "line",
         "value",
+        "has_text",
         "records_before + IF(starts_inside, ended_if_inside, ended_if_outside) AS ended",
         "IF(starts_inside, if_inside, if_outside) AS is_open",
     )
-    pieces = resolved.where(F.col("is_open") | _has_text()).withColumn("number", F.expr("ended - IF(is_open, 0, 1)"))
+    pieces = resolved.where("is_open OR has_text").withColumn("number", F.expr("ended - IF(is_open, 0, 1)"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
     record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "")
     return pieces.groupBy("file", "number").agg(record.alias("value")).drop("file")
@@ -42,10 +41,6 @@ def _opens(text: Column) -> Column:
     return text.contains('"') & text.rlike(_LEAVES_A_FIELD_OPEN)
 
 
-def _has_text() -> Column:
-    return F.col("value").rlike(r"[^\x00-\x20]")
-
-
 def _composed(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Turn each row's own ``if_outside`` and ``if_inside`` into those of all rows up to it.
 
@@ -66,12 +61,13 @@ def _traced(lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         "value",
+        value.rlike(r"[^\x00-\x20]").alias("has_text"),
         _opens(value).alias("if_outside"),
         (~value.contains('"') | _opens(F.concat(F.lit('"'), value))).alias("if_inside"),
     )
     in_order = Window.partitionBy(*_SPLIT).orderBy("line")
     ended = {
-        f"ended_{state}": F.count_if(~F.col(state) & _has_text()).over(in_order)
+        f"ended_{state}": F.count_if(~F.col(state) & F.col("has_text")).over(in_order)
         for state in ("if_outside", "if_inside")
     }
     return _composed(steps, in_order).withColumns(ended | {"is_last": F.lead("line").over(in_order).isNull()})
