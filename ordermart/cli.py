@@ -29,7 +29,7 @@ from ordermart.streaming.launch import STREAMING_JOBS, launch
 
 logger = logging.getLogger(__name__)
 
-# Credentials for a JDBC warehouse come from the environment, because a command line is visible to other users.
+# Credentials for a JDBC database come from the environment, because a command line is visible to other users.
 _JDBC_VARIABLES = {"user": "ORDERMART_JDBC_USER", "password": "ORDERMART_JDBC_PASSWORD"}
 
 
@@ -48,13 +48,14 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the lake datasets and warehouse tables from a CSV extract."""
     warehouse = _warehouse(spark, args)
-    refresh(spark, args.raw_dir, args.lake_dir, warehouse, args.top_n, args.allow_empty)
+    refresh(spark, args.raw_dir, args.lake_dir, warehouse, args.top_n, args.allow_empty, _credentials())
     control_totals(spark, args.lake_dir, warehouse).show(truncate=False)
 
 
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Refresh, try again after a failure, then check the published daily mart."""
-    daily_run(spark, args.raw_dir, args.lake_dir, _warehouse(spark, args), args.top_n, args.retries, args.retry_delay)
+    warehouse = _warehouse(spark, args)
+    daily_run(spark, args.raw_dir, args.lake_dir, warehouse, args.top_n, args.retries, args.retry_delay, _credentials())
 
 
 def _publish_marts(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +86,7 @@ def _build_model(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store a CSV extract as one delivery of the raw tables."""
-    land_extract(spark, args.raw_dir, args.data_dir, args.delivery_date)
+    land_extract(spark, args.raw_dir, args.data_dir, args.delivery_date, _credentials())
 
 
 def _load_delivery(spark: SparkSession, args: Namespace) -> None:
@@ -134,13 +135,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _credentials() -> dict[str, str]:
+    return {option: os.environ[name] for option, name in _JDBC_VARIABLES.items() if name in os.environ}
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    credentials = {option: os.environ[name] for option, name in _JDBC_VARIABLES.items() if name in os.environ}
-    return open_warehouse(spark, args.warehouse, credentials)
+    return open_warehouse(spark, args.warehouse, _credentials())
 
 
 _ARGUMENTS = {
-    "--raw-dir": dict(default="data/raw", help="folder of the four CSV extracts"),
+    "--raw-dir": dict(default="data/raw", help="folder of the four CSV extracts, or a JDBC address to load from"),
     "--lake-dir": dict(default="data/processed", help="folder of the Parquet datasets"),
     "--warehouse": dict(default="data/warehouse", help="folder for catalog tables, or a JDBC address"),
     "--data-dir": dict(default="data/tables", help="folder of the raw tables, each as <table>.parquet"),

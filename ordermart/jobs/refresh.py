@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ordermart.schemas import Extract
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
 from ordermart.sources import lake
-from ordermart.sources.csv_files import read_dataset
+from ordermart.sources.origin import read_raw_dataset
 from ordermart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,16 +35,23 @@ WAREHOUSE_TABLES = (DAILY_MART, TOP_PRODUCTS_MART, CUSTOMERS)
 
 
 def refresh(
-    spark: SparkSession, raw_dir: str, lake_dir: str, warehouse: Warehouse, top_n: int = 10, allow_empty: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    lake_dir: str,
+    warehouse: Warehouse,
+    top_n: int = 10,
+    allow_empty: bool = False,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Rebuild all six outputs from the extract in ``raw_dir``; return the rows loaded per warehouse table.
 
     Each CSV file is parsed once, and every table is built beside the lake before any output is touched. An
     extract that cannot be read therefore changes nothing, and neither does one without sales: that raises
     ``EmptyTableError`` unless ``allow_empty`` is set. The lake then takes over the staged files as they are.
+    ``raw_dir`` may also be the JDBC address of a database with the four tables, to be read with ``jdbc_options``.
     """
     with scratch_scope(spark), lake.staging_folder(spark, lake_dir) as folder:
-        staged = _stage(spark, folder, _star_tables(_parsed_extract(spark, raw_dir)))
+        staged = _stage(spark, folder, _star_tables(_parsed_extract(spark, raw_dir, jdbc_options)))
         staged |= _stage(spark, folder, _marts(staged[FACT], staged[PRODUCTS], top_n))
         if not allow_empty:
             require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
@@ -63,6 +71,7 @@ def daily_run(
     top_n: int = 10,
     retries: int = 1,
     retry_delay_seconds: float = 300,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """What a scheduler calls once a day: ``refresh``, again if it fails, then a check of the published mart.
 
@@ -70,7 +79,7 @@ def daily_run(
     """
     for retries_left in range(max(retries, 0), -1, -1):
         try:
-            loaded = refresh(spark, raw_dir, lake_dir, warehouse, top_n)
+            loaded = refresh(spark, raw_dir, lake_dir, warehouse, top_n, jdbc_options=jdbc_options)
             break
         except Exception:
             if not retries_left:
@@ -102,11 +111,11 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
     return union_labelled("store", {store: union_labelled("table_name", tables) for store, tables in stores.items()})
 
 
-def _parsed_extract(spark: SparkSession, raw_dir: str) -> Extract:
+def _parsed_extract(spark: SparkSession, raw_dir: str, jdbc_options: Mapping[str, str] | None) -> Extract:
     """Orders and lines are stored as soon as they are parsed, since their join first looks for heavy orders."""
 
     def read(dataset: str) -> DataFrame:
-        rows = read_dataset(spark, raw_dir, dataset, parse_dates=False)
+        rows = read_raw_dataset(spark, raw_dir, dataset, jdbc_options)
         return materialize(rows) if dataset in ("orders", "order_items") else rows
 
     return Extract(**run_together(spark, {dataset: partial(read, dataset) for dataset in Extract._fields}))
