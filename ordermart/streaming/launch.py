@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermart import files
 from ordermart.plans.star import StarSchema
 from ordermart.schemas import DATASET_COLUMNS
 from ordermart.sources.drops import read_drop_folder
@@ -57,5 +58,8 @@ def launch(
     spark: SparkSession, name: str, landing_dir: str, data_dir: str, home: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Start or resume one of ``STREAMING_JOBS`` in the folder ``home``, and return its running queries."""
+    is_in_working_folder = files.qualified(spark, home).startswith("file:") and not home.startswith(("/", "file:"))
+    if is_in_working_folder and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{home} is a folder of this machine; a stream needs one that all executors share")
     job_class, start = STREAMING_JOBS[name]
     return start(job_class(spark, home, interval), _Inputs(StarSchema(spark, data_dir), landing_dir))

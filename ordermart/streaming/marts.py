@@ -23,7 +23,7 @@ from ordermart.scratch import materialize, scratch_scope, session_folder
 from ordermart.session import run_together
 from ordermart.sources import lake
 from ordermart.sources.key_index import KeyIndex, buckets_for
-from ordermart.streaming.runtime import BatchLog, StreamingJob
+from ordermart.streaming.runtime import BatchState, StreamingJob
 
 LEADERBOARD_COLUMNS = {
     "week_start": "date",
@@ -50,7 +50,7 @@ class DailyRevenueStream(StreamingJob):
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
         schema = f"{as_ddl(DAILY_REVENUE_COLUMNS)}, amount {EXACT_TOTAL}, priced_lines bigint"
-        self._day_totals = BatchLog(spark, f"{home}/day_totals", schema)
+        self._day_totals = BatchState(spark, f"{home}/day_totals", schema)
         self._mart_path = f"{home}/daily_revenue_mart"
 
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:

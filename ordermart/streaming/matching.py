@@ -17,7 +17,7 @@ from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.facts import FACT_COLUMNS, orders_in_status, with_line_total, with_order_time
 from ordermart.schemas import as_ddl
 from ordermart.sources.tables import table_schema
-from ordermart.streaming.runtime import BatchLog, DeliveryLog, StreamingJob
+from ordermart.streaming.runtime import BatchLog, BatchState, DeliveryLog, StreamingJob
 
 
 class FactStream(StreamingJob):
@@ -65,7 +65,7 @@ class MissingLineAlerts(StreamingJob):
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
         self._deliveries = DeliveryLog(spark, f"{home}/deliveries", "side string, order_id string, extract_date date")
-        self._unmatched = BatchLog(spark, f"{home}/unmatched", f"{self._ALERT}, is_overdue boolean")
+        self._unmatched = BatchState(spark, f"{home}/unmatched", f"{self._ALERT}, is_overdue boolean")
         self._alerts = DeliveryLog(spark, f"{home}/alerts", self._ALERT)
 
     def start(

@@ -85,12 +85,26 @@ class BatchLog:
         """The rows of one batch; none if it was never written."""
         return lake.read_if_present(self._spark, self._folder(batch_id), self._schema)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch_id={batch_id}"
+
+
+class BatchState(BatchLog):
+    """Rows that each batch derives from those of the batch before. Two folders take turns, so it never grows."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the state after a batch and return a scan of it."""
+        written = super().write(rows, batch_id)
+        files.touch(self._spark, f"{self._folder(batch_id)}/_after/{batch_id}")
+        return written
+
     def last_batch_id(self) -> int:
         """The id of the newest batch, or -1 before the first."""
-        return max((int(name.partition("=")[2]) for name in files.child_names(self._spark, self._path)), default=-1)
+        names = (name for turn in (0, 1) for name in files.child_names(self._spark, f"{self._folder(turn)}/_after"))
+        return max(map(int, names), default=-1)
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/batch_id={batch_id}"
+        return super()._folder(batch_id % 2)
 
 
 class DeliveryLog(BatchLog):
