@@ -15,15 +15,16 @@ def has_sql(package: str, name: str) -> bool:
 
 def load_sql(package: str, name: str) -> str:
     """The statement ``<package>/sql/<name>.sql``, made self-contained."""
-    return with_definitions(_read(package, name))
+    return with_definitions(read_sql(package, name))
 
 
 def with_definitions(sql: str) -> str:
     """A statement preceded by the shared definitions."""
-    return f"WITH\n{_read('ordermart.plans', 'shared_definitions')}\nSELECT * FROM (\n{sql}\n)"
+    return f"WITH\n{read_sql('ordermart.plans', 'shared_definitions')}\nSELECT * FROM (\n{sql}\n)"
 
 
-def _read(package: str, name: str) -> str:
+def read_sql(package: str, name: str) -> str:
+    """The statement ``<package>/sql/<name>.sql`` as it is written."""
     return _location(package, name).read_text(encoding="utf-8")
 
 
