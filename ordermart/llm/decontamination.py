@@ -125,8 +125,8 @@ def _candidates(found: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame) -> DataFrame:
     """The candidates whose words, not hashes, contain their window."""
     wanted = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-    suspects = texts.join(broadcast_if_small(wanted, gathered_from=candidates), "doc_id")
-    runs = _with_words(suspects).select("doc_id", "words", F.inline("runs"))
+    suspects = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
+    runs = _with_words(suspects.join(wanted.hint("merge"), "doc_id")).select("doc_id", "words", F.inline("runs"))
     runs = runs.withColumn("words", F.expr("slice(words, start + 1, length)"))
     paired = candidates.join(runs, ["doc_id", "start", "length"])
     paired = splittable_join(paired, windows.select("window_id", "shingles", "required"), "window_id")
