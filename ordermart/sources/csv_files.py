@@ -11,6 +11,8 @@ from ordermart.session import run_together
 from ordermart.sources.csv_records import each_line_is_a_record, joined_records
 
 _INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
+# How ``write_csv`` spells the doubles that are no numbers. An export must come back as it was.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
@@ -58,7 +60,9 @@ def read_dataset(spark: SparkSession, raw_dir: str, dataset: str, parse_dates: b
         if name not in found:
             continue
         value = found.pop(name)
-        if parse_dates or data_type not in ("date", "timestamp"):
+        if data_type == "double":
+            value = F.when(value.isin(*_NON_FINITE), value.cast(data_type)).otherwise(parse_value(value, data_type))
+        elif parse_dates or data_type not in ("date", "timestamp"):
             value = parse_value(value, data_type)
         declared.append(value.alias(name))
     return text.select(*declared, *found.values())
