@@ -14,7 +14,9 @@ _SPLIT = ("file", "split")
 
 def each_line_is_a_record(lines: DataFrame) -> bool:
     """Whether no line leaves a quoted field open or has a carriage return before its end."""
-    return lines.where(_opens(F.col("value")) | F.instr("value", "\r").between(1, F.length("value") - 1)).isEmpty()
+    value = F.col("value")
+    has_inner_return = value.contains("\r") & (F.instr(value, "\r") < F.length(value))
+    return lines.where(_opens(value) | has_inner_return).limit(1).count() == 0
 
 
 def joined_records(lines: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ class KeyIndex:
         self._key = key
         self._buckets = int(self.dataset.latest_mark("buckets") or buckets)
 
-    def add(self, rows: DataFrame) -> None:
-        """Append rows, all of them or none."""
-        self.dataset.append(self._bucketed(rows), buckets=str(self._buckets))
+    def add(self, rows: DataFrame, **marks: str) -> None:
+        """Append rows and record ``marks``, all of that or none."""
+        self.dataset.append(self._bucketed(rows), buckets=str(self._buckets), **marks)
 
     def candidates_for(self, batch: DataFrame) -> DataFrame:
         """All rows whose key occurs in ``batch``, and some others. ``batch`` should be cheap to read."""

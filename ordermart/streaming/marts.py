@@ -20,7 +20,6 @@ from ordermart.operators.dedupe import top_per_group
 from ordermart.plans.facts import counted_headers, order_amounts, scale_lines
 from ordermart.schemas import as_ddl
 from ordermart.scratch import materialize, scratch_scope, session_folder
-from ordermart.session import run_together
 from ordermart.sources import lake
 from ordermart.sources.key_index import KeyIndex, buckets_for
 from ordermart.streaming.runtime import BatchState, StreamingJob
@@ -33,9 +32,15 @@ LEADERBOARD_COLUMNS = {
     "revenue": "double",
 }
 
+_SUMS = ("amount", "priced_lines")
 _BATCHES_PER_COMPACTION = 32
 
 
+def _mark(batch_id: int) -> str:
+    """Marks are compared as text."""
+    return f"{batch_id:012d}"
+
+
 def _indexed_headers(orders: DataFrame, buckets: int) -> KeyIndex:
     """The days and copies of the completed orders, for as long as the application runs."""
     spark, schema = orders.sparkSession, "order_id string, order_day date, copies bigint"
@@ -56,7 +61,8 @@ class DailyRevenueStream(StreamingJob):
     def start(self, lines: DataFrame, orders: DataFrame) -> StreamingQuery:
         """Follow a stream of raw lines, and store the mart after each batch."""
         buckets = buckets_for(orders)
-        seen = KeyIndex(self.spark, f"{self.home}/seen_orders", "order_id string, batch_id bigint", "order_id", buckets)
+        schema = f"order_id string, amount {EXACT_TOTAL}, priced_lines bigint, batch_id bigint"
+        seen = KeyIndex(self.spark, f"{self.home}/order_amounts", schema, "order_id", buckets)
         add_batch = partial(self._add_batch, _indexed_headers(orders, buckets), seen)
         return self._for_each_batch(lines, "daily_revenue_mart", add_batch)
 
@@ -65,26 +71,25 @@ class DailyRevenueStream(StreamingJob):
         return lake.read_if_present(self.spark, self._mart_path, as_ddl(DAILY_REVENUE_COLUMNS)).orderBy("order_day")
 
     def _add_batch(self, headers: KeyIndex, seen: KeyIndex, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            amounts = materialize(order_amounts(batch))
-            earlier = seen.candidates_for(amounts).where(F.col("batch_id") < batch_id)
-            counted = earlier.select("order_id", F.lit(True).alias("is_counted")).distinct()
-            sales = headers.candidates_for(amounts).join(amounts.join(counted, "order_id", "left"), "order_id")
-            additions = sales.groupBy("order_day").agg(
-                F.count_if(F.col("is_counted").isNull()).alias("num_orders"),
-                F.sum(times_count(F.col("amount"), F.col("copies"))).alias("amount"),
-                F.expr("sum(priced_lines * copies) AS priced_lines"),
-            )
-            arrivals = amounts.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            writes = {"mart": partial(self._publish, additions, batch_id), "seen": partial(seen.add, arrivals)}
-            run_together(self.spark, writes)
-        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-            compact(seen.dataset)
-
-    def _publish(self, additions: DataFrame, batch_id: int) -> None:
+        seen.dataset.finish_writes()
+        if seen.dataset.latest_mark("batch") != _mark(batch_id):
+            seen.add(order_amounts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=_mark(batch_id))
+        per_order = seen.candidates_for(batch).groupBy("order_id").agg(
+            *(F.expr(f"sum({name}) FILTER (WHERE batch_id = {batch_id}) AS {name}") for name in _SUMS),
+            F.min("batch_id").alias("first_batch"),
+            F.max("batch_id").alias("last_batch"),
+        )
+        sales = per_order.where(F.col("last_batch") == batch_id).join(headers.candidates_for(batch), "order_id")
+        additions = sales.groupBy("order_day").agg(
+            F.count_if(F.col("first_batch") == batch_id).alias("num_orders"),
+            F.sum(times_count(F.col("amount"), F.col("copies"))).alias("amount"),
+            F.expr("sum(priced_lines * copies) AS priced_lines"),
+        )
         previous = self._day_totals.read_batch(batch_id - 1).select(*additions.columns)
         totals = self._day_totals.write(add_up_days(previous.unionByName(additions)), batch_id)
         lake.publish(totals.select(*DAILY_REVENUE_COLUMNS), self._mart_path)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            compact(seen.dataset)
 
 
 class WeeklyLeaderboard(StreamingJob):
@@ -121,8 +126,8 @@ class WeeklyLeaderboard(StreamingJob):
     def _fold(self, additions: DataFrame, weeks: list, batch_id: int) -> None:
         """Add a batch to the stored totals of its weeks, unless they hold it already."""
         self._totals.finish_writes()
-        if self._totals.latest_mark("batch") == (mark := f"{batch_id:012d}"):
+        if self._totals.latest_mark("batch") == _mark(batch_id):
             return
         parts = additions.unionByName(self._totals.read(weeks)) if self._totals.has_partitions() else additions
         totals = product_totals(parts.withColumnRenamed("units_sold", "quantity"), ["week_start"])
-        self._totals.rewrite(totals, batch=mark)
+        self._totals.rewrite(totals, batch=_mark(batch_id))
