@@ -8,11 +8,8 @@ from ordermart.scratch import materialize
 from ordermart.session import default_settings
 
 _BROADCAST_ROWS = 500_000
-_STORE_SETTINGS = {
-    # Once a table is written, nothing reads the shuffles behind it again, and they can be as large as the corpus.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# Once a table is written, nothing reads the shuffles behind it again, and they can be as large as the corpus.
+_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:

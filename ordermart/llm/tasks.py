@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,21 @@ from ordermart import files
 from ordermart.scratch import shared_root
 
 Batches = Iterator[pa.RecordBatch]
+Kept = TypeVar("Kept")
 
 _PACKAGE = Path(files.__file__).parent
 _ROWS_AT_ONCE = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library. One that was submitted as an archive is there already."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep Arrow batches small unless the session's owner chose a size.
+
+    A library that was submitted as an archive is on the executors already.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     if not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -43,7 +51,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -62,17 +70,30 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
 def text_scorer(spark: SparkSession, score: Callable[[pa.Array], np.ndarray]) -> Callable[[Column | str], Column]:
     """A column function from a model of fixed size that scores an array of texts. A null text is empty."""
-    ship_library(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(score)
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
+        make_room()
         parts = [shared.value(texts[rows]) for rows in byte_slices(texts, 2 << 20)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return lambda text: score_texts(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(factory: Callable[[str], Kept], argument: str) -> Kept:
+    """An object that serves the later tasks of this Python worker too, until ``make_room`` drops it."""
+    return factory(argument)
+
+
+def make_room() -> None:
+    """Give back the memory that earlier jobs left in this Python worker."""
+    kept_in_worker.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def byte_slices(texts: pa.Array, limit: int) -> list[slice]:
     """Cut rows into stretches of about ``limit`` bytes. A longer text stays whole."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -4,7 +4,6 @@ import os
 import string
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
@@ -14,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ordermart.llm.arrays import byte_strings, flatten, unflatten
-from ordermart.llm.tasks import Batches, text_chunks
+from ordermart.llm.tasks import Batches, kept_in_worker, text_chunks
 
 TOKEN = np.dtype("<u4")
 
@@ -50,10 +49,11 @@ class Vocabulary(NamedTuple):
 
     def encode(self, batches: Batches, chunk_bytes: int = 2 << 20) -> Iterator[Encoded]:
         """Encode whole texts without added special tokens, about ``chunk_bytes`` at a time, each with the end id."""
-        encoder = _encoder(self.definition)
+        encoder = kept_in_worker(_Encoder, self.definition)
         for doc_ids, texts in text_chunks(batches, chunk_bytes):
             ids, bounds = encoder.encode(texts)
             yield Encoded(doc_ids, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
+        pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
@@ -114,9 +114,3 @@ class _Encoder:
         readable = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(readable, add_special_tokens=False)
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder per Python worker, so that what it remembers serves all tasks of that worker."""
-    return _Encoder(definition)

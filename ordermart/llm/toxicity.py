@@ -251,9 +251,12 @@ def _count(words: Words, toxic: np.ndarray) -> np.ndarray:
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
     """How much each feature raises the log-odds of toxicity, in sixteenths, shrunk towards 0 when it is rare."""
-    totals = counts.sum(axis=2, keepdims=True) + 1
-    clean, toxic = counts / (totals / totals.sum(axis=0)) + _PRIOR_WEIGHT
-    return np.clip(16 * np.log(toxic / clean), 0, 255).astype(np.uint8)
+    evidence = np.empty(_EVIDENCE_SHAPE, np.uint8)
+    for table, by_class in enumerate(counts.swapaxes(0, 1)):
+        totals = by_class.sum(axis=1, keepdims=True) + 1
+        clean, toxic = by_class * (totals.sum() / totals) + _PRIOR_WEIGHT
+        evidence[table] = np.clip(16 * np.log(toxic / clean), 0, 255)
+    return evidence
 
 
 def _joined(parts: list[_Lexicon]) -> _Lexicon:

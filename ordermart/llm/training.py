@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import byte_strings, gram_hashes, sigmoid, word_hashes
-from ordermart.llm.tasks import Batches, map_batches
+from ordermart.llm.tasks import Batches, make_room, map_batches
 
 Model = TypeVar("Model")
 Fit = Callable[[pa.Array, np.ndarray], Model]
@@ -83,6 +83,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, fl
 
 
 def _fit(batches: Batches, fit: Fit, max_bytes: int) -> Batches:
+    make_room()
     sample = []
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)

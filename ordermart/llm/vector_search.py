@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.frames import one_row_per_id
-from ordermart.llm.tasks import ship_library
+from ordermart.llm.tasks import prepare_session
 from ordermart.operators.dedupe import top_per_group
 from ordermart.session import shuffle_partitions
 
@@ -49,7 +49,7 @@ def top_inner_products(
     that a task holds of either side.
     """
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     query_blocks = _blocks_needed(queries, block_components)
     busy_cluster = ceil(2 * spark.sparkContext.defaultParallelism / query_blocks)
     candidate_blocks = max(_blocks_needed(candidates, block_components), busy_cluster)
