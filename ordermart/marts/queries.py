@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.marts import customers, finance, orders, products, revenue, sketches
 from ordermart.marts.cube import sales_cube
+from ordermart.marts.ledger import ledger_entries
 from ordermart.marts.sql_models import WEEKLY_KPI_MODELS, publish_model
 from ordermart.plans.star import StarSchema
 from ordermart.scratch import session_folder
@@ -43,6 +44,14 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.restated_days(shop.orders, shop.order_items, shop.read("order_updates"))
 
 
+def revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sales, returns, cancellations and corrections as ledger entries on the days when they happened."""
+    shop = StarSchema(spark, data_dir)
+    entries = ledger_entries(shop.orders, shop.order_items, shop.read("order_updates"))
+    stored = lake.publish(entries, f"{session_folder(spark)}/revenue_ledger")
+    return stored.withColumn("amount", stored["amount"].cast("double"))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's change in revenue from month to month, split into volume, price, new and lost products."""
     shop = StarSchema(spark, data_dir)

@@ -1,6 +1,8 @@
 """Change logs: rows of ``change_id``, ``changed_at`` and ``change_type`` with a key and its new values."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,13 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return union_all([untouched, latest.where(is_present())]).select(*rows.columns)
 
 
+def log_batches(changes: DataFrame, count: int) -> list[DataFrame]:
+    """A log cut into ``count`` equally wide ranges of ``change_id``, in order. Some may be empty."""
+    first, last = changes.agg(F.zeroifnull(F.min("change_id")), F.zeroifnull(F.max("change_id"))).first()
+    cuts = [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    return [changes.where(F.col("change_id").between(start, stop - 1)) for start, stop in pairwise(cuts)]
+
+
 def version_history(
     snapshot: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str], changes_per_task: int = 100_000
 ) -> DataFrame:
@@ -55,14 +64,21 @@ def version_history(
     states = top_per_group(log, [key, "changed_at"], [F.desc("change_id")], 1, "_position").select(
         key, "changed_at", F.when(is_present(), F.struct(*tracked)).alias("state")
     )
+    return scan_log(states, changes, key, partial(_periods, key), changes_per_task)
+
+
+def scan_log(
+    log: DataFrame, changes: DataFrame, key: str, scan: Callable[..., DataFrame], changes_per_task: int
+) -> DataFrame:
+    """``scan(rows, scanned)`` of a log: in slices for keys with too many ``changes`` for a task, else by windows."""
     busy_keys = hot_keys(changes, key, changes_per_task)
     if busy_keys.isEmpty():
-        return _periods(states, key, with_window_scans)
-    ordinary, busy = split_by_keys(states, busy_keys, key)
-    return _periods(ordinary, key, with_window_scans).unionByName(_periods(busy, key, with_scans))
+        return scan(log, with_window_scans)
+    ordinary, busy = split_by_keys(log, busy_keys, key)
+    return scan(ordinary, with_window_scans).unionByName(scan(busy, with_scans))
 
 
-def _periods(states: DataFrame, key: str, scanned: Callable[..., DataFrame]) -> DataFrame:
+def _periods(key: str, states: DataFrame, scanned: Callable[..., DataFrame]) -> DataFrame:
     compared = scanned(states, [key], ["changed_at"], previous=max_before(F.struct("changed_at", "state")))
     turns = compared.where("state IS DISTINCT FROM previous.state").drop("previous")
     periods = scanned(
