@@ -10,7 +10,10 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from ordermart import files
 from ordermart.jobs import incremental, maintenance
+from ordermart.jobs.change_refresh import ChangeBatch, ChangeRefresh
+from ordermart.jobs.documents import order_documents
 from ordermart.jobs.ingest import land_extract
 from ordermart.jobs.publishing import MARTS, publish_marts
 from ordermart.jobs.refresh import DAILY_MART, control_totals, daily_run, refresh
@@ -22,6 +25,7 @@ from ordermart.registry import all_queries
 from ordermart.session import build_session
 from ordermart.sources import lake
 from ordermart.sources.csv_files import read_extract, write_extract
+from ordermart.sources.json_files import publish_json
 from ordermart.sources.synthetic import SyntheticShop
 from ordermart.sources.tables import ShopTables
 from ordermart.sources.warehouse import Warehouse, open_warehouse
@@ -58,6 +62,25 @@ def _daily_run(spark: SparkSession, args: Namespace) -> None:
     daily_run(spark, args.raw_dir, args.lake_dir, warehouse, args.top_n, args.retries, args.retry_delay, _credentials())
 
 
+def _apply_changes(spark: SparkSession, args: Namespace) -> None:
+    """Carry a batch of changes through the lake and the warehouse; the first builds them from the raw tables."""
+    present = [table for table in ChangeBatch._fields if files.exists(spark, f"{args.batch_dir}/{table}.parquet")]
+    if not present:
+        raise FileNotFoundError(f"{args.batch_dir} holds no change log")
+    warehouse = _warehouse(spark, args)
+    outputs = ChangeRefresh(spark, args.lake_dir, warehouse, args.top_n)
+    if not outputs.is_started():
+        outputs.start(ShopTables(spark, args.data_dir).extract)
+    outputs.apply(ChangeBatch(**{table: ShopTables(spark, args.batch_dir).read(table) for table in present}))
+    control_totals(spark, args.lake_dir, warehouse).show(truncate=False)
+
+
+def _export_orders(spark: SparkSession, args: Namespace) -> None:
+    """Replace the export of all orders as JSON documents with their lines inside."""
+    shop = ShopTables(spark, args.data_dir)
+    publish_json(order_documents(shop.orders, shop.order_items), args.export_dir)
+
+
 def _publish_marts(spark: SparkSession, args: Namespace) -> None:
     """Publish further marts from the lake datasets of the last refresh."""
     publish_marts(spark, args.lake_dir, _warehouse(spark, args), args.marts)
@@ -150,6 +173,7 @@ _ARGUMENTS = {
     "--data-dir": dict(default="data/tables", help="folder of the raw tables, each as <table>.parquet"),
     "--fact-dir": dict(default="data/processed/fact_orders_by_day", help="the day-partitioned fact"),
     "--mart-dir": dict(default="data/processed/daily_revenue_by_day", help="the day-partitioned daily mart"),
+    "--export-dir": dict(default="data/exports/orders", help="folder of the JSON documents"),
     "--models-dir": dict(default="models", help="local folder with one <model>.sql per model"),
     "--landing-dir": dict(default="data/landing", help="folder in which new files arrive"),
     "--streams-dir": dict(default="data/streams", help="folder for the outputs and checkpoints of streaming jobs"),
@@ -172,6 +196,7 @@ _ARGUMENTS = {
     "--mode": dict(default="error", choices=("error", "overwrite", "append", "ignore"), help="if --out exists"),
     "statement": dict(help="tables are named in braces: SELECT * FROM {daily_revenue_mart}"),
     "model": dict(help="name of the model to publish"),
+    "batch_dir": dict(help="folder with new rows of any of the change logs, each as <table>.parquet"),
     "delivery_date": dict(type=date.fromisoformat, help="the delivery's extract_date, as yyyy-mm-dd"),
     "first_day": dict(type=date.fromisoformat, help="first order day to recompute"),
     "last_day": dict(type=date.fromisoformat, help="last order day to recompute"),
@@ -184,6 +209,8 @@ _COMMANDS = {
     "validate": (_validate, "--raw-dir --tolerance"),
     "refresh": (_refresh, "--raw-dir --lake-dir --warehouse --top-n --allow-empty"),
     "daily-run": (_daily_run, "--raw-dir --lake-dir --warehouse --top-n --retries --retry-delay"),
+    "apply-changes": (_apply_changes, "batch_dir --data-dir --lake-dir --warehouse --top-n"),
+    "export-orders": (_export_orders, "--data-dir --export-dir"),
     "publish-marts": (_publish_marts, "--lake-dir --warehouse --marts"),
     "check": (_check, "--warehouse --table"),
     "preview": (_preview, "--warehouse --table --limit"),

@@ -5,15 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.jobs import incremental, ingest, maintenance, merges, sampling, surrogate_keys
-from ordermart.jobs.refresh import DAILY_MART, FACT
+from ordermart.jobs import documents, incremental, ingest, maintenance, merges, sampling, surrogate_keys
+from ordermart.jobs.change_refresh import ChangeBatch, ChangeRefresh
+from ordermart.jobs.refresh import DAILY_MART, FACT, control_totals
 from ordermart.marts.revenue import daily_lines, total_by_day
-from ordermart.operators.changes import apply_changes, deleted_keys
+from ordermart.operators.changes import apply_changes, deleted_keys, log_batches
 from ordermart.operators.joins import union_all
 from ordermart.plans.star import StarSchema
 from ordermart.quality.gates import row_count_report
 from ordermart.scratch import session_folder
-from ordermart.sources import csv_files, lake
+from ordermart.sources import csv_files, json_files, lake
 from ordermart.sources.tables import ShopTables
 from ordermart.sources.warehouse import Warehouse, open_warehouse
 
@@ -59,6 +60,13 @@ def sales_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.publish(wide, f"{session_folder(spark)}/sales_star")
 
 
+def order_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each order as a JSON document with its lines inside, and list the lines of the written documents."""
+    shop = ShopTables(spark, data_dir)
+    nested = documents.order_documents(shop.orders, shop.order_items)
+    return documents.listed_lines(json_files.publish_json(nested, f"{session_folder(spark)}/orders"))
+
+
 def drop_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order lines of all delivered files, whatever their headers, into one typed dataset."""
     drops = ShopTables(spark, data_dir).read("drop_files")
@@ -130,6 +138,17 @@ def fact_with_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogate_keys.keyed_fact(fact, shop.dim_customer, shop.dim_product, folder)
 
 
+def change_log_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Publish the six outputs, carry the three change logs through them in batches, and measure what they hold."""
+    shop = ShopTables(spark, data_dir)
+    lake_dir, warehouse = session_folder(spark), open_warehouse(spark, session_folder(spark))
+    outputs = ChangeRefresh(spark, lake_dir, warehouse)
+    outputs.start(shop.extract)
+    for logs in zip(*(log_batches(shop.read(table), batches) for table in ChangeBatch._fields)):
+        outputs.apply(ChangeBatch(*logs))
+    return control_totals(spark, lake_dir, warehouse)
+
+
 def orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current orders and merge the order change log into them."""
     shop = ShopTables(spark, data_dir)

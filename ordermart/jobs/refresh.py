@@ -13,9 +13,9 @@ from ordermart.marts.products import top_products
 from ordermart.marts.revenue import daily_revenue
 from ordermart.operators.joins import union_labelled
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import order_fact
+from ordermart.plans.facts import FACT_COLUMNS, order_fact
 from ordermart.quality.gates import require_published_rows, require_rows
-from ordermart.schemas import Extract
+from ordermart.schemas import Extract, as_ddl
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
 from ordermart.sources import lake
@@ -104,8 +104,13 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
         total = F.sum(money[name].cast(EXACT_TOTAL)).cast("double")
         return rows.agg(F.count("*").alias("row_count"), total.alias("control_total"))
 
+    def stored(name: str) -> DataFrame:
+        # A fact that is kept by day has no file to take its columns from while it is empty.
+        reader = spark.read.schema(as_ddl(FACT_COLUMNS)) if name == FACT else spark.read
+        return reader.parquet(f"{lake_dir}/{name}")
+
     stores = {
-        "lake": {name: measured(spark.read.parquet(f"{lake_dir}/{name}"), name) for name in LAKE_DATASETS},
+        "lake": {name: measured(stored(name), name) for name in LAKE_DATASETS},
         "warehouse": {name: measured(warehouse.read(name), name) for name in WAREHOUSE_TABLES},
     }
     return union_labelled("store", {store: union_labelled("table_name", tables) for store, tables in stores.items()})

@@ -132,9 +132,9 @@ latest_order_changes AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 amended_sales_lines AS (
-    SELECT order_id, order_day, amount FROM sales_lines ANTI JOIN latest_order_changes USING (order_id)
+    SELECT order_id, order_day, amount, product_id FROM sales_lines ANTI JOIN latest_order_changes USING (order_id)
     UNION ALL
-    SELECT order_id, order_date::DATE, amount
+    SELECT order_id, order_date::DATE, amount, product_id
     FROM valued_lines JOIN latest_order_changes USING (order_id)
     WHERE change_type != 'delete' AND order_status = 'completed'
 ),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.operators.changes import LOG_COLUMNS, as_opening_changes, is_present, latest_changes
+from ordermart.operators.joins import splittable_join
 from ordermart.sources import lake
 
 # Recent changes are folded in once they have this many files, or this share of the table's bytes and some bulk.
@@ -57,13 +58,23 @@ class KeyedTable:
         values = [name for name in rows.columns if name not in LOG_COLUMNS]
         return rows.select(*values, "change_id") if with_change_id else rows.select(*values)
 
+    def latest_of(self, keys: DataFrame) -> DataFrame:
+        """The latest change, deletes included, of those keys that occur in ``keys``."""
+        wanted = splittable_join(self._stored(), keys.select(self._key), self._key, "left_semi")
+        return latest_changes(wanted, self._key)
+
     def _versions(self) -> DataFrame:
+        return latest_changes(self._stored(), self._key) if self._has_recent() else self._stored()
+
+    def _stored(self) -> DataFrame:
         folder = self._folder()
         folded = self._spark.read.parquet(folder)
-        if not files.exists(self._spark, f"{folder}/_recent"):
+        if not self._has_recent():
             return folded
-        recent = self._spark.read.schema(folded.schema).parquet(f"{folder}/_recent")
-        return latest_changes(folded.union(recent), self._key)
+        return folded.union(self._spark.read.schema(folded.schema).parquet(f"{folder}/_recent"))
+
+    def _has_recent(self) -> bool:
+        return files.exists(self._spark, f"{self._folder()}/_recent")
 
     def _start_generation(self, rows: DataFrame) -> None:
         generation = self._generation() + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart import files
-from ordermart.schemas import no_rows
+from ordermart.schemas import as_ddl, no_rows
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -74,16 +74,19 @@ class PartitionedDataset:
     """A dataset with one folder per value of a column, for one writer at a time.
 
     The column holds dates or integers with few values, such as days or hash buckets, which Python can list.
+    If the types of the ``others`` are declared, the dataset can be read even while it has no rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, column_type: str):
+    def __init__(
+        self, spark: SparkSession, path: str, column: str, column_type: str, others: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.column = column
         self.column_type = column_type
         self._journals = f"{path}/_rewrites"
         self._appended = f"{path}/_appended"
-        self._written_schema: StructType | None = None
+        self._schema = StructType.fromDDL(as_ddl({**others, column: column_type})) if others else None
 
     def has_partitions(self) -> bool:
         """Whether any partition has been written."""
@@ -95,14 +98,19 @@ class PartitionedDataset:
         if not folders:
             return self.read().limit(0)
         reader = self.spark.read.option("basePath", self.path)
-        if self._written_schema:
-            return reader.schema(self._written_schema).parquet(*folders)
+        if self._schema:
+            return reader.schema(self._schema).parquet(*folders)
         return reader.parquet(*folders).withColumn(self.column, self._typed_column())
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions into which rows fall."""
         return [value for (value,) in rows.select(self.column).distinct().collect()]
 
+    def within(self, partitions: Collection, rows: DataFrame) -> DataFrame:
+        """Those of the rows that fall into these partitions."""
+        value = F.col(self.column)
+        return rows.where(F.when(value.isNull(), None in partitions).otherwise(value.isin(list(partitions))))
+
     def mark(self, name: str, value: str) -> None:
         """Record a short value beside the data, such as how far it is loaded. ``overwrite`` forgets all marks."""
         files.touch(self.spark, f"{self.path}/_{name}/{value}")
@@ -204,7 +212,7 @@ class PartitionedDataset:
 
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         """By default small partitions get one file each, while large ones are split over several tasks."""
-        self._written_schema = rows.schema
+        self._schema = rows.schema
         arranged = layout(rows) if layout else rows.hint("rebalance", self.column)
         return arranged.write.partitionBy(self.column)
 
@@ -219,9 +227,9 @@ class PartitionedDataset:
         return F.col(self.column).cast(self.column_type)
 
 
-def by_order_day(spark: SparkSession, path: str) -> PartitionedDataset:
+def by_order_day(spark: SparkSession, path: str, others: Mapping[str, str] | None = None) -> PartitionedDataset:
     """A dataset with one folder per ``order_day`` and one for undated rows."""
-    return PartitionedDataset(spark, path, "order_day", "date")
+    return PartitionedDataset(spark, path, "order_day", "date", others)
 
 
 def _as_own_attempt(writer: DataFrameWriter) -> DataFrameWriter:

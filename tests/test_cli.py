@@ -1,6 +1,7 @@
 """The command line, from a generated extract to published tables."""
 
 import shlex
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,17 @@ def test_loading_and_maintaining_the_fact(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/mart").select("num_orders", "total_revenue")) == [(1, 20.0)]
 
 
+def test_changes_are_applied_to_an_empty_shop_and_its_orders_exported(run, empty_dir, tmp_path):
+    joined = (1, datetime(2026, 1, 1), "upsert", "c1", "Ada", "Berg", " ADA@example.com", "Norway", "2026-01-01")
+    pq.write_table(arrow_table("customer_updates", [joined]), tmp_path / "customer_updates.parquet")
+    pq.write_table(arrow_table("order_updates", []), tmp_path / "order_updates.parquet")
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+    run(f"apply-changes {tmp_path} --data-dir {empty_dir} --lake-dir {tmp_path}/lake {warehouse}")
+    assert "|ada@example.com" in run(f"preview --table dim_customer {warehouse}")
+    run(f"export-orders --data-dir {empty_dir} --export-dir {tmp_path}/orders")
+    assert (tmp_path / "orders" / "_SUCCESS").exists()
+
+
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     (tmp_path / "raw_order_items").mkdir()
     pq.write_table(arrow_table("raw_order_items", [line("a", "o1")] * 2), tmp_path / "raw_order_items" / "1.parquet")
