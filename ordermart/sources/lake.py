@@ -95,6 +95,8 @@ class PartitionedDataset:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; the folders of the others are not even listed."""
         folders = [self.path] if partitions is None else self._folders_of(partitions)
+        if self._schema and not (folders and files.exists(self.spark, self.path)):
+            return no_rows(self.spark, self._schema.toNullable().toDDL())
         if not folders:
             return self.read().limit(0)
         reader = self.spark.read.option("basePath", self.path)

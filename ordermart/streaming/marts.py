@@ -22,7 +22,7 @@ from ordermart.schemas import as_ddl
 from ordermart.scratch import materialize, scratch_scope, session_folder
 from ordermart.sources import lake
 from ordermart.sources.key_index import KeyIndex, buckets_for
-from ordermart.streaming.runtime import BatchState, StreamingJob
+from ordermart.streaming.runtime import BatchState, StreamingJob, batch_mark
 
 LEADERBOARD_COLUMNS = {
     "week_start": "date",
@@ -36,11 +36,6 @@ _SUMS = ("amount", "priced_lines")
 _BATCHES_PER_COMPACTION = 32
 
 
-def _mark(batch_id: int) -> str:
-    """Marks are compared as text."""
-    return f"{batch_id:012d}"
-
-
 def _indexed_headers(orders: DataFrame, buckets: int) -> KeyIndex:
     """The days and copies of the completed orders, for as long as the application runs."""
     spark, schema = orders.sparkSession, "order_id string, order_day date, copies bigint"
@@ -72,8 +67,9 @@ class DailyRevenueStream(StreamingJob):
 
     def _add_batch(self, headers: KeyIndex, seen: KeyIndex, batch: DataFrame, batch_id: int) -> None:
         seen.dataset.finish_writes()
-        if seen.dataset.latest_mark("batch") != _mark(batch_id):
-            seen.add(order_amounts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch=_mark(batch_id))
+        if seen.dataset.latest_mark("batch") != batch_mark(batch_id):
+            amounts = order_amounts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            seen.add(amounts, batch=batch_mark(batch_id))
         per_order = seen.candidates_for(batch).groupBy("order_id").agg(
             *(F.expr(f"sum({name}) FILTER (WHERE batch_id = {batch_id}) AS {name}") for name in _SUMS),
             F.min("batch_id").alias("first_batch"),
@@ -126,8 +122,8 @@ class WeeklyLeaderboard(StreamingJob):
     def _fold(self, additions: DataFrame, weeks: list, batch_id: int) -> None:
         """Add a batch to the stored totals of its weeks, unless they hold it already."""
         self._totals.finish_writes()
-        if self._totals.latest_mark("batch") == _mark(batch_id):
+        if self._totals.latest_mark("batch") == batch_mark(batch_id):
             return
         parts = additions.unionByName(self._totals.read(weeks)) if self._totals.has_partitions() else additions
         totals = product_totals(parts.withColumnRenamed("units_sold", "quantity"), ["week_start"])
-        self._totals.rewrite(totals, batch=_mark(batch_id))
+        self._totals.rewrite(totals, batch=batch_mark(batch_id))

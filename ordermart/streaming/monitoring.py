@@ -3,19 +3,19 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions.dates import instant_of, utc_day
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.operators.sessions import sessionize
-from ordermart.plans.facts import with_order_time
+from ordermart.plans.facts import with_order_day, with_order_time
 from ordermart.schemas import CANCELLED, COMPLETED, as_ddl
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.sources import lake
 from ordermart.sources.tables import table_schema
-from ordermart.streaming.runtime import BatchLog, StreamingJob
+from ordermart.streaming.runtime import BatchLog, StreamingJob, batch_mark
 
 
 class OrderRateWindows(StreamingJob):
@@ -67,7 +67,8 @@ class OrderSessions(StreamingJob):
     """Groups each customer's orders into shopping sessions. An order may come at any time and join two.
 
     So no session is ever final, which rules out Spark's session windows with a watermark. The sessions are
-    a log of additions and retractions instead, and a batch redoes only those that its orders can reach.
+    a log of additions and retractions instead, filed with the orders under every day that they touch. A batch
+    opens only the days around its own orders and redoes only the sessions that it finds there.
     """
 
     _ORDER = {"customer_id": "string", "order_id": "string", "order_date": "timestamp"}
@@ -77,11 +78,12 @@ class OrderSessions(StreamingJob):
         "session_end": "timestamp",
         "num_orders": "bigint",
     }
+    _PLACE = ("customer_id", "order_day")
 
     def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
         super().__init__(spark, home, interval)
-        self._order_log = BatchLog(spark, f"{home}/orders", as_ddl(self._ORDER))
-        self._session_log = BatchLog(spark, f"{home}/sessions", f"{as_ddl(self._SESSION)}, sign int")
+        # Orders and sessions share one log, so that one append commits both. Only sessions have a sign.
+        self._log = lake.by_order_day(spark, f"{home}/log", self._ORDER | self._SESSION | {"sign": "bigint"})
 
     def start(self, orders: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
         """Follow a stream of raw orders. A pause of more than ``gap`` ends a session."""
@@ -90,27 +92,33 @@ class OrderSessions(StreamingJob):
 
     def sessions(self) -> DataFrame:
         """The sessions of all orders so far."""
-        return self._current(self._session_log.read())
+        return self._balances(self._log.read().where(F.col("order_day") == utc_day("session_start"))).drop("sign")
 
-    def _current(self, log: DataFrame) -> DataFrame:
-        return log.groupBy(*self._SESSION).agg(F.sum("sign").alias("balance")).where("balance > 0").drop("balance")
+    def _balances(self, log: DataFrame) -> DataFrame:
+        sessions = log.where("sign IS NOT NULL").groupBy(*self._SESSION)
+        return sessions.agg(F.sum("sign").alias("sign")).where("sign != 0")
 
     def _add_batch(self, gap: timedelta, batch: DataFrame, batch_id: int) -> None:
-        arrivals = self._order_log.write(batch, batch_id)
-        reach = arrivals.select("customer_id", F.col("order_date") - gap)
-        reachable = _not_before(self._session_log.read(without=batch_id), "session_end", reach)
+        self._log.finish_writes()
+        if self._log.latest_mark("batch") == batch_mark(batch_id):
+            return
         with scratch_scope(self.spark):
-            reopened = materialize(self._current(reachable))
-            starts = arrivals.select("customer_id", "order_date").union(reopened.select("customer_id", "session_start"))
-            redone = sessionize(_not_before(self._order_log.read(), "order_date", starts), gap)
-            corrections = redone.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1)))
-            self._session_log.write(corrections, batch_id)
-
-
-def _not_before(log: DataFrame, time: str, bounds: DataFrame) -> DataFrame:
-    """The rows of the customers in ``bounds`` (an id and a time) from their earliest bound on."""
-    bounds = bounds.toDF("customer_id", "bound")
-    # The bound over all customers repeats theirs, in a form that lets Parquet skip old files.
-    recent = log.where(F.col(time) >= bounds.agg(F.min("bound")).scalar())
-    earliest = bounds.groupBy("customer_id").agg(F.min("bound").alias("bound"))
-    return splittable_join(recent, earliest, "customer_id").where(F.col(time) >= F.col("bound")).drop("bound")
+            arrivals = materialize(with_order_day(batch))
+            reach = _on_each_day(arrivals, F.col("order_date") - gap, F.col("order_date") + gap).select(*self._PLACE)
+            reopened = materialize(self._balances(self._filed_at(reach)).drop("sign"))
+            spans = _on_each_day(reopened, "session_start", "session_end")
+            spans = spans.selectExpr(*self._PLACE, "session_start AS since", "session_end AS until")
+            their_orders = self._filed_at(spans, F.expr("order_date BETWEEN since AND until"))
+            redone = sessionize(union_all([their_orders, arrivals]), gap)
+            signed = redone.withColumn("sign", F.lit(1)), reopened.withColumn("sign", F.lit(-1))
+            corrections = _on_each_day(self._balances(union_all(signed)), "session_start", "session_end")
+            self._log.append(union_all([arrivals, corrections]), batch=batch_mark(batch_id))
+
+    def _filed_at(self, places: DataFrame, also: Column | None = None) -> DataFrame:
+        days = self._log.read(self._log.partitions_of(places))
+        return splittable_join(days, places.distinct(), self._PLACE, "left_semi", also)
+
+
+def _on_each_day(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+    """Each row once for every ``order_day`` from one instant to another."""
+    return rows.withColumn("order_day", F.explode(F.sequence(utc_day(first), utc_day(last))))

@@ -38,6 +38,11 @@ def read_table_stream(
     return reader.parquet(landing_dir, recursiveFileLookup=True)
 
 
+def batch_mark(batch_id: int) -> str:
+    """Marks are compared as text."""
+    return f"{batch_id:012d}"
+
+
 class StreamingJob:
     """A job whose checkpoints and outputs lie in the folder ``home``; starting it there again resumes it.
 

@@ -165,3 +165,18 @@ def test_a_late_order_joins_two_sessions(spark, shop):
     shop.repeat_last_batch("sessions")
     spans = [("08:00", "08:00", 1), ("10:00", "11:00", 3), ("11:30:01", "11:30:01", 1)]
     assert_rows(OrderSessions(spark, shop.home).sessions(), [("c1", at(start), at(end), n) for start, end, n in spans])
+
+
+def test_an_old_order_extends_a_session_over_midnight_without_opening_later_days(spark, shop):
+    night = [order("a", 1, at="23:50:00"), order("b", 2, at="00:15:00"), order("c", 2, at="00:40:00")]
+    shop.run("sessions", raw_orders=[order("morning", 1), *night, order("later", 50)])
+    # The files of the later day are corrupted on purpose while the old order comes in.
+    later = {path: path.read_bytes() for path in Path(shop.home).glob(f"log/order_day={day(50)}/*.parquet")}
+    assert later
+    for path in later:
+        path.write_bytes(b"unreadable")
+    shop.run("sessions", raw_orders=[order("d", 2, delivered=99, at="01:00:00")])
+    for path, content in later.items():
+        path.write_bytes(content)
+    sessions = OrderSessions(spark, shop.home).sessions().select("session_start", "num_orders")
+    assert_rows(sessions, [(at("10:00"), 1), (at("23:50"), 4), (datetime(2026, 2, 19, 10), 1)])
