@@ -39,8 +39,8 @@ def ledger_entries(
 def _weight_changes(orders: DataFrame, order_updates: DataFrame, changes_per_task: int) -> DataFrame:
     status = F.when(is_present(), F.col("order_status"))
     reason = F.when(status == RETURNED, "return").when(status == CANCELLED, "cancellation").otherwise("correction")
-    weight = status.eqNullSafe(COMPLETED).cast("bigint")
-    changes = order_updates.select("order_id", "changed_at", "change_id", weight.alias("weight"), reason.alias("reason"))
+    weight = status.eqNullSafe(COMPLETED).cast("bigint").alias("weight")
+    changes = order_updates.select("order_id", "changed_at", "change_id", weight, reason.alias("reason"))
     opening = as_opening_changes(counted_headers(orders).withColumnRenamed("copies", "weight")).drop("change_type")
     log = union_all([opening, changes]).where("order_id IS NOT NULL")
     return scan_log(log, order_updates, "order_id", _steps, changes_per_task).select(

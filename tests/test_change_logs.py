@@ -48,7 +48,8 @@ class Shop:
     def assert_revenue(self, by_day: dict[int, float]) -> None:
         expected = [(day(number), revenue) for number, revenue in by_day.items()]
         assert_rows(self.warehouse.read(DAILY_MART).select("order_day", "total_revenue"), expected)
-        assert {path.name for path in self.lake.glob("fact_orders/order_day=*")} == {f"order_day={d}" for d, _ in expected}
+        folders = {path.name for path in self.lake.glob("fact_orders/order_day=*")}
+        assert folders == {f"order_day={day(number)}" for number in by_day}
         totals = control_totals(self.spark, str(self.lake), self.warehouse).where("table_name = 'fact_orders'")
         assert totals.first().control_total == (sum(by_day.values()) or None)
 
