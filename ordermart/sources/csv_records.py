@@ -25,7 +25,8 @@ def joined_records(lines: DataFrame) -> DataFrame:
     ``lines`` is a scan of text files that are split at line feeds. A file that ends inside a quoted field is refused.
     """
     traced = _traced(lines)
-    resolved = traced.join(_split_starts(traced), list(_SPLIT)).selectExpr(
+    # The starts lie in one partition per file, and broadcasting the lines to them would parse a file in one task.
+    resolved = traced.join(_split_starts(traced).hint("shuffle_hash"), list(_SPLIT)).selectExpr(
         *_SPLIT,
         "line",
         "value",
