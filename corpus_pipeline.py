@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else."""
+    """Delete later copies of lines, alone or in runs, and the documents that had nothing else."""
     return without_repeated_lines(docs)
 
 

@@ -28,7 +28,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents that are left after line deduplication, with ``n_chars`` of their new text."""
-    return line_dedup.delete_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.delete_repeated_lines(docs, min_lines=1).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_run_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents without the runs of two or more lines that they repeat."""
+    """The documents without the lines that they repeat, whether alone or in runs."""
     return without_repeated_lines(read_table(spark, sf_dir, "documents"))
 
 

@@ -7,7 +7,9 @@ from os.path import commonprefix
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from ordermart.llm.line_dedup import delete_repeated_lines, repeated_line_runs
+from ordermart.llm.queries import line_run_dedup
 from ordermart.llm.suffix_array import common_prefixes, repeatable_suffixes, sort_suffixes
 from tests.llm.corpus import ODD_ROWS, documents, texts_by_id
 
@@ -60,6 +62,13 @@ def test_later_copies_are_deleted(spark, min_lines):
     assert found == list((look_up_every_run(texts_by_id(rows), min_lines) | {9001: None}).items())
 
 
+def test_the_query_and_the_stage_delete_a_single_repeated_line(spark, tmp_path):
+    docs = documents(spark, [(1, "a\nshared\nb"), (2, "c\nshared\nd"), (3, "one line"), (4, "one line")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for result in (line_run_dedup(spark, str(tmp_path)), remove_repeated_lines(spark, docs, str(tmp_path))):
+        assert {row.doc_id: row.text for row in result.collect()} == {1: "a\nshared\nb", 2: "c\nd", 3: "one line"}
+
+
 def test_a_very_long_run_is_reported_once_with_its_source(spark):
     lines = [f"line {number}" for number in range(30_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[5:], "end"]))]
