@@ -5,10 +5,12 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
+
 # What a skipped word of either text costs a chain; a matched word earns 1.
 _GAP_COST = 0.1
 # A passage ends where this many edits do not lead to the next match.
-_MAX_GAP_EDITS = 10
+MAX_GAP_EDITS = 10
 # An extension is given up once it has fallen this many edits behind its best point.
 _DROP_OFF = 3
 
@@ -131,6 +133,53 @@ def align(chain: Sequence[Match], text: Sequence[int], source: Sequence[int], ed
     return extended
 
 
+def align_through(
+    match: Match, text: Sequence[int], source: Sequence[int], edit_rate: float, min_words: int, seed_words: int
+) -> Alignment | None:
+    """The longest alignment through a match, if it has ``min_words`` words and at most ``edit_rate`` edits per word.
+
+    Unlike ``align``, this judges only the whole, so edits may crowd anywhere. Both ends are ``seed_words`` equal
+    words; ragged ends are taken only where the alignment would otherwise be too short.
+    """
+    start, source_start, length = match
+    stop, source_stop = start + length, source_start + length
+    heads = _ends(text[::-1], source[::-1], len(text) - start, len(source) - source_start, seed_words)
+    tails = _ends(text, source, stop, source_stop, seed_words)
+    for before, after in zip(heads, tails):
+        words = length + before[:, :1] + after[:, 0]
+        words[before[:, 2:] + after[:, 2] > edit_rate * words] = 0
+        row, column = np.unravel_index(words.argmax(), words.shape)
+        if words[row, column] >= min_words:
+            (head, source_head, edits), (tail, source_tail, more) = before[row].tolist(), after[column].tolist()
+            in_source = source_start - source_head, source_stop + source_tail
+            return Alignment(start - head, stop + tail, *in_source, edits + more)
+    return None
+
+
+def _ends(
+    text: Sequence[int], source: Sequence[int], place: int, source_place: int, seed_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where an alignment from these places can end: rows of the words gained in each text, and the edits spent.
+
+    The first table has the ends after ``seed_words`` equal words. The second adds the ragged ones, which close with
+    an equal word and have at least as many of those as edits.
+    """
+    firm, ragged = [(0, 0, 0)], []
+    for edits, front in enumerate(_wavefronts(text, source, place, source_place)):
+        gained, _, spent = firm[-1]
+        if edits - spent > MAX_GAP_EDITS:
+            break
+        ahead = [(at, shift) for shift, at in front.items() if at - place > gained and at + shift > source_place]
+        for at, shift in sorted(ahead, reverse=True):
+            end = at - place, at + shift - source_place, edits
+            if text[at - seed_words : at] == source[at + shift - seed_words : at + shift]:
+                firm.append(end)
+                break
+            if text[at - 1] == source[at + shift - 1] and at - place - gained >= 2 * (edits - spent):
+                ragged.append(end)
+    return np.array(firm), np.array(firm + ragged)
+
+
 def _gap(before: Match, after: Match) -> int:
     return max(after.start - before.start, after.source_start - before.source_start) - before.length
 
@@ -159,7 +208,7 @@ def _wavefronts(text: Sequence[int], source: Sequence[int], place: int, source_p
 
 
 def _edit_distance(text: Sequence[int], source: Sequence[int]) -> float:
-    for edits, front in enumerate(islice(_wavefronts(text, source, 0, 0), _MAX_GAP_EDITS + 1)):
+    for edits, front in enumerate(islice(_wavefronts(text, source, 0, 0), MAX_GAP_EDITS + 1)):
         if front.get(len(source) - len(text)) == len(text):
             return edits
     return float("inf")
@@ -170,7 +219,7 @@ def _extend(
 ) -> tuple[int, int, int]:
     """The places up to which the words gained best repay the edits spent, and those edits."""
     best, best_gain = (place, source_place, 0), 0.0
-    for edits, front in enumerate(islice(_wavefronts(text, source, place, source_place), _MAX_GAP_EDITS + 1)):
+    for edits, front in enumerate(islice(_wavefronts(text, source, place, source_place), MAX_GAP_EDITS + 1)):
         shift = max(front, key=lambda diagonal: 2 * front[diagonal] + diagonal)
         gain = edit_rate * (front[shift] - place) - edits
         if gain > best_gain:

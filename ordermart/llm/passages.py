@@ -1,6 +1,6 @@
 """Finding and removing passages that came earlier in the corpus, word for word or with small changes.
 
-1. Each text is reduced to *seeds*: of every few consecutive runs of words, the one with the least hash.
+1. Every run of a few words is a *seed*. The runs are so short that no passage has enough edits to break them all.
 2. Every occurrence of a seed is joined with its first, so a passage in a million texts costs a million rows.
    Where text stutters, a seed follows itself; it is then matched with the one before, which makes one long match.
 3. The matches of a text with each source are chained in order, with costs for gaps.
@@ -35,15 +35,19 @@ from ordermart.llm.arrays import (
     word_hashes,
     word_spans,
 )
-from ordermart.llm.chaining import Alignment, Match, align, collinear_chains, maximal_matches
+from ordermart.llm.chaining import Alignment, Match, align, align_through, collinear_chains, maximal_matches
 from ordermart.llm.frames import document_texts, stored
 from ordermart.llm.tasks import Batches, map_batches, map_rows, text_chunks, whole_groups
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.scratch import work_folder
 from ordermart.session import shuffle_partitions
 
+# There is a seed for every word, so they are shuffled one share at a time, and only the shared ones stay on disk.
+_SEED_SHARES = 4
+# A seed that comes again within this many words stutters.
+_LONGEST_PERIOD = 10
 _WORD = np.dtype("<u4")
-_SEED = "doc_id long, start int, seed long, again boolean, period int, amid boolean"
+_SEED = "doc_id long, start int, seed long, again boolean, period int"
 _CHAIN = "doc_id long, chain long, source_id long, matches array<array<long>>"
 _ALIGNMENT = "start: long, stop: long, source_start: long, source_stop: long, edits: long"
 
@@ -52,19 +56,28 @@ _ALIGNMENT = "start: long, stop: long, source_start: long, source_stop: long, ed
 class PassageRules:
     """A passage has at least ``min_words`` words, and at most ``1 - min_identity`` edits per word.
 
-    A seed has ``seed_words`` words, and seeds are never more than ``seed_spacing`` words apart. A changed passage
-    is noticed if two of its seeds are intact, which ``seed_words + 2 * seed_spacing - 1`` equal words ensure.
+    A seed has ``seed_words`` words, by default the most with which every passage keeps two seeds intact: an edit
+    breaks only the seeds that hold it. Longer seeds, or a ``seed_spacing`` that keeps only one of every few, still
+    find all exact repeats, but no longer all edited ones.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    seed_spacing: int = 10
+    seed_words: int | None = None
+    seed_spacing: int = 1
 
     def __post_init__(self):
+        if self.seed_words is None:
+            longest = int((self.min_words - 1) / (self.edit_rate * self.min_words + 1))
+            object.__setattr__(self, "seed_words", max(longest, 1))
         if self.seed_words + 2 * self.seed_spacing - 1 > self.min_words:
             raise ValueError("The shortest passage must be sure to hold two seeds")
 
+    @property
+    def edit_rate(self) -> float:
+        """The most edits per word of a passage."""
+        return round(1 - self.min_identity, 9)
+
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Later copies of passages: ``doc_id``, ``source_id``, the ranges of words in both, and the ``edits`` between.
@@ -102,9 +115,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     spark = texts.sparkSession
     with work_folder(spark) as folder:
-        seeds = stored(map_batches(texts, partial(_seeds, rules=rules), _SEED), f"{folder}/seeds")
+        seeds = union_all(_shared_seeds(texts, rules, share, f"{folder}/{share}") for share in range(_SEED_SHARES))
         stutters = seeds.where("period > 0").selectExpr("doc_id", "start", "doc_id", "start - period")
-        anchors = _with_first_occurrence(seeds.where("NOT amid")).union(stutters)
+        anchors = _later(seeds.where("period = 0")).union(stutters)
         by_text = anchors.repartition(shuffle_partitions(spark), "doc_id").sortWithinPartitions(*anchors.columns)
         chains = stored(map_batches(by_text, partial(_chains, rules=rules), _CHAIN))
     aligned = stored(
@@ -126,11 +139,18 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reached", reached).where("stop > zeroifnull(reached)").drop("reached")
 
 
-def _seeds(batches: Batches, rules: PassageRules) -> Batches:
-    """The minimizers of each text (Schleimer et al., 2003).
+def _shared_seeds(texts: DataFrame, rules: PassageRules, share: int, path: str) -> DataFrame:
+    """Store the occurrences of those seeds of one share that occur more than once."""
+    with work_folder(texts.sparkSession) as folder:
+        seeds = stored(map_batches(texts, partial(_seeds, rules=rules, share=share), _SEED), f"{folder}/seeds")
+        return stored(_with_first_occurrence(seeds).drop("again"), path)
+
+
+def _seeds(batches: Batches, rules: PassageRules, share: int) -> Batches:
+    """One share of each text's seeds. With a spacing above 1 they are minimizers (Schleimer et al., 2003).
 
-    ``again`` marks those that the text has had before. One that equals the seed before it has that distance as its
-    ``period``, and is ``amid`` a stutter if the next one does too.
+    ``again`` marks those that the text has had before. One that it had just before has that distance as its
+    ``period``.
     """
     for doc_ids, texts in text_chunks(batches, 1 << 20):
         words = [word_hashes(text) for text in byte_strings(texts)]
@@ -141,24 +161,30 @@ def _seeds(batches: Batches, rules: PassageRules) -> Batches:
         least = sliding_window_view(hashes, rules.seed_spacing).argmin(axis=1)
         places = (least + np.arange(len(least)))[within_one_item(bounds, rules.seed_words + rules.seed_spacing - 1)]
         places = places[run_starts(places)]
+        places = places[hashes[places] % _SEED_SHARES == share]
         rows, seeds = np.searchsorted(bounds, places, "right") - 1, hashes[places]
         order, again = np.argsort(seeds, kind="stable"), np.zeros(len(places), bool)
         again[order[1:]] = (np.diff(seeds[order]) == 0) & (np.diff(rows[order]) == 0)
         starts = (places - bounds[rows]).astype(np.int32)
-        periods = np.pad(np.diff(starts) * ((np.diff(seeds) == 0) & (np.diff(rows) == 0)), 1)[: len(places) + 1]
-        columns = doc_ids[rows], starts, seeds, again, periods[:-1], (periods[:-1] > 0) & (periods[1:] > 0)
-        yield pa.record_batch(list(columns), ["doc_id", "start", "seed", "again", "period", "amid"])
+        distances, periods = np.diff(starts[order]), np.zeros(len(places), np.int32)
+        periods[order[1:]] = distances * (again[order[1:]] & (distances <= _LONGEST_PERIOD))
+        columns = doc_ids[rows], starts, seeds, again, periods
+        yield pa.record_batch(list(columns), ["doc_id", "start", "seed", "again", "period"])
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Each later occurrence of a seed, with the ``source_id`` and ``source_start`` of the first."""
+    """Each occurrence of a repeated seed, with the ``source_id`` and ``source_start`` of the first."""
     firsts = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("start", F.when(~F.col("again"), F.col("doc_id"))).alias("source_start"),
         F.count("*").alias("copies"),
     )
-    joined = splittable_join(seeds, firsts.where("copies > 1"), "seed")
-    later = joined.where("doc_id != source_id OR start != source_start")
+    return splittable_join(seeds, firsts.where("copies > 1").drop("copies"), "seed")
+
+
+def _later(shared: DataFrame) -> DataFrame:
+    """The places of the occurrences that are not the first, and of the first."""
+    later = shared.where("doc_id != source_id OR start != source_start")
     return later.select("doc_id", "start", "source_id", "source_start")
 
 
@@ -169,13 +195,22 @@ def _chains(batches: Batches, rules: PassageRules) -> Batches:
             pairs[doc_id, source_id].append(match)
         rows, counters = [], defaultdict(count)
         for (doc_id, source_id), matches in pairs.items():
+            if _is_stray(matches, rules):
+                continue
             for numbers in collinear_chains([Match(*match[:3]) for match in matches], rules.min_words):
-                row = {"doc_id": doc_id, "chain": next(counters[doc_id]), "source_id": source_id}
-                rows.append(row | {"matches": [matches[number] for number in numbers]})
+                if not _is_stray(chained := [matches[number] for number in numbers], rules):
+                    row = {"doc_id": doc_id, "chain": next(counters[doc_id]), "source_id": source_id}
+                    rows.append(row | {"matches": chained})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _is_stray(matches: list[list[int]], rules: PassageRules) -> bool:
+    """Whether this is a single seed that no exact repeat can hold. A passage has at least two."""
+    *_, length, low, high = matches[0]
+    return len(matches) == 1 and length == rules.seed_words and low >= high
+
+
 def _matches(anchors: pa.RecordBatch, rules: PassageRules) -> list[list[int]]:
     """Merge shared seeds that overlap on one diagonal, and drop those that are too lonely to be in a passage.
 
@@ -187,8 +222,8 @@ def _matches(anchors: pa.RecordBatch, rules: PassageRules) -> list[list[int]]:
     gaps = np.concatenate([[far], np.where(np.diff(doc_ids) == 0, np.diff(starts), far), [far]])
     # Neighbouring seeds are never further apart than the spacing, so a wider gap hides one that is not shared.
     streaks = np.flatnonzero(gaps > rules.seed_spacing)
-    stutters = (source_ids == doc_ids) & (starts - source_starts <= rules.seed_spacing)
-    lows = np.repeat(np.where(stutters, source_starts, starts)[streaks[:-1]] - rules.seed_spacing + 1, np.diff(streaks))
+    # The first period of a stutter belongs to its streak, although those seeds may be new.
+    lows = np.repeat(starts[streaks[:-1]] - _LONGEST_PERIOD - 2 * (rules.seed_spacing - 1), np.diff(streaks))
     highs = np.repeat(starts[streaks[1:] - 1], np.diff(streaks)) + rules.seed_words + rules.seed_spacing - 1
 
     merges = (gaps[1:-1] <= rules.seed_words) & (np.diff(source_ids) == 0) & (np.diff(starts - source_starts) == 0)
@@ -256,16 +291,26 @@ def _align_chain(
     local = [Match(start - origin, source_start - source_origin, length) for start, source_start, length, *_ in matches]
     exact = maximal_matches(local, text, source)
 
-    def counts(found: Alignment) -> bool:
+    def apart(found: Alignment | Match) -> bool:
         # Repetitive text resembles itself a few words further on without being a copy of anything.
-        apart = doc_id != source_id or origin + found.start - source_origin - found.source_start >= rules.min_words
-        return apart and found.stop - found.start >= rules.min_words
+        return doc_id != source_id or origin + found.start - source_origin - found.source_start >= rules.min_words
+
+    def counts(found: Alignment) -> bool:
+        return apart(found) and found.stop - found.start >= rules.min_words
 
     blocks = list(dict.fromkeys(exact))
-    passages = list(filter(counts, align(blocks, text, source, round(1 - rules.min_identity, 9))))
-    for start, source_start, length in blocks:
-        if length >= rules.min_words and not any(p.start <= start <= p.stop - length for p in passages):
-            passages.append(Alignment(start, start + length, source_start, source_start + length, 0))
+    passages = []
+    if _has_enough_words(text, set(source), rules):
+        passages += filter(counts, align(blocks, text, source, rules.edit_rate))
+        for block in blocks:
+            start, source_start, length = block
+            if any(p.start <= start <= p.stop - length for p in passages):
+                continue
+            limits = rules.edit_rate, rules.min_words, rules.seed_words
+            if apart(block) and (found := align_through(block, text, source, *limits)) and apart(found):
+                passages.append(found)
+            elif length >= rules.min_words:
+                passages.append(Alignment(start, start + length, source_start, source_start + length, 0))
 
     starts = set()
     for (*_, low, high), block in zip(matches, exact):
@@ -278,11 +323,17 @@ def _align_chain(
         yield doc_id, source_id, [tuple(map(sum, zip(passage, moves))) for passage in passages], unexplained
 
 
+def _has_enough_words(text: list[int], known: set[int], rules: PassageRules) -> bool:
+    """Whether any range of passage length can afford an edit for each of its words that is not ``known``."""
+    spare = rules.edit_rate * np.arange(len(text) + 1) - bounds_of([word not in known for word in text])
+    return bool((spare[rules.min_words :] >= np.minimum.accumulate(spare)[: -rules.min_words] - 1e-6).any())
+
+
 def _exact_repeats(runs: DataFrame, length: int) -> DataFrame:
     """The later copies among hashed runs of ``length`` words; consecutive ones are one passage."""
     runs = runs.repartition("doc_id").distinct()
     again = F.col("start") > F.min("start").over(Window.partitionBy("doc_id", "seed"))
-    later = _with_first_occurrence(stored(runs.withColumn("again", again)))
+    later = _later(_with_first_occurrence(stored(runs.withColumn("again", again))))
     later = later.withColumn("shift", F.expr("source_start - start"))
     diagonal = "doc_id", "source_id", "shift"
     streak = F.col("start") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("start"))

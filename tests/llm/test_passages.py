@@ -93,6 +93,20 @@ def test_no_exact_repeat_is_missed_and_every_passage_is_similar_to_its_source(sp
     assert all(places <= covered[doc_id] for doc_id, places in exactly_repeated(dict(rows), 20).items())
 
 
+def test_passages_of_80_to_90_percent_identity_are_found(spark):
+    rng = random.Random(3)
+    patterns = [(size, range(step - 1, size - 1, step)) for size in (60, 100, 500) for step in (5, 6, 8, 10)]
+    patterns += [(60, rng.sample(range(1, 59), edits)) for edits in (6, 9, 12) for _ in range(40)]
+    rows = []
+    for size, changed in [*patterns, (100, range(3, 100, 4))]:
+        passage = random_words(rng, size)
+        for words in (passage, [f"new{at}" if at in changed else word for at, word in enumerate(passage)]):
+            rows.append((len(rows), " ".join([*random_words(rng, 20), *words, *random_words(rng, 20)])))
+    found = {(row.doc_id, row.source_id) for row in repeated_passages(documents(spark, rows)).collect()}
+    assert len(found) == len(patterns)
+    assert found == {(2 * number + 1, 2 * number) for number in range(len(patterns))}
+
+
 def test_a_long_stutter_is_a_few_passages_and_not_one_per_word(spark):
     (found,) = remove_repeated_passages(documents(spark, [(1, "start " + "again " * 50_000 + "end")])).collect()
     assert (found.text, found.n_removed) == ("start again end", 49_999)
