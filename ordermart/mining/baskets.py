@@ -1,10 +1,10 @@
 """What is bought together. A basket is the set of products of one completed order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.communities import find_communities
-from ordermart.operators.cooccurrence import Baskets, anchored_pairs, frequent_itemsets, frequent_pairs, gather_baskets
+from ordermart.operators.communities import Blocks, find_communities
+from ordermart.operators.cooccurrence import Baskets, frequent_itemsets, frequent_pairs, gather_baskets, pair_blocks
 from ordermart.operators.graphs import page_rank
 from ordermart.operators.joins import splittable_join
 from ordermart.plans.facts import orders_in_status
@@ -19,11 +19,7 @@ def order_baskets(orders: DataFrame, lines: DataFrame) -> Baskets:
 
 def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
-    return _with_affinity(frequent_pairs(baskets, min_orders), baskets)
-
-
-def _with_affinity(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    pairs = pairs.toDF("product_a", "product_b", "pair_orders")
+    pairs = frequent_pairs(baskets, min_orders).toDF("product_a", "product_b", "pair_orders")
     item_counts = baskets.members().groupBy("item").count()
     for side in ("a", "b"):
         pairs = splittable_join(pairs, item_counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
@@ -57,13 +53,13 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
 
     Products are linked if they share ``min_orders`` baskets, ``min_lift`` times as many as chance would
     give; without the lift, a best seller would pull all others into its group. A product without such a
-    link joins the community that most often leads its baskets, or else stays alone. A wholesale basket links its
-    products through a few of them (``anchored_pairs``), so the work is linear in the order lines.
+    link joins the community that most often leads its baskets, or else stays alone. Every pair of a wholesale
+    basket counts, but in blocks (``pair_blocks``) instead of one by one.
 
     ``community_id`` is the id of the community's product with the most baskets.
     """
-    links = _with_affinity(anchored_pairs(baskets, min_orders), baskets).where(F.col("lift") >= min_lift)
-    core = find_communities(links.selectExpr("product_a AS source", "product_b AS target", "pair_orders AS weight"))
+    links, blocks = _strong_links(baskets, min_orders, min_lift)
+    core = find_communities(links, blocks=blocks)
     placed = materialize(splittable_join(baskets.members(), core.toDF("item", "community"), "item", "left"))
 
     def commonest_community(rows: DataFrame, key: str) -> DataFrame:
@@ -83,3 +79,24 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
     )
     named = splittable_join(products, communities, "community")
     return named.select("product_id", "community_id", "community_size", "num_orders")
+
+
+def _strong_links(baskets: Baskets, min_orders: int, min_lift: float) -> tuple[DataFrame, Blocks]:
+    """Single links and blocks of them, whose weights add up to the baskets that each linked pair shares."""
+    pairs, kinds, blocks = pair_blocks(baskets, min_orders)
+    item_counts, total = materialize(baskets.members().groupBy("item").count()), baskets.ids().count()
+
+    def weight(support: str) -> Column:
+        lift = F.col(support).cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+        return F.when(lift >= min_lift, F.col(support)).otherwise(0)
+
+    # Products of one kind have the same lifts if they are also in equally many baskets.
+    counted = splittable_join(kinds, item_counts, "item")
+    groups = materialize(counted.groupBy("kind", "count").agg(F.min("item").alias("group")))
+    members = splittable_join(counted, groups, ["kind", "count"]).selectExpr("item AS node", "group")
+    for side, kind, group in (("a", "kind", "group"), ("b", "other_kind", "other_group")):
+        pairs = splittable_join(pairs, item_counts.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
+        blocks = splittable_join(blocks, groups.toDF(kind, f"orders_{side}", group), kind)
+    links = pairs.select("item_a", "item_b", weight("support") - weight("in_block")).toDF("source", "target", "weight")
+    ties = blocks.select("group", "other_group", weight("support").alias("weight"))
+    return links.where("weight > 0"), Blocks(members, ties.where("weight > 0"))

@@ -1,10 +1,12 @@
 """Product suggestions from association rules: who bought this also bought that."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.models.evaluation import Evaluated, last_training_day
-from ordermart.operators.cooccurrence import anchored_pairs, gather_baskets
+from ordermart.operators.cooccurrence import gather_baskets, pair_blocks
 from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.graphs import both_ways
 from ordermart.operators.joins import splittable_join, union_all, union_labelled
@@ -19,6 +21,14 @@ _POPULARITY_WEIGHT = 4.0
 _PRODUCTS_PER_PIECE = 1024
 
 
+class _Rules(NamedTuple):
+    """A rule's confidence is the sum of that ``for_kinds`` of products (``PairBlocks``) and that ``for_products``."""
+
+    for_products: DataFrame
+    for_kinds: DataFrame
+    kinds: DataFrame
+
+
 def recommend_products(
     sales: DataFrame,
     top_n: int = 10,
@@ -48,15 +58,17 @@ def recommend_products(
         )
     )
     popular = materialize(_best_unowned(_popular_candidates(customers, products, top_n), owned, top_n))
-    votes = splittable_join(owned, _rules(training, products, min_orders, min_confidence), "product").selectExpr(
+    rules = _rules(training, products, min_orders, min_confidence)
+    votes = splittable_join(owned, rules.for_products, "product").selectExpr(
         "customer", "suggestion AS product", "purchases * confidence AS score"
     )
+    candidates = _with_kind_votes(votes.unionByName(popular.drop("position")), owned, customers, rules, top_n)
 
     def with_ids(lists: DataFrame) -> DataFrame:
         named = splittable_join(lists.join(customers, "customer"), products.select("product", "product_id"), "product")
         return named.select("customer_id", "position", "product_id", "score")
 
-    suggestions = materialize(with_ids(_best_unowned(votes.unionByName(popular.drop("position")), owned, top_n)))
+    suggestions = materialize(with_ids(_best_unowned(candidates, owned, top_n)))
     both_lists = union_labelled("list", {"model": suggestions, "popularity": with_ids(popular)})
     held_out = bought.where(~is_training).select("customer_id", "product_id").distinct()
     hits = both_lists.join(held_out, ["customer_id", "product_id"]).selectExpr(
@@ -80,15 +92,44 @@ def _products_by_popularity(history: DataFrame) -> DataFrame:
     return materialize(numbered.select("product_id", "product", popularity.alias("popularity")))
 
 
-def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confidence: float) -> DataFrame:
+def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confidence: float) -> _Rules:
     contents = splittable_join(training, products, "product_id").selectExpr("order_id AS basket", "product AS item")
     baskets = gather_baskets(materialize(contents))
-    pairs = both_ways(anchored_pairs(baskets, min_orders).toDF("source", "target", "support"))
+    pairs, kinds, blocks = pair_blocks(baskets, min_orders)
     basket_counts = baskets.members().groupBy(F.col("item").alias("source")).count()
-    rules = splittable_join(pairs, basket_counts, "source").selectExpr(
-        "source AS product", "target AS suggestion", f"support / (count + {_SHRINKAGE}) AS confidence"
+
+    def confidence(support: str) -> Column:
+        share = F.col(support) / (F.col("count") + _SHRINKAGE)
+        return F.when(share >= min_confidence, share)
+
+    def rules(links: DataFrame, target: str, value: Column) -> DataFrame:
+        rated = splittable_join(links, basket_counts, "source").withColumn("confidence", value)
+        return rated.selectExpr("source AS product", target, "confidence").dropna()
+
+    listed = both_ways(pairs.toDF("source", "target", "support", "in_block"))
+    in_blocks = splittable_join(kinds.toDF("source", "kind"), blocks, "kind")
+    return _Rules(
+        rules(listed, "target AS suggestion", confidence("support") - F.zeroifnull(confidence("in_block"))),
+        rules(in_blocks, "other_kind AS kind", confidence("support")),
+        kinds.toDF("product", "kind"),
+    )
+
+
+def _with_kind_votes(votes: DataFrame, owned: DataFrame, customers: DataFrame, rules: _Rules, top_n: int) -> DataFrame:
+    """Add the votes for whole kinds to every product that can reach a customer's list with them.
+
+    Those products of a kind that have no other vote tie, so only the first ``top_n`` new ones among them can.
+    """
+    cast = splittable_join(owned, rules.for_kinds, "product").groupBy("customer", "kind")
+    cast = materialize(cast.agg(F.expr("sum(purchases * confidence) AS score")))
+    sized = splittable_join(cast, rules.kinds.groupBy("kind").count(), "kind")
+    wanted = splittable_join(sized, customers, "customer").selectExpr(
+        "customer", "kind", f"explode(sequence(0, least(count, products_owned + {top_n}) - 1)) AS place"
     )
-    return rules.where(F.col("confidence") >= min_confidence)
+    places = with_scans(rules.kinds, ["kind"], ["product"], place=sum_before(F.lit(1)))
+    contenders = splittable_join(wanted, places, ["kind", "place"]), splittable_join(votes, rules.kinds, "product")
+    distinct = union_all(rows.select("customer", "kind", "product") for rows in contenders).distinct()
+    return votes.unionByName(splittable_join(distinct, cast, ["customer", "kind"]).drop("kind"))
 
 
 def _popular_candidates(customers: DataFrame, products: DataFrame, top_n: int) -> DataFrame:

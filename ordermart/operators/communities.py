@@ -1,37 +1,71 @@
 """Dividing a weighted graph into densely linked communities."""
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.dedupe import top_per_group
 from ordermart.operators.graphs import both_ways
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.scratch import materialize, scratch_scope, session_folder
 
 _SEEDING_SWEEPS = 2
 _RESTING_ONE_IN = 5
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.001, merge_share: float = 0.15) -> DataFrame:
+class Blocks(NamedTuple):
+    """Edges that are too many to list. ``members`` puts a ``node`` into at most one ``group``.
+
+    A row of ``ties`` stands for an edge of that ``weight`` from each node of a ``group`` to each other node of an
+    ``other_group``, which may be the same one. Ties are given in both directions.
+    """
+
+    members: DataFrame
+    ties: DataFrame
+
+
+def find_communities(
+    edges: DataFrame, min_gain: float = 0.001, merge_share: float = 0.15, blocks: Blocks | None = None
+) -> DataFrame:
     """A ``community`` label for each ``node`` of undirected edges (``source``, ``target``, ``weight``).
 
     In each sweep nodes move to the neighbouring community that raises modularity most, as in the first
     phase of the Louvain method. Neighbours that move at once could swap places for ever. So at first nodes
-    only follow stronger ones, and afterwards a changing fifth of them rests. Sweeps go on until one raises
-    modularity by less than ``min_gain``.
+    only follow stronger ones along listed edges, and afterwards a changing fifth of them rests. Sweeps go on
+    until one raises modularity by less than ``min_gain``.
 
     Finally a community joins a larger one that gets at least ``merge_share`` of its weight. Merging by
     modularity instead would lump ever more unrelated groups together as the graph grows.
+
+    The edges of ``blocks`` add to the listed ones. Labels pass along them from node to group to node.
     """
     result = f"{session_folder(edges.sparkSession)}/communities"
     with scratch_scope(edges.sparkSession):
         links = both_ways(materialize(edges))
-        return materialize(_merge_fragments(links, _settled_labels(links, min_gain), merge_share), result)
-
-
-def _settled_labels(links: DataFrame, min_gain: float) -> DataFrame:
-    nodes = materialize(links.groupBy("source").agg(F.sum("weight").alias("strength")))
+        blocks = blocks and _stored_blocks(blocks)
+        labels = _settled_labels(links, blocks, min_gain)
+        return materialize(_merge_fragments(links, blocks, labels, merge_share), result)
+
+
+def _stored_blocks(blocks: Blocks) -> Blocks | None:
+    """The blocks, if any. Each member gets its ``block_strength``, and the ``inner`` weight within its group."""
+    ties = materialize(blocks.ties)
+    if ties.isEmpty():
+        return None
+    sizes = blocks.members.groupBy(F.col("group").alias("other_group")).count()
+    inner = F.sum(F.expr("IF(group = other_group, weight, 0)"))
+    groups = splittable_join(ties, sizes, "other_group").groupBy("group")
+    groups = groups.agg(inner.alias("inner"), (F.expr("sum(weight * count)") - inner).alias("block_strength"))
+    return Blocks(materialize(splittable_join(blocks.members, groups.where("block_strength > 0"), "group")), ties)
+
+
+def _settled_labels(links: DataFrame, blocks: Blocks | None, min_gain: float) -> DataFrame:
+    weights = links.select("source", "weight")
+    if blocks:
+        weights = weights.union(blocks.members.select("node", "block_strength"))
+    nodes = materialize(weights.groupBy("source").agg(F.sum("weight").alias("strength")))
     graph_strength = nodes.agg(F.sum("strength")).first()[0] or 1
     # A weightless link to itself puts each node's own community on its ballot.
     ballots = links.unionByName(nodes.selectExpr("source", "source AS target", "0 AS weight"))
@@ -45,7 +79,7 @@ def _settled_labels(links: DataFrame, min_gain: float) -> DataFrame:
         follows_stronger = "target_strength > strength OR (target_strength = strength AND target <= source)"
         heard = ballots.where(follows_stronger) if sweep < _SEEDING_SWEEPS else ballots
         rests = F.lit(sweep >= _SEEDING_SWEEPS) & (F.pmod(F.xxhash64("node", F.lit(sweep)), _RESTING_ONE_IN) == 0)
-        moves = _best_moves(heard, labels, graph_strength)
+        moves = _best_moves(heard, blocks if sweep >= _SEEDING_SWEEPS else None, labels, graph_strength)
         moved = materialize(moves.withColumn("community", F.when(rests, F.col("home")).otherwise(F.col("community"))))
         if sweep >= _SEEDING_SWEEPS:
             # What the nodes gain from their present homes adds up to the modularity before this sweep.
@@ -61,13 +95,41 @@ def _with_community_strength(labels: DataFrame) -> DataFrame:
     return splittable_join(labels, totals, "community").select("node", "community", "community_strength")
 
 
-def _best_moves(ballots: DataFrame, labels: DataFrame, graph_strength: float) -> DataFrame:
-    neighbours = _with_community_strength(labels).withColumnRenamed("node", "target")
-    pulls = (
-        splittable_join(ballots, neighbours, "target")
-        .groupBy("source", "strength", "community", "community_strength")
-        .agg(F.sum("weight").alias("pull"), F.expr("bool_or(source = target) AS is_home"))
-    )
+def _group_pulls(blocks: Blocks, homes: DataFrame) -> DataFrame:
+    """The ``weight`` between any one node of a ``group`` and a ``community`` that the node is not part of."""
+    community = "community", "community_strength"
+    present = splittable_join(blocks.members, homes, "node").groupBy(F.col("group").alias("other_group"), *community)
+    pulls = splittable_join(blocks.ties, present.count(), "other_group").groupBy("group", *community)
+    return materialize(pulls.agg(F.expr("sum(weight * count) AS weight")))
+
+
+def _with_block_votes(votes: DataFrame, blocks: Blocks, homes: DataFrame, graph_strength: float) -> DataFrame:
+    """Add the pull through blocks of every community that can be a node's best move.
+
+    Communities without another vote rank alike for a group's nodes of equal strength, so only the first can be,
+    or the second where the first is the node's home.
+    """
+    pulls = _group_pulls(blocks, homes)
+    members = blocks.members.selectExpr("node AS source", "group", "inner")
+    votes = materialize(splittable_join(votes, members, "source", "left"))
+    voted = votes.where("group IS NOT NULL").drop("weight")
+    nodes = voted.where("is_home").select("source", "strength", "group", "inner")
+    gain = F.expr(f"weight - strength / {graph_strength} * community_strength")
+    offers = splittable_join(nodes.select("group", "strength").distinct(), pulls, "group")
+    best = top_per_group(offers, ["group", "strength"], [gain.desc(), F.desc("community")], 2)
+    offered = splittable_join(nodes, best, ["group", "strength"]).withColumn("is_home", F.lit(False))
+    choices = union_all([voted, offered]).groupBy(*nodes.columns, "community")
+    pulled = splittable_join(choices.agg(F.bool_or("is_home").alias("is_home")), pulls, ["group", "community"])
+    return votes.unionByName(pulled.withColumn("weight", F.expr("weight - IF(is_home, inner, 0)")))
+
+
+def _best_moves(ballots: DataFrame, blocks: Blocks | None, labels: DataFrame, graph_strength: float) -> DataFrame:
+    homes, choice = _with_community_strength(labels), ("source", "strength", "community", "community_strength")
+    votes = splittable_join(ballots, homes.withColumnRenamed("node", "target"), "target")
+    votes = votes.selectExpr(*choice, "weight", "source = target AS is_home")
+    if blocks:
+        votes = _with_block_votes(votes, blocks, homes, graph_strength)
+    pulls = votes.groupBy(*choice).agg(F.sum("weight").alias("pull"), F.bool_or("is_home").alias("is_home"))
     gain = f"pull - strength / {graph_strength} * (community_strength - IF(is_home, strength, 0))"
     best = F.expr(f"max(struct({gain}, is_home, community)).community AS community")
     home = F.expr("max(community) FILTER (WHERE is_home) AS home")
@@ -75,12 +137,30 @@ def _best_moves(ballots: DataFrame, labels: DataFrame, graph_strength: float) ->
     return pulls.groupBy(F.col("source").alias("node"), "strength").agg(best, home, home_gain)
 
 
-def _merge_fragments(links: DataFrame, labels: DataFrame, merge_share: float) -> DataFrame:
+def _with_block_ties(ties: DataFrame, blocks: Blocks, homes: DataFrame, merge_share: float) -> DataFrame:
+    """Add the weight through blocks to every host that can get ``merge_share`` of a community's weight.
+
+    A host without a listed edge must get that share from at least one of the community's groups.
+    """
+    pulls = _group_pulls(blocks, homes).toDF("group", "host", "host_strength", "weight")
+    present = splittable_join(blocks.members, homes.toDF("node", "community", "strength"), "node")
+    present = materialize(present.groupBy("community", "strength", "group", "block_strength").count())
+    strong = splittable_join(pulls, present.select("group", "block_strength").distinct(), "group")
+    strong = strong.where(F.col("weight") >= merge_share * F.col("block_strength")).select("group", "host")
+    hosts = union_all(rows.select("community", "host") for rows in (ties, splittable_join(present, strong, "group")))
+    pulled = splittable_join(splittable_join(hosts.distinct(), present, "community"), pulls, ["group", "host"])
+    return ties.unionByName(pulled.withColumn("weight", F.expr("weight * count")).select(*ties.columns))
+
+
+def _merge_fragments(links: DataFrame, blocks: Blocks | None, labels: DataFrame, merge_share: float) -> DataFrame:
     homes = _with_community_strength(labels)
     from_homes = splittable_join(links, homes.toDF("source", "community", "strength"), "source")
+    ties = splittable_join(from_homes, homes.toDF("target", "host", "host_strength"), "target")
+    ties = ties.select("community", "strength", "host", "host_strength", "weight")
+    if blocks:
+        ties = _with_block_ties(ties, blocks, homes, merge_share)
     ties = (
-        splittable_join(from_homes, homes.toDF("target", "host", "host_strength"), "target")
-        .where("host_strength > strength OR (host_strength = strength AND host < community)")
+        ties.where("host_strength > strength OR (host_strength = strength AND host < community)")
         .groupBy("community", "strength", "host")
         .agg(F.sum("weight").alias("tie"))
         .where(F.col("tie") >= merge_share * F.col("strength"))

@@ -31,6 +31,20 @@ class Baskets(NamedTuple):
         return self.small.select("basket").union(self.large.select("basket").distinct())
 
 
+class PairBlocks(NamedTuple):
+    """All frequent pairs, with those that only large baskets hold in blocks instead of one by one.
+
+    ``kinds`` gives each ``item`` of a large basket a ``kind``, which it shares with the items that are in just the
+    same large baskets. ``blocks`` has the ``support`` that those baskets give every item of a ``kind`` with every other
+    item of an ``other_kind``, in both directions and within a kind. ``pairs`` lists the frequent pairs ``item_a`` <
+    ``item_b`` that share a small basket, with their whole ``support`` and the part of it that is ``in_block``.
+    """
+
+    pairs: DataFrame
+    kinds: DataFrame
+    blocks: DataFrame
+
+
 def gather_baskets(contents: DataFrame, wanted: DataFrame | None = None, large_basket: int = LARGE_BASKET) -> Baskets:
     """Store the baskets that rows of ``basket`` and ``item`` describe; nulls and repeats are ignored.
 
@@ -53,22 +67,27 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     return _PairSearch(baskets, min_baskets).frequent_pairs()
 
 
-def anchored_pairs(baskets: Baskets, min_baskets: int, anchors: int = 8) -> DataFrame:
-    """Like ``frequent_pairs``, but each basket links its items only through its first few, in an order of hashes.
+def pair_blocks(baskets: Baskets, min_baskets: int) -> PairBlocks:
+    """The same pairs and supports as ``frequent_pairs``, in a form that a few huge baskets do not make quadratic."""
+    checksums = [F.bit_xor(F.xxhash64(F.lit(draw), "basket")) for draw in range(2)]
+    items = baskets.large.groupBy("item").agg(F.count("*").alias("baskets"), F.array(*checksums).alias("checksum"))
+    firsts = items.groupBy("baskets", "checksum").agg(F.min("item").alias("kind"))
+    kinds = materialize(splittable_join(items, firsts, ["baskets", "checksum"]).select("item", "kind", "baskets"))
 
-    Every item of every basket is linked, and the work is linear in their number. A basket with no more than one
-    item beyond its ``anchors`` links all its pairs; larger baskets with much the same items share their anchors.
-    """
-    lots = f"slice(sort_array(transform(items, item -> struct(xxhash64(item), item AS item))), 1, {anchors})"
-    small = baskets.small.withColumn("anchors", F.expr(lots)["item"]).selectExpr("anchors", "explode(items) AS item")
-    leading = top_per_group(baskets.large, ["basket"], [F.xxhash64("item"), "item"], anchors)
-    leading = leading.groupBy("basket").agg(F.collect_list("item").alias("anchors"))
-    large = splittable_join(baskets.large, leading, "basket")
-    links = small.union(large.select("anchors", "item")).withColumn("anchor", F.explode("anchors"))
-    pairs = links.where("anchor < item OR NOT array_contains(anchors, item)").groupBy(
-        F.least("item", "anchor").alias("item_a"), F.greatest("item", "anchor").alias("item_b")
-    )
-    return pairs.agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
+    def blocks() -> DataFrame:
+        samples = kinds.where("item = kind")
+        sampled = Baskets(baskets.small.limit(0), splittable_join(baskets.large, samples, "item", "left_semi"))
+        both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (kind, other_kind)"
+        within = samples.where(F.col("baskets") >= min_baskets).select("kind", "item", "baskets")
+        return materialize(frequent_pairs(sampled, min_baskets).selectExpr(both_ways, "support").union(within))
+
+    def pairs() -> DataFrame:
+        counted = _small_basket_pairs(baskets, kinds.drop("kind")).where(F.col("support") >= min_baskets)
+        in_block = f"IF(in_large >= {min_baskets}, in_large, 0) AS in_block"
+        return materialize(counted.selectExpr(*_PAIR, "support", in_block))
+
+    stores = run_together(kinds.sparkSession, {"pairs": pairs, "blocks": blocks})
+    return PairBlocks(kinds=kinds.drop("baskets"), **stores)
 
 
 def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
@@ -97,6 +116,25 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
         live = splittable_join(grown, sets, ["prefix", "item"], "left_semi")
 
 
+def _meetings_in(small: DataFrame) -> DataFrame:
+    firsts = small.select("*", F.posexplode("items").alias("index", "item_a"))
+    return firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
+
+
+def _small_basket_pairs(baskets: Baskets, large_counts: DataFrame) -> DataFrame:
+    """The pairs that share a small basket, with their ``support`` in all baskets, and that ``in_large`` ones."""
+    pairs = probes = _meetings_in(baskets.small).groupBy(*_PAIR).agg(F.count("*").alias("support"))
+    for side in ("a", "b"):
+        probes = splittable_join(probes, large_counts.toDF(f"item_{side}", f"large_{side}"), f"item_{side}")
+    # Going through the baskets of the rarer item spares the many partners of a best seller all of its baskets.
+    probes = probes.withColumn("item", F.expr("IF(large_a <= large_b, item_a, item_b)"))
+    probes = splittable_join(probes, baskets.large, "item")
+    probes = probes.selectExpr(*_PAIR, "basket", "IF(item = item_a, item_b, item_a) AS item")
+    shared = splittable_join(probes, baskets.large, ["basket", "item"], "left_semi")
+    counts = pairs.withColumn("in_large", F.lit(0)).union(shared.selectExpr(*_PAIR, "1", "1"))
+    return counts.groupBy(*_PAIR).agg(F.sum("support").alias("support"), F.sum("in_large").alias("in_large"))
+
+
 def _rooted(pairs: DataFrame) -> DataFrame:
     """Split each pair into a ``prefix`` of the item with fewer partners, and the other ``item``."""
     partners = pairs.select(F.explode(F.array(*_PAIR)).alias("item")).groupBy("item").count()
@@ -127,9 +165,7 @@ class _PairSearch:
         is_withheld = F.expr("array_contains(withheld, basket)")
         offered = materialize(splittable_join(self._large, self._withheld, "item", "left_anti", is_withheld))
         in_large = tiled_join(offered.toDF("basket", "item_a"), offered.toDF("basket", "item_b"), "basket")
-        firsts = baskets.small.select("*", F.posexplode("items").alias("index", "item_a"))
-        in_small = firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
-        self._meetings = in_small.unionByName(in_large.where("item_a < item_b"))
+        self._meetings = _meetings_in(baskets.small).unionByName(in_large.where("item_a < item_b"))
 
     def frequent_pairs(self) -> DataFrame:
         pairs = self._meetings.groupBy(*_PAIR).agg(F.count("*").alias("meetings"))

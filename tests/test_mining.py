@@ -9,7 +9,7 @@ import pytest
 from ordermart.mining import queries
 from ordermart.mining.baskets import order_baskets, product_groups
 from ordermart.mining.duplicates import double_listings
-from ordermart.operators.cooccurrence import anchored_pairs, frequent_itemsets, frequent_pairs, gather_baskets
+from ordermart.operators.cooccurrence import frequent_itemsets, frequent_pairs, gather_baskets, pair_blocks
 from ordermart.operators.graphs import connected_components, page_rank
 from ordermart.operators.similarity import similar_pairs
 from tests.builders import frame, line, order
@@ -116,12 +116,27 @@ def test_communities_recover_planted_groups_despite_a_best_seller(spark):
     assert groups_of(labelled) == {*map(frozenset, shelves), frozenset({"alone"})}
 
 
-def test_small_baskets_link_all_their_pairs_and_any_basket_links_alike_however_it_is_stored(spark):
+@pytest.mark.parametrize("large_basket", [1, 12, 64])
+def test_any_basket_links_all_its_pairs_however_it_is_stored(spark, large_basket):
     draw = random.Random(9)
-    contents = frame(spark, "basket int, item int", [(n, item) for n in range(40) for item in draw.sample(range(9), 5)])
-    baskets = gather_baskets(contents)
-    assert_rows(anchored_pairs(baskets, 2, anchors=4), frequent_pairs(baskets, 2))
-    assert_rows(anchored_pairs(gather_baskets(contents, large_basket=1), 2, anchors=2), anchored_pairs(baskets, 2, 2))
+    bought = [*(draw.sample(range(40), size) for size in [5] * 40 + [12] * 3), range(30), range(10, 40), range(5, 25)]
+    contents = frame(spark, "basket int, item int", [(n, item) for n, items in enumerate(bought) for item in items])
+    pairs, kinds, blocks = map(rows_of, pair_blocks(gather_baskets(contents, large_basket=large_basket), 2))
+
+    supports = {(kind, other_kind): support for kind, other_kind, support in blocks}
+    found = Counter({(a, b): supports.get((x, y), 0) for (a, x), (b, y) in combinations(sorted(kinds), 2)})
+    found += Counter({(a, b): support - in_block for a, b, support, in_block in pairs})
+    counts = Counter(pair for items in bought for pair in combinations(sorted(items), 2))
+    assert found == {pair: support for pair, support in counts.items() if support >= 2}
+
+
+@pytest.mark.parametrize("large_basket", [1, 64])
+def test_products_that_meet_only_in_big_baskets_form_communities(spark, large_basket):
+    # Each couple is in two baskets, among 40 products that are sold only once.
+    bought = [[-1 - n // 2, -101 - n // 2, *range(40 * n, 40 * n + 40)] for n in range(12)]
+    contents = frame(spark, "basket int, item int", [(n, item) for n, items in enumerate(bought) for item in items])
+    found = product_groups(gather_baskets(contents, large_basket=large_basket)).select("product_id", "community_id")
+    assert groups_of(rows_of(found)) == {frozenset(bought[n] + bought[n + 1]) for n in range(0, 12, 2)}
 
 
 def test_two_huge_baskets_form_one_community_without_listing_their_pairs(spark):

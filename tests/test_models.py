@@ -1,6 +1,7 @@
 """The models do well on held-out data, never see it, and cope with having nothing to learn from."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -57,6 +58,27 @@ def test_recommendations_run_short_only_when_the_products_do(spark):
     assert_rows(result.predictions.drop("score"), [("one", 1, "b"), ("one", 2, "c"), ("two", 1, "c")])
 
 
+def test_every_pair_of_a_big_basket_votes(spark):
+    draw = random.Random(5)
+    baskets = [range(80), range(10, 100), range(30, 110), *(draw.sample(range(110), size) for size in [3, 15] * 15)]
+    baskets = [{f"p{number:03}" for number in basket} for basket in baskets]
+    rows = [(f"c{n}", f"o{n}", product, day(1), 1, 1) for n, basket in enumerate(baskets) for product in basket]
+    result = recommend_products(frame(spark, SALES, [*rows, ("late", "o", "held out", day(30), 1, 1)]))
+
+    sold = Counter(product for basket in baskets for product in basket)
+    together = Counter((a, b) for basket in baskets for a in basket for b in basket)
+    expected = []
+    for n, owned in enumerate(baskets):
+        popular = sorted(set(sold) - owned, key=lambda product: (-sold[product], product))[:10]
+        scores = Counter({product: 4 * sold[product] / sold.total() for product in popular})
+        for (a, b), support in together.items():
+            if a in owned and b not in owned and support >= 2:
+                scores[b] += support / (sold[a] + 10)
+        best = sorted((-np.float32(score), -sold[product], product) for product, score in scores.items())[:10]
+        expected += [(f"c{n}", place, product, -float(score)) for place, (score, _, product) in enumerate(best, 1)]
+    assert_rows(result.predictions, expected)
+
+
 def test_two_huge_baskets_give_recommendations_without_listing_their_pairs(spark):
     columns = "'wholesaler'", "string(id % 2)", "string(id DIV 2)", "DATE '2026-01-01'", "1", "1"
     others = frame(spark, SALES, [("c1", "o1", "7", day(1), 1, 1), ("c1", "o2", "8", day(30), 1, 1)])
