@@ -7,13 +7,15 @@
 4. The words around each chain are fetched from both texts and aligned.
 5. A seed's first occurrence may be a mere fragment of a passage. Wherever shared seeds are not explained by an
    exact match, runs of full passage length are therefore looked up as well, so no exact repeat is missed.
+6. Where shared seeds could still make an edited passage, their other earlier occurrences are aligned too, the
+   earliest first, until a passage covers them or no source is left (``seed_pairs``).
 
 A to Z are lower-cased and ASCII white space parts words. *Earlier* means a smaller ``doc_id``, or further up in
 the same text.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count
@@ -37,19 +39,26 @@ from ordermart.llm.arrays import (
 )
 from ordermart.llm.chaining import Alignment, Match, align, align_through, collinear_chains, maximal_matches
 from ordermart.llm.frames import document_texts, stored
+from ordermart.llm.seed_pairs import SeedPairs
 from ordermart.llm.tasks import Batches, map_batches, map_rows, text_chunks, whole_groups
 from ordermart.operators.joins import splittable_join, union_all
-from ordermart.scratch import work_folder
+from ordermart.scratch import scratch_scope, session_folder, work_folder
 from ordermart.session import shuffle_partitions
 
 # There is a seed for every word, so they are shuffled one share at a time, and only the shared ones stay on disk.
 _SEED_SHARES = 4
 # A seed that comes again within this many words stutters.
 _LONGEST_PERIOD = 10
+# Each pass over further sources tries this many times as many as the pass before.
+_SOURCE_GROWTH = 32
 _WORD = np.dtype("<u4")
 _SEED = "doc_id long, start int, seed long, again boolean, period int"
 _CHAIN = "doc_id long, chain long, source_id long, matches array<array<long>>"
 _ALIGNMENT = "start: long, stop: long, source_start: long, source_stop: long, edits: long"
+_IS_LATER = "doc_id != source_id OR start != source_start"
+
+_Chains = Iterator[tuple[int, int, list[list[int]]]]
+_ChainFinder = Callable[[pa.RecordBatch], _Chains]
 
 
 @dataclass(frozen=True)
@@ -114,22 +123,46 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 def _passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
     spark = texts.sparkSession
-    with work_folder(spark) as folder:
-        seeds = union_all(_shared_seeds(texts, rules, share, f"{folder}/{share}") for share in range(_SEED_SHARES))
+    result = f"{session_folder(spark)}/passages"
+    with scratch_scope(spark):
+        seeds = union_all(_shared_seeds(texts, rules, share) for share in range(_SEED_SHARES))
         stutters = seeds.where("period > 0").selectExpr("doc_id", "start", "doc_id", "start - period")
-        anchors = _later(seeds.where("period = 0")).union(stutters)
-        by_text = anchors.repartition(shuffle_partitions(spark), "doc_id").sortWithinPartitions(*anchors.columns)
-        chains = stored(map_batches(by_text, partial(_chains, rules=rules), _CHAIN))
-    aligned = stored(
-        map_rows(
-            _with_excerpts(chains, texts, rules.min_words),
-            partial(_align_chain, rules=rules),
-            f"doc_id long, source_id long, passages array<struct<{_ALIGNMENT}>>, unexplained map<long, long>",
-        )
-    )
-    passages = aligned.select("doc_id", "source_id", F.inline("passages"))
-    runs = aligned.select("doc_id", F.explode("unexplained").alias("start", "seed"))
-    return stored(_outermost(passages.unionByName(_exact_repeats(runs, rules.min_words))))
+        chains = _chained(_later(seeds.where("period = 0")).union(stutters), partial(_first_chains, rules=rules))
+        aligned = _aligned(chains, texts, rules.min_words, rules)
+        passages = aligned.select("doc_id", "source_id", F.inline("passages"))
+        runs = aligned.select("doc_id", F.explode("unexplained").alias("start", "seed"))
+        found = stored(passages.unionByName(_exact_repeats(runs, rules.min_words)))
+        return stored(_outermost(_with_further_sources(found, seeds, texts, rules)), result)
+
+
+def _with_further_sources(found: DataFrame, seeds: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the passages whose source is not the first occurrence of their seeds."""
+    search = SeedPairs(rules.min_words, rules.seed_words, rules.edit_rate)
+    later_seeds = seeds.where(_IS_LATER)
+    pairs = search.open_pairs(later_seeds, found)
+    if pairs.isEmpty():
+        return found
+    sources, limit = search.sources(pairs, seeds, found.where("edits = 0")), 1
+    # Ranks follow the order of the corpus, so a pair that meets no earlier source in one pass has none left.
+    while not (anchors := stored(search.anchors(pairs, sources.where(F.col("rank") < limit)))).isEmpty():
+        chains = _chained(anchors, partial(_further_chains, rules=rules))
+        aligned = _aligned(chains, texts, 3 * rules.min_words, rules)
+        found = found.unionByName(aligned.select("doc_id", "source_id", F.inline("passages")))
+        waiting = splittable_join(later_seeds, chains.select("doc_id").distinct(), "doc_id", "left_semi")
+        pairs = search.open_pairs(waiting, found)
+        sources, limit = sources.where(F.col("rank") >= limit), limit * _SOURCE_GROWTH
+    return found
+
+
+def _chained(anchors: DataFrame, find_chains: _ChainFinder) -> DataFrame:
+    by_text = anchors.repartition(shuffle_partitions(anchors.sparkSession), "doc_id")
+    in_order = by_text.sortWithinPartitions(*anchors.columns)
+    return stored(map_batches(in_order, partial(_chains, find_chains=find_chains), _CHAIN))
+
+
+def _aligned(chains: DataFrame, texts: DataFrame, margin: int, rules: PassageRules) -> DataFrame:
+    schema = f"doc_id long, source_id long, passages array<struct<{_ALIGNMENT}>>, unexplained map<long, long>"
+    return stored(map_rows(_with_excerpts(chains, texts, margin), partial(_align_chain, rules=rules), schema))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -139,11 +172,11 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reached", reached).where("stop > zeroifnull(reached)").drop("reached")
 
 
-def _shared_seeds(texts: DataFrame, rules: PassageRules, share: int, path: str) -> DataFrame:
+def _shared_seeds(texts: DataFrame, rules: PassageRules, share: int) -> DataFrame:
     """Store the occurrences of those seeds of one share that occur more than once."""
     with work_folder(texts.sparkSession) as folder:
         seeds = stored(map_batches(texts, partial(_seeds, rules=rules, share=share), _SEED), f"{folder}/seeds")
-        return stored(_with_first_occurrence(seeds).drop("again"), path)
+        return stored(_with_first_occurrence(seeds).drop("again"))
 
 
 def _seeds(batches: Batches, rules: PassageRules, share: int) -> Batches:
@@ -184,27 +217,48 @@ def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
 
 def _later(shared: DataFrame) -> DataFrame:
     """The places of the occurrences that are not the first, and of the first."""
-    later = shared.where("doc_id != source_id OR start != source_start")
-    return later.select("doc_id", "start", "source_id", "source_start")
+    return shared.where(_IS_LATER).select("doc_id", "start", "source_id", "source_start")
 
 
-def _chains(batches: Batches, rules: PassageRules) -> Batches:
+def _chains(batches: Batches, find_chains: _ChainFinder) -> Batches:
     for batch in whole_groups(batches, "doc_id"):
-        pairs = defaultdict(list)
-        for doc_id, source_id, *match in _matches(batch, rules):
-            pairs[doc_id, source_id].append(match)
-        rows, counters = [], defaultdict(count)
-        for (doc_id, source_id), matches in pairs.items():
-            if _is_stray(matches, rules):
-                continue
-            for numbers in collinear_chains([Match(*match[:3]) for match in matches], rules.min_words):
-                if not _is_stray(chained := [matches[number] for number in numbers], rules):
-                    row = {"doc_id": doc_id, "chain": next(counters[doc_id]), "source_id": source_id}
-                    rows.append(row | {"matches": chained})
+        counters = defaultdict(count)
+        rows = [
+            {"doc_id": doc_id, "chain": next(counters[doc_id]), "source_id": source_id, "matches": matches}
+            for doc_id, source_id, matches in find_chains(batch)
+        ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _first_chains(anchors: pa.RecordBatch, rules: PassageRules) -> _Chains:
+    """The chains of seeds that are each joined with one source, the first."""
+    pairs = defaultdict(list)
+    for doc_id, source_id, *match in _matches(anchors, rules):
+        pairs[doc_id, source_id].append(match)
+    for pair, matches in pairs.items():
+        if not _is_stray(matches, rules):
+            yield from ((*pair, some) for some in _in_chains(matches, rules) if not _is_stray(some, rules))
+
+
+def _further_chains(anchors: pa.RecordBatch, rules: PassageRules) -> _Chains:
+    """The chains of seeds that are joined with any number of sources. Exact repeats are all known by now."""
+    pairs, latest = defaultdict(list), {}
+    for doc_id, start, source_id, source_start in zip(*(column.to_numpy().tolist() for column in anchors.columns)):
+        diagonal = doc_id, source_id, start - source_start
+        if (match := latest.get(diagonal)) and start <= match[0] + match[2]:
+            match[2] = start + rules.seed_words - match[0]
+        else:
+            latest[diagonal] = [start, source_start, rules.seed_words, 0, 0]
+            pairs[doc_id, source_id].append(latest[diagonal])
+    return ((*pair, some) for pair, matches in pairs.items() for some in _in_chains(matches, rules))
+
+
+def _in_chains(matches: list[list[int]], rules: PassageRules) -> Iterator[list[list[int]]]:
+    for numbers in collinear_chains([Match(*match[:3]) for match in matches], rules.min_words):
+        yield [matches[number] for number in numbers]
+
+
 def _is_stray(matches: list[list[int]], rules: PassageRules) -> bool:
     """Whether this is a single seed that no exact repeat can hold. A passage has at least two."""
     *_, length, low, high = matches[0]

@@ -107,6 +107,23 @@ def test_passages_of_80_to_90_percent_identity_are_found(spark):
     assert found == {(2 * number + 1, 2 * number) for number in range(len(patterns))}
 
 
+def test_an_edited_copy_is_found_behind_fragments_and_false_sources(spark):
+    rng = random.Random(4)
+    pieced, long = random_words(rng, 55), random_words(rng, 200)
+    # These hold both ends of the passage at the right distance, but too little of what lies between.
+    lookalikes = [[*pieced[:12], *random_words(rng, 31), *pieced[43:]] for _ in range(40)]
+    earlier = [pieced[:45], pieced[10:], *lookalikes, *(long[at : at + 30] for at in range(0, 200, 20))]
+    words = dict(enumerate(earlier)) | {
+        100: pieced,
+        101: long,
+        102: ["again", *pieced[:27], "replaced", *pieced[28:]],
+        103: [word for at, word in enumerate(long) if at % 10 != 5],
+    }
+    rows = [(doc_id, " ".join(some)) for doc_id, some in words.items()]
+    result = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").collect()
+    assert {row.doc_id: (row.text, row.source_ids) for row in result} == {102: ("again ", [100]), 103: ("", [101])}
+
+
 def test_a_long_stutter_is_a_few_passages_and_not_one_per_word(spark):
     (found,) = remove_repeated_passages(documents(spark, [(1, "start " + "again " * 50_000 + "end")])).collect()
     assert (found.text, found.n_removed) == ("start again end", 49_999)
