@@ -7,6 +7,7 @@ import pytest
 from ordermart.llm.chaining import Match, align, chain_scores, collinear_chains
 from ordermart.llm.passages import PassageRules, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, random_words, texts_by_id
+from tests.watching import watched_writes
 
 
 def edit_distance(left, right):
@@ -130,5 +131,14 @@ def test_a_long_stutter_is_a_few_passages_and_not_one_per_word(spark):
     assert len(found.passages) < 5
 
 
+def test_words_that_occur_once_are_never_stored_one_by_one(spark):
+    rng = random.Random(5)
+    texts = [" ".join(random_words(rng, 1000)) for _ in range(40)]
+    with watched_writes(spark) as writes:
+        found = repeated_passages(documents(spark, [*enumerate(texts), (-1, texts[7])])).collect()
+    assert [(row.doc_id, row.source_id, row.start, row.stop) for row in found] == [(7, -1, 0, 1000)]
+    assert sum(write.rows for write in writes) < 4000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
