@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermart.models.evaluation import Evaluated, last_training_day
@@ -19,6 +19,7 @@ _SHRINKAGE = 10
 # Weight of a product's share of all purchases beside the confidences of the rules that suggest it.
 _POPULARITY_WEIGHT = 4.0
 _PRODUCTS_PER_PIECE = 1024
+_VOTES_PER_TASK = 500_000
 
 
 class _Rules(NamedTuple):
@@ -57,18 +58,21 @@ def recommend_products(
             "customer", "product", "purchases"
         )
     )
-    popular = materialize(_best_unowned(_popular_candidates(customers, products, top_n), owned, top_n))
+    listed = 2 * owned.count() + top_n * customers.count()
+    popular = materialize(_best_unowned(_popular_candidates(customers, products, top_n), owned, top_n, listed))
     rules = _rules(training, products, min_orders, min_confidence)
     votes = splittable_join(owned, rules.for_products, "product").selectExpr(
         "customer", "suggestion AS product", "purchases * confidence AS score"
     )
-    candidates = _with_kind_votes(votes.unionByName(popular.drop("position")), owned, customers, rules, top_n)
+    for_kinds = _kind_votes(owned, customers, rules, top_n)
+    size = listed + _vote_count(owned, rules.for_products) + (for_kinds.agg(F.sum("depth")).first()[0] or 0)
+    candidates = _with_kind_votes(votes.unionByName(popular.drop("position")), for_kinds, rules.kinds, size)
 
     def with_ids(lists: DataFrame) -> DataFrame:
         named = splittable_join(lists.join(customers, "customer"), products.select("product", "product_id"), "product")
         return named.select("customer_id", "position", "product_id", "score")
 
-    suggestions = materialize(with_ids(_best_unowned(candidates, owned, top_n)))
+    suggestions = materialize(with_ids(_best_unowned(candidates, owned, top_n, size)))
     both_lists = union_labelled("list", {"model": suggestions, "popularity": with_ids(popular)})
     held_out = bought.where(~is_training).select("customer_id", "product_id").distinct()
     hits = both_lists.join(held_out, ["customer_id", "product_id"]).selectExpr(
@@ -78,9 +82,13 @@ def recommend_products(
 
 
 def _numbered_customers(history: DataFrame) -> DataFrame:
-    """Give each ``customer`` some number of their own, which storing the table fixes."""
+    """Give each ``customer`` some number of their own, which storing the table fixes.
+
+    It is negative for those who own so many products that their votes must be counted by several tasks.
+    """
     customers = history.groupBy("customer_id").agg(F.count("*").alias("products_owned"))
-    return materialize(customers.withColumn("customer", F.monotonically_increasing_id()))
+    sign = F.when(F.col("products_owned") > _PRODUCTS_PER_PIECE, -1).otherwise(1)
+    return materialize(customers.withColumn("customer", sign * (F.monotonically_increasing_id() + 1)))
 
 
 def _products_by_popularity(history: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confid
     contents = splittable_join(training, products, "product_id").selectExpr("order_id AS basket", "product AS item")
     baskets = gather_baskets(materialize(contents))
     pairs, kinds, blocks = pair_blocks(baskets, min_orders)
-    basket_counts = baskets.members().groupBy(F.col("item").alias("source")).count()
+    basket_counts = materialize(baskets.members().groupBy(F.col("item").alias("source")).count())
 
     def confidence(support: str) -> Column:
         share = F.col(support) / (F.col("count") + _SHRINKAGE)
@@ -104,7 +112,7 @@ def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confid
 
     def rules(links: DataFrame, target: str, value: Column) -> DataFrame:
         rated = splittable_join(links, basket_counts, "source").withColumn("confidence", value)
-        return rated.selectExpr("source AS product", target, "confidence").dropna()
+        return materialize(rated.selectExpr("source AS product", target, "confidence").dropna())
 
     listed = both_ways(pairs.toDF("source", "target", "support", "in_block"))
     in_blocks = splittable_join(kinds.toDF("source", "kind"), blocks, "kind")
@@ -115,21 +123,42 @@ def _rules(training: DataFrame, products: DataFrame, min_orders: int, min_confid
     )
 
 
-def _with_kind_votes(votes: DataFrame, owned: DataFrame, customers: DataFrame, rules: _Rules, top_n: int) -> DataFrame:
-    """Add the votes for whole kinds to every product that can reach a customer's list with them.
+def _vote_count(owned: DataFrame, rules: DataFrame) -> int:
+    buyers = owned.groupBy("product").agg(F.count("*").alias("buyers"))
+    return buyers.join(rules.groupBy("product").count(), "product").agg(F.expr("sum(buyers * count)")).first()[0] or 0
+
+
+def _tallied(votes: DataFrame, choice: str, size: int) -> GroupedData:
+    """Group about ``size`` votes by customer and ``choice``, in so many tasks that each holds a bounded number.
+
+    Left to itself, Spark would add votes up where they are cast, in tasks that it sizes by the far fewer purchases.
+    """
+    tasks = max(size // _VOTES_PER_TASK + 1, votes.sparkSession.sparkContext.defaultParallelism)
+    pieces = votes.withColumn("piece", F.expr(f"IF(customer < 0, {choice}, 0)"))
+    return pieces.repartition(tasks, "customer", "piece").groupBy("customer", "piece", choice)
+
+
+def _kind_votes(owned: DataFrame, customers: DataFrame, rules: _Rules, top_n: int) -> DataFrame:
+    """Each customer's ``score`` for whole kinds, and to which ``depth`` a kind's products can reach the list with it.
 
     Those products of a kind that have no other vote tie, so only the first ``top_n`` new ones among them can.
     """
-    cast = splittable_join(owned, rules.for_kinds, "product").groupBy("customer", "kind")
-    cast = materialize(cast.agg(F.expr("sum(purchases * confidence) AS score")))
-    sized = splittable_join(cast, rules.kinds.groupBy("kind").count(), "kind")
-    wanted = splittable_join(sized, customers, "customer").selectExpr(
-        "customer", "kind", f"explode(sequence(0, least(count, products_owned + {top_n}) - 1)) AS place"
-    )
-    places = with_scans(rules.kinds, ["kind"], ["product"], place=sum_before(F.lit(1)))
-    contenders = splittable_join(wanted, places, ["kind", "place"]), splittable_join(votes, rules.kinds, "product")
-    distinct = union_all(rows.select("customer", "kind", "product") for rows in contenders).distinct()
-    return votes.unionByName(splittable_join(distinct, cast, ["customer", "kind"]).drop("kind"))
+    votes = splittable_join(owned, rules.for_kinds, "product")
+    votes = votes.selectExpr("customer", "kind", "purchases * confidence AS score")
+    cast = _tallied(votes, "kind", _vote_count(owned, rules.for_kinds)).agg(F.sum("score").alias("score"))
+    sized = splittable_join(splittable_join(cast, rules.kinds.groupBy("kind").count(), "kind"), customers, "customer")
+    depth = f"least(count, products_owned + {top_n}) AS depth"
+    return materialize(sized.selectExpr("customer", "kind", "score", depth))
+
+
+def _with_kind_votes(votes: DataFrame, for_kinds: DataFrame, kinds: DataFrame, size: int) -> DataFrame:
+    """Add the votes for whole kinds to every product that can reach a customer's list with them."""
+    wanted = for_kinds.selectExpr("customer", "kind", "explode(sequence(0, depth - 1)) AS place")
+    places = with_scans(kinds, ["kind"], ["product"], place=sum_before(F.lit(1)))
+    contenders = splittable_join(wanted, places, ["kind", "place"]), splittable_join(votes, kinds, "product")
+    named = union_all(rows.select("customer", "kind", "product") for rows in contenders)
+    distinct = _tallied(named, "product", size).agg(F.min("kind").alias("kind"))
+    return votes.unionByName(splittable_join(distinct, for_kinds, ["customer", "kind"]).select(*votes.columns))
 
 
 def _popular_candidates(customers: DataFrame, products: DataFrame, top_n: int) -> DataFrame:
@@ -143,9 +172,10 @@ def _popular_candidates(customers: DataFrame, products: DataFrame, top_n: int) -
     return splittable_join(wanted, products, "product").selectExpr("customer", "product", "popularity AS score")
 
 
-def _best_unowned(candidates: DataFrame, owned: DataFrame, top_n: int) -> DataFrame:
+def _best_unowned(candidates: DataFrame, owned: DataFrame, top_n: int, size: int) -> DataFrame:
     # Rounding keeps the order in which the votes were added from deciding a tie.
-    totals = union_all([candidates, owned]).groupBy("customer", "product").agg(
+    totals = _tallied(union_all([candidates, owned]), "product", size).agg(
         F.expr("CAST(CAST(sum(score) AS float) AS double) AS score"), F.expr("count(purchases) = 0 AS is_new")
     )
-    return top_per_group(totals.where("is_new"), ["customer"], [F.desc("score"), "product"], top_n).drop("is_new")
+    new = totals.where("is_new").select("customer", "product", "score")
+    return top_per_group(new, ["customer"], [F.desc("score"), "product"], top_n)

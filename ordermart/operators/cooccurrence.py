@@ -73,16 +73,17 @@ def pair_blocks(baskets: Baskets, min_baskets: int) -> PairBlocks:
     items = baskets.large.groupBy("item").agg(F.count("*").alias("baskets"), F.array(*checksums).alias("checksum"))
     firsts = items.groupBy("baskets", "checksum").agg(F.min("item").alias("kind"))
     kinds = materialize(splittable_join(items, firsts, ["baskets", "checksum"]).select("item", "kind", "baskets"))
+    samples = kinds.where("item = kind")
+    sampled = Baskets(baskets.small.limit(0), splittable_join(baskets.large, samples, "item", "left_semi"))
+    search = _PairSearch(sampled, min_baskets)
 
     def blocks() -> DataFrame:
-        samples = kinds.where("item = kind")
-        sampled = Baskets(baskets.small.limit(0), splittable_join(baskets.large, samples, "item", "left_semi"))
         both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (kind, other_kind)"
         within = samples.where(F.col("baskets") >= min_baskets).select("kind", "item", "baskets")
-        return materialize(frequent_pairs(sampled, min_baskets).selectExpr(both_ways, "support").union(within))
+        return materialize(search.frequent_pairs().selectExpr(both_ways, "support").union(within))
 
     def pairs() -> DataFrame:
-        counted = _small_basket_pairs(baskets, kinds.drop("kind")).where(F.col("support") >= min_baskets)
+        counted = _small_basket_pairs(baskets.small, kinds, search).where(F.col("support") >= min_baskets)
         in_block = f"IF(in_large >= {min_baskets}, in_large, 0) AS in_block"
         return materialize(counted.selectExpr(*_PAIR, "support", in_block))
 
@@ -121,17 +122,17 @@ def _meetings_in(small: DataFrame) -> DataFrame:
     return firsts.selectExpr("basket", "item_a", "explode(slice(items, index + 2, size(items))) AS item_b")
 
 
-def _small_basket_pairs(baskets: Baskets, large_counts: DataFrame) -> DataFrame:
+def _small_basket_pairs(small: DataFrame, kinds: DataFrame, between_kinds: "_PairSearch") -> DataFrame:
     """The pairs that share a small basket, with their ``support`` in all baskets, and that ``in_large`` ones."""
-    pairs = probes = _meetings_in(baskets.small).groupBy(*_PAIR).agg(F.count("*").alias("support"))
+    pairs = materialize(_meetings_in(small).groupBy(*_PAIR).agg(F.count("*").alias("support")))
+    asked = pairs.select(*_PAIR)
     for side in ("a", "b"):
-        probes = splittable_join(probes, large_counts.toDF(f"item_{side}", f"large_{side}"), f"item_{side}")
-    # Going through the baskets of the rarer item spares the many partners of a best seller all of its baskets.
-    probes = probes.withColumn("item", F.expr("IF(large_a <= large_b, item_a, item_b)"))
-    probes = splittable_join(probes, baskets.large, "item")
-    probes = probes.selectExpr(*_PAIR, "basket", "IF(item = item_a, item_b, item_a) AS item")
-    shared = splittable_join(probes, baskets.large, ["basket", "item"], "left_semi")
-    counts = pairs.withColumn("in_large", F.lit(0)).union(shared.selectExpr(*_PAIR, "1", "1"))
+        asked = splittable_join(asked, kinds.toDF(f"item_{side}", f"kind_{side}", f"large_{side}"), f"item_{side}")
+    of_kinds = "least(kind_a, kind_b) AS item_a", "greatest(kind_a, kind_b) AS item_b"
+    asked = materialize(asked.selectExpr("item_a AS first", "item_b AS second", *of_kinds, "large_a AS shared"))
+    across = between_kinds.shared_baskets(asked.where("item_a != item_b").drop("shared"))
+    shared = union_all([asked.where("item_a = item_b"), across]).select("first", "second", "shared", "shared")
+    counts = pairs.withColumn("in_large", F.lit(0)).union(shared)
     return counts.groupBy(*_PAIR).agg(F.sum("support").alias("support"), F.sum("in_large").alias("in_large"))
 
 
@@ -175,10 +176,17 @@ class _PairSearch:
         found = self._look_up(pairs).groupBy(*_PAIR, "meetings").agg(F.count("is_shared").alias("found"))
         return found.where(F.col("found") >= shortfall).selectExpr(*_PAIR, "meetings + found AS support")
 
+    def shared_baskets(self, pairs: DataFrame) -> DataFrame:
+        """A few copies of each row, however popular its items, whose ``shared`` add up to the support of its pair."""
+        met = splittable_join(pairs, self._meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared")), _PAIR)
+        return met.unionByName(self._in_withheld(pairs).select(*pairs.columns, F.lit(1).alias("shared")))
+
     def occurrences(self, pairs: DataFrame) -> DataFrame:
         """Rows of ``basket``, ``item_a`` and ``item_b``, which are complete for the given pairs."""
-        withheld = self._look_up(self._with_withheld(self._with_withheld(pairs, "a"), "b")).where("is_shared")
-        return self._meetings.unionByName(withheld.select("basket", *_PAIR))
+        return self._meetings.unionByName(self._in_withheld(pairs).select("basket", *_PAIR))
+
+    def _in_withheld(self, pairs: DataFrame) -> DataFrame:
+        return self._look_up(self._with_withheld(self._with_withheld(pairs, "a"), "b")).where("is_shared")
 
     def _with_withheld(self, pairs: DataFrame, side: str) -> DataFrame:
         return splittable_join(pairs, self._withheld.toDF(f"item_{side}", f"withheld_{side}"), f"item_{side}", "left")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.models import queries
+from ordermart.models import queries, recommendations
 from ordermart.models.categories import predict_categories
 from ordermart.models.demand import forecast_demand
 from ordermart.models.recommendations import recommend_products
@@ -86,6 +86,24 @@ def test_two_huge_baskets_give_recommendations_without_listing_their_pairs(spark
     assert rows_of(suggestions.groupBy("customer_id").count()) == [("c1", 10)]
 
 
+def test_more_votes_are_counted_by_more_tasks_even_for_one_customer(spark, monkeypatch):
+    loads, top_per_group = [], recommendations.top_per_group
+
+    def measured(totals, *args):
+        loads.extend(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_group(totals, *args)
+
+    monkeypatch.setattr(recommendations, "top_per_group", measured)
+    monkeypatch.setattr(recommendations, "_VOTES_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_PIECE", 100)
+    couples = [(f"c{n}", f"o{n}", f"{side}{n // 2}") for n in range(600) for side in "ab"]
+    purchases = [*couples, *(("wholesaler", f"w{n}", f"a{n}") for n in range(300))]
+    rows = [*((*purchase, day(1), 1, 1) for purchase in purchases), ("late", "o", "held out", day(30), 1, 1)]
+    suggestions = recommend_products(frame(spark, SALES, rows)).predictions.where("customer_id = 'wholesaler'")
+    assert [row.product_id[0] for row in suggestions.collect()] == ["b"] * 10
+    assert max(loads) < 300
+
+
 def test_segments_are_tight_and_numbered_by_spending(spark, medium_dir):
     buyers = np.array([row[1:] for row in rows_of(queries.customer_segments(spark, medium_dir))])
     points, segments = np.log1p(buyers[:, :3]), buyers[:, 3].astype(int)
