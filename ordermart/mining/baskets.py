@@ -7,6 +7,7 @@ from ordermart.operators.communities import Blocks, find_communities
 from ordermart.operators.cooccurrence import Baskets, frequent_itemsets, frequent_pairs, gather_baskets, pair_blocks
 from ordermart.operators.graphs import page_rank
 from ordermart.operators.joins import splittable_join
+from ordermart.operators.numbering import numbered_baskets
 from ordermart.plans.facts import orders_in_status
 from ordermart.scratch import materialize
 
@@ -58,8 +59,9 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
 
     ``community_id`` is the id of the community's product with the most baskets.
     """
+    baskets, names = numbered_baskets(baskets)
     links, blocks = _strong_links(baskets, min_orders, min_lift)
-    core = find_communities(links, blocks=blocks)
+    core = find_communities(links, blocks=blocks, names=names.withColumnRenamed("item", "node"))
     placed = materialize(splittable_join(baskets.members(), core.toDF("item", "community"), "item", "left"))
 
     def commonest_community(rows: DataFrame, key: str) -> DataFrame:
@@ -70,8 +72,8 @@ def product_groups(baskets: Baskets, min_orders: int = 2, min_lift: float = 3.0)
     leaders = commonest_community(placed, "basket").selectExpr("basket", "community AS leader")
     attached = splittable_join(placed, leaders, "basket").selectExpr("item", "coalesce(community, leader) AS community")
     products = materialize(
-        commonest_community(attached, "item").selectExpr(
-            "item AS product_id", "coalesce(community, item) AS community", "votes AS num_orders"
+        splittable_join(commonest_community(attached, "item"), names, "item").selectExpr(
+            "name AS product_id", "coalesce(community, item) AS community", "votes AS num_orders"
         )
     )
     communities = products.groupBy("community").agg(

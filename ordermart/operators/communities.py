@@ -27,7 +27,11 @@ class Blocks(NamedTuple):
 
 
 def find_communities(
-    edges: DataFrame, min_gain: float = 0.001, merge_share: float = 0.15, blocks: Blocks | None = None
+    edges: DataFrame,
+    min_gain: float = 0.001,
+    merge_share: float = 0.15,
+    blocks: Blocks | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """A ``community`` label for each ``node`` of undirected edges (``source``, ``target``, ``weight``).
 
@@ -40,12 +44,13 @@ def find_communities(
     modularity instead would lump ever more unrelated groups together as the graph grows.
 
     The edges of ``blocks`` add to the listed ones. Labels pass along them from node to group to node.
+    Where nodes are numbers for long ids, ``names`` gives each ``node`` the ``name`` that decides when it rests.
     """
     result = f"{session_folder(edges.sparkSession)}/communities"
     with scratch_scope(edges.sparkSession):
         links = both_ways(materialize(edges))
         blocks = blocks and _stored_blocks(blocks)
-        labels = _settled_labels(links, blocks, min_gain)
+        labels = _settled_labels(links, blocks, min_gain, names)
         return materialize(_merge_fragments(links, blocks, labels, merge_share), result)
 
 
@@ -61,7 +66,7 @@ def _stored_blocks(blocks: Blocks) -> Blocks | None:
     return Blocks(materialize(splittable_join(blocks.members, groups.where("block_strength > 0"), "group")), ties)
 
 
-def _settled_labels(links: DataFrame, blocks: Blocks | None, min_gain: float) -> DataFrame:
+def _settled_labels(links: DataFrame, blocks: Blocks | None, min_gain: float, names: DataFrame | None) -> DataFrame:
     weights = links.select("source", "weight")
     if blocks:
         weights = weights.union(blocks.members.select("node", "block_strength"))
@@ -69,18 +74,19 @@ def _settled_labels(links: DataFrame, blocks: Blocks | None, min_gain: float) ->
     graph_strength = nodes.agg(F.sum("strength")).first()[0] or 1
     # A weightless link to itself puts each node's own community on its ballot.
     ballots = links.unionByName(nodes.selectExpr("source", "source AS target", "0 AS weight"))
-    ballots = materialize(
-        splittable_join(splittable_join(ballots, nodes, "source"), nodes.toDF("target", "target_strength"), "target")
-    )
+    voters = nodes
+    if blocks:
+        voters = splittable_join(nodes, blocks.members.selectExpr("node AS source", "group", "inner"), "source", "left")
+    ballots = splittable_join(ballots, voters, "source")
+    ballots = materialize(splittable_join(ballots, nodes.toDF("target", "target_strength"), "target"))
 
     labels = nodes.selectExpr("source AS node", "strength", "source AS community")
     best, best_modularity = labels, -1.0
     for sweep in count():
         follows_stronger = "target_strength > strength OR (target_strength = strength AND target <= source)"
         heard = ballots.where(follows_stronger) if sweep < _SEEDING_SWEEPS else ballots
-        rests = F.lit(sweep >= _SEEDING_SWEEPS) & (F.pmod(F.xxhash64("node", F.lit(sweep)), _RESTING_ONE_IN) == 0)
         moves = _best_moves(heard, blocks if sweep >= _SEEDING_SWEEPS else None, labels, graph_strength)
-        moved = materialize(moves.withColumn("community", F.when(rests, F.col("home")).otherwise(F.col("community"))))
+        moved = materialize(moves if sweep < _SEEDING_SWEEPS else _with_rests(moves, names, sweep))
         if sweep >= _SEEDING_SWEEPS:
             # What the nodes gain from their present homes adds up to the modularity before this sweep.
             modularity = (moved.agg(F.sum("home_gain")).first()[0] or 0) / graph_strength
@@ -90,6 +96,15 @@ def _settled_labels(links: DataFrame, blocks: Blocks | None, min_gain: float) ->
         labels = moved
 
 
+def _with_rests(moves: DataFrame, names: DataFrame | None, sweep: int) -> DataFrame:
+    """The moves, with the nodes that rest in this sweep left at home."""
+    rests = F.pmod(F.xxhash64("node" if names is None else "name", F.lit(sweep)), _RESTING_ONE_IN) == 0
+    if names is not None:
+        moves = moves.join(names.where(rests).selectExpr("node", "true AS rests"), "node", "left")
+        rests = F.col("rests")
+    return moves.withColumn("community", F.when(rests, F.col("home")).otherwise(F.col("community"))).drop("rests")
+
+
 def _with_community_strength(labels: DataFrame) -> DataFrame:
     totals = labels.groupBy("community").agg(F.sum("strength").alias("community_strength"))
     return splittable_join(labels, totals, "community").select("node", "community", "community_strength")
@@ -110,8 +125,7 @@ def _with_block_votes(votes: DataFrame, blocks: Blocks, homes: DataFrame, graph_
     or the second where the first is the node's home.
     """
     pulls = _group_pulls(blocks, homes)
-    members = blocks.members.selectExpr("node AS source", "group", "inner")
-    votes = materialize(splittable_join(votes, members, "source", "left"))
+    votes = materialize(votes)
     voted = votes.where("group IS NOT NULL").drop("weight")
     nodes = voted.where("is_home").select("source", "strength", "group", "inner")
     gain = F.expr(f"weight - strength / {graph_strength} * community_strength")
@@ -126,7 +140,7 @@ def _with_block_votes(votes: DataFrame, blocks: Blocks, homes: DataFrame, graph_
 def _best_moves(ballots: DataFrame, blocks: Blocks | None, labels: DataFrame, graph_strength: float) -> DataFrame:
     homes, choice = _with_community_strength(labels), ("source", "strength", "community", "community_strength")
     votes = splittable_join(ballots, homes.withColumnRenamed("node", "target"), "target")
-    votes = votes.selectExpr(*choice, "weight", "source = target AS is_home")
+    votes = votes.withColumn("is_home", F.expr("source = target")).drop("target", "target_strength")
     if blocks:
         votes = _with_block_votes(votes, blocks, homes, graph_strength)
     pulls = votes.groupBy(*choice).agg(F.sum("weight").alias("pull"), F.bool_or("is_home").alias("is_home"))

@@ -14,6 +14,7 @@ from ordermart.operators.graphs import connected_components, page_rank
 from ordermart.operators.similarity import similar_pairs
 from tests.builders import frame, line, order
 from tests.comparison import ask, assert_rows, rows_of
+from tests.watching import watched_writes
 
 
 def groups_of(labelled) -> set[frozenset]:
@@ -146,6 +147,14 @@ def test_two_huge_baskets_form_one_community_without_listing_their_pairs(spark):
     assert_rows(sizes, [(100_000, 100_000), (1, 10)])
 
 
+def test_communities_are_searched_in_numbers_and_reported_by_id(spark):
+    rows = [(f"o{n}", f"{side}{n // 2}") for n in range(8) for side in "ab"]
+    baskets = gather_baskets(frame(spark, "basket string, item string", rows))
+    with watched_writes(spark) as writes:
+        assert_rows(product_groups(baskets), [(f"{side}{n}", f"a{n}", 2, 2) for n in range(4) for side in "ab"])
+    assert {write.types["source"] for write in writes if "source" in write.types} == {"bigint"}
+
+
 def test_every_product_sold_is_in_one_community_named_after_a_member(spark, awkward_dir):
     found = rows_of(queries.product_communities(spark, awkward_dir))
     sold = ask(awkward_dir, "SELECT product_id, count(*) FROM basket_items GROUP BY ALL")
