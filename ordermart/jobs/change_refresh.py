@@ -1,14 +1,14 @@
 """Carrying the three change logs through all six outputs of the refresh, batch by batch.
 
 Beside the outputs, the lake's folder ``_changes`` holds what lets a batch leave the rest of the history closed:
-the latest change of every key, a narrow index of the days on which each order has been dated, each order's lines
-under the first of those days, and the sums of every day from which both marts are added up.
+the latest change of every key, all lines in the parts in which they arrived, narrow indexes of the days and parts that
+hold each order, and the running totals of every day and product, from which both marts are made.
 """
 
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import EXACT_TOTAL
@@ -19,9 +19,9 @@ from ordermart.jobs.refresh import CUSTOMERS, DAILY_MART, FACT, PRODUCTS, TOP_PR
 from ordermart.marts.products import top_products
 from ordermart.marts.revenue import total_by_day
 from ordermart.operators.changes import is_present, latest_changes
-from ordermart.operators.joins import splittable_join, union_all
+from ordermart.operators.joins import splittable_join, union_all, with_possible_match
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import FACT_COLUMNS, join_lines, line_sales, order_fact, with_order_day, with_order_time
+from ordermart.plans.facts import FACT_COLUMNS, line_sales, order_fact, with_order_day, with_order_time
 from ordermart.schemas import DATASET_COLUMNS, Extract, as_ddl, no_rows
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
@@ -29,14 +29,17 @@ from ordermart.sources import lake
 from ordermart.sources.keyed_table import KeyedTable
 from ordermart.sources.warehouse import Warehouse
 
-# A day has one row per product, and one for all its sales, which alone has ``num_orders``.
-_DAY_SUMS = {
-    "product_id": "string",
+# Sales can be taken out of these sums again: the counts tell when no line, quantity or amount is left in one.
+_SUMS = {
     "num_orders": "bigint",
+    "lines": "bigint",
     "quantity": "bigint",
+    "counted_lines": "bigint",
     "amount": EXACT_TOTAL,
     "priced_lines": "bigint",
 }
+# A row of totals is for a day or for a product.
+_TOTALS_KEY = {"is_day": "boolean", "order_day": "date", "product_id": "string"}
 
 
 class ChangeBatch(NamedTuple):
@@ -61,9 +64,10 @@ class ChangeRefresh:
         self._top_n = top_n
         state = f"{lake_dir}/_changes"
         self._fact = lake.by_order_day(spark, f"{lake_dir}/{FACT}", FACT_COLUMNS)
-        self._lines = lake.by_order_day(spark, f"{state}/lines", DATASET_COLUMNS["order_items"])
-        self._day_sums = lake.by_order_day(spark, f"{state}/day_sums", _DAY_SUMS)
+        self._lines = lake.PartitionedDataset(spark, f"{state}/lines", "part", "int", DATASET_COLUMNS["order_items"])
+        self._totals_dir = f"{state}/totals"
         self._day_index = f"{state}/order_days"
+        self._part_index = f"{state}/order_parts"
         self._customers = KeyedTable(spark, f"{state}/customers", "customer_id")
         self._products = KeyedTable(spark, f"{state}/products", "product_id")
         self._changed_orders = KeyedTable(spark, f"{state}/orders", "order_id")
@@ -80,10 +84,12 @@ class ChangeRefresh:
             "customers": partial(self._customers.create, customer_dimension(extract.customers)),
             "products": partial(self._products.create, product_dimension(extract.products)),
             "orders": partial(self._changed_orders.create, no_orders),
-            "lines": partial(self._store_lines, extract.orders, extract.order_items),
-            "sums": partial(self._day_sums.overwrite, _sums_by_day(self._fact.read())),
+            "days": partial(lake.save, _days_of(extract.orders), self._day_index),
+            "lines": partial(self._store_lines, extract.order_items),
+            "totals": partial(lake.save, _totals_of(self._fact.read()), self._totals_path(0)),
         }
         run_together(self._spark, state)
+        self._fact.mark("totals", _version_mark(0))
         outputs = {CUSTOMERS: self._publish_customers, PRODUCTS: self._publish_products, "marts": self._publish_marts}
         run_together(self._spark, outputs)
         self._fact.mark("follows_changes", "yes")
@@ -92,18 +98,20 @@ class ChangeRefresh:
         """Merge a batch into the dimensions and the fact, and bring both marts up to date."""
         if not self.is_started():
             raise FileNotFoundError(f"The fact in {self._lake_dir} does not follow changes yet; start it first")
+        if self._fact.latest_mark("totals") is None:
+            raise FileNotFoundError(f"The fact in {self._lake_dir} has no running totals; start it again")
         steps = self._change_customers, self._change_products, self._change_orders
         merging = {name: partial(step, log) for name, step, log in zip(batch._fields, steps, batch) if log is not None}
         with scratch_scope(self._spark):
+            self._finish_fact()
             run_together(self._spark, merging)
             self._publish_marts()
 
-    def _store_lines(self, orders: DataFrame, lines: DataFrame) -> None:
-        """Any order may yet become a sale, so all lines are kept. Those of unknown orders count as undated."""
-        lake.save(_days_of(orders).distinct(), self._day_index)
-        first_days = self._indexed_days().groupBy("order_id").agg(F.min("order_day").alias("order_day"))
-        placed = join_lines(lines.where("order_id IS NOT NULL"), first_days, "left")
-        self._lines.overwrite(placed.select(*DATASET_COLUMNS["order_items"], "order_day"))
+    def _store_lines(self, lines: DataFrame) -> None:
+        """Any order may yet become a sale, so all lines are kept."""
+        kept = lines.where("order_id IS NOT NULL").select(*DATASET_COLUMNS["order_items"])
+        self._lines.overwrite(kept.withColumn("part", F.spark_partition_id()), lake.as_they_lie)
+        lake.save(self._lines.read().select(_order_hash(), "part").distinct(), self._part_index)
 
     def _change_customers(self, updates: DataFrame) -> None:
         merges.merge_customer_updates(self._customers, updates)
@@ -115,31 +123,62 @@ class ChangeRefresh:
 
     def _change_orders(self, updates: DataFrame) -> None:
         """The index learns of new days before the fact does, so that it never misses a stored row."""
-        self._fact.finish_writes()
         news = materialize(latest_changes(with_order_time(updates).where("order_id IS NOT NULL"), "order_id"))
-
-        def of_batch(rows: DataFrame) -> DataFrame:
-            return splittable_join(rows, news.select("order_id"), "order_id", "left_semi")
-
         lake.save(_days_of(news), self._day_index, "append")
         self._changed_orders.merge(news)
-        days = [None, *self._fact.partitions_of(of_batch(self._indexed_days()))]
-        headers = materialize(self._changed_orders.latest_of(news).where(is_present()))
-        sales = materialize(without_forgotten(self._fact, with_order_day(order_fact(headers, self._lines.read(days)))))
-        if changed_days := self._fact.partitions_of(_differences(of_batch(self._fact.read(days)), sales)):
-            others = splittable_join(self._fact.read(changed_days), news.select("order_id"), "order_id", "left_anti")
-            self._replace_days(changed_days, others.unionByName(self._fact.within(changed_days, sales)))
-
-    def _replace_days(self, days: list, rows: DataFrame) -> None:
-        """The sums go first: as long as a day of the fact is the old one, a second run redoes both."""
-        sums = materialize(_sums_by_day(rows))
-        self._day_sums.replace_partitions(days, sums)
-        self._fact.rewrite(rows)
-        if emptied := set(days) - set(self._fact.partitions_of(sums)):
+
+        def stored_sales() -> DataFrame:
+            rows = self._fact.read([None, *self._holders(self._fact, self._day_index, news)])
+            near = _marked(rows, news).where("is_near").drop("is_near")
+            return materialize(splittable_join(near, news.select("order_id"), "order_id", "left_semi"))
+
+        def wanted_sales() -> DataFrame:
+            headers = materialize(self._changed_orders.latest_of(news).where(is_present()))
+            lines = self._lines.read(self._holders(self._lines, self._part_index, news))
+            fact = order_fact(headers, _marked(lines, news).where("is_near").drop("is_near"))
+            return materialize(without_forgotten(self._fact, with_order_day(fact)))
+
+        stored, sales = run_together(self._spark, {"stored": stored_sales, "wanted": wanted_sales}).values()
+        if days := self._fact.partitions_of(_differences(stored, sales)):
+            self._replace_sales(days, news, self._fact.within(days, stored), self._fact.within(days, sales))
+
+    def _replace_sales(self, days: list, news: DataFrame, stored: DataFrame, sales: DataFrame) -> None:
+        """The next totals are written beside the current ones, and count from the moment at which the fact changes.
+
+        The other rows of these days are copied where they lie, without a shuffle.
+        """
+        version = self._version() + 1
+        parts = union_all([self._totals(), _totals_of(stored, taken_back=True), _totals_of(sales)])
+        sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in _SUMS.items())
+        lake.save(parts.groupBy(*_TOTALS_KEY).agg(*sums).where("is_day OR lines > 0"), self._totals_path(version))
+
+        old = _marked(self._fact.read(days), news)
+        lookalikes = splittable_join(old.where("is_near"), news.select("order_id"), "order_id", "left_anti")
+        rows = union_all([old.where("NOT is_near"), union_all([lookalikes, sales]).hint("rebalance", "order_day")])
+        self._fact.rewrite(rows.drop("is_near"), lake.as_they_lie, totals=_version_mark(version))
+        self._finish_fact()
+
+    def _finish_fact(self) -> None:
+        """Complete the last rewrite, and remove the days that the totals show to be left without sales."""
+        self._fact.finish_writes()
+        without_sales = self._fact.partitions_of(self._totals().where("is_day AND lines = 0"))
+        if without_sales and (emptied := self._fact.partitions_of(self._fact.read(without_sales))):
             self._fact.replace_partitions(emptied, self._fact.read([]))
 
-    def _indexed_days(self) -> DataFrame:
-        return self._spark.read.schema("order_id string, order_day date").parquet(self._day_index)
+    def _holders(self, dataset: lake.PartitionedDataset, index: str, orders: DataFrame) -> list:
+        """The partitions in which these orders may have rows."""
+        entries = self._spark.read.schema(f"order_hash bigint, {dataset.column} {dataset.column_type}").parquet(index)
+        marked = with_possible_match(entries, orders.select(_order_hash()), "order_hash", "is_near")
+        return dataset.partitions_of(marked.where("is_near"))
+
+    def _version(self) -> int:
+        return int(self._fact.latest_mark("totals"))
+
+    def _totals_path(self, version: int) -> str:
+        return f"{self._totals_dir}/slot-{version % 2}"
+
+    def _totals(self) -> DataFrame:
+        return self._spark.read.schema(as_ddl(_TOTALS_KEY | _SUMS)).parquet(self._totals_path(self._version()))
 
     def _publish_customers(self) -> None:
         self._warehouse.replace(lake.publish(self._customers.read(), f"{self._lake_dir}/{CUSTOMERS}"), CUSTOMERS)
@@ -148,16 +187,31 @@ class ChangeRefresh:
         lake.publish(self._products.read(), f"{self._lake_dir}/{PRODUCTS}")
 
     def _publish_marts(self) -> None:
-        sums = self._day_sums.read()
+        known = {"quantity": "IF(counted_lines > 0, quantity, NULL)", "amount": "IF(priced_lines > 0, amount, NULL)"}
+        sums = self._totals().where("lines > 0").withColumns({name: F.expr(value) for name, value in known.items()})
         marts = {
-            DAILY_MART: total_by_day(sums.where("num_orders IS NOT NULL")),
-            TOP_PRODUCTS_MART: top_products(sums.where("num_orders IS NULL"), self._products.read(), self._top_n),
+            DAILY_MART: total_by_day(sums.where("is_day")),
+            TOP_PRODUCTS_MART: top_products(sums.where("NOT is_day"), self._products.read(), self._top_n),
         }
         run_together(self._spark, {name: partial(self._warehouse.replace, rows, name) for name, rows in marts.items()})
 
 
+def _version_mark(version: int) -> str:
+    return f"{version:012}"
+
+
+def _order_hash() -> Column:
+    """Enough for an index: two orders with the same hash only get a folder opened in vain."""
+    return F.xxhash64("order_id").alias("order_hash")
+
+
 def _days_of(orders: DataFrame) -> DataFrame:
-    return with_order_day(orders).select("order_id", "order_day").dropna()
+    return with_order_day(orders).dropna(subset=["order_id", "order_day"]).select(_order_hash(), "order_day")
+
+
+def _marked(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``is_near``, which holds for all rows of these orders and for few others."""
+    return with_possible_match(rows, orders, "order_id", "is_near")
 
 
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,9 +221,13 @@ def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return balances.where("balance != 0")
 
 
-def _sums_by_day(fact: DataFrame) -> DataFrame:
+def _totals_of(fact: DataFrame, taken_back: bool = False) -> DataFrame:
+    """The sums of each day and of each product. Those of different orders add up."""
     sales = line_sales(fact)
-    sums = [F.sum(name).cast(_DAY_SUMS[name]).alias(name) for name in ("quantity", "amount", "priced_lines")]
-    per_product = sales.groupBy("order_day", "product_id").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in ("quantity", "amount", "priced_lines")]
+    sums += [F.count("*").alias("lines"), F.count("quantity").alias("counted_lines")]
+    per_product = sales.groupBy("product_id").agg(*sums).withColumn("is_day", F.lit(False))
     per_day = sales.groupBy("order_day").agg(F.count_distinct("order_id").alias("num_orders"), *sums)
-    return union_all([per_product, per_day]).select(*_DAY_SUMS, "order_day")
+    signed = (F.negative(name) if taken_back else F.col(name) for name in _SUMS)
+    typed = (value.cast(data_type).alias(name) for value, (name, data_type) in zip(signed, _SUMS.items()))
+    return union_all([per_product, per_day.withColumn("is_day", F.lit(True))]).select(*_TOTALS_KEY, *typed)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ordermart import files
 from ordermart.schemas import as_ddl, no_rows
+from ordermart.scratch import COMPRESSION
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -18,6 +19,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The layout for rows of which each task already holds few partitions. It needs no shuffle."""
+    return rows
+
+
 def save(rows: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """Write a dataset under a Spark save mode, and tell whether anything was written.
 
@@ -25,7 +31,7 @@ def save(rows: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """
     if mode == "ignore" and files.exists(rows.sparkSession, path):
         return False
-    _as_own_attempt(rows.write).parquet(path, mode=mode)
+    _as_own_attempt(rows.write).parquet(path, mode=mode, compression=COMPRESSION)
     return True
 
 
@@ -121,9 +127,9 @@ class PartitionedDataset:
         """The greatest value that has been recorded under a name."""
         return max(files.child_names(self.spark, f"{self.path}/_{name}"), default=None)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole dataset."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        self._writer(rows, layout).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame, **marks: str) -> None:
         """Add rows as new files and record ``marks``: all of that or, after a stop and ``finish_writes``, none."""
@@ -156,9 +162,11 @@ class PartitionedDataset:
         Spark swaps partition folders one by one, so a stop halfway could destroy the only copy of a row.
         The new rows therefore go to a journal first, from which ``finish_writes`` can complete the swap.
         Call that before reading the rows to be rewritten. The journal holds the latest rewrite only.
+        For a ``layout`` it has a folder per partition, so that each can be read on its own.
         """
         with files.temporary_folder(self.spark, self._journals, keep_on_error=True, prefix="rewrite=") as journal:
-            writer = rows.withColumn("rewrite", F.lit(journal.rpartition("=")[2])).write.partitionBy("rewrite")
+            writer = rows.withColumn("rewrite", F.lit(journal.rpartition("=")[2])).write
+            writer.partitionBy(["rewrite", self.column] if layout else ["rewrite"]).option("compression", COMPRESSION)
             writer.option("partitionOverwriteMode", "static").parquet(self._journals, mode="overwrite")
             self._note_marks(journal, marks)
             with files.temporary_folder(self.spark, f"{journal}/_swapping", keep_on_error=True):
@@ -176,8 +184,8 @@ class PartitionedDataset:
         for journal in (f"{self._journals}/{name}" for name in files.child_names(self.spark, self._journals)):
             names = files.child_names(self.spark, journal)
             if "_finished" not in names and files.child_names(self.spark, f"{journal}/_swapping"):
-                if any(name.endswith(".parquet") for name in names):
-                    self._replace(self.spark.read.parquet(journal))
+                if any(name.endswith(".parquet") or name.startswith(f"{self.column}=") for name in names):
+                    self._replace(self.spark.read.parquet(journal).withColumn(self.column, self._typed_column()))
                 self._adopt_marks(journal)
                 files.touch(self.spark, f"{journal}/_finished")
 
@@ -216,7 +224,7 @@ class PartitionedDataset:
         """By default small partitions get one file each, while large ones are split over several tasks."""
         self._schema = rows.schema
         arranged = layout(rows) if layout else rows.hint("rebalance", self.column)
-        return arranged.write.partitionBy(self.column)
+        return arranged.write.partitionBy(self.column).option("compression", COMPRESSION)
 
     def _folder_of(self, partition: object) -> str:
         return f"{self.path}/{self.column}={_NULL_PARTITION if partition is None else partition}"

@@ -14,6 +14,7 @@ from ordermart.sources.lake import PartitionedDataset
 from ordermart.sources.warehouse import open_warehouse
 from tests.builders import day, frame, line, order
 from tests.comparison import assert_rows
+from tests.watching import times_shuffled, watched_writes
 
 
 def change(change_id, order_id, status, on=1, changed_on=20, kind="upsert") -> tuple:
@@ -95,6 +96,30 @@ def test_a_stopped_batch_is_completed_by_running_it_again(shop, monkeypatch, ste
     shop.assert_revenue({2: 110.0, 3: 1e3})
 
 
+def test_a_batch_that_stopped_before_an_emptied_day_went_is_not_taken_back_twice(shop, monkeypatch):
+    def stop(*args):
+        raise ConnectionError("stopped")
+
+    moved = [change(1, "o3", "completed", on=2)]
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(PartitionedDataset, "replace_partitions", stop)
+        shop.apply(order_updates=moved)
+    shop.apply(order_updates=moved)
+    shop.assert_revenue({1: 20.0, 2: 1100.0})
+    assert_rows(shop.warehouse.read(TOP_PRODUCTS_MART).select("product_id", "revenue"), [("p1", 1020.0)])
+
+
+def test_lines_are_stored_and_days_are_swapped_without_a_shuffle(spark, tmp_path):
+    with watched_writes(spark) as at_start:
+        shop = Shop(spark, tmp_path)
+    with watched_writes(spark) as in_batch:
+        shop.apply(order_updates=[change(1, "o4", "completed", on=3)])
+    shop.assert_revenue({1: 20.0, 2: 100.0, 3: 11_000.0})
+    copies = [write for write in at_start if write.path.endswith("/lines")]
+    copies += [write for write in in_batch if write.path.endswith("/fact_orders")]
+    assert len(copies) == 2 and times_shuffled(copies, "order_item_id") == 0
+
+
 @pytest.mark.parametrize("changes_per_task", [1, 100])
 def test_the_ledger_books_each_change_of_weight_on_its_own_day(spark, changes_per_task):
     orders = [order("o1"), order("o1"), order("o2", status="cancelled"), order("free", None, 2), order("no lines")]
