@@ -13,7 +13,7 @@ from ordermart.marts.products import top_products
 from ordermart.marts.revenue import daily_revenue
 from ordermart.operators.joins import union_labelled
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import FACT_COLUMNS, order_fact
+from ordermart.plans.facts import FACT_COLUMNS, order_fact, orders_in_status
 from ordermart.quality.gates import require_published_rows, require_rows
 from ordermart.schemas import Extract, as_ddl
 from ordermart.scratch import materialize, scratch_scope
@@ -127,8 +127,10 @@ def _parsed_extract(spark: SparkSession, raw_dir: str, jdbc_options: Mapping[str
 
 
 def _star_tables(extract: Extract) -> dict[str, DataFrame]:
+    # Spark would shuffle all lines before it noticed that the other side of their join is empty.
+    lines = extract.order_items.limit(0) if orders_in_status(extract.orders).isEmpty() else extract.order_items
     return {
-        FACT: order_fact(extract.orders, extract.order_items),
+        FACT: order_fact(extract.orders, lines),
         CUSTOMERS: customer_dimension(extract.customers),
         PRODUCTS: product_dimension(extract.products),
     }
