@@ -38,8 +38,11 @@ def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 def product_bundles(baskets: Baskets, min_orders: int = 5) -> DataFrame:
     """All sets of two or more products that at least ``min_orders`` baskets contain."""
-    return frequent_itemsets(baskets, min_orders).selectExpr(
-        "concat_ws(',', items) AS products", "size(items) AS set_size", "support AS basket_count"
+    baskets, names = numbered_baskets(baskets)
+    listed = frequent_itemsets(baskets, min_orders).withColumn("item", F.explode("items"))
+    sets = splittable_join(listed, names, "item").groupBy("items", "support").agg(F.collect_list("name").alias("ids"))
+    return sets.selectExpr(
+        "concat_ws(',', sort_array(ids)) AS products", "size(items) AS set_size", "support AS basket_count"
     )
 
 
