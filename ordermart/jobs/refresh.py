@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ def refresh(
     top_n: int = 10,
     allow_empty: bool = False,
     jdbc_options: Mapping[str, str] | None = None,
+    retries: int = 0,
+    retry_delay_seconds: float = 300,
 ) -> dict[str, int]:
     """Rebuild all six outputs from the extract in ``raw_dir``; return the rows loaded per warehouse table.
 
@@ -49,18 +52,33 @@ def refresh(
     extract that cannot be read therefore changes nothing, and neither does one without sales: that raises
     ``EmptyTableError`` unless ``allow_empty`` is set. The lake then takes over the staged files as they are.
     ``raw_dir`` may also be the JDBC address of a database with the four tables, to be read with ``jdbc_options``.
-    """
-    with scratch_scope(spark), lake.staging_folder(spark, lake_dir) as folder:
-        staged = _stage(spark, folder, _star_tables(_parsed_extract(spark, raw_dir, jdbc_options)))
-        staged |= _stage(spark, folder, _marts(staged[FACT], staged[PRODUCTS], top_n))
-        if not allow_empty:
-            require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
 
-        loads = {name: partial(warehouse.replace, staged[name], name) for name in WAREHOUSE_TABLES}
-        loaded = run_together(spark, loads)
-        for name in LAKE_DATASETS:
-            lake.promote(staged[name], f"{folder}/{name}", f"{lake_dir}/{name}")
-        return loaded
+    A failed attempt is repeated up to ``retries`` times. If only the warehouse failed, the next attempt publishes the
+    tables that are already built and checked; after any other failure it starts again from the extract.
+    """
+    staged = None
+    with ExitStack() as scratch:
+        for retries_left in range(max(retries, 0), -1, -1):
+            try:
+                if staged is None:
+                    scratch.close()
+                    scratch.enter_context(scratch_scope(spark))
+                    folder = scratch.enter_context(lake.staging_folder(spark, lake_dir))
+                    staged = _checked_tables(_parsed_extract(spark, raw_dir, jdbc_options), folder, top_n, allow_empty)
+                loads = {name: partial(warehouse.replace, staged[name], name) for name in WAREHOUSE_TABLES}
+                loaded = run_together(spark, loads)
+
+                # The lake takes the staged files away, so no later attempt can use them.
+                tables, staged = staged, None
+                for name in LAKE_DATASETS:
+                    lake.promote(tables[name], f"{folder}/{name}", f"{lake_dir}/{name}")
+                break
+            except Exception:
+                if not retries_left:
+                    raise
+                logger.warning("The refresh failed; trying again in %s s", retry_delay_seconds, exc_info=True)
+                time.sleep(retry_delay_seconds)
+    return loaded
 
 
 def daily_run(
@@ -75,17 +93,10 @@ def daily_run(
 ) -> dict[str, int]:
     """What a scheduler calls once a day: ``refresh``, again if it fails, then a check of the published mart.
 
-    A refresh replaces every output as a whole, so a retry needs to know nothing about the failed attempt.
+    A refresh replaces every output as a whole, so a retry doubles nothing that the failed attempt has published.
     """
-    for retries_left in range(max(retries, 0), -1, -1):
-        try:
-            loaded = refresh(spark, raw_dir, lake_dir, warehouse, top_n, jdbc_options=jdbc_options)
-            break
-        except Exception:
-            if not retries_left:
-                raise
-            logger.warning("The refresh failed; trying again in %s s", retry_delay_seconds, exc_info=True)
-            time.sleep(retry_delay_seconds)
+    retry = {"retries": retries, "retry_delay_seconds": retry_delay_seconds}
+    loaded = refresh(spark, raw_dir, lake_dir, warehouse, top_n, jdbc_options=jdbc_options, **retry)
     require_published_rows(warehouse, DAILY_MART)
     return loaded
 
@@ -116,6 +127,15 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
     return union_labelled("store", {store: union_labelled("table_name", tables) for store, tables in stores.items()})
 
 
+def _checked_tables(extract: Extract, folder: str, top_n: int, allow_empty: bool) -> dict[str, DataFrame]:
+    spark = extract.orders.sparkSession
+    staged = _stage(spark, folder, _star_tables(extract))
+    staged |= _stage(spark, folder, _marts(staged[FACT], staged[PRODUCTS], top_n))
+    if not allow_empty:
+        require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
+    return staged
+
+
 def _parsed_extract(spark: SparkSession, raw_dir: str, jdbc_options: Mapping[str, str] | None) -> Extract:
     """Orders and lines are stored as soon as they are parsed, since their join first looks for heavy orders."""
 
