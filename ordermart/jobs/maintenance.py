@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 
 from ordermart import files
 from ordermart.operators.bloom import bloom_filter
-from ordermart.operators.joins import splittable_join
+from ordermart.operators.joins import splittable_join, union_all
 from ordermart.scratch import materialize
+from ordermart.session import default_settings
 from ordermart.sources.lake import TARGET_FILE_BYTES, PartitionedDataset, save
 
+# Bounds the plan of one rewrite, which has a scan per partition, and its journal.
+_PARTITIONS_PER_REWRITE = 128
+# Spark would otherwise run a union of one-task scans as a single task.
+_MERGE_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES, surplus: float = 0.25) -> DataFrame:
     """Merge the files of each partition that has more than its size calls for, without changing a row.
@@ -27,8 +34,9 @@ def compact(dataset: PartitionedDataset, target_bytes: int = TARGET_FILE_BYTES,
         for partition, file_count, size in before.collect()
         if file_count > (wanted := math.ceil(size / target_bytes)) * (1 + surplus)
     }
-    if wanted_files:
-        dataset.rewrite(dataset.read(wanted_files), partial(_one_task_per_file, dataset, wanted_files))
+    with default_settings(dataset.spark, _MERGE_SETTINGS):
+        for some in map(dict, batched(wanted_files.items(), _PARTITIONS_PER_REWRITE)):
+            dataset.rewrite(dataset.read(some), partial(_one_task_per_file, dataset, some))
     after = dataset.file_sizes().selectExpr(f"{dataset.column} AS _partition", "files AS files_after")
     compared = before.join(after, F.col(dataset.column).eqNullSafe(F.col("_partition")))
     return compared.selectExpr(dataset.column, "files AS files_before", "files_after")
@@ -75,6 +83,16 @@ def _customer_digest() -> Column:
 
 
 def _one_task_per_file(dataset: PartitionedDataset, wanted_files: dict, stored_rows: DataFrame) -> DataFrame:
+    """A partition that fits one file is read by one task, without a shuffle. Larger ones are dealt out."""
+    large = {partition: file_count for partition, file_count in wanted_files.items() if file_count > 1}
+    value = F.col(dataset.column)
+    parts = [stored_rows.where(value.eqNullSafe(small)).coalesce(1) for small in wanted_files if small not in large]
+    if large:
+        parts.append(_dealt_out(dataset, large, dataset.within(large, stored_rows)))
+    return union_all(parts)
+
+
+def _dealt_out(dataset: PartitionedDataset, wanted_files: dict, stored_rows: DataFrame) -> DataFrame:
     """Deal the rows of each partition evenly to as many tasks as it is to have files."""
     shares, tasks = [], 0
     for partition, file_count in wanted_files.items():

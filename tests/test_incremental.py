@@ -14,6 +14,7 @@ from ordermart.plans.facts import order_fact, order_sales
 from ordermart.sources import lake
 from tests.builders import day, frame, line, order
 from tests.comparison import assert_rows, rows_of
+from tests.watching import times_shuffled, watched_writes
 
 
 class Stopped(Exception):
@@ -173,6 +174,14 @@ def test_compaction_merges_files_and_keeps_repeated_rows(fact, fragmented):
     assert_rows(fact.read(), fragmented)
 
 
+def test_compaction_shuffles_no_day_that_fits_one_file(spark, fact, fragmented, monkeypatch):
+    monkeypatch.setattr("ordermart.jobs.maintenance._PARTITIONS_PER_REWRITE", 2, raising=False)
+    with watched_writes(spark) as writes:
+        assert_rows(compact(fact).select("files_after").distinct(), [(1,)])
+    assert times_shuffled(writes, fact.read().columns[0]) == 0
+    assert_rows(fact.read(), fragmented)
+
+
 def test_compaction_gives_a_large_day_several_files(fact, fragmented):
     compact(fact, target_bytes=2 * max(path.stat().st_size for path in files_of(fact, 1)))
     assert len(files_of(fact, 1)) == 2
