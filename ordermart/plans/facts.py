@@ -53,10 +53,10 @@ def orders_in_status(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     return orders.where(F.col("order_status") == status)
 
 
-def sale_headers(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
-    """What an order gives to its sales lines: its id, its customer and its time."""
+def sale_headers(orders: DataFrame, status: str = COMPLETED, carried: Sequence[str] = ()) -> DataFrame:
+    """What an order gives to its sales lines: its id, its customer, its time and any ``carried`` columns."""
     order_time = instant_of(orders, "order_date").alias("order_date")
-    return orders_in_status(orders, status).select("order_id", "customer_id", order_time)
+    return orders_in_status(orders, status).select("order_id", "customer_id", order_time, *carried)
 
 
 def join_lines(lines: DataFrame, per_order: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,16 +65,21 @@ def join_lines(lines: DataFrame, per_order: DataFrame, how: str = "inner") -> Da
 
 
 def order_fact(
-    orders: DataFrame, lines: DataFrame, status: str = COMPLETED, heavy: HeavyKeys | None = None
+    orders: DataFrame,
+    lines: DataFrame,
+    status: str = COMPLETED,
+    heavy: HeavyKeys | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The fact table: one row per sales line, with its order's customer and time, and its total.
 
     The ids of both inputs are scanned at once for ``heavy`` orders, unless those are given.
+    ``carried`` names further columns of the orders that their lines get.
     """
-    headers = sale_headers(orders, status)
+    headers = sale_headers(orders, status, carried)
     if heavy is None:
         heavy = find_heavy_keys("order_id", lines, headers)
-    return with_line_total(salted_join(lines, headers, "order_id", heavy)).select(*FACT_COLUMNS)
+    return with_line_total(salted_join(lines, headers, "order_id", heavy)).select(*FACT_COLUMNS, *carried)
 
 
 def deduplicated_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -143,9 +148,14 @@ def day_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_star(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """``line_sales`` with the attributes of both dimensions, which are null for unknown ids."""
+def sales_star(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """``line_sales`` with the attributes of both dimensions, which are null for unknown ids.
+
+    Customers are looked up once per order, before the join that makes the rows many and wide.
+    """
     customers = dim_customer.select("customer_id", "country")
     products = dim_product.selectExpr("product_id", "product_name", "category", "unit_price AS catalog_price")
-    with_customers = splittable_join(fact, customers, "customer_id", "left")
-    return line_sales(splittable_join(with_customers, products, "product_id", "left"))
+    located = splittable_join(orders, customers, "customer_id", "left")
+    heavy = find_heavy_keys("order_id", lines, sale_headers(orders))
+    fact = order_fact(located, lines, heavy=heavy, carried=["country"])
+    return line_sales(splittable_join(fact, products, "product_id", "left"))

@@ -47,4 +47,4 @@ class StarSchema(ShopTables):
     @property
     def sales_star(self) -> DataFrame:
         """The fact with the attributes of both dimensions."""
-        return sales_star(self.fact, self.dim_customer, self.dim_product)
+        return sales_star(self.orders, self.order_items, self.dim_customer, self.dim_product)
