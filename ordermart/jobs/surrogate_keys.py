@@ -1,6 +1,8 @@
 """Small integer keys in place of the shop's long text ids, which make a fact narrower and its joins cheaper."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import splittable_join, union_all
@@ -39,18 +41,33 @@ class KeyMap:
             new_keys = numbered.select(self._id, (F.col("ids_ahead") + last_key + 1).alias(self._key))
             lake.save(new_keys, self._path, mode="append")
 
-    def with_keys(self, rows: DataFrame) -> DataFrame:
-        """Put each id's key in its place. A null id gets ``NO_MEMBER``, and one that is not registered null."""
+    def short_code(self) -> Column:
+        """A hash of the id, null for null, that has been checked to differ for all registered ids."""
+        for draw in count():
+            code = F.when(F.isnotnull(self._id), F.xxhash64(F.lit(draw), self._id))
+            if self.read().groupBy(code).agg(F.count_distinct(self._id).alias("ids")).where("ids > 1").isEmpty():
+                return code
+
+    def with_keys(self, rows: DataFrame, code: Column | None = None) -> DataFrame:
+        """Put each id's key in its place. A null id gets ``NO_MEMBER``, and one that is not registered null.
+
+        Rows whose ids are all registered may hold a ``short_code`` in their place, which is then given as ``code``.
+        """
         key = F.when(F.isnull(self._id), NO_MEMBER).otherwise(F.col(self._key)).alias(self._key)
-        keyed = splittable_join(rows, self.read(), self._id, "left")
+        known = self.read() if code is None else self.read().withColumn(self._id, code)
+        keyed = splittable_join(rows, known, self._id, "left")
         return keyed.select(*(key if name == self._id else name for name in rows.columns))
 
 
 def keyed_fact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, key_dir: str) -> DataFrame:
     """The fact with ``customer_key`` and ``product_key``, after adding new ids to the key maps in ``key_dir``."""
-    keyed = fact
+    maps, codes = {}, {}
     for member, dimension in (("customer", dim_customer), ("product", dim_product)):
         keys = KeyMap(fact.sparkSession, f"{key_dir}/{member}_keys", f"{member}_id", f"{member}_key")
         keys.register(dimension, fact)
-        keyed = keys.with_keys(keyed)
+        maps[f"{member}_id"], codes[f"{member}_id"] = keys, keys.short_code()
+    # Both ids are shortened before the first lookup, so that neither is shuffled with every line.
+    keyed = fact.withColumns(codes)
+    for name, keys in maps.items():
+        keyed = keys.with_keys(keyed, codes[name])
     return keyed
