@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import is_listable
 from ordermart.operators.dedupe import keep_first
-from ordermart.operators.joins import union_all, union_labelled
+from ordermart.operators.joins import union_all, union_labelled, with_possible_match
 from ordermart.operators.salting import find_heavy_keys, salted_join
 from ordermart.plans.dimensions import identified_customers, listable_products
 from ordermart.scratch import materialize, scratch_scope
@@ -24,18 +24,29 @@ class ScreenedLines(NamedTuple):
 
 
 def with_rejection_reason(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``reason``: the first fault of each order line, null for a sound one."""
-    looked_up = lines
-    for key, rows, flag in (("order_id", orders, "_has_order"), ("product_id", products, "_has_product")):
-        known = rows.select(key, F.lit(True).alias(flag)).distinct()
-        looked_up = salted_join(looked_up, known, key, find_heavy_keys(key, lines), "left")
+    """Add ``reason``: the first fault of each order line, null for a sound one.
+
+    Unknown references are found among the distinct ids, so only the lines that may have one are shuffled.
+    """
+    references = {"order_id": orders, "product_id": products}
+    searches = {key: partial(_unknown_ids, lines, rows, key) for key, rows in references.items()}
+    unknown = run_together(lines.sparkSession, searches)
+    marked = lines
+    for key, ids in unknown.items():
+        marked = with_possible_match(marked, ids, key, f"_suspect_{key}")
+    is_suspect = F.expr("_suspect_order_id OR _suspect_product_id")
+    suspects = marked.where(is_suspect)
+    for key, ids in unknown.items():
+        flagged = ids.withColumn(f"_unknown_{key}", F.lit(True))
+        suspects = salted_join(suspects, flagged, key, find_heavy_keys(key, lines), "left")
+    looked_up = union_all([marked.where(~is_suspect), suspects])
     reason = """
         CASE
             WHEN order_item_id IS NULL OR order_id IS NULL OR product_id IS NULL THEN 'missing_key'
             WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
             WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price'
-            WHEN _has_order IS NULL THEN 'unknown_order'
-            WHEN _has_product IS NULL THEN 'unknown_product'
+            WHEN _unknown_order_id THEN 'unknown_order'
+            WHEN _unknown_product_id THEN 'unknown_product'
         END
     """
     return looked_up.select(*lines.columns, F.expr(reason).alias("reason"))
@@ -79,6 +90,11 @@ def audit_cleaning(customers: DataFrame, products: DataFrame, review_dir: str) -
     return union_labelled("table_name", run_together(customers.sparkSession, audits))
 
 
+def _unknown_ids(lines: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    ids = union_all([lines.selectExpr(key, "false AS is_known"), known.selectExpr(key, "true AS is_known")]).dropna()
+    return materialize(ids.groupBy(key).agg(F.bool_or("is_known").alias("is_known")).where("NOT is_known").select(key))
+
+
 def _audit(usable: DataFrame, unusable: DataFrame, fault: str, key: str, path: str) -> DataFrame:
     with scratch_scope(usable.sparkSession):
         # Rows are told apart by number, because ``exceptAll`` would rebuild all copies of a row in one task.
