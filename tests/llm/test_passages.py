@@ -140,5 +140,26 @@ def test_words_that_occur_once_are_never_stored_one_by_one(spark):
     assert sum(write.rows for write in writes) < 4000
 
 
+def test_texts_that_share_two_lines_are_not_all_aligned_with_each_other(spark):
+    rng = random.Random(6)
+    header, footer = random_words(rng, 15), random_words(rng, 15)
+    bodies = [[word for rare in random_words(rng, 10) for word in (rare, rare + "s", "the")] for _ in range(150)]
+    # No seed of this body is intact, and its source comes after 120 others with the same two lines.
+    edited = [f"new{at}" if at % 4 == 0 else word for at, word in enumerate(bodies[120])]
+    rows = [(doc_id, " ".join([*header, *body, *footer])) for doc_id, body in enumerate([*bodies, edited])]
+    with watched_writes(spark) as writes:
+        found = repeated_passages(documents(spark, rows)).collect()
+    assert [(row.doc_id, row.source_id, row.start, row.stop, row.edits) for row in found] == [(150, 120, 0, 60, 8)]
+    assert sum(write.rows for write in writes if "matches" in write.types) < 10 * len(rows)
+
+
+def test_the_seeds_of_copies_are_never_stored_one_by_one(spark):
+    text = " ".join(random_words(random.Random(7), 1000))
+    with watched_writes(spark) as writes:
+        found = repeated_passages(documents(spark, [(doc_id, text) for doc_id in range(40)])).collect()
+    assert sorted((row.doc_id, row.source_id, row.stop) for row in found) == [(n, 0, 1000) for n in range(1, 40)]
+    assert sum(write.rows for write in writes) < 4000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
