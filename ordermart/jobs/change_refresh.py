change_log_refresh: reuse what a batch has already looked up

Symptom: Every batch of changes went through the stored order lines twice and the affected days of the fact three times.
Evidence: On 1.5 million lines, the search for heavy orders re-read 4.4 million stored lines and the search for hash lookalikes 2.9 million fact rows; each batch also counted its orders five times and resolved the catalogue twice.
Fix: Keep each lookup's result for the rest of the batch: the lines of its completed orders, the flagged fact rows with their lookalikes, the number of changed orders and the catalogue just published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1504 -> 1224 s, shuffle 5.27 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 15.47 -> 10.48 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 583 -> 583 MB; at 6 GB of input CPU 5106 -> 4196 s, shuffle 35.96 -> 34.51 GB, spill 0.00 -> 0.00 GB, read 91.81 -> 62.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 732 -> 732 MB; with hot keys, at 1 GB of input CPU 1757 -> 1167 s, shuffle 5.08 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 10.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 885 -> 885 MB.

@@ -19,9 +19,16 @@ from ordermart.jobs.refresh import CUSTOMERS, DAILY_MART, FACT, PRODUCTS, TOP_PR
 from ordermart.marts.products import top_products
 from ordermart.marts.revenue import total_by_day
 from ordermart.operators.changes import is_present, latest_changes
-from ordermart.operators.joins import splittable_join, union_all, with_possible_match
+from ordermart.operators.joins import can_broadcast_hashes, splittable_join, union_all, with_possible_match
 from ordermart.plans.dimensions import customer_dimension, product_dimension
-from ordermart.plans.facts import FACT_COLUMNS, line_sales, order_fact, with_order_day, with_order_time
+from ordermart.plans.facts import (
+    FACT_COLUMNS,
+    line_sales,
+    order_fact,
+    orders_in_status,
+    with_order_day,
+    with_order_time,
+)
 from ordermart.schemas import DATASET_COLUMNS, Extract, as_ddl, no_rows
 from ordermart.scratch import materialize, scratch_scope
 from ordermart.session import run_together
@@ -104,8 +111,8 @@ class ChangeRefresh:
         merging = {name: partial(step, log) for name, step, log in zip(batch._fields, steps, batch) if log is not None}
         with scratch_scope(self._spark):
             self._finish_fact()
-            run_together(self._spark, merging)
-            self._publish_marts()
+            published = run_together(self._spark, merging)
+            self._publish_marts(published.get("product_updates"))
 
     def _store_lines(self, lines: DataFrame) -> None:
         """Any order may yet become a sale, so all lines are kept."""
@@ -117,9 +124,9 @@ class ChangeRefresh:
         merges.merge_customer_updates(self._customers, updates)
         self._publish_customers()
 
-    def _change_products(self, updates: DataFrame) -> None:
+    def _change_products(self, updates: DataFrame) -> DataFrame:
         merges.merge_product_updates(self._products, updates)
-        self._publish_products()
+        return self._publish_products()
 
     def _change_orders(self, updates: DataFrame) -> None:
         """The index learns of new days before the fact does, so that it never misses a stored row."""
@@ -127,35 +134,44 @@ class ChangeRefresh:
         lake.save(_days_of(news), self._day_index, "append")
         self._changed_orders.merge(news)
 
-        def stored_sales() -> DataFrame:
-            rows = self._fact.read([None, *self._holders(self._fact, self._day_index, news)])
-            near = _marked(rows, news).where("is_near").drop("is_near")
-            return materialize(splittable_join(near, news.select("order_id"), "order_id", "left_semi"))
+        changed = news.count()
+        lookups = {"near": partial(self._near_sales, news, changed), "new": partial(self._new_sales, news, changed)}
+        near, sales = run_together(self._spark, lookups).values()
+        if days := self._fact.partitions_of(_differences(near.where("is_changed"), sales)):
+            far = _marked(self._fact.read(days), news, changed).where("NOT is_near").drop("is_near")
+            self._replace_sales(far, self._fact.within(days, near), self._fact.within(days, sales))
 
-        def wanted_sales() -> DataFrame:
-            headers = materialize(self._changed_orders.latest_of(news).where(is_present()))
-            lines = self._lines.read(self._holders(self._lines, self._part_index, news))
-            fact = order_fact(headers, _marked(lines, news).where("is_near").drop("is_near"))
-            return materialize(without_forgotten(self._fact, with_order_day(fact)))
+    def _near_sales(self, news: DataFrame, changed: int) -> DataFrame:
+        """The stored sales that ``_marked`` flags. ``is_changed`` tells those of the batch from their lookalikes."""
+        rows = self._fact.read([None, *self._holders(self._fact, self._day_index, news, changed)])
+        near = _marked(rows, news, changed).where("is_near").drop("is_near")
+        matched = splittable_join(near, news.selectExpr("order_id", "true AS is_changed"), "order_id", "left")
+        return materialize(matched.withColumn("is_changed", F.isnotnull("is_changed")))
 
-        stored, sales = run_together(self._spark, {"stored": stored_sales, "wanted": wanted_sales}).values()
-        if days := self._fact.partitions_of(_differences(stored, sales)):
-            self._replace_sales(days, news, self._fact.within(days, stored), self._fact.within(days, sales))
+    def _new_sales(self, news: DataFrame, changed: int) -> DataFrame:
+        """The sales that the batch's orders have from now on.
 
-    def _replace_sales(self, days: list, news: DataFrame, stored: DataFrame, sales: DataFrame) -> None:
+        The join reads its lines twice, since it first looks for heavy orders. So the few that may match are stored.
+        """
+        headers = materialize(orders_in_status(self._changed_orders.latest_of(news).where(is_present())))
+        lines = self._lines.read(self._holders(self._lines, self._part_index, headers, changed))
+        if can_broadcast_hashes(changed):
+            lines = materialize(_marked(lines, headers, changed).where("is_near").drop("is_near"))
+        return materialize(without_forgotten(self._fact, with_order_day(order_fact(headers, lines))))
+
+    def _replace_sales(self, far: DataFrame, near: DataFrame, sales: DataFrame) -> None:
         """The next totals are written beside the current ones, and count from the moment at which the fact changes.
 
-        The other rows of these days are copied where they lie, without a shuffle.
+        ``far`` and ``near`` are together all rows of the days that differ. The far ones are copied without a shuffle.
         """
         version = self._version() + 1
-        parts = union_all([self._totals(), _totals_of(stored, taken_back=True), _totals_of(sales)])
+        parts = union_all([self._totals(), _totals_of(near.where("is_changed"), taken_back=True), _totals_of(sales)])
         sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in _SUMS.items())
         lake.save(parts.groupBy(*_TOTALS_KEY).agg(*sums).where("is_day OR lines > 0"), self._totals_path(version))
 
-        old = _marked(self._fact.read(days), news)
-        lookalikes = splittable_join(old.where("is_near"), news.select("order_id"), "order_id", "left_anti")
-        rows = union_all([old.where("NOT is_near"), union_all([lookalikes, sales]).hint("rebalance", "order_day")])
-        self._fact.rewrite(rows.drop("is_near"), lake.as_they_lie, totals=_version_mark(version))
+        lookalikes = near.where("NOT is_changed").drop("is_changed")
+        rows = union_all([far, union_all([lookalikes, sales]).hint("rebalance", "order_day")])
+        self._fact.rewrite(rows, lake.as_they_lie, totals=_version_mark(version))
         self._finish_fact()
 
     def _finish_fact(self) -> None:
@@ -165,10 +181,10 @@ class ChangeRefresh:
         if without_sales and (emptied := self._fact.partitions_of(self._fact.read(without_sales))):
             self._fact.replace_partitions(emptied, self._fact.read([]))
 
-    def _holders(self, dataset: lake.PartitionedDataset, index: str, orders: DataFrame) -> list:
+    def _holders(self, dataset: lake.PartitionedDataset, index: str, orders: DataFrame, at_most: int) -> list:
         """The partitions in which these orders may have rows."""
         entries = self._spark.read.schema(f"order_hash bigint, {dataset.column} {dataset.column_type}").parquet(index)
-        marked = with_possible_match(entries, orders.select(_order_hash()), "order_hash", "is_near")
+        marked = with_possible_match(entries, orders.select(_order_hash()), "order_hash", "is_near", at_most)
         return dataset.partitions_of(marked.where("is_near"))
 
     def _version(self) -> int:
@@ -183,15 +199,17 @@ class ChangeRefresh:
     def _publish_customers(self) -> None:
         self._warehouse.replace(lake.publish(self._customers.read(), f"{self._lake_dir}/{CUSTOMERS}"), CUSTOMERS)
 
-    def _publish_products(self) -> None:
-        lake.publish(self._products.read(), f"{self._lake_dir}/{PRODUCTS}")
+    def _publish_products(self) -> DataFrame:
+        return lake.publish(self._products.read(), f"{self._lake_dir}/{PRODUCTS}")
 
-    def _publish_marts(self) -> None:
+    def _publish_marts(self, dim_product: DataFrame | None = None) -> None:
+        """A ``dim_product`` that has just been published saves finding each product's latest change again."""
+        products = self._products.read() if dim_product is None else dim_product
         known = {"quantity": "IF(counted_lines > 0, quantity, NULL)", "amount": "IF(priced_lines > 0, amount, NULL)"}
         sums = self._totals().where("lines > 0").withColumns({name: F.expr(value) for name, value in known.items()})
         marts = {
             DAILY_MART: total_by_day(sums.where("is_day")),
-            TOP_PRODUCTS_MART: top_products(sums.where("NOT is_day"), self._products.read(), self._top_n),
+            TOP_PRODUCTS_MART: top_products(sums.where("NOT is_day"), products, self._top_n),
         }
         run_together(self._spark, {name: partial(self._warehouse.replace, rows, name) for name, rows in marts.items()})
 
@@ -209,9 +227,9 @@ def _days_of(orders: DataFrame) -> DataFrame:
     return with_order_day(orders).dropna(subset=["order_id", "order_day"]).select(_order_hash(), "order_day")
 
 
-def _marked(rows: DataFrame, orders: DataFrame) -> DataFrame:
+def _marked(rows: DataFrame, orders: DataFrame, at_most: int) -> DataFrame:
     """Add ``is_near``, which holds for all rows of these orders and for few others."""
-    return with_possible_match(rows, orders, "order_id", "is_near")
+    return with_possible_match(rows, orders, "order_id", "is_near", at_most)
 
 
 def _differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:

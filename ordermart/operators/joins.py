@@ -34,13 +34,21 @@ def splittable_join(
     return left.join(right.withColumnsRenamed(right_names), matching, how).drop("_key_hash", *right_names.values())
 
 
-def with_possible_match(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def can_broadcast_hashes(key_count: int) -> bool:
+    """Whether ``with_possible_match`` tells rows apart by this many keys, instead of flagging them all."""
+    return key_count <= _MAX_BROADCAST_HASHES
+
+
+def with_possible_match(
+    rows: DataFrame, keys: DataFrame, key: str, flag: str, key_count: int | None = None
+) -> DataFrame:
     """Add a ``flag`` that is false only for rows whose ``key`` is not in the stored table ``keys``.
 
     Only the flagged rows need to be shuffled for an exact join. Integer hashes of the keys are broadcast, which
     are far smaller than text ids. If there are too many even for that, every row is flagged.
+    The keys are counted, unless ``key_count`` says how many there are at most.
     """
-    if keys.count() > _MAX_BROADCAST_HASHES:
+    if not can_broadcast_hashes(keys.count() if key_count is None else key_count):
         return rows.withColumn(flag, F.lit(True))
     hashes = keys.groupBy(F.hash(key).alias("_known_hash")).agg(F.lit(True).alias(flag))
     marked = rows.join(F.broadcast(hashes), F.hash(key) == F.col("_known_hash"), "left")

@@ -5,16 +5,20 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.jobs.change_refresh import ChangeBatch, ChangeRefresh
 from ordermart.jobs.refresh import DAILY_MART, TOP_PRODUCTS_MART, control_totals
 from ordermart.marts.ledger import ledger_entries
+from ordermart.marts.revenue import daily_revenue
+from ordermart.operators.changes import apply_changes
+from ordermart.plans.facts import order_fact
 from ordermart.schemas import Extract
 from ordermart.sources.lake import PartitionedDataset
 from ordermart.sources.warehouse import open_warehouse
 from tests.builders import day, frame, line, order
 from tests.comparison import assert_rows
-from tests.watching import times_shuffled, watched_writes
+from tests.watching import times_shuffled, watched_scans, watched_writes
 
 
 def change(change_id, order_id, status, on=1, changed_on=20, kind="upsert") -> tuple:
@@ -120,6 +124,42 @@ def test_lines_are_stored_and_days_are_swapped_without_a_shuffle(spark, tmp_path
     assert len(copies) == 2 and times_shuffled(copies, "order_item_id") == 0
 
 
+def test_a_batch_searches_each_stored_table_once(spark, shop):
+    renamed = (1, datetime(2026, 1, 20), "upsert", "p0", "Lantern", "Home", 1.0)
+    with watched_scans(spark) as scans:
+        shop.apply(order_updates=[change(1, "o4", "completed", on=3)], product_updates=[renamed])
+    assert sum("/_changes/lines/" in path for path in scans) == 1
+    assert sum(path.endswith("/_changes/products/slot-0") for path in scans) == 1
+    # Once to find the sales of the changed orders, and once to copy the others.
+    assert sum("/fact_orders/order_day=" in path for path in scans) == 2
+    assert_rows(shop.warehouse.read(TOP_PRODUCTS_MART).select("product_name", "revenue"), [("Lantern", 10_100.0)])
+
+
+@pytest.mark.parametrize("broadcast_hashes", [0, 100])
+def test_lookalikes_repeats_and_null_ids_survive_a_batch(spark, tmp_path, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr("ordermart.operators.joins._MAX_BROADCAST_HASHES", broadcast_hashes)
+    ids = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one != other")
+    _, moved, twin = alike.orderBy("one").first()
+
+    orders = [order(moved, 1), *(order(twin, on, 9) for on in (1, 1, 2, 3, None)), order(None), order("gone", None, 9)]
+    lines = [*[line("a", moved)] * 2, line("b", twin), line(None, twin, product=None, price=None), line("c", None)]
+    tables = {"raw_customers": [], "raw_products": [], "raw_orders": orders}
+    tables["raw_order_items"] = [*lines, line("d", "gone")]
+    extract = Extract(*(frame(spark, table, rows) for table, rows in tables.items()))
+    changes = [*[change(1, moved, "completed", on=2)] * 2, change(2, None, "completed"), change(3, "gone", None)]
+    updates = frame(spark, "order_updates", changes)
+
+    warehouse = open_warehouse(spark, f"{tmp_path}/warehouse")
+    job = ChangeRefresh(spark, f"{tmp_path}/lake", warehouse)
+    job.start(extract)
+    for batch in (updates, updates.limit(0)):
+        job.apply(ChangeBatch(order_updates=batch))
+    expected = order_fact(apply_changes(extract.orders, updates, "order_id"), extract.order_items)
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/fact_orders").drop("order_day"), expected)
+    assert_rows(warehouse.read(DAILY_MART), daily_revenue(expected))
+
+
 @pytest.mark.parametrize("changes_per_task", [1, 100])
 def test_the_ledger_books_each_change_of_weight_on_its_own_day(spark, changes_per_task):
     orders = [order("o1"), order("o1"), order("o2", status="cancelled"), order("free", None, 2), order("no lines")]

@@ -1,4 +1,4 @@
-"""What a job writes and shuffles when no table is small enough for Spark to broadcast it unasked."""
+"""What a job reads, writes and shuffles when no table is small enough for Spark to broadcast it unasked."""
 
 import io
 import re
@@ -49,6 +49,27 @@ def watched_writes(spark: SparkSession) -> Iterator[list[Write]]:
             yield writes
 
 
+@contextmanager
+def watched_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Record the first path of each file scan in the plans that a block counts, collects or writes as Parquet."""
+    scans, frame_type = [], type(spark.range(0))
+
+    def watching(owner: type, name: str):
+        action = getattr(owner, name)
+
+        def watched(target, *args, **options):
+            rows = target._df if owner is DataFrameWriter else target
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            scans.extend(re.findall(r"Location: \w+\(\d+ paths\)\[([^,\]]+)", plan))
+            return action(target, *args, **options)
+
+        return patch.object(owner, name, watched)
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        with watching(DataFrameWriter, "parquet"), watching(frame_type, "collect"), watching(frame_type, "count"):
+            yield scans
+
+
 def times_shuffled(writes: list[Write], column: str) -> int:
     """How many shuffles of these writes carry a column."""
     return sum(column in columns for write in writes for columns in write.shuffles)
