@@ -1,7 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -109,3 +109,17 @@ def temporary_folder(
     finally:
         if succeeded or not keep_on_error:
             file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_prefix(spark: SparkSession, folders: Iterable[str]) -> Iterator[str]:
+    """A prefix of this run's own for files in ``folders``. Readers ignore them, and they go when the block ends."""
+    prefix = f"_ordermart-{uuid.uuid4().hex}"
+    try:
+        yield prefix
+    finally:
+        for folder in folders:
+            for name in child_names(spark, folder):
+                if name.startswith(prefix):
+                    file_system, location = _locate(spark, f"{folder}/{name}")
+                    file_system.delete(location, False)

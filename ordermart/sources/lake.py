@@ -162,29 +162,35 @@ class PartitionedDataset:
         Spark swaps partition folders one by one, so a stop halfway could destroy the only copy of a row.
         The new rows therefore go to a journal first, from which ``finish_writes`` can complete the swap.
         Call that before reading the rows to be rewritten. The journal holds the latest rewrite only.
-        For a ``layout`` it has a folder per partition, so that each can be read on its own.
+        A ``layout`` arranges the journal's files, which are then moved into place instead of being encoded again.
         """
         with files.temporary_folder(self.spark, self._journals, keep_on_error=True, prefix="rewrite=") as journal:
-            writer = rows.withColumn("rewrite", F.lit(journal.rpartition("=")[2])).write
+            arranged = layout(rows) if layout else rows
+            writer = arranged.withColumn("rewrite", F.lit(journal.rpartition("=")[2])).write
             writer.partitionBy(["rewrite", self.column] if layout else ["rewrite"]).option("compression", COMPRESSION)
             writer.option("partitionOverwriteMode", "static").parquet(self._journals, mode="overwrite")
             self._note_marks(journal, marks)
             with files.temporary_folder(self.spark, f"{journal}/_swapping", keep_on_error=True):
-                self._replace(self.spark.read.schema(rows.schema).parquet(journal), layout)
+                if layout:
+                    self._empty_partitions(self._partition_names(journal), rows.schema)
+                    files.touch(self.spark, f"{journal}/_moving")
+                    self._move_partitions(journal)
+                else:
+                    self._replace(self.spark.read.schema(rows.schema).parquet(journal))
                 self._adopt_marks(journal)
 
     def finish_writes(self) -> None:
         """Complete an append or a rewrite that stopped after its rows had been written."""
         if files.exists(self.spark, f"{self._appended}/_complete"):
-            for name in files.child_names(self.spark, self._appended):
-                if name.startswith(f"{self.column}="):
-                    move_data_files(self.spark, f"{self._appended}/{name}", f"{self.path}/{name}")
+            self._move_partitions(self._appended)
             self._adopt_marks(self._appended)
             files.move(self.spark, f"{self._appended}/_complete", f"{self._appended}/_finished")
         for journal in (f"{self._journals}/{name}" for name in files.child_names(self.spark, self._journals)):
             names = files.child_names(self.spark, journal)
             if "_finished" not in names and files.child_names(self.spark, f"{journal}/_swapping"):
-                if any(name.endswith(".parquet") or name.startswith(f"{self.column}=") for name in names):
+                if "_moving" in names:
+                    self._move_partitions(journal)
+                elif any(name.endswith(".parquet") or name.startswith(f"{self.column}=") for name in names):
                     self._replace(self.spark.read.parquet(journal).withColumn(self.column, self._typed_column()))
                 self._adopt_marks(journal)
                 files.touch(self.spark, f"{journal}/_finished")
@@ -197,8 +203,27 @@ class PartitionedDataset:
         by_partition = listing.groupBy(self._typed_column().alias(self.column))
         return by_partition.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    def _replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        self._writer(rows, layout).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def _replace(self, rows: DataFrame, layout: Layout | None = None, file_prefix: str = "part") -> None:
+        writer = self._writer(rows, layout).option("mapreduce.output.basename", file_prefix)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def _empty_partitions(self, names: list[str], schema: StructType) -> None:
+        """Spark overwrites only partitions that get a row. So each gets a blank one, in a file that readers ignore."""
+        values = F.lit([name.partition("=")[2] for name in names])
+        listed = self.spark.range(1, numPartitions=1).select(F.explode(values).alias(self.column))
+        value = F.nullif(self.column, F.lit(_NULL_PARTITION)).cast(self.column_type)
+        folders = [f"{self.path}/{name}" for name in names]
+        with files.temporary_prefix(self.spark, folders) as prefix:
+            self._replace(listed.withColumn(self.column, value).to(schema.toNullable()), as_they_lie, prefix)
+        if any(files.child_names(self.spark, folder) for folder in folders):
+            raise OSError(f"Partitions of {self.path} could not be emptied")
+
+    def _move_partitions(self, source: str) -> None:
+        for name in self._partition_names(source):
+            move_data_files(self.spark, f"{source}/{name}", f"{self.path}/{name}")
+
+    def _partition_names(self, folder: str) -> list[str]:
+        return [name for name in files.child_names(self.spark, folder) if name.startswith(f"{self.column}=")]
 
     def _replace_with_nothing(self, partition: object) -> None:
         """Only SQL can overwrite one named partition with no rows."""

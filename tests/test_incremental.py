@@ -14,7 +14,7 @@ from ordermart.plans.facts import order_fact, order_sales
 from ordermart.sources import lake
 from tests.builders import day, frame, line, order
 from tests.comparison import assert_rows, rows_of
-from tests.watching import times_shuffled, watched_writes
+from tests.watching import times_shuffled, watched_scans, watched_writes
 
 
 class Stopped(Exception):
@@ -208,6 +208,59 @@ def test_compaction_that_stopped_while_swapping_folders_loses_nothing(fact, frag
     assert_rows(reopened(fact).read(), fragmented)
 
 
+def test_compaction_does_not_read_back_what_it_has_merged(spark, fact, fragmented):
+    with watched_scans(spark) as scans:
+        compact(fact)
+    assert scans and not any("/_rewrites" in path for path in scans)
+    assert len(files.child_names(spark, f"{fact.path}/order_day={day(1)}")) == 1
+    assert_rows(fact.read(), fragmented)
+
+
+@pytest.mark.parametrize("column_type, partitions", [("date", [day(1), None]), ("int", [-1, 0, None])])
+def test_compaction_keeps_rows_of_nulls_and_adds_none(spark, tmp_path, column_type, partitions):
+    dataset = lake.PartitionedDataset(spark, f"{tmp_path}/rows", "part", column_type)
+    rows = [(text, partition) for text in (None, "") for partition in partitions]
+    for _ in range(2):
+        dataset.append(frame(spark, f"text string, part {column_type}", rows))
+    assert_rows(compact(dataset), [(partition, 2, 1) for partition in partitions])
+    assert_rows(dataset.read(), rows * 2)
+
+
+def stop_after(patch, owner, step: str) -> None:
+    action = getattr(owner, step)
+
+    def act_and_stop(*arguments):
+        action(*arguments)
+        raise Stopped
+
+    patch.setattr(owner, step, act_and_stop)
+
+
+@pytest.mark.parametrize("step", ["_empty_partitions", "touch", "move", "_move_partitions"])
+def test_compaction_that_stopped_while_moving_files_loses_and_doubles_nothing(fact, fragmented, step):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, fact if hasattr(fact, step) else files, step)
+        compact(fact)
+    assert_rows(compact(reopened(fact)).select("files_after"), [(1,)] * 4)
+    assert_rows(reopened(fact).read(), fragmented)
+
+
+def test_an_erasure_reaches_files_that_a_stopped_rewrite_has_not_moved_yet(spark, fact, orders, lines):
+    store_fact(fact, orders, lines)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, fact, "_note_marks")
+        fact.rewrite(fact.read(), lake.as_they_lie)
+    assert list(Path(fact.path, "_rewrites").rglob("*.parquet"))
+    forget_customers(reopened(fact), frame(spark, "customer_id string", [("c2",)]))
+    assert ids_in_any_file(fact) == {"c1", None}
+
+
+def test_a_rewrite_without_rows_changes_no_partition(fact, fragmented):
+    fact.rewrite(fact.read([]), lake.as_they_lie, step="done")
+    assert fact.latest_mark("step") == "done"
+    assert_rows(reopened(fact).read(), fragmented)
+
+
 def test_forgetting_a_customer_rewrites_only_their_days(spark, fact, orders, lines):
     store_fact(fact, orders, lines)
     others = files_of(fact, 2)
