@@ -128,29 +128,35 @@ def control_totals(spark: SparkSession, lake_dir: str, warehouse: Warehouse) ->
 
 
 def _checked_tables(extract: Extract, folder: str, top_n: int, allow_empty: bool) -> dict[str, DataFrame]:
-    spark = extract.orders.sparkSession
-    staged = _stage(spark, folder, _star_tables(extract))
-    staged |= _stage(spark, folder, _marts(staged[FACT], staged[PRODUCTS], top_n))
+    """The daily mart is built and checked first, so that a refused extract costs none of the other tables."""
+    stage = partial(_stage, extract.orders.sparkSession, folder)
+    tables = _star_tables(extract, allow_empty)
+    tables |= stage(tables, FACT)
+    tables |= stage(_marts(tables[FACT], tables[PRODUCTS], top_n), DAILY_MART)
     if not allow_empty:
-        require_rows(staged[DAILY_MART], f"The new {DAILY_MART}")
-    return staged
+        require_rows(tables[DAILY_MART], f"The new {DAILY_MART}")
+    tables |= stage(tables, CUSTOMERS, PRODUCTS)
+    tables |= stage(_marts(tables[FACT], tables[PRODUCTS], top_n), TOP_PRODUCTS_MART)
+    return tables
 
 
 def _parsed_extract(spark: SparkSession, raw_dir: str, jdbc_options: Mapping[str, str] | None) -> Extract:
-    """Orders and lines are stored as soon as they are parsed, since their join first looks for heavy orders."""
+    """Orders are stored as soon as they are parsed, since their join first looks for completed and heavy ones."""
 
     def read(dataset: str) -> DataFrame:
         rows = read_raw_dataset(spark, raw_dir, dataset, jdbc_options)
-        return materialize(rows) if dataset in ("orders", "order_items") else rows
+        return materialize(rows) if dataset == "orders" else rows
 
     return Extract(**run_together(spark, {dataset: partial(read, dataset) for dataset in Extract._fields}))
 
 
-def _star_tables(extract: Extract) -> dict[str, DataFrame]:
-    # Spark would shuffle all lines before it noticed that the other side of their join is empty.
-    lines = extract.order_items.limit(0) if orders_in_status(extract.orders).isEmpty() else extract.order_items
+def _star_tables(extract: Extract, allow_empty: bool) -> dict[str, DataFrame]:
+    """The lines are parsed and stored like the orders, unless the extract will be refused whatever they hold."""
+    any_completed = not orders_in_status(extract.orders).isEmpty()
+    lines = materialize(extract.order_items) if any_completed or allow_empty else extract.order_items
     return {
-        FACT: order_fact(extract.orders, lines),
+        # Spark would shuffle all lines before it noticed that the other side of their join is empty.
+        FACT: order_fact(extract.orders, lines if any_completed else lines.limit(0)),
         CUSTOMERS: customer_dimension(extract.customers),
         PRODUCTS: product_dimension(extract.products),
     }
@@ -160,5 +166,5 @@ def _marts(fact: DataFrame, dim_product: DataFrame, top_n: int) -> dict[str, Dat
     return {DAILY_MART: daily_revenue(fact), TOP_PRODUCTS_MART: top_products(fact, dim_product, top_n)}
 
 
-def _stage(spark: SparkSession, folder: str, plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return run_together(spark, {name: partial(lake.stage, rows, f"{folder}/{name}") for name, rows in plans.items()})
+def _stage(spark: SparkSession, folder: str, plans: dict[str, DataFrame], *names: str) -> dict[str, DataFrame]:
+    return run_together(spark, {name: partial(lake.stage, plans[name], f"{folder}/{name}") for name in names})
